@@ -29,7 +29,7 @@ _DOUBT = 2
 
 
 def impute_countries(entities: DataFrame, addresses: DataFrame, run: Calendar) -> DataFrame:
-    """A ``predicted_country`` for each entity of one run that has a single panel country or none."""
+    """A ``predicted_country`` for each entity of one run with at most one panel country."""
     countries = (
         country_members(entities, addresses, run)
         .groupBy("ent_num")

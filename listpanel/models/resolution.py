@@ -144,9 +144,8 @@ def _blocks(holders: DataFrame, crowded: HotKeys) -> DataFrame:
     """
     identified = holders.where("rule = 'identifier'")
     firsts = identified.groupBy(*_BLOCK).agg(F.min("ent_num").alias("identity"))
-    identities = (
-        crowded.lookup(identified, firsts).groupBy("ent_num").agg(F.min("identity").alias("identity"))
-    )
+    by_entity = crowded.lookup(identified, firsts).groupBy("ent_num")
+    identities = by_entity.agg(F.min("identity").alias("identity"))
     return (
         lookup_join(holders, identities, ["ent_num"], "left")
         .groupBy(*_BLOCK)

@@ -40,7 +40,7 @@ def pair_changes(feeds: Feeds, runs: Calendar) -> DataFrame:
 
 
 def listing_spells(entities: DataFrame, addresses: DataFrame, runs: Calendar) -> DataFrame:
-    """Each unbroken stretch of runs in which a pair is present. An ``opening`` one began earlier."""
+    """Each unbroken stretch of runs with a pair. An ``opening`` one may have begun earlier."""
     start, stop = F.col("start"), F.col("stop")
     return spells(listed_pairs(entities, addresses, runs), runs).select(
         *PAIR,
@@ -81,7 +81,7 @@ def relistings(feeds: Feeds, runs: Calendar) -> DataFrame:
 
 
 def delistings(listed: DataFrame, runs: Calendar) -> DataFrame:
-    """Each run that lacks an entity of the run before, from entities with their runs in ``seen``."""
+    """Each run that lacks an entity of the run before, given each entity's runs in ``seen``."""
     stop = F.col("stop")
     next_seen = (runs.unpack("seen") & runs.since(stop)).first()
     return (

@@ -56,11 +56,11 @@ def volume_check(
         for feed, rows in feeds.during(runs).items()
         if feed in checked
     )
-    previous = F.lag("row_count").over(Window.partitionBy("program_cat", "feed").orderBy("run_date"))
+    in_order = Window.partitionBy("program_cat", "feed").orderBy("run_date")
     shrank = F.col("row_count") < F.col("previous_count") * Decimal(str(min_share))
     return (
         _for_every_file(counts, runs, checked)
-        .withColumn("previous_count", previous)
+        .withColumn("previous_count", F.lag("row_count").over(in_order))
         .withColumn("suspect", F.coalesce(shrank, F.lit(False)))
     )
 
@@ -81,8 +81,8 @@ def orphans(feeds: Feeds) -> DataFrame:
             'aliases', aliases, true,
             'comments', comments, ent_num IS NOT NULL AND aliases > 0
         ) AS (feed, orphan_rows, in_snapshot)""",
-    )
-    return by_feed.where("orphan_rows > 0").select("feed", *ENTITY_KEY, "orphan_rows", "in_snapshot")
+    ).where("orphan_rows > 0")
+    return by_feed.select("feed", *ENTITY_KEY, "orphan_rows", "in_snapshot")
 
 
 def largest_fanouts(feeds: Feeds, top: int = 100) -> DataFrame:

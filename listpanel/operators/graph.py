@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listpanel.operators.feeds import stack
-from listpanel.operators.skew import HotKeys, crowded_keys
+from listpanel.operators.skew import HotKeys, balanced_join, crowded_keys
 from listpanel.sources.scratch import materialize_measured
 
-_STEPS_PER_JOB = 8
+_MAX_PATHS_PER_EDGE = 4
 
 
 class _Level(NamedTuple):
@@ -61,13 +61,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return _groups(nodes, levels)
 
 
-def modularity_communities(nodes: DataFrame, edges: DataFrame, resolution: float = 1.0) -> DataFrame:
+def modularity_communities(
+    nodes: DataFrame, edges: DataFrame, resolution: float = 1.0
+) -> DataFrame:
     """Like :func:`connected_components`, for groups with more edges inside than chance gives.
 
-    Groups start as single nodes. In every pass each proposes to join the larger neighbour with
-    which modularity would gain most, and does so unless it has received a proposal itself. That
-    keeps groups connected, and ends when no two would gain from merging. A higher ``resolution``
-    gives smaller groups. Repeated edges count as stronger ties.
+    Groups start as single nodes. In every pass each finds the neighbour with which modularity would
+    gain most, proposes to join it if it is larger, and does so unless it has received a proposal
+    itself. That keeps groups connected, and ends when no two would gain from merging. A higher
+    ``resolution`` gives smaller groups. Repeated edges count as stronger ties.
     """
     levels = []
     edges, total_weight = _counted(edges.selectExpr("src", "dst", "1L AS weight"))
@@ -118,36 +120,50 @@ def steady_inflow(edges: DataFrame, tolerance: float) -> DataFrame:
     """The total ``inflow`` of each ``node`` if every node emits 1 and passes on all it receives.
 
     An edge carries its ``weight`` times what leaves ``src``; weights must make the flow die out.
-    Once no node receives more than ``tolerance`` in a step, one plus the inflow is within that
-    relative error everywhere. Edges that the flow has left for good are dropped along the way.
+    Once no node receives more than ``tolerance`` in the last step, one plus the inflow is within
+    that relative error everywhere.
+
+    While the graph stays sparse, each pass replaces the edges by the paths of two edges, which
+    doubles the steps covered. If that would make too many, the passes go on at a fixed stride.
     """
     edges, edge_count = _counted(edges.selectExpr("src AS node", "dst", "weight"))
+    path_budget = _MAX_PATHS_PER_EDGE * edge_count
     hubs = crowded_keys(edges, ["node"], edge_count)
-    moving = edges.groupBy(F.col("dst").alias("node")).agg(F.sum("weight").alias("amount"))
-    received = []
-    while True:
-        state, largest = materialize_measured(_push(moving, edges, hubs), F.max("amount"))
-        received.append(state.select("node", "inflow"))
-        moving = state.where("amount > 0").select("node", "amount")
-        if largest is None or largest <= tolerance:
-            break
-        edges = hubs.lookup(edges, moving, "left_semi")
-        edges, _ = _counted(edges)
-    received.append(moving.withColumnRenamed("amount", "inflow"))
-    return stack(received).groupBy("node").agg(F.sum("inflow").alias("inflow"))
+    flow, largest = _received(edges.selectExpr("dst", "weight AS inflow", "weight AS last_step"))
+    first_stride, doubling = flow, True
+    while largest > tolerance:
+        carried = hubs.lookup(edges, flow).selectExpr(
+            "dst", "inflow * weight AS inflow", "last_step * weight AS last_step"
+        )
+        flow, largest = _received(carried.union(first_stride.selectExpr("node", "inflow", "0D")))
+        doubling = doubling and largest > tolerance and _count_paths(edges) <= path_budget
+        if doubling:
+            edges, edge_count = _counted(_paths(edges, path_budget))
+            first_stride, hubs = flow, crowded_keys(edges, ["node"], edge_count)
+    return flow.drop("last_step")
+
+
+def _received(amounts: DataFrame) -> tuple[DataFrame, float]:
+    """Amounts summed by receiver, and the most that one received in the last step."""
+    totals = amounts.groupBy(F.col("dst").alias("node")).agg(
+        F.sum("inflow").alias("inflow"), F.sum("last_step").alias("last_step")
+    )
+    return materialize_measured(totals, F.coalesce(F.max("last_step"), F.lit(0.0)))
 
 
-def _push(moving: DataFrame, edges: DataFrame, hubs: HotKeys) -> DataFrame:
-    """Move amounts along edges for some steps. A loop on each node keeps its running total."""
-    loops = edges.selectExpr("dst AS node").union(moving.select("node")).distinct()
-    routes = edges.selectExpr("node", "dst", "weight", "0D AS kept").union(
-        loops.selectExpr("node", "node AS dst", "0D AS weight", "1D AS kept")
+def _count_paths(edges: DataFrame) -> float:
+    ends = edges.selectExpr("stack(2, node, 1D, 0D, dst, 0D, 1D) AS (node, leaving, entering)")
+    through = ends.groupBy("node").agg((F.sum("leaving") * F.sum("entering")).alias("paths"))
+    return through.select(F.sum("paths")).first()[0] or 0.0
+
+
+def _paths(edges: DataFrame, at_most: int) -> DataFrame:
+    first_legs = edges.selectExpr("node AS origin", "dst AS node", "weight AS first_weight")
+    return (
+        balanced_join(first_legs, edges, ["node"], at_most)
+        .groupBy(F.col("origin").alias("node"), "dst")
+        .agg(F.sum(F.col("first_weight") * F.col("weight")).alias("weight"))
     )
-    totals = F.expr("sum(amount * weight) AS amount"), F.expr("sum((inflow + amount) * kept) AS inflow")
-    state = moving.withColumn("inflow", F.lit(0.0))
-    for _ in range(_STEPS_PER_JOB):
-        state = hubs.lookup(routes, state).groupBy(F.expr("dst AS node")).agg(*totals)
-    return state
 
 
 def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -175,12 +191,16 @@ def _modularity_parents(ends: DataFrame, hubs: HotKeys, chance: float) -> DataFr
     offers = hubs.lookup(ends, degrees).selectExpr(
         "neighbour AS node", "node AS target", "degree AS target_degree", "weight"
     )
+    is_larger = F.expr("array(target_degree, xxhash64(target)) > array(degree, xxhash64(node))")
+    gain = F.col("weight") - F.col("degree").cast("double") * F.col("target_degree") * chance
     proposals = (
         hubs.lookup(offers, degrees)
-        .withColumn("gain", F.col("weight") - chance * F.col("degree") * F.col("target_degree"))
-        .where("gain > 0 AND array(degree, xxhash64(node)) < array(target_degree, xxhash64(target))")
+        .withColumns({"gain": gain, "is_larger": is_larger})
+        .where("gain > 0 AND node != target")
         .groupBy("node")
-        .agg(F.max_by("target", F.struct("gain", "target")).alias("target"))
+        .agg(F.max(F.struct("gain", "is_larger", "target")).alias("best"))
+        .where("best.is_larger")
+        .select("node", "best.target")
     )
     roles = proposals.selectExpr("stack(2, node, target, false, target, NULL, true)")
     return (

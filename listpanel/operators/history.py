@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listpanel.functions.calendar import Calendar
-from listpanel.functions.dates import next_month_end
+from listpanel.functions.dates import earliest_row, next_month_end
 from listpanel.functions.text import quote
 from listpanel.operators.skew import lookup_join
 from listpanel.schemas import HISTORY_COLUMNS, PAIR, TRACKING_DATES
@@ -95,8 +95,9 @@ def merge_runs(history: DataFrame, payloads: DataFrame, runs: Calendar) -> Merge
     known = [name for name in HISTORY_COLUMNS if name in rows.columns]
     columns = known + [name for name in rows.columns if name not in (*known, "seen")]
     versions = materialize(
-        rows.groupBy(*_payload_of(columns)).agg(
-            _preferred_dates().alias("stored"),
+        _by_payload(
+            rows,
+            _payload_of(columns),
             F.min("add_date").alias("earliest_add_date"),
             F.max("rep_date").alias("latest_rep_date"),
             runs.unpack("seen").union_agg().alias("seen"),
@@ -116,25 +117,26 @@ def removal_date(last_reported: Column, run_date: Column) -> Column:
 
 def one_row_per_payload(history: DataFrame) -> DataFrame:
     """Drop repeated payloads from a history, keeping the rows that a merge would keep."""
-    kept = history.groupBy(*_payload_of(history.columns)).agg(_preferred_dates().alias("stored"))
+    kept = _by_payload(history, _payload_of(history.columns))
     return kept.select("*", "stored.*").selectExpr(*map(quote, history.columns))
 
 
 def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert a merge's changes by payload. Doing so twice changes nothing more."""
-    payload = F.struct(*_payload_of(history.columns)).alias("payload")
+    payload = _payload_of(history.columns)
     untouched = history.select("*", payload).join(changes.select(payload), "payload", "left_anti")
     return untouched.drop("payload").unionByName(changes.drop("change_type"))
 
 
-def _payload_of(columns: list[str]) -> list[str]:
-    return [quote(name) for name in columns if name not in TRACKING_DATES]
+def _payload_of(columns: list[str]) -> Column:
+    fields = ", ".join(quote(name) for name in columns if name not in TRACKING_DATES)
+    return F.expr(f"struct({fields}) AS payload")
 
 
-def _preferred_dates() -> Column:
-    """Aggregate: the dates of the stored row that was reported first, then removed first."""
-    dates = F.struct("rep_date", F.isnull("removal_date").alias("open"), "removal_date", "add_date")
-    return F.min(F.when(F.isnotnull("rep_date"), dates))
+def _by_payload(rows: DataFrame, payload: Column, *aggregates: Column) -> DataFrame:
+    """One row per payload, with the dates of its preferred stored row, if any, in ``stored``."""
+    grouped = rows.groupBy(payload).agg(earliest_row(*TRACKING_DATES).alias("stored"), *aggregates)
+    return grouped.selectExpr("payload.*", "* EXCEPT (payload)")
 
 
 def _pair_timelines(versions: DataFrame, runs: Calendar) -> DataFrame:

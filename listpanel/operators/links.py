@@ -41,7 +41,7 @@ def find_links(entities: DataFrame, comments: DataFrame) -> Links:
 
 
 def entity_links(links: Links) -> DataFrame:
-    """Each mention with each entity that it names, or with a null ``target_num`` if there is none."""
+    """Each mention with each entity that it names, or else with a null ``target_num``."""
     targets = links.bearers.selectExpr("name AS linked_name", "ent_num AS target_num")
     resolved = balanced_join(links.mentions, targets, ["linked_name"])
     unresolved = _with_target_counts(links).where("targets = 0")
@@ -109,10 +109,10 @@ def communities(
     address to its first user. ``community_id`` is the group's smallest entity number.
     """
     mentions = _with_target_counts(links).where("targets > 0 AND ent_num != first_bearer")
-    namesakes = graph.star_edges(_mentioned_bearers(links).selectExpr("ent_num AS node", "name"), ["name"])
+    namesakes = _mentioned_bearers(links).withColumnRenamed("ent_num", "node")
     edges = (
         mentions.selectExpr("ent_num AS src", "first_bearer AS dst")
-        .union(namesakes)
+        .union(graph.star_edges(namesakes, ["name"]))
         .union(place_edges(entities, addresses))
     )
     nodes = links.bearers.selectExpr("ent_num AS node")

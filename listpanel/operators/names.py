@@ -17,11 +17,11 @@ from listpanel.sources.scratch import materialize, materialize_measured
 MAX_EDITS = 2
 
 # More blocks give more signatures per name, and fewer false candidates.
-_BLOCKS = 12
+_BLOCKS = 8
 
 
 def shared_name_groups(history: DataFrame) -> DataFrame:
-    """Each entity with the group that chains of common names put it in. Weak aliases are ignored."""
+    """Each entity with the group that chains of common names put it in, ignoring weak aliases."""
     names = (
         history.selectExpr(
             "ent_num AS node", "explode(array(sdn_name, if(alt_remarks = 'weak', NULL, alt_name)))"

@@ -34,7 +34,8 @@ def with_full_remarks(entities: DataFrame, comments: DataFrame) -> DataFrame:
     longest_first = F.struct((-F.length("remarks_cont")).alias("shortness"), "remarks_cont")
     filled = comments.where(non_blank("remarks_cont").isNotNull())
     records = with_least_own(main_records(entities), filled, longest_first, "comment")
-    return records.withColumn("remarks", rejoined("remarks", "comment.remarks_cont")).drop("comment")
+    whole = rejoined("remarks", "comment.remarks_cont")
+    return records.withColumn("remarks", whole).drop("comment")
 
 
 def rejoined(remarks: str, continuation: str) -> Column:

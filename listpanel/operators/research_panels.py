@@ -46,7 +46,8 @@ def observed_panel(entities: DataFrame, addresses: DataFrame, runs: Calendar) ->
 def program_panel(history: DataFrame) -> DataFrame:
     """Levels and flows of the distinct entities in force under each program code."""
     dates = panel.panel_dates(history)
-    coded = with_dates_in_force(history, dates).withColumn("program_code", F.explode(program_codes()))
+    in_force = with_dates_in_force(history, dates)
+    coded = in_force.withColumn("program_code", F.explode(program_codes()))
     members = merge_dates(coded, ["ent_num", "program_code"], dates)
     return _membership_panel(members, "program_code", dates)
 

@@ -161,11 +161,9 @@ class HotKeys:
         return self.join(self.spread(rows, "rows"), table, how=how).drop(*self.pieces)
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None = None) -> HotKeys:
-    """The hot keys of one table. A known, small ``row_count`` saves the counting job."""
-    if row_count is not None and row_count <= cell_rows(rows.sparkSession):
-        return HotKeys(keys)
-    return HotKeys.measure(keys, {"rows": rows})
+def crowded_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> HotKeys:
+    """The hot keys of one table. If it is known to have ``at_most`` a few rows, no job is run."""
+    return _measure_unless_small(keys, {"rows": rows}, at_most)
 
 
 def lookup_join(
@@ -175,7 +173,21 @@ def lookup_join(
     return crowded_keys(rows, keys).lookup(rows, table, how)
 
 
-def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner-join two tables that may both be skewed. The keys of both are read twice."""
-    hot = HotKeys.measure(keys, {"left": left, "right": right})
+def balanced_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], at_most: int | None = None
+) -> DataFrame:
+    """Inner-join two tables that may both be skewed.
+
+    The keys of both are read twice, unless the result is known to have ``at_most`` a few rows.
+    """
+    hot = _measure_unless_small(keys, {"left": left, "right": right}, at_most)
     return hot.join(hot.distribute(left, "left"), right, "right").drop(*hot.pieces)
+
+
+def _measure_unless_small(
+    keys: Sequence[str], sides: Mapping[str, DataFrame], at_most: int | None
+) -> HotKeys:
+    spark = next(iter(sides.values())).sparkSession
+    if at_most is not None and at_most <= cell_rows(spark):
+        return HotKeys(keys)
+    return HotKeys.measure(keys, sides)

@@ -39,7 +39,8 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data, store = DataFolder(spark, data_dir), Store.temporary(spark)
     state.adopt_history(store, data.history_path)
-    accepted = Calendar.of(records.validate_deliveries(data.records()).where("accepted"), "run_date")
+    verdicts = records.validate_deliveries(data.records())
+    accepted = Calendar.of(verdicts.where("accepted"), "run_date")
     for delivery in _landed(data):
         with skipping_refusal():
             if delivery.run_date in accepted[-1:].dates:

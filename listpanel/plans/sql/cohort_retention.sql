@@ -7,7 +7,8 @@ aged AS (
     FROM ${listing_lifetimes}, span
 )
 SELECT cohort, age_months, count(*) AS observed,
-    count(*) FILTER (removal_date IS NULL OR removal_date > last_day(add_date + to_months(age_months)))
-        AS retained,
+    count(*) FILTER (
+        removal_date IS NULL OR removal_date > last_day(add_date + to_months(age_months))
+    ) AS retained,
     retained / observed AS retention
 FROM aged GROUP BY cohort, age_months

@@ -9,7 +9,8 @@ spellings AS (
     SELECT coalesce(folded, '') AS spelling, min(country) AS smallest
     FROM country_years LEFT JOIN folds ON text = country GROUP BY ALL
 ), judged AS (
-    SELECT *, coalesce(panel_country IN (SELECT country FROM country_years), false) AS has_indicators
+    SELECT *,
+        coalesce(panel_country IN (SELECT country FROM country_years), false) AS has_indicators
     FROM labels LEFT JOIN folds ON text = panel_country
     LEFT JOIN spellings ON spelling = coalesce(folded, '') AND panel_country IS NOT NULL
 )

@@ -7,5 +7,6 @@ WITH texts AS MATERIALIZED (
 ), names AS MATERIALIZED (SELECT * FROM texts JOIN ${folded_texts} USING (text) WHERE folded <> '')
 SELECT DISTINCT mention.ent_num, mention.folded AS linked_name, bearer.ent_num AS target_num
 FROM names mention LEFT JOIN names bearer
-    ON NOT bearer.is_mention AND bearer.folded = mention.folded AND bearer.ent_num <> mention.ent_num
+    ON NOT bearer.is_mention AND bearer.folded = mention.folded
+    AND bearer.ent_num <> mention.ent_num
 WHERE mention.is_mention

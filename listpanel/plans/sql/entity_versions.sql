@@ -6,7 +6,8 @@ WITH records AS (
 ), stretches AS (
     SELECT ent_num, record, min(run_date) AS valid_from, arg_max_null(next_run, run_no) AS valid_to
     FROM (
-        SELECT *, run_no - row_number() OVER (PARTITION BY ent_num, record ORDER BY run_no) AS island
+        SELECT *,
+            run_no - row_number() OVER (PARTITION BY ent_num, record ORDER BY run_no) AS island
         FROM records
     )
     GROUP BY ent_num, record, island

@@ -1,4 +1,5 @@
-WITH merged_runs AS (
+WITH snapshots AS (SELECT * FROM ${snapshot_archive}),
+merged_runs AS (
     SELECT run_date FROM ${feed_volume_check}
     WHERE feed IN ('entities', 'addresses')
     GROUP BY run_date HAVING NOT bool_or(suspect)

@@ -1,6 +1,7 @@
 WITH in_force AS (
     SELECT * FROM prior_history
-    WHERE rep_date <= DATE '2022-06-15' AND (removal_date IS NULL OR removal_date > DATE '2022-06-15')
+    WHERE rep_date <= DATE '2022-06-15'
+        AND (removal_date IS NULL OR removal_date > DATE '2022-06-15')
 )
 SELECT ent_num, country, min(add_date) OVER pair AS add_date, rep_date, sdn_name, program,
     count(DISTINCT add_num) OVER pair AS addresses, count(DISTINCT alt_num) OVER pair AS aliases

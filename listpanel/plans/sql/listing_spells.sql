@@ -1,7 +1,8 @@
 WITH sightings AS (
     SELECT *, run_no - row_number() OVER (PARTITION BY ent_num, country ORDER BY run_no) AS island
-    FROM (SELECT DISTINCT ent_num, country, run_date FROM ${own_addresses} WHERE country IS NOT NULL)
+    FROM (SELECT DISTINCT ent_num, country, run_date FROM ${own_addresses})
     JOIN ${runs} USING (run_date)
+    WHERE country IS NOT NULL
 )
 SELECT ent_num, country,
     (row_number() OVER (PARTITION BY ent_num, country ORDER BY island))::INT AS spell_no,

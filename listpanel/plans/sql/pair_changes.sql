@@ -1,4 +1,5 @@
-WITH payloads AS MATERIALIZED (SELECT * FROM ${pair_payloads} JOIN ${runs} USING (run_date)),
+WITH snapshots AS (SELECT * FROM ${snapshot_archive}),
+payloads AS MATERIALIZED (SELECT * FROM ${pair_payloads} JOIN ${runs} USING (run_date)),
 compared AS (
     SELECT run_date, ent_num, country, bool_or(is_later) AS later, bool_or(NOT is_later) AS earlier
     FROM (

@@ -1,4 +1,5 @@
-WITH merged_runs AS (SELECT * FROM ${runs}),
+WITH snapshots AS (SELECT * FROM ${snapshot_archive}),
+merged_runs AS (SELECT * FROM ${runs}),
 histories AS MATERIALIZED (SELECT * FROM ${history_steps}),
 panels AS MATERIALIZED (SELECT * FROM ${panels_by_step})
 SELECT run_date AS vintage, this.* EXCLUDE (step, yrqtr, yrmon),

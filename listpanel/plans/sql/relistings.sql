@@ -1,4 +1,5 @@
-WITH returned AS (
+WITH snapshots AS (SELECT * FROM ${snapshot_archive}),
+returned AS (
     SELECT ent_num, country, first_run AS back_on,
         lag(gone_on) OVER (PARTITION BY ent_num, country ORDER BY spell_no) AS gone_on
     FROM ${listing_spells} QUALIFY spell_no > 1

@@ -1,5 +1,6 @@
-WITH texts AS (SELECT remarks AS text FROM feed_entities UNION SELECT remarks_cont FROM feed_comments),
-filled AS MATERIALIZED (SELECT text FROM ${folded_texts}),
+WITH texts AS (
+    SELECT remarks AS text FROM feed_entities UNION SELECT remarks_cont FROM feed_comments
+), filled AS MATERIALIZED (SELECT text FROM ${folded_texts}),
 longest AS (
     SELECT ent_num, run_date,
         first(remarks_cont ORDER BY length(remarks_cont) DESC, remarks_cont) AS continuation
@@ -7,7 +8,8 @@ longest AS (
     WHERE remarks_cont IN (SELECT text FROM filled)
     GROUP BY ent_num, run_date
 ), split AS (
-    SELECT ent_num, string_split(regexp_replace(concat(text, continuation), '\.\z', ''), '; ') AS parts
+    SELECT ent_num,
+        string_split(regexp_replace(concat(text, continuation), '\.\z', ''), '; ') AS parts
     FROM ${main_records} LEFT JOIN filled ON text = remarks
     LEFT JOIN longest USING (ent_num, run_date)
     WHERE run_date = (SELECT max(run_date) FROM feed_entities)

@@ -1,4 +1,5 @@
-WITH merged_runs AS (SELECT * FROM ${runs}),
+WITH snapshots AS (SELECT * FROM ${snapshot_archive}),
+merged_runs AS (SELECT * FROM ${runs}),
 histories AS MATERIALIZED (SELECT * FROM ${history_steps})
 SELECT ent_num, country, run_date, removal_date, count(*) AS rows_closed,
     (run_date - removal_date)::INT AS backdated_days,

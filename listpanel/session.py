@@ -16,6 +16,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # No session adds its own jars, and a class loader per session slows every code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # One refresh generates more classes than the default cache holds for the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -100,7 +100,7 @@ class Release:
     def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
         """A Parquet table, or only the named parts of one that was written in parts."""
         schema = StructType.fromJson(self._entry(name)["schema"])
-        return self.store.spark.read.schema(schema).parquet(*self._folders(name, parts))
+        return self.store.spark.read.schema(schema).parquet(*self.folders(name, parts))
 
     def parts(self, name: str) -> list[str]:
         """The sorted parts of a table, including those that were written without rows."""
@@ -108,20 +108,21 @@ class Release:
 
     def folder(self, name: str) -> str:
         """The folder of a table or CSV data set that was written whole."""
-        (folder,) = self._folders(name, [_WHOLE])
+        (folder,) = self.folders(name, [_WHOLE])
         return folder
 
-    def _entry(self, name: str) -> dict[str, Any]:
-        if name not in self.tables:
-            raise MissingState(f"no {name} has been saved in {self.store.root}")
-        return self.tables[name]
-
-    def _folders(self, name: str, parts: Iterable[str] | None) -> list[str]:
+    def folders(self, name: str, parts: Iterable[str] | None = None) -> list[str]:
+        """The folders that hold a table, or only the named parts of it."""
         entry = self._entry(name)
         prefix = "" if entry.get("external") else f"{self.store.root}/"
         wanted = entry["parts"] if parts is None else parts
         return [prefix + folder for part in wanted for folder in entry["parts"].get(part, [])]
 
+    def _entry(self, name: str) -> dict[str, Any]:
+        if name not in self.tables:
+            raise MissingState(f"no {name} has been saved in {self.store.root}")
+        return self.tables[name]
+
 
 class Draft(Release):
     """A release being written. Nobody else sees it before :meth:`publish`."""
@@ -135,9 +136,10 @@ class Draft(Release):
     def replace_parts(
         self, name: str, rows: DataFrame, by: str, parts: Iterable[str] = ()
     ) -> list[str]:
-        """Replace parts of a table that is divided by a date or month column; return the rows' parts.
+        """Replace parts of a table that is divided by a date or month column.
 
-        The parts that the rows fall into are replaced, and those in ``parts`` even without rows.
+        The parts that the rows fall into are replaced and returned. Others named in ``parts`` are
+        emptied.
         """
         written = self._write_parts(name, rows, by)
         self.tables[name]["parts"].update({part: [] for part in parts})

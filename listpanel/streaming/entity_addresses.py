@@ -78,7 +78,7 @@ def start_join(
 
 
 def joined_rows(store: Store) -> DataFrame:
-    """Every match so far, and each entity row without one, with null ``add_num`` and ``country``."""
+    """Every match so far, and with a null address each entity row that has none."""
     rows = store.spark.read.schema(_JOINED_SCHEMA).parquet(f"{store.root}/{_JOINED}")
     matches = rows.where("kind = 'match'")
     arrival = [*ENTITY_KEY, "entity_time"]

@@ -16,8 +16,9 @@ def checkpointed(rows: DataFrame, store: Store, interval: str | None) -> DataStr
 
     It runs a batch every ``interval``, or without one handles what has arrived and then ends.
     """
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.option("checkpointLocation", f"{store.root}/checkpoint")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.trigger(**trigger)
 
 
 def maintain(
