@@ -4,7 +4,13 @@ Feeds are flattened into a snapshot, snapshots are merged into a history, and th
 into a country panel from which time series are drawn. :func:`refresh` does all that for one month.
 """
 
-from listpanel.errors import DeliveryRefused, ListPanelError, MissingState, StateConflict
+from listpanel.errors import (
+    DeliveryRefused,
+    ListPanelError,
+    MissingState,
+    StateConflict,
+    UnknownSeries,
+)
 from listpanel.functions.calendar import Calendar
 from listpanel.functions.countries import CountryRules
 from listpanel.jobs.backfill import backfill
@@ -31,6 +37,7 @@ __all__ = [
     "MissingState",
     "StateConflict",
     "Store",
+    "UnknownSeries",
     "adopt_history",
     "backfill",
     "build_panel",

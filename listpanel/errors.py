@@ -13,5 +13,9 @@ class MissingState(ListPanelError):
     """A saved table that the job starts from does not exist."""
 
 
+class UnknownSeries(ListPanelError, ValueError):
+    """A series was requested for a country or a metric that is not on offer."""
+
+
 class StateConflict(ListPanelError):
     """Publishing would hide state that this job has not seen."""

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every day of the years 1 to 9999, and null after them, as a number of seven digits.
-_DAY_CODES = 10_000_000
-_DAY_OFFSET = 1_000_000
-_NULL_DAY = _DAY_CODES - _DAY_OFFSET - 1
+# Adding the offset gives every day of the years 1 to 9999, and null after them, seven digits.
+_DAY_OFFSET = 2_000_000
+_NULL_DAY = 7_999_999
 
 
 def next_month_end(day: Column | str) -> Column:
@@ -32,20 +31,18 @@ def month_number(day: Column | str) -> Column:
 
 
 def earliest_row(*names: str) -> Column:
-    """Aggregate: up to five dates of the row that sorts first by them, nulls last, as a struct.
+    """Aggregate: up to four dates of the row that sorts first by them, nulls last, as a struct.
 
     The dates are compared as the digits of one decimal. The minimum of a struct would say the
     same, but makes Spark sort the rows where a number lets it hash them.
     """
-    places = {name: _DAY_CODES**n for n, name in enumerate(reversed(names))}
-    digits = [
-        f"(coalesce(unix_date({name}), {_NULL_DAY}) + {_DAY_OFFSET}) * {place}BD"
-        for name, place in places.items()
+    number = "0BD"
+    for name in names:
+        code = f"coalesce(unix_date({name}), {_NULL_DAY}) + {_DAY_OFFSET}"
+        number = f"({number}) * 10000000BD + CAST({code} AS DECIMAL(7))"
+    days = [f"int(substr(string(min({number})), {7 * n + 1}, 7))" for n in range(len(names))]
+    dates = [
+        f"date_from_unix_date(nullif({day} - {_DAY_OFFSET}, {_NULL_DAY})) AS {name}"
+        for name, day in zip(names, days)
     ]
-    least = f"min({' + '.join(digits)})"
-    days = {
-        name: f"int({least} % {places[name] * _DAY_CODES}BD DIV {places[name]}BD) - {_DAY_OFFSET}"
-        for name in names
-    }
-    dates = [f"date_from_unix_date(nullif({days[name]}, {_NULL_DAY})) AS {name}" for name in names]
     return F.expr(f"struct({', '.join(dates)})")

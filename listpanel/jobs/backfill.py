@@ -17,7 +17,7 @@ def merge_run(
 ) -> Release:
     """Merge one run of the clean feeds into the saved history."""
     draft = _merged_draft(store, feeds, Calendar([run_date]))
-    return state.publish_history(draft, panel=panel, merged_through=run_date.isoformat())
+    return state.publish_history(draft, panel=panel, merged_through=run_date)
 
 
 def backfill(
@@ -47,9 +47,11 @@ def backfill(
         release = state.publish_history(
             _merged_draft(store, feeds, trusted),
             panel=panel,
-            merged_through=batch.labels[-1],
+            merged_through=batch.dates[-1],
             held_back=release.facts.get("held_back", []) + held_back.labels,
         )
+    if panel and state.PANEL_CSV not in release.tables:
+        release = state.publish_history(store.draft())
     return release
 
 

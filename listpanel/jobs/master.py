@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame
 
 from listpanel.functions.calendar import Calendar
@@ -17,7 +15,7 @@ def upsert_master(store: Store, entities: DataFrame, runs: Calendar) -> Release:
     """Apply some whole runs of the clean entity feed. Their order and repetition do not matter."""
     draft = store.draft()
     stored = draft.read(MASTER) if MASTER in draft.tables else None
-    newest = max([*runs.labels, draft.facts.get("newest_run", datetime.date.min.isoformat())])
+    applied = Calendar.parse([*draft.facts.get("runs", []), *runs.labels])
     arrived = entities.where(runs.contains("run_date"))
-    draft.write(MASTER, master_records(stored, arrived, datetime.date.fromisoformat(newest)))
-    return draft.publish(newest_run=newest)
+    draft.write(MASTER, master_records(stored, arrived, applied))
+    return draft.publish(runs=applied.labels)

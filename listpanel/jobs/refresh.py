@@ -34,7 +34,7 @@ def refresh(
     if store.draft().facts.get("delivery") == delivery.identity:
         return store.current()
     draft = write_history(store, delivery, first_load=first_load)
-    return state.publish_history(draft, history_csv=True, merged_through=run_date.isoformat())
+    return state.publish_history(draft, history_csv=True, merged_through=run_date)
 
 
 def write_history(store: Store, delivery: Delivery, *, first_load: bool = False) -> Draft:

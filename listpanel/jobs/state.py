@@ -61,9 +61,20 @@ def write_data_sets(draft: Draft, *, panel: bool = True, history_csv: bool = Fal
 
 
 def publish_history(
-    draft: Draft, *, panel: bool = True, history_csv: bool = False, **facts: Any
+    draft: Draft,
+    *,
+    panel: bool = True,
+    history_csv: bool = False,
+    merged_through: datetime.date | None = None,
+    **facts: Any,
 ) -> Release:
-    """Make a draft's history current together with the data sets derived from it."""
+    """Make a draft's history current together with the data sets derived from it.
+
+    ``merged_through`` is recorded because a run that brings nothing new leaves no other trace.
+    """
+    if merged_through is not None:
+        known = draft.facts.get("merged_through", "")
+        facts["merged_through"] = max(known, merged_through.isoformat())
     write_data_sets(draft, panel=panel, history_csv=history_csv)
     return draft.publish(**facts)
 
@@ -88,7 +99,7 @@ def first_load(
     """Start a state from one run of the clean feeds."""
     draft = first_draft(store)
     draft.write(HISTORY, history_of_first_run(feeds, run_date))
-    return publish_history(draft, panel=panel, merged_through=run_date.isoformat())
+    return publish_history(draft, panel=panel, merged_through=run_date)
 
 
 def export_history(store: Store) -> Release:

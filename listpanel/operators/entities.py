@@ -5,8 +5,6 @@ Windows here run over main records, of which an entity has at most one per run.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,12 +54,10 @@ def profiles(entities: DataFrame, addresses: DataFrame, aliases: DataFrame) -> D
     return names.join(facets, "ent_num")
 
 
-def master_records(
-    stored: DataFrame | None, entities: DataFrame, newest_run: datetime.date
-) -> DataFrame:
+def master_records(stored: DataFrame | None, entities: DataFrame, all_runs: Calendar) -> DataFrame:
     """Upsert whole runs into a master table. The latest run that lists an entity gives its fields.
 
-    Entities that ``newest_run`` does not list stay, with ``is_listed`` false.
+    Entities that the last of ``all_runs`` does not list stay, with ``is_listed`` false.
     """
     rows = main_records(entities).selectExpr(
         "ent_num", *_RECORD, "run_date AS first_run", "run_date AS last_run", "true AS arrived"
@@ -76,7 +72,7 @@ def master_records(
         )
         .select("ent_num", "first_run", "latest.*")
         .select("ent_num", *_RECORD, "first_run", "last_run")
-        .withColumn("is_listed", F.col("last_run") == newest_run)
+        .withColumn("is_listed", all_runs[-1:].contains("last_run"))
     )
 
 

@@ -9,12 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from listpanel.operators.feeds import stack
-from listpanel.operators.skew import HotKeys, balanced_join, crowded_keys
-from listpanel.sources.scratch import materialize_measured
+from listpanel.operators.skew import HotKeys, balanced_join, cell_rows, crowded_keys
+from listpanel.sources.scratch import materialize_counted, materialize_measured
 
 _MAX_PATHS_PER_EDGE = 4
 
@@ -31,7 +31,7 @@ def star_edges(holders: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     They connect exactly what all pairs of holders would, with one edge per holder.
     """
-    holders, row_count = _counted(holders.select("node", *keys).distinct())
+    holders, row_count = materialize_counted(holders.select("node", *keys).distinct())
     centres = (
         holders.groupBy(*keys)
         .agg(F.min("node").alias("dst"), F.count("*").alias("holders"))
@@ -49,7 +49,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     sorted chain shrinks by a constant factor (randomised contraction, Boegeholz et al. 2020).
     """
     levels = []
-    edges, edge_count = _counted(edges.selectExpr("src", "dst", "1L AS weight"))
+    edges, edge_count = materialize_counted(edges.selectExpr("src", "dst", "1L AS weight"))
     while edge_count:
         ends = _both_ends(edges)
         rename = F.xxhash64 if len(levels) % 2 else F.col
@@ -57,7 +57,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         parents = ends.groupBy("node").agg(smallest.alias("parent"))
         levels.append(_Level(parents, edge_count))
         hubs = crowded_keys(ends, ["node"], edge_count)
-        edges, edge_count = _counted(_contract(edges, parents, hubs).where("src != dst"))
+        edges, edge_count = materialize_counted(_contract(edges, parents, hubs).where("src != dst"))
     return _groups(nodes, levels)
 
 
@@ -72,7 +72,7 @@ def modularity_communities(
     ``resolution`` gives smaller groups. Repeated edges count as stronger ties.
     """
     levels = []
-    edges, total_weight = _counted(edges.selectExpr("src", "dst", "1L AS weight"))
+    edges, total_weight = materialize_counted(edges.selectExpr("src", "dst", "1L AS weight"))
     edge_count = total_weight
     while edge_count:
         ends = _both_ends(edges)
@@ -84,7 +84,7 @@ def modularity_communities(
         if not moved:
             break
         levels.append(_Level(parents, edge_count))
-        edges, edge_count = _counted(_contract(edges, parents, hubs))
+        edges, edge_count = materialize_counted(_contract(edges, parents, hubs))
     return _groups(nodes, levels)
 
 
@@ -94,9 +94,10 @@ def nearest_sources(sources: DataFrame, ties: DataFrame) -> DataFrame:
     ``ties`` puts nodes on either ``side``, true or false, of a ``junction``. Nodes on opposite
     sides are neighbours. The search passes through the junction and never lists those pairs.
     """
-    ties, tie_count = _counted(ties)
+    ties, tie_count = materialize_counted(ties)
     junctions = crowded_keys(ties, ["junction", "side"], tie_count)
-    frontier, size = _counted(sources.selectExpr("node", "0 AS hops", "node AS source").distinct())
+    sources = sources.selectExpr("node", "0 AS hops", "node AS source").distinct()
+    frontier, size = materialize_counted(sources)
     rings = [frontier]
     while size:
         crossed = (
@@ -106,7 +107,7 @@ def nearest_sources(sources: DataFrame, ties: DataFrame) -> DataFrame:
         )
         reached = junctions.lookup(ties, crossed).withColumn("hops", F.lit(len(rings)))
         # A neighbour of the frontier is either new or in one of the last two rings.
-        frontier, size = _counted(
+        frontier, size = materialize_counted(
             stack([reached, *rings[-2:]])
             .groupBy("node")
             .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
@@ -126,48 +127,48 @@ def steady_inflow(edges: DataFrame, tolerance: float) -> DataFrame:
     While the graph stays sparse, each pass replaces the edges by the paths of two edges, which
     doubles the steps covered. If that would make too many, the passes go on at a fixed stride.
     """
-    edges, edge_count = _counted(edges.selectExpr("src AS node", "dst", "weight"))
-    path_budget = _MAX_PATHS_PER_EDGE * edge_count
-    hubs = crowded_keys(edges, ["node"], edge_count)
-    flow, largest = _received(edges.selectExpr("dst", "weight AS inflow", "weight AS last_step"))
-    first_stride, doubling = flow, True
-    while largest > tolerance:
-        carried = hubs.lookup(edges, flow).selectExpr(
-            "dst", "inflow * weight AS inflow", "last_step * weight AS last_step"
+    walks, sizes = _summed_walks(
+        edges.selectExpr(
+            "stack(3, 'edge', src, 'inflow', NULL, 'last_step', NULL) AS (kind, origin)",
+            "dst AS node",
+            "weight",
         )
-        flow, largest = _received(carried.union(first_stride.selectExpr("node", "inflow", "0D")))
-        doubling = doubling and largest > tolerance and _count_paths(edges) <= path_budget
+    )
+    path_budget = max(_MAX_PATHS_PER_EDGE * sizes.edges, cell_rows(edges.sparkSession))
+    doubling = True
+    while sizes.last_step > tolerance:
         if doubling:
-            edges, edge_count = _counted(_paths(edges, path_budget))
-            first_stride, hubs = flow, crowded_keys(edges, ["node"], edge_count)
-    return flow.drop("last_step")
-
-
-def _received(amounts: DataFrame) -> tuple[DataFrame, float]:
-    """Amounts summed by receiver, and the most that one received in the last step."""
-    totals = amounts.groupBy(F.col("dst").alias("node")).agg(
-        F.sum("inflow").alias("inflow"), F.sum("last_step").alias("last_step")
+            stride = walks.where("kind = 'edge'").selectExpr(
+                "origin AS node", "node AS dst", "weight AS carried"
+            )
+            first_stride = walks.where("kind = 'inflow'")
+            paths = sizes.edges**2 if sizes.edges**2 <= path_budget else _count_paths(stride)
+            doubling = paths <= path_budget
+            most_rows = 2 * sizes.edges + (paths if doubling else 0)
+        extended = balanced_join(
+            walks if doubling else walks.where("kind != 'edge'"), stride, ["node"], most_rows
+        ).selectExpr("kind", "origin", "dst AS node", "weight * carried AS weight")
+        walks, sizes = _summed_walks(extended.union(first_stride))
+    return walks.where("kind = 'inflow'").selectExpr("node", "weight AS inflow")
+
+
+def _summed_walks(walks: DataFrame) -> tuple[DataFrame, Row]:
+    """Weights by end ``node``: of each ``edge``, of the ``inflow`` so far and of its ``last_step``.
+
+    Also returns the number of edges and the largest last step.
+    """
+    sizes = F.struct(
+        F.expr("count_if(kind = 'edge') AS edges"),
+        F.expr("coalesce(max(if(kind = 'last_step', weight, 0D)), 0D) AS last_step"),
     )
-    return materialize_measured(totals, F.coalesce(F.max("last_step"), F.lit(0.0)))
+    totals = walks.groupBy("kind", "origin", "node").agg(F.sum("weight").alias("weight"))
+    return materialize_measured(totals, sizes)
 
 
-def _count_paths(edges: DataFrame) -> float:
+def _count_paths(edges: DataFrame) -> int:
     ends = edges.selectExpr("stack(2, node, 1D, 0D, dst, 0D, 1D) AS (node, leaving, entering)")
     through = ends.groupBy("node").agg((F.sum("leaving") * F.sum("entering")).alias("paths"))
-    return through.select(F.sum("paths")).first()[0] or 0.0
-
-
-def _paths(edges: DataFrame, at_most: int) -> DataFrame:
-    first_legs = edges.selectExpr("node AS origin", "dst AS node", "weight AS first_weight")
-    return (
-        balanced_join(first_legs, edges, ["node"], at_most)
-        .groupBy(F.col("origin").alias("node"), "dst")
-        .agg(F.sum(F.col("first_weight") * F.col("weight")).alias("weight"))
-    )
-
-
-def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    return materialize_measured(rows, F.count("*"))
+    return int(through.select(F.sum("paths")).first()[0])
 
 
 def _both_ends(edges: DataFrame) -> DataFrame:
@@ -223,7 +224,7 @@ def _groups(nodes: DataFrame, levels: Sequence[_Level]) -> DataFrame:
             parents = crowded_keys(parents, ["parent"], edge_count).lookup(parents, above, "left")
             root = F.coalesce("root", root)
         roots = parents.select("node", root.alias("root"))
-    roots, node_count = _counted(roots.select("node", "root.*"))
+    roots, node_count = materialize_counted(roots.select("node", "root.*"))
     groups = roots.groupBy("depth", "parent").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )

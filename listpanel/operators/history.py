@@ -106,7 +106,8 @@ def merge_runs(history: DataFrame, payloads: DataFrame, runs: Calendar) -> Merge
     inserted_in = F.when(F.isnull("stored.rep_date"), runs.unpack("seen").first())
     rep_date = F.coalesce("stored.rep_date", runs.date_at(inserted_in))
     versions = versions.withColumns({"inserted_in": inserted_in, "rep_date": rep_date})
-    dated = _with_dates(lookup_join(versions, _pair_timelines(versions, runs), PAIR), runs)
+    timelines = materialize(_affected_pairs(versions, runs))
+    dated = _with_dates(lookup_join(versions, timelines, PAIR, "left"), runs)
     return Merge(dated, versions.select("rep_date", "inserted_in"), columns, runs)
 
 
@@ -139,15 +140,19 @@ def _by_payload(rows: DataFrame, payload: Column, *aggregates: Column) -> DataFr
     return grouped.selectExpr("payload.*", "* EXCEPT (payload)")
 
 
-def _pair_timelines(versions: DataFrame, runs: Calendar) -> DataFrame:
-    """Per pair: its stored dates, the runs that gave it a version and those that close its rows.
+def _affected_pairs(versions: DataFrame, runs: Calendar) -> DataFrame:
+    """The timelines of the pairs with a row to insert, close or realign, which are usually few.
 
-    The first run still sees the report dates of repeated rows; later runs only the kept ones.
+    A timeline has the pair's stored dates, the runs in which it ``gained`` a version, and the runs
+    that would be ``closing`` its open rows. The first run still sees the report dates of repeated
+    rows; later runs see only those of the kept ones.
     """
     pairs = versions.groupBy(*PAIR).agg(
         F.min("earliest_add_date").alias("pair_added"),
         F.max("latest_rep_date").alias("pair_reported"),
         F.max("stored.rep_date").alias("pair_kept"),
+        F.expr("max(stored.add_date) > min(earliest_add_date) AS misaligned"),
+        F.expr("bool_or(stored.removal_date IS NULL) AS has_open_rows"),
         runs.unpack("seen").union_agg().alias("present"),
         runs.only(F.col("inserted_in")).union_agg().alias("gained"),
     )
@@ -159,14 +164,21 @@ def _pair_timelines(versions: DataFrame, runs: Calendar) -> DataFrame:
         first_run_after("pair_kept"), F.least(first_run_after("pair_reported"), F.lit(1))
     )
     closing = runs.since(F.col("closing")) - runs.unpack("present")
-    return pairs.withColumn("closing", first_able).withColumn("closing", closing.pack())
+    closes = F.col("has_open_rows") & runs.unpack("closing").any()
+    return (
+        pairs.withColumn("closing", first_able)
+        .withColumn("closing", closing.pack())
+        .where(runs.unpack("gained").any() | closes | F.col("misaligned"))
+        .drop("misaligned", "has_open_rows", "present")
+    )
 
 
 def _with_dates(versions: DataFrame, runs: Calendar) -> DataFrame:
-    """Date versions that carry their pair's timeline."""
+    """Date versions by their pair's timeline. Those without one keep their stored dates."""
     inserted_in, closed_in = F.col("inserted_in"), F.col("closed_in")
     gained = runs.unpack("gained")
     closing = runs.unpack("closing") & runs.since(F.coalesce(inserted_in, F.lit(0)))
+    first_gained = runs.date_at(gained.first())
     last_gained = runs.date_at((gained - runs.since(closed_in)).last())
     last_reported = F.when(closed_in == 0, F.col("pair_reported")).when(
         closed_in > 0, F.greatest(F.col("pair_kept"), last_gained)
@@ -178,7 +190,7 @@ def _with_dates(versions: DataFrame, runs: Calendar) -> DataFrame:
         .withColumns(
             {
                 "removal_date": F.coalesce("stored.removal_date", closed_on),
-                "add_date": F.coalesce("pair_added", runs.date_at(gained.first())),
+                "add_date": F.coalesce("pair_added", "stored.add_date", first_gained),
                 "realigned": F.col("stored.add_date") != F.col("pair_added"),
             }
         )

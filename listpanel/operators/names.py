@@ -10,15 +10,19 @@ from pyspark.sql import functions as F
 
 from listpanel.functions.text import fold
 from listpanel.operators import graph
-from listpanel.operators.skew import balanced_join
+from listpanel.operators.feeds import stack
+from listpanel.operators.skew import balanced_join, lookup_join
 from listpanel.session import shuffle_partitions
-from listpanel.sources.scratch import materialize, materialize_measured
+from listpanel.sources.scratch import materialize, materialize_counted, materialize_measured
 
 MAX_EDITS = 2
 
 # More blocks give more signatures per name, and fewer false candidates.
 _BLOCKS = 8
 
+# A signature with more names than this is refined instead of being compared name by name.
+_CROWDED = 64
+
 
 def shared_name_groups(history: DataFrame) -> DataFrame:
     """Each entity with the group that chains of common names put it in, ignoring weak aliases."""
@@ -43,7 +47,7 @@ def renumbered_entities(history: DataFrame, min_length: int = 8) -> DataFrame:
     )
     names = history.select("ent_num", "sdn_name").distinct().withColumn("name", fold("sdn_name"))
     named, first_exit = materialize_measured(
-        names.drop("sdn_name").join(spans, "ent_num"), F.min("left_on")
+        lookup_join(names.drop("sdn_name"), spans, ["ent_num"]), F.min("left_on")
     )
     named = named.where(F.length("name") >= min_length)
     old = named.where("left_on IS NOT NULL").selectExpr("ent_num AS old_num", "name", "left_on")
@@ -73,7 +77,7 @@ def near_names(few: DataFrame, many: DataFrame | None = None) -> DataFrame:
     Cut a name into blocks: two edits touch at most two of them and change the length of each by at
     most one, taking a neighbour as the second if both fall in the same block. So near names agree
     on all that is left without some two blocks. Only names that share such a remainder are
-    compared, and no match is missed.
+    compared. Where many do, the two blocks are cut again in the same way. No match is missed.
     """
     growths = list(product((-1, 0, 1), repeat=2))
     wanted = F.col("distance") >= 0
@@ -81,14 +85,9 @@ def near_names(few: DataFrame, many: DataFrame | None = None) -> DataFrame:
         many, growths = few, [growth for growth in growths if sum(growth) >= 0]
         wanted &= F.expr("length(name) > length(near_name) OR name > near_name")
     few, many = few.toDF("name").distinct(), many.toDF("name").distinct()
-    candidates = (
-        _signatures(few, growths)
-        .join(_signatures(many, [(0, 0)]).withColumnRenamed("id", "near_id"), "signature")
-        .select("id", "near_id")
-        .distinct()
-    )
     return (
-        candidates.join(few.selectExpr("xxhash64(name) AS id", "name"), "id")
+        _candidates(few, many, growths)
+        .join(few.selectExpr("xxhash64(name) AS id", "name"), "id")
         .join(many.selectExpr("xxhash64(name) AS near_id", "name AS near_name"), "near_id")
         .withColumn("distance", F.levenshtein("name", "near_name", MAX_EDITS))
         .where(wanted)
@@ -96,24 +95,64 @@ def near_names(few: DataFrame, many: DataFrame | None = None) -> DataFrame:
     )
 
 
-def _signatures(names: DataFrame, growths: Sequence[tuple[int, ...]]) -> DataFrame:
-    """Hashes of each name without blocks i and j, for each way in which those may have grown."""
+def _candidates(few: DataFrame, many: DataFrame, growths: Sequence[tuple[int, ...]]) -> DataFrame:
+    """The hashes ``id`` and ``near_id`` of the names that are worth comparing."""
+    probes, indexed = (
+        names.selectExpr("xxhash64(name) AS id", "0L AS signature", "name AS text")
+        for names in (few, many)
+    )
+
+    def sharing_a_signature(left: DataFrame, right: DataFrame) -> DataFrame:
+        # Spark would judge the signatures by the size of the names, and might broadcast them.
+        right = right.selectExpr("signature", "id AS near_id").hint("merge")
+        return left.join(right, "signature").select("id", "near_id")
+
+    found = []
+    while True:
+        probes, indexed = _signatures(probes, growths), _signatures(indexed, [(0, 0)])
+        sizes = indexed.where(F.col("left_out") > MAX_EDITS).groupBy("signature").count()
+        crowded, crowded_count = materialize_counted(sizes.where(F.col("count") > _CROWDED))
+        if not crowded_count:
+            return stack([*found, sharing_a_signature(probes, indexed)]).distinct()
+        sparse = lookup_join(indexed, crowded, ["signature"], "left_anti")
+        found.append(sharing_a_signature(probes, sparse))
+        probes, indexed = (
+            materialize(lookup_join(rows, crowded, ["signature"], "left_semi").distinct())
+            for rows in (probes, indexed)
+        )
+
+
+def _signatures(texts: DataFrame, growths: Sequence[tuple[int, ...]]) -> DataFrame:
+    """Leave blocks i and j out of each text, for each way in which those may have grown.
+
+    What remains is hashed into ``signature``, and what was left out becomes the new ``text``.
+    """
 
     def start(block: str) -> str:
         return f"int(({block}) * size DIV {_BLOCKS})"
 
-    head = f"left(name, {start('i')})"
-    middle = f"substr(name, {start('i + 1')} + grown_i + 1, {start('j')} - {start('i + 1')})"
-    tail = f"right(name, size - {start('j + 1')})"
-    # Names are small next to their signatures, so their size must decide neither the number of
-    # tasks nor whether the signatures are broadcast.
+    # Texts are small next to their signatures, so their size must not decide the number of tasks.
     return (
-        names.repartition(shuffle_partitions(names.sparkSession), "name")
-        .selectExpr("name", "xxhash64(name) AS id", "length(name) AS chars")
+        texts.repartition(shuffle_partitions(texts.sparkSession), "id")
+        .selectExpr("id", "signature", "text", "length(text) AS chars")
         .selectExpr("*", f"inline(array({', '.join(map(str, growths))})) AS (grown_i, grown_j)")
         .selectExpr("*", "chars - grown_i - grown_j AS size")
         .selectExpr("*", f"explode(sequence(1, {_BLOCKS - 1})) AS j")
         .selectExpr("*", "explode(sequence(0, j - 1)) AS i")
-        .selectExpr(f"xxhash64(size, i, j, {head}, {middle}, {tail}) AS signature", "id")
-        .hint("merge")
+        .selectExpr(
+            "*",
+            f"{start('i')} AS i_from",
+            f"{start('i + 1')} + grown_i AS i_to",
+            f"{start('j')} + grown_i AS j_from",
+            f"{start('j + 1')} + grown_i + grown_j AS j_to",
+        )
+        .selectExpr(
+            "id",
+            """xxhash64(signature, size, i, j, left(text, i_from),
+                substr(text, i_to + 1, j_from - i_to), right(text, chars - j_to)) AS signature""",
+            """if(i_to = j_from, substr(text, i_from + 1, j_to - i_from),
+                substr(text, i_from + 1, i_to - i_from) || substr(text, j_from + 1, j_to - j_from)
+            ) AS text""",
+            "i_to - i_from + j_to - j_from AS left_out",
+        )
     )

@@ -15,6 +15,7 @@ from listpanel.functions.text import non_blank, program_codes
 from listpanel.operators import panel
 from listpanel.operators.feeds import country_members
 from listpanel.operators.presence import count_members, merge_dates, with_dates_in_force
+from listpanel.operators.skew import lookup_join
 from listpanel.schemas import METRICS
 
 
@@ -115,10 +116,10 @@ def region_panel(history: DataFrame, indicators: DataFrame) -> DataFrame:
         .groupBy("country")
         .agg(F.max_by("world_region", "data_year").alias("world_region"))
     )
+    placed = _in_panel_countries(history, dates).select("ent_num", "country", "seen")
     groupings = [["world_region", "ent_num"], ["world_region", "country"], ["ent_num"]]
     members = (
-        _in_panel_countries(history, dates)
-        .join(regions, "country", "left")
+        lookup_join(placed, regions, ["country"], "left")
         .fillna({"world_region": "unassigned"})
         .groupingSets(groupings, "world_region", "ent_num", "country")
         .agg(dates.unpack("seen").union_agg().alias("seen"))

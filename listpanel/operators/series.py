@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from listpanel.errors import UnknownSeries
 from listpanel.functions.countries import panel_country
 from listpanel.schemas import METRICS
 
@@ -18,15 +19,15 @@ def checked_series(
 ) -> DataFrame:
     """One metric of one country in date order.
 
-    Raises ``ValueError`` for a country that is not in the panel, naming those that are, and then
-    for a metric that is not allowed.
+    Raises :class:`UnknownSeries`, a ``ValueError``, for a country that is not in the panel, naming
+    those that are, and then for a metric that is not allowed.
     """
     rows = panel.where(F.col("country") == country)
     if rows.isEmpty():
         known = sorted(name for (name,) in panel.select("country").distinct().collect())
-        raise ValueError(f"unknown country {country!r}; the panel has: {', '.join(known)}")
+        raise UnknownSeries(f"unknown country {country!r}; the panel has: {', '.join(known)}")
     if metric not in allowed:
-        raise ValueError(f"unknown metric {metric!r}; choose from: {', '.join(allowed)}")
+        raise UnknownSeries(f"unknown metric {metric!r}; choose from: {', '.join(allowed)}")
     return rows.select("date", metric).orderBy("date")
 
 

@@ -158,6 +158,8 @@ class HotKeys:
 
     def lookup(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows that were measured by :func:`crowded_keys` to a table with few rows per key."""
+        if self.table is None or _will_be_broadcast(table):
+            return rows.join(table, list(self.keys), how)
         return self.join(self.spread(rows, "rows"), table, how=how).drop(*self.pieces)
 
 
@@ -169,8 +171,12 @@ def crowded_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = Non
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join skewed rows to a table with few rows per key. The rows' keys are read twice."""
-    return crowded_keys(rows, keys).lookup(rows, table, how)
+    """Join skewed rows to a table with few rows per key.
+
+    The rows' keys are read twice, unless the table is so small that the rows need no shuffle.
+    """
+    hot = HotKeys(keys) if _will_be_broadcast(table) else crowded_keys(rows, keys)
+    return hot.lookup(rows, table, how)
 
 
 def balanced_join(
@@ -184,6 +190,12 @@ def balanced_join(
     return hot.join(hot.distribute(left, "left"), right, "right").drop(*hot.pieces)
 
 
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+
+
 def _measure_unless_small(
     keys: Sequence[str], sides: Mapping[str, DataFrame], at_most: int | None
 ) -> HotKeys:

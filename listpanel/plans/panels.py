@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from listpanel.errors import UnknownSeries
 from listpanel.jobs import state
 from listpanel.operators import durations, panel_analysis, programs, research_panels, series
 from listpanel.operators.panel import build_panel
@@ -11,6 +14,8 @@ from listpanel.schemas import ADDRESSES, ENTITIES
 from listpanel.sources.store import Store
 from listpanel.sources.tables import DataFolder
 
+logger = logging.getLogger(__name__)
+
 
 def country_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Levels, additions, removals and net change by country and date, as published in CSV."""
@@ -21,8 +26,13 @@ def country_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_series(
     spark: SparkSession, data_dir: str, country: str = "Russia", metric: str = "levels"
 ) -> DataFrame:
-    """The checked series of one metric for one country."""
-    return series.checked_series(country_panel(spark, data_dir), country, metric)
+    """The checked series of one metric for one country; no rows if the request is refused."""
+    panel = country_panel(spark, data_dir)
+    try:
+        return series.checked_series(panel, country, metric)
+    except UnknownSeries as refusal:
+        logger.warning("refused series: %s", refusal)
+        return panel.select("date", "levels").where("false")
 
 
 def explorer_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from listpanel.errors import MissingState
 from listpanel.functions.records import DOUBLED_QUOTES
-from listpanel.functions.text import quote, without_null_token
+from listpanel.functions.text import without_null_token
 from listpanel.schemas import (
     HISTORY_COLUMNS,
     NUMBER_COLUMNS,
@@ -63,7 +63,9 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"{path} is not a history: it lacks {', '.join(lacking)}")
     known = [name for name in HISTORY_COLUMNS if name in rows.columns]
     columns = known + [name for name in rows.columns if name not in known]
-    return rows.select(*(_typed(name).alias(name) for name in columns))
+    text = rows.select(*(without_null_token(name).alias(name) for name in columns))
+    typed = [name for name in columns if name in (*NUMBER_COLUMNS, *TRACKING_DATES)]
+    return text.withColumns({name: _typed(name) for name in typed})
 
 
 def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -83,13 +85,11 @@ def _read(
 
 
 def _typed(name: str) -> Column:
-    text = without_null_token(name)
-    if name in NUMBER_COLUMNS:
-        # pandas writes 12 as 12.0 in a column with gaps. A double would lose large numbers.
-        value = F.regexp_replace(text, r"\.0*\z", "").try_cast("long")
-    elif name in TRACKING_DATES:
+    text = F.col(name)
+    if name in TRACKING_DATES:
         value = text.try_cast("date")
     else:
-        return text
-    failure = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), F.col(quote(name))))
+        # pandas writes 12 as 12.0 in a column with gaps. A double would lose large numbers.
+        value = F.regexp_replace(text, r"\.0*\z", "").try_cast("long")
+    failure = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), text))
     return F.when(text.isNotNull(), F.coalesce(value, failure))

@@ -16,6 +16,7 @@ from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from listpanel.errors import ListPanelError
 from listpanel.sources.paths import TemporaryFolder
@@ -72,3 +73,8 @@ def materialize_measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame,
     observation = Observation()
     table = materialize(rows.observe(observation, aggregate.alias("measure")))
     return table, observation.get["measure"]
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, also returning the number of rows."""
+    return materialize_measured(rows, F.count("*"))

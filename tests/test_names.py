@@ -49,6 +49,12 @@ def test_two_tables(spark, names):
     assert_same_rows(near_names(few, many), close(itertools.product(names[::2], names)))
 
 
+def test_crowded_signatures_are_refined_without_losing_a_match(spark, names, monkeypatch):
+    monkeypatch.setattr("listpanel.operators.names._CROWDED", 1)
+    table = frame(spark, "name STRING", zip(names))
+    assert_same_rows(near_names(table, table), close(itertools.product(names, names)))
+
+
 def test_one_table_gives_each_couple_once(spark, names):
     found = rows_of(near_names(frame(spark, "name STRING", zip(names))))
     in_order = [(*sorted(couple), edits) for *couple, edits in found]
