@@ -17,11 +17,12 @@ from listpanel.errors import ListPanelError
 from listpanel.jobs import archive, state
 from listpanel.jobs.backfill import backfill
 from listpanel.jobs.refresh import refresh
-from listpanel.operators import series
+from listpanel.operators import records, series
 from listpanel.plans.catalog import QUERIES
 from listpanel.schemas import ADDRESSES, ENTITIES, METRICS
 from listpanel.session import build_session
 from listpanel.sources.deliveries import Delivery
+from listpanel.sources.scratch import materialize
 from listpanel.sources.store import Release, Store
 from listpanel.sources.tables import DataFolder
 from listpanel.streaming import addresses, alerts, entity_addresses, readiness
@@ -92,6 +93,9 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (monthly, add("load", _load, "feed_dir", "state_dir", "run_date")):
         sub.add_argument("--any-line-end", action="store_true", help="accept LF as a record end")
 
+    add("validate", _validate, "feed_dir", "run_date").add_argument(
+        "--quarantine", help="write the bad records to this new Parquet folder"
+    )
     add("backfill", _backfill, "data_dir", "state_dir").add_argument(
         "--min-share", type=float, help="hold back runs that shrank below this share, like 0.8"
     )
@@ -134,6 +138,17 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     _describe(archive.load_delivery(Store(spark, args.state_dir), delivery))
 
 
+def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show a verdict for each file of a delivery, and fail if it may not be merged."""
+    delivery = Delivery(spark, args.feed_dir, args.run_date)
+    verdicts = materialize(records.validate_deliveries(delivery.records()))
+    verdicts.orderBy("file_name").show(truncate=False)
+    if args.quarantine:
+        records.bad_records(delivery.records()).write.parquet(args.quarantine)
+    if not verdicts.first().accepted:
+        raise delivery.refusal("a file is missing or has bad records")
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Catch the history up with the downloads in the feed tables."""
     data, store = DataFolder(spark, args.data_dir), Store(spark, args.state_dir)

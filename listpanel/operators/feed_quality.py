@@ -174,6 +174,27 @@ def uncounted_entities(entities: DataFrame, addresses: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(entities: DataFrame, addresses: DataFrame) -> DataFrame:
+    """How many of a run's pairs became visible after each number of days, and how many had not.
+
+    A pair is visible once an address with its country and the entity's row on the same list have
+    both landed. A merge on that day would take the ``still_missing`` pairs for absent.
+    """
+    delay = F.min(F.datediff(F.col("landed_at").cast("date"), "run_date"))
+    listed = entities.groupBy(*ENTITY_KEY).agg(delay.alias("entity_delay"))
+    placed = addresses.where("country IS NOT NULL").groupBy(*ENTITY_KEY, "country")
+    from_then_on = Window.partitionBy("run_date").orderBy(F.desc("delay_days"))
+    return (
+        placed.agg(delay.alias("address_delay"))
+        .join(listed, list(ENTITY_KEY))
+        .groupBy("run_date", "ent_num", "country")
+        .agg(F.min(F.greatest("entity_delay", "address_delay")).alias("delay_days"))
+        .groupBy("run_date", "delay_days")
+        .agg(F.count("*").alias("pairs"))
+        .withColumn("still_missing", F.sum("pairs").over(from_then_on) - F.col("pairs"))
+    )
+
+
 def _rows_per_entity(feeds: Feeds) -> DataFrame:
     """For each run, list and entity number, a column per feed with its number of rows."""
     keys = feeds.map(lambda rows, _: rows.select(*ENTITY_KEY)).stacked()

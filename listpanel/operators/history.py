@@ -36,10 +36,10 @@ _HAS_PAIR = "ent_num IS NOT NULL AND country IS NOT NULL"
 class Merge:
     """The outcome of merging some runs.
 
-    ``versions`` holds the history's ``columns`` and tells what happened to each row: the
-    positions of the runs that ``inserted_in`` and ``closed_in`` it, null if none did, and
-    whether it was ``realigned`` to its pair's add date. ``reports`` has just ``rep_date`` and
-    ``inserted_in``, and is cheaper to read.
+    ``versions`` holds the history's ``columns`` and tells what happened to each row: the set of
+    runs in which it was ``seen``, the positions of the runs that it was ``inserted_in`` and
+    ``closed_in``, if any, and whether it was ``realigned`` to its pair's add date. ``reports`` has
+    just ``rep_date`` and ``inserted_in``, and is cheaper to read.
     """
 
     versions: DataFrame

@@ -44,6 +44,16 @@ def observed_panel(entities: DataFrame, addresses: DataFrame, runs: Calendar) ->
     return panel.with_period_labels(_membership_panel(members, "country", runs))
 
 
+def resolved_panel(
+    entities: DataFrame, addresses: DataFrame, runs: Calendar, resolved: DataFrame
+) -> DataFrame:
+    """:func:`observed_panel`, counting the entity numbers with the same ``resolved_id`` as one."""
+    members = country_members(entities, addresses, runs).join(resolved, "ent_num", "left")
+    identified = members.withColumn("ent_num", F.coalesce("resolved_id", "ent_num"))
+    merged = merge_dates(identified, ["ent_num", "country"], runs)
+    return panel.with_period_labels(_membership_panel(merged, "country", runs))
+
+
 def program_panel(history: DataFrame) -> DataFrame:
     """Levels and flows of the distinct entities in force under each program code."""
     dates = panel.panel_dates(history)

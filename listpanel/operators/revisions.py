@@ -26,6 +26,25 @@ def removal_backdating(merge: Merge) -> DataFrame:
     )
 
 
+def false_removals(merge: Merge) -> DataFrame:
+    """The pairs that the last merged run lists although the history has only closed rows for them.
+
+    The panel does not count them. ``listed_since`` starts their current stretch of runs.
+    """
+    runs, seen = merge.runs, merge.runs.unpack("seen")
+    last_absence = F.coalesce((runs.everything() - seen).last(), F.lit(-1))
+    return (
+        merge.versions.groupBy(*PAIR)
+        .agg(
+            F.max("removal_date").alias("removal_date"),
+            F.bool_and(F.isnotnull("removal_date")).alias("is_closed"),
+            seen.union_agg().alias("seen"),
+        )
+        .where(F.col("is_closed") & seen.has(F.lit(len(runs) - 1)))
+        .select(*PAIR, "removal_date", runs.date_at(last_absence + 1).alias("listed_since"))
+    )
+
+
 def panel_vintages(merge: Merge, earlier_panel: DataFrame) -> DataFrame:
     """The panel as it stood after each merged run, and its ``revision`` of the one before.
 

@@ -64,23 +64,17 @@ class HotKeys:
     table: DataFrame | None = None
 
     @classmethod
-    def measure(
-        cls, keys: Sequence[str], sides: Mapping[str, DataFrame], repeats: int = 1
-    ) -> HotKeys:
-        """Find the hot keys with one job over the key columns of the named sides.
-
-        ``repeats`` says how many of these rows will have become one by the time they are joined.
-        """
+    def measure(cls, keys: Sequence[str], sides: Mapping[str, DataFrame]) -> HotKeys:
+        """Find the hot keys with one job over the key columns of the named sides."""
         tagged = reduce(
             DataFrame.union,
-            (rows.select(*keys, F.lit(side).alias("_side")) for side, rows in sides.items()),
+            (rows.selectExpr(*keys, f"{n} AS _side") for n, rows in enumerate(sides.values())),
         )
         spark = tagged.sparkSession
         target = cell_rows(spark)
         names = [_piece(side) for side in sides]
         sizes = [
-            F.expr(f"greatest(count_if(_side = '{side}') DIV {repeats}, 1) AS {_piece(side)}")
-            for side in sides
+            F.expr(f"greatest(count_if(_side = {n}), 1) AS {name}") for n, name in enumerate(names)
         ]
         weight = reduce(mul, (F.col(name).cast("double") for name in names))
         heaviest = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from listpanel.schemas import (
     PAYLOAD,
     Feed,
 )
+from listpanel.session import concurrently
+from listpanel.sources.scratch import materialize
 
 _LISTING_KEY = ("program_cat", "ent_num")
 _OPTIONAL_FEEDS = (ALIASES, COMMENTS)
@@ -31,7 +35,7 @@ def build_snapshots(feeds: Feeds) -> DataFrame:
     one stay and take their comments. A row without an entity number matches nothing.
     """
     keyed = feeds.map(lambda rows, _: numbered(rows).drop("landed_at"))
-    hot = HotKeys.measure(ENTITY_KEY, {feed.name: rows for feed, rows in keyed.items()})
+    hot = HotKeys.measure(ENTITY_KEY, keyed._asdict())
 
     # Unlike a full outer join, left joins keep their partitioning: wide rows are never shuffled.
     listed = hot.distribute(keyed.entities, ENTITIES.name)
@@ -51,11 +55,14 @@ def distinct_payloads(feeds: Feeds, runs: Calendar) -> DataFrame:
     """Each payload with an entity number and a country, and the runs that hold it as ``seen``.
 
     This equals grouping the runs' snapshots by payload, but they are never built: each feed is
-    first reduced to its distinct records, so a record that stays for years is joined once.
+    first reduced to its distinct records, so a record is joined once however many runs hold it and
+    however often it was repeated.
     """
-    sides = {feed.name: rows for feed, rows in feeds.during(runs).items()}
-    hot = HotKeys.measure(_LISTING_KEY, sides, repeats=max(len(runs), 1))
-    records = feeds.map(lambda rows, feed: _distinct_records(rows, feed, runs))
+    reductions = [
+        partial(materialize, _distinct_records(rows, feed, runs)) for feed, rows in feeds.items()
+    ]
+    records = Feeds._make(concurrently(feeds.entities.sparkSession, *reductions))
+    hot = HotKeys.measure(_LISTING_KEY, records._asdict())
     return _combine(records, runs, hot).selectExpr(*PAYLOAD, "seen")
 
 

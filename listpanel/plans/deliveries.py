@@ -10,6 +10,7 @@ from listpanel.jobs.refresh import refresh, write_history
 from listpanel.operators import records
 from listpanel.operators.feed_quality import control_totals
 from listpanel.operators.snapshot import build_snapshots
+from listpanel.session import concurrently
 from listpanel.sources.deliveries import (
     Delivery,
     read_accepted,
@@ -23,9 +24,8 @@ from listpanel.sources.tables import DataFolder
 
 def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel after the month-end job has run on every delivery in date order."""
-    data, store = DataFolder(spark, data_dir), Store.temporary(spark)
-    state.adopt_history(store, data.history_path)
-    for delivery in _landed(data):
+    store, deliveries = _prior_state_and_deliveries(DataFolder(spark, data_dir))
+    for delivery in deliveries:
         with skipping_refusal():
             refresh(spark, delivery.folder, store.root, delivery.run_date)
     return state.saved_panel(store.current())
@@ -37,11 +37,11 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     The job for the last accepted delivery stops once its history is written. It is then started
     from the saved state alone, and finally given the same delivery once more.
     """
-    data, store = DataFolder(spark, data_dir), Store.temporary(spark)
-    state.adopt_history(store, data.history_path)
+    data = DataFolder(spark, data_dir)
+    store, deliveries = _prior_state_and_deliveries(data)
     verdicts = records.validate_deliveries(data.records())
     accepted = Calendar.of(verdicts.where("accepted"), "run_date")
-    for delivery in _landed(data):
+    for delivery in deliveries:
         with skipping_refusal():
             if delivery.run_date in accepted[-1:].dates:
                 write_history(store, delivery)
@@ -77,3 +77,11 @@ def bad_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _landed(data: DataFolder) -> list[Delivery]:
     return restore_deliveries(data.records(), scratch_path(data.spark, "landing"))
+
+
+def _prior_state_and_deliveries(data: DataFolder) -> tuple[Store, list[Delivery]]:
+    store = Store.temporary(data.spark)
+    _, deliveries = concurrently(
+        data.spark, lambda: state.adopt_history(store, data.history_path), lambda: _landed(data)
+    )
+    return store, deliveries

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listpanel.jobs import summaries
 from listpanel.models import delisting, forecast, imputation, resolution, trajectories
-from listpanel.operators import durations, sketches
+from listpanel.operators import durations, research_panels, sketches
 from listpanel.operators.panel import build_panel
 from listpanel.schemas import ADDRESSES, ENTITIES
 from listpanel.sources.store import Store
@@ -62,3 +62,11 @@ def entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entity numbers that denote the same real entity."""
     data = DataFolder(spark, data_dir)
     return resolution.resolve_entities(data.feeds(), data.history())
+
+
+def resolved_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The observed country panel, corrected for duplicate and changed entity numbers."""
+    data = DataFolder(spark, data_dir)
+    return research_panels.resolved_panel(
+        data.clean(ENTITIES), data.clean(ADDRESSES), data.runs, entity_resolution(spark, data_dir)
+    )

@@ -76,6 +76,12 @@ def removal_backdating(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.removal_backdating(state.merge_feeds(data.history(), data.feeds(), data.runs))
 
 
+def false_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs that the last download lists but the merged history shows as removed."""
+    data = DataFolder(spark, data_dir)
+    return revisions.false_removals(state.merge_feeds(data.history(), data.feeds(), data.runs))
+
+
 def panel_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel as it would have been published after each download, stored by vintage."""
     data = DataFolder(spark, data_dir)

@@ -43,6 +43,12 @@ def uncounted_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.uncounted_entities(data.clean(ENTITIES), data.clean(ADDRESSES))
 
 
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pairs a merge would miss after each day of waiting for a download's late rows."""
+    data = DataFolder(spark, data_dir)
+    return feed_quality.arrival_delays(data.clean(ENTITIES), data.clean(ADDRESSES))
+
+
 def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of the history that break one of its rules."""
     return history_reports.audit(DataFolder(spark, data_dir).history())

@@ -24,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_MAX_CONCURRENT_ACTIONS = 4
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -45,7 +47,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. If one fails, its error is raised after all have ended.
     """
-    with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
+    with ThreadPoolExecutor(max_workers=_MAX_CONCURRENT_ACTIONS) as pool:
         started = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions

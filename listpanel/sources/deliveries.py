@@ -17,7 +17,7 @@ from listpanel.errors import DeliveryRefused
 from listpanel.functions.records import DOUBLED_QUOTES, field_count, record_fault
 from listpanel.functions.text import without_null_token
 from listpanel.operators.feeds import Feeds, stack
-from listpanel.schemas import FEEDS, FILES, NUMBER_COLUMNS, Feed
+from listpanel.schemas import FEEDS, FILES, NUMBER_COLUMNS, RECORD_COLUMNS, Feed, FeedFile
 from listpanel.session import concurrently
 from listpanel.sources.paths import SharedPath
 from listpanel.sources.scratch import materialize_measured
@@ -44,7 +44,9 @@ class Delivery:
     @cached_property
     def identity(self) -> str:
         """A label that changes when the delivery is landed anew. Refuses an incomplete one."""
-        stamps = [(path.qualified(), path.size(), path.modified_at()) for path in self._locate()]
+        self._require_all_files()
+        paths = map(self._path, FILES)
+        stamps = [(path.qualified(), path.size(), path.modified_at()) for path in paths]
         return f"{self.run_date}-{hashlib.sha256(repr(stamps).encode()).hexdigest()[:16]}"
 
     def read(self) -> Feeds:
@@ -52,7 +54,7 @@ class Delivery:
 
         Files are parsed once: faults are counted while the rows are written to scratch tables.
         """
-        self._locate()
+        self._require_all_files()
         staged = concurrently(self.spark, *(partial(self._stage, feed) for feed in FEEDS))
         damage = [
             f"{faults.records} in {feed.name} ({', '.join(sorted(faults.reasons))})"
@@ -65,16 +67,31 @@ class Delivery:
             rows.drop("fault").withColumn("run_date", F.lit(self.run_date)) for rows, _ in staged
         )
 
+    def records(self) -> DataFrame:
+        """The text of every record in the files that are there, for finding out what is wrong."""
+        present = [file for file in FILES if self._path(file).size() > 0]
+        if not present:
+            raise self.refusal("it holds none of the expected files")
+        texts = stack(
+            self.spark.read.text(f"{self.folder}/{file.path}", lineSep=RECORD_END).select(
+                F.lit(file.name).alias("file_name"), F.col("value").alias("record_text")
+            )
+            for file in present
+        )
+        stamps = {"record_id": F.monotonically_increasing_id(), "run_date": F.lit(self.run_date)}
+        return texts.withColumns(stamps).select(*RECORD_COLUMNS)
+
     def refusal(self, reason: str) -> DeliveryRefused:
         """The error with which to refuse this delivery."""
         return DeliveryRefused(f"delivery of {self.run_date} in {self.folder}: {reason}")
 
-    def _locate(self) -> list[SharedPath]:
-        paths = [SharedPath(self.spark, f"{self.folder}/{file.path}") for file in FILES]
-        missing = [file.path for file, path in zip(FILES, paths) if path.size() == 0]
+    def _path(self, file: FeedFile) -> SharedPath:
+        return SharedPath(self.spark, f"{self.folder}/{file.path}")
+
+    def _require_all_files(self) -> None:
+        missing = [file.path for file in FILES if self._path(file).size() == 0]
         if missing:
             raise self.refusal(f"missing or empty: {', '.join(missing)}")
-        return paths
 
     def _stage(self, feed: Feed) -> tuple[DataFrame, Row]:
         first, second = feed.columns[:2]
@@ -123,10 +140,14 @@ def skipping_refusal() -> Iterator[None]:
 
 def read_accepted(spark: SparkSession, deliveries: Iterable[Delivery]) -> Feeds:
     """The clean rows of all deliveries that are not refused."""
-    accepted = []
-    for delivery in deliveries:
+
+    def read(delivery: Delivery) -> Feeds | None:
         with skipping_refusal():
-            accepted.append(delivery.read())
+            return delivery.read()
+        return None
+
+    results = concurrently(spark, *(partial(read, delivery) for delivery in deliveries))
+    accepted = [feeds for feeds in results if feeds is not None]
     return Feeds._make(map(stack, zip(*accepted))) if accepted else Feeds.empty(spark)
 
 

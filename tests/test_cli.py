@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 
 from listpanel.cli import main
-from tests.building import land_listing
+from tests.building import land, land_listing
+from tests.comparing import rows_of
 
 OLD_HISTORY = "Ent_num,Country,Rep_date,removal_date,add_date\n1,Arcadia,2024-01-31,,2024-01-31\n"
 
@@ -35,3 +36,14 @@ def test_running_a_named_query_with_a_parameter(spark, small_data, tmp_path, cap
     assert main(["query", "snapshot_fanout", small_data, "--set", "top=2", "--output", output]) == 0
     assert spark.read.parquet(output).selectExpr("max(rank_no)").first()[0] == 2
     assert main(["query", "snapshot_fanout", small_data, "--set", "bottom=2"]) == 1
+
+
+def test_validating_a_delivery_sets_its_bad_records_aside(spark, tmp_path, capsys):
+    assert main(["validate", land_listing(tmp_path / "sound", {1: "Arcadia"}), "2024-01-31"]) == 0
+    # The damaged record is made up for the test.
+    damaged = land(tmp_path / "damaged", {"sdn.csv": b'1,A\r\nx,"B\nC"', "alt.csv": None})
+    quarantine = str(tmp_path / "quarantine")
+    assert main(["validate", damaged, "2024-01-31", "--quarantine", quarantine]) == 1
+    assert "|missing|" in capsys.readouterr().out
+    saved = rows_of(spark.read.parquet(quarantine), "file_name", "reason", "record_text")
+    assert saved == [("sdn.csv", "bad_ent_num", 'x,"B\nC"')]

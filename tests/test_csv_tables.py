@@ -80,7 +80,7 @@ def test_import_fails_without_a_history(spark, tmp_path):
 
 
 def test_panel_is_sorted_and_keeps_countries_that_spell_a_null(spark, tmp_path):
-    countries = ["b", "NA", "", " A", 'C, "D"\nE', "É"]
+    countries = ["b", "NA", "", " A", 'C, "D"\nE', "F\rG\r\n", "#", "É"]
     cell = {"yrqtr": "2024Q1", "yrmon": "2024-01", **dict.fromkeys(METRICS, -1)}
     dates = ["2024-02-29", "2024-01-31"]
     rows = [{"country": name, "date": day(on), **cell} for on in dates for name in countries]

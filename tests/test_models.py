@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from listpanel import Calendar, DataFolder
 from listpanel.models import delisting, forecast, imputation, resolution, trajectories
+from listpanel.operators.research_panels import resolved_panel
 from listpanel.plans import estimates
 from listpanel.plans.definitions import sql_definition
-from listpanel.schemas import ENTITIES, HISTORY_COLUMNS
+from listpanel.schemas import ENTITIES, HISTORY_COLUMNS, METRICS
 from tests.building import RUN, feeds_of, frame, table
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
@@ -184,3 +185,17 @@ def test_resolution_reunites_renumbered_entities_and_few_others(spark, small_dat
     couples = run_sql(small_data, sql_definition("renumbered_entities"))[1]
     assert couples and all(resolved[old] == resolved[new] for old, new, *_ in couples)
     assert len(set(resolved.values())) > 0.9 * len(resolved)
+
+
+def test_a_resolved_panel_counts_duplicates_once_and_renumbering_as_no_change(spark):
+    later = RUN + datetime.timedelta(days=29)
+    listed = [(1, RUN), (2, later), (3, RUN), (4, RUN), (4, RUN), (5, later), (None, later)]
+    rows = [{"ent_num": n, "run_date": run} for n, run in listed]
+    feeds = feeds_of(
+        spark,
+        entities=[{**row, "sdn_name": "X"} for row in rows],
+        addresses=[{**row, "add_num": 1, "country": "Arcadia"} for row in rows],
+    )
+    resolved = frame(spark, "ent_num LONG, resolved_id LONG", [(1, 1), (2, 1), (3, 3), (4, 3)])
+    panel = resolved_panel(feeds.entities, feeds.addresses, Calendar([RUN, later]), resolved)
+    assert_same_rows(panel.select("date", *METRICS), [(RUN, 2, 0, 0, 0), (later, 2, 1, 1, 0)])
