@@ -32,9 +32,11 @@ def saved_panel(release: Release) -> DataFrame:
     return csv_tables.read_panel_csv(release.store.spark, release.folder(PANEL_CSV))
 
 
-def merge_feeds(history: DataFrame, feeds: Feeds, runs: Calendar) -> Merge:
+def merge_feeds(
+    history: DataFrame, feeds: Feeds, runs: Calendar, *, dates_only: bool = False
+) -> Merge:
     """Merge the snapshots of some runs of the clean feeds into a history."""
-    return merge_runs(history, distinct_payloads(feeds, runs), runs)
+    return merge_runs(history, distinct_payloads(feeds, runs), runs, dates_only=dates_only)
 
 
 def history_of_first_run(feeds: Feeds, run_date: datetime.date) -> DataFrame:

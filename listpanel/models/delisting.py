@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from listpanel.functions.calendar import Calendar
 from listpanel.functions.text import non_blank, program_codes
-from listpanel.operators.feeds import main_records, numbered
+from listpanel.operators.feeds import latest_records, numbered
 from listpanel.operators.panel import panel_dates
 from listpanel.sources.scratch import materialize, materialize_measured
 
@@ -49,14 +49,11 @@ def delisting_risk(
 
     Only the history and those runs are learned from.
     """
-    latest = F.max(F.struct("run_date", *_RECORD)).alias("latest")
     watched = materialize(
-        main_records(entities.where(runs.contains("run_date")), through="program")
-        .groupBy("ent_num")
-        .agg(F.min("run_date").alias("since"), latest)
-        .select("ent_num", "since", "latest.*")
-        .withColumn("gone_on", runs.date_at(runs.position("run_date") + 1))
-        .selectExpr("*", "gone_on IS NOT NULL AS has_left", "coalesce(gone_on, run_date) AS until")
+        latest_records(entities.where(runs.contains("run_date")), through="program")
+        .withColumnRenamed("first_run", "since")
+        .withColumn("gone_on", runs.date_at(runs.position("last_run") + 1))
+        .selectExpr("*", "gone_on IS NOT NULL AS has_left", "coalesce(gone_on, last_run) AS until")
     )
     training, exits = materialize_measured(
         watched.unionByName(_watched_in_history(history), allowMissingColumns=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from listpanel.functions.calendar import Calendar
 from listpanel.functions.countries import panel_country
 from listpanel.functions.text import non_blank, program_codes
-from listpanel.operators.feeds import main_records, numbered, own_rows, stack
+from listpanel.operators.feeds import latest_records, main_records, numbered, own_rows, stack
 from listpanel.schemas import ENTITIES
 
 _RECORD = (*ENTITIES.fields, "program_cat")
@@ -59,21 +59,19 @@ def master_records(stored: DataFrame | None, entities: DataFrame, all_runs: Cale
 
     Entities that the last of ``all_runs`` does not list stay, with ``is_listed`` false.
     """
-    rows = main_records(entities).selectExpr(
-        "ent_num", *_RECORD, "run_date AS first_run", "run_date AS last_run", "true AS arrived"
-    )
+    records = latest_records(entities)
     if stored is not None:
-        rows = stack([rows, stored])
-    return (
-        rows.groupBy("ent_num")
-        .agg(
-            F.min("first_run").alias("first_run"),
-            F.max(F.struct("last_run", "arrived", *_RECORD)).alias("latest"),
+        records = (
+            stack([records.withColumn("arrived", F.lit(True)), stored])
+            .groupBy("ent_num")
+            .agg(
+                F.min("first_run").alias("first_run"),
+                F.max(F.struct("last_run", "arrived", *_RECORD)).alias("latest"),
+            )
+            .select("ent_num", "first_run", "latest.*")
         )
-        .select("ent_num", "first_run", "latest.*")
-        .select("ent_num", *_RECORD, "first_run", "last_run")
-        .withColumn("is_listed", all_runs[-1:].contains("last_run"))
-    )
+    is_listed = all_runs[-1:].contains("last_run").alias("is_listed")
+    return records.select("ent_num", *_RECORD, "first_run", "last_run", is_listed)
 
 
 def versions(entities: DataFrame, runs: Calendar) -> DataFrame:

@@ -108,27 +108,28 @@ def main_records(entities: DataFrame, through: str = "remarks") -> DataFrame:
     after ``through`` cannot change the earlier ones, so they are neither read nor returned.
     ``membership`` names the list that the entity is on, or is ``both``.
     """
-    fields = ENTITIES.fields[: ENTITIES.fields.index(through) + 1]
-    preference = [f"program_cat != '{MAIN_LIST}' AS off_main_list"]
-    if "landed_at" in entities.columns:
-        preference.append("TIMESTAMP_NTZ'1970-01-01' - landed_at AS age")
-    record = F.expr(f"struct({', '.join([*preference, *fields])}, program_cat)")
     on_main_list = F.col("program_cat") == MAIN_LIST
-    return (
-        numbered(entities)
-        .groupBy("ent_num", "run_date")
-        .agg(
-            F.min(record).alias("record"),
-            (F.bool_or(on_main_list) & F.bool_or(~on_main_list)).alias("on_both"),
-        )
-        .selectExpr(
-            "ent_num",
-            "run_date",
-            "record.* EXCEPT (off_main_list)",
-            f"if(on_both, '{BOTH_LISTS}', record.program_cat) AS membership",
-        )
-        .drop("age")
-    )
+    on_both = F.bool_or(on_main_list) & F.bool_or(~on_main_list)
+    records = _preferred(entities, ["ent_num", "run_date"], through, on_both.alias("on_both"))
+    membership = F.when(F.col("on_both"), BOTH_LISTS).otherwise(F.col("program_cat"))
+    return records.withColumn("membership", membership).drop("on_both")
+
+
+def latest_records(entities: DataFrame, through: str = "remarks") -> DataFrame:
+    """Each entity's ``first_run`` and ``last_run``, and its main record in the latter."""
+    span = F.min("run_date").alias("first_run"), F.max("run_date").alias("last_run")
+    return _preferred(entities, ["ent_num"], through, *span)
+
+
+def _preferred(entities: DataFrame, keys: list[str], through: str, *others: Column) -> DataFrame:
+    """Choose one record per key by aggregation, which unlike a window thins rows in every task."""
+    fields = [*ENTITIES.fields[: ENTITIES.fields.index(through) + 1], "program_cat"]
+    preference = ["-unix_date(run_date)", f"program_cat != '{MAIN_LIST}'"]
+    if "landed_at" in entities.columns:
+        preference.append("TIMESTAMP_NTZ'1970-01-01' - landed_at")
+    record = F.expr(f"min(struct({', '.join(preference + fields)})) AS record")
+    chosen = numbered(entities).groupBy(*keys).agg(record, *others)
+    return chosen.selectExpr("* EXCEPT (record)", *(f"record.{name}" for name in fields))
 
 
 def with_least_own(records: DataFrame, rows: DataFrame, value: Column, name: str) -> DataFrame:

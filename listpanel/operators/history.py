@@ -26,7 +26,7 @@ from listpanel.functions.calendar import Calendar
 from listpanel.functions.dates import earliest_row, next_month_end
 from listpanel.functions.text import quote
 from listpanel.operators.skew import lookup_join
-from listpanel.schemas import HISTORY_COLUMNS, PAIR, TRACKING_DATES
+from listpanel.schemas import PAIR, TRACKING_DATES, in_history_order
 from listpanel.sources.scratch import materialize
 
 _HAS_PAIR = "ent_num IS NOT NULL AND country IS NOT NULL"
@@ -85,24 +85,28 @@ def opening_history(payloads: DataFrame, run_date: datetime.date) -> DataFrame:
     )
 
 
-def merge_runs(history: DataFrame, payloads: DataFrame, runs: Calendar) -> Merge:
+def merge_runs(
+    history: DataFrame, payloads: DataFrame, runs: Calendar, *, dates_only: bool = False
+) -> Merge:
     """Merge runs in date order. ``payloads`` carries the set of runs of each row in ``seen``.
 
-    Columns are aligned by name, and one that a side lacks is null there. Versions are grouped by
-    their whole payload and pairs by pre-aggregation, so no pair ever has to fit into one task.
+    Columns are aligned by name, and one that a side lacks is null there. With ``dates_only``, a
+    version keeps just its pair and its dates once it has been told from the others.
+
+    Versions are grouped by their whole payload and saved. Pairs are then summarised from the few
+    narrow columns of that table, so no pair ever has to fit into one task.
     """
     rows = history.unionByName(payloads, allowMissingColumns=True).where(_HAS_PAIR)
-    known = [name for name in HISTORY_COLUMNS if name in rows.columns]
-    columns = known + [name for name in rows.columns if name not in (*known, "seen")]
-    versions = materialize(
-        _by_payload(
-            rows,
-            _payload_of(columns),
-            F.min("add_date").alias("earliest_add_date"),
-            F.max("rep_date").alias("latest_rep_date"),
-            runs.unpack("seen").union_agg().alias("seen"),
-        )
-    )
+    columns = in_history_order(name for name in rows.columns if name != "seen")
+    facts = {
+        "earliest_add_date": F.min("add_date"),
+        "latest_rep_date": F.max("rep_date"),
+        "seen": runs.unpack("seen").union_agg(),
+    }
+    versions = _by_payload(rows, columns, *(fact.alias(name) for name, fact in facts.items()))
+    if dates_only:
+        versions, columns = versions.select(*PAIR, "stored", *facts), [*PAIR, *TRACKING_DATES]
+    versions = materialize(versions)
     inserted_in = F.when(F.isnull("stored.rep_date"), runs.unpack("seen").first())
     rep_date = F.coalesce("stored.rep_date", runs.date_at(inserted_in))
     versions = versions.withColumns({"inserted_in": inserted_in, "rep_date": rep_date})
@@ -118,7 +122,7 @@ def removal_date(last_reported: Column, run_date: Column) -> Column:
 
 def one_row_per_payload(history: DataFrame) -> DataFrame:
     """Drop repeated payloads from a history, keeping the rows that a merge would keep."""
-    kept = _by_payload(history, _payload_of(history.columns))
+    kept = _by_payload(history, history.columns)
     return kept.select("*", "stored.*").selectExpr(*map(quote, history.columns))
 
 
@@ -134,9 +138,10 @@ def _payload_of(columns: list[str]) -> Column:
     return F.expr(f"struct({fields}) AS payload")
 
 
-def _by_payload(rows: DataFrame, payload: Column, *aggregates: Column) -> DataFrame:
+def _by_payload(rows: DataFrame, columns: list[str], *aggregates: Column) -> DataFrame:
     """One row per payload, with the dates of its preferred stored row, if any, in ``stored``."""
-    grouped = rows.groupBy(payload).agg(earliest_row(*TRACKING_DATES).alias("stored"), *aggregates)
+    preferred = earliest_row("rep_date", "removal_date", "add_date")
+    grouped = rows.groupBy(_payload_of(columns)).agg(preferred.alias("stored"), *aggregates)
     return grouped.selectExpr("payload.*", "* EXCEPT (payload)")
 
 
@@ -160,16 +165,17 @@ def _affected_pairs(versions: DataFrame, runs: Calendar) -> DataFrame:
     def first_run_after(name: str) -> Column:
         return F.when(F.isnull(name), 0).otherwise(runs.position(f"date_add({name}, 1)"))
 
-    first_able = F.greatest(
+    # A run cannot close a pair that has a stored report on or after the run's own date.
+    after_reports = F.greatest(
         first_run_after("pair_kept"), F.least(first_run_after("pair_reported"), F.lit(1))
     )
-    closing = runs.since(F.col("closing")) - runs.unpack("present")
+    closing = runs.since(F.col("after_reports")) - runs.unpack("present")
     closes = F.col("has_open_rows") & runs.unpack("closing").any()
     return (
-        pairs.withColumn("closing", first_able)
+        pairs.withColumn("after_reports", after_reports)
         .withColumn("closing", closing.pack())
         .where(runs.unpack("gained").any() | closes | F.col("misaligned"))
-        .drop("misaligned", "has_open_rows", "present")
+        .select(*PAIR, "pair_added", "pair_reported", "pair_kept", "gained", "closing")
     )
 
 

@@ -10,6 +10,7 @@ from listpanel.jobs import archive, replica, state
 from listpanel.jobs.backfill import backfill, merge_run
 from listpanel.operators import history_reports, panel, revisions
 from listpanel.operators.feed_quality import DEFAULT_MIN_SHARE
+from listpanel.operators.history import Merge
 from listpanel.session import concurrently
 from listpanel.sources import csv_tables
 from listpanel.sources.store import Store
@@ -72,21 +73,18 @@ def history_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def removal_backdating(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each removal is dated before the download that revealed it."""
-    data = DataFolder(spark, data_dir)
-    return revisions.removal_backdating(state.merge_feeds(data.history(), data.feeds(), data.runs))
+    return revisions.removal_backdating(_merged_dates(DataFolder(spark, data_dir)))
 
 
 def false_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that the last download lists but the merged history shows as removed."""
-    data = DataFolder(spark, data_dir)
-    return revisions.false_removals(state.merge_feeds(data.history(), data.feeds(), data.runs))
+    return revisions.false_removals(_merged_dates(DataFolder(spark, data_dir)))
 
 
 def panel_vintages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel as it would have been published after each download, stored by vintage."""
     data = DataFolder(spark, data_dir)
-    merge = state.merge_feeds(data.history(), data.feeds(), data.runs)
-    vintages = revisions.panel_vintages(merge, panel.build_panel(data.history()))
+    vintages = revisions.panel_vintages(_merged_dates(data), panel.build_panel(data.history()))
     return Store.temporary(spark).save_parts("vintages", vintages, "vintage").read("vintages")
 
 
@@ -107,6 +105,10 @@ def listing_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.lifetimes(DataFolder(spark, data_dir).history())
 
 
+def _merged_dates(data: DataFolder) -> Merge:
+    return state.merge_feeds(data.history(), data.feeds(), data.runs, dates_only=True)
+
+
 def _prior_state(data: DataFolder) -> Store:
     store = Store.temporary(data.spark)
     state.adopt_history(store, data.history_path, panel=False)

@@ -119,3 +119,9 @@ PANEL_COLUMNS = ("country", "date", "yrqtr", "yrmon", *METRICS)
 ARRIVAL_COLUMNS = ("program_cat", "run_date", "landed_at")
 RECORD_COLUMNS = ("record_id", "run_date", "file_name", "record_text")
 INDICATOR_COLUMNS = ("country", "data_year", "world_region", "population", "gdp")
+
+
+def in_history_order(columns: Iterable[str]) -> list[str]:
+    """The history's own columns in their usual order, followed by any others as given."""
+    rank = {name: n for n, name in enumerate(HISTORY_COLUMNS)}
+    return sorted(columns, key=lambda name: rank.get(name, len(rank)))

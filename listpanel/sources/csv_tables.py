@@ -14,11 +14,11 @@ from listpanel.errors import MissingState
 from listpanel.functions.records import DOUBLED_QUOTES
 from listpanel.functions.text import without_null_token
 from listpanel.schemas import (
-    HISTORY_COLUMNS,
     NUMBER_COLUMNS,
     PAIR,
     PANEL_COLUMNS,
     TRACKING_DATES,
+    in_history_order,
     schema_of,
 )
 from listpanel.sources.paths import SharedPath
@@ -61,8 +61,7 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     lacking = [name for name in (*PAIR, *TRACKING_DATES) if name not in rows.columns]
     if lacking:
         raise ValueError(f"{path} is not a history: it lacks {', '.join(lacking)}")
-    known = [name for name in HISTORY_COLUMNS if name in rows.columns]
-    columns = known + [name for name in rows.columns if name not in known]
+    columns = in_history_order(rows.columns)
     text = rows.select(*(without_null_token(name).alias(name) for name in columns))
     typed = [name for name in columns if name in (*NUMBER_COLUMNS, *TRACKING_DATES)]
     return text.withColumns({name: _typed(name) for name in typed})

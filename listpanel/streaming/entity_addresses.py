@@ -8,16 +8,15 @@ and the entities' arrivals to one table, and a reader sees the entities that are
 from __future__ import annotations
 
 import datetime
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from listpanel.operators.feeds import ENTITY_KEY, clean, numbered, stack
 from listpanel.operators.skew import HotKeys, lookup_join
 from listpanel.schemas import ADDRESSES, ENTITIES
+from listpanel.session import settings
 from listpanel.sources.store import Store
 from listpanel.streaming.runtime import checkpointed
 
@@ -29,7 +28,7 @@ _JOINED_SCHEMA = """run_date DATE, program_cat STRING, ent_num BIGINT, sdn_name
 _HOT_ENTITIES = "hot_entities"
 
 # A day of rows does not fit on the heap, and an inner join gains nothing from an empty batch.
-_STREAM_SETTINGS = {
+_STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -72,7 +71,8 @@ def start_join(
     rows = stack(
         [arrivals.withColumn("kind", F.lit("arrival")), matches.withColumn("kind", F.lit("match"))]
     )
-    with _defaults(store.spark, _STREAM_SETTINGS):
+    chosen = {key: store.spark.conf.get(key, default) for key, default in _STREAM_DEFAULTS.items()}
+    with settings(store.spark, chosen):
         writer = checkpointed(rows, store, interval).partitionBy("kind")
         return writer.start(f"{store.root}/{_JOINED}", format="parquet")
 
@@ -106,16 +106,3 @@ def _pinned_hot_entities(store: Store, past_addresses: DataFrame | None) -> HotK
                 draft.write(_HOT_ENTITIES, hot.table)
         draft.publish(hot_entities=_HOT_ENTITIES in draft.tables)
     return HotKeys(["ent_num"], draft.read(_HOT_ENTITIES) if draft.facts[_HOT_ENTITIES] else None)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, inside the block, those settings that the session has no value of its own for."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from listpanel.operators.feeds import Feeds
 from listpanel.schemas import FILES, Feed
+from listpanel.session import settings
 from listpanel.sources.store import Draft, Store
 from listpanel.streaming.runtime import maintain
 
@@ -17,7 +18,8 @@ RUN_STATUS = "run_status"
 def start_readiness(feeds: Feeds, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep ``run_status``. A file is closed once its placeholder line has arrived.
 
-    The streaming state is one row per file, so eight per run, and needs no watermark.
+    The streaming state is one row per file, so eight per run. It needs no watermark, and only a few
+    state stores however large the cluster is.
     """
     files = (
         feeds.map(_arrivals)
@@ -30,7 +32,8 @@ def start_readiness(feeds: Feeds, store: Store, interval: str | None = None) ->
             F.max("delay_days").alias("max_delay_days"),
         )
     )
-    return maintain(files, store, _update, interval, output_mode="complete")
+    with settings(store.spark, {"spark.sql.shuffle.partitions": str(len(FILES))}):
+        return maintain(files, store, _update, interval, output_mode="complete")
 
 
 def _arrivals(rows: DataFrame, feed: Feed) -> DataFrame:

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -72,19 +71,3 @@ def land_listing(folder: Path, countries: Mapping[int, str]) -> str:
     entities = "".join(f"{n},NAME {n}\r\n" for n in countries)
     addresses = "".join(f"{n},{n}0,Street,Town,{country}\r\n" for n, country in countries.items())
     return land(folder, {"sdn.csv": entities.encode(), "add.csv": addresses.encode()})
-
-
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings inside a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from listpanel import Store, build_session
 from listpanel.operators.skew import CELL_ROWS_SETTING
-from tests.building import settings
+from listpanel.session import settings
 from tests.unruly_data import write_unruly_folder
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from listpanel.plans.catalog import QUERIES
 from listpanel.plans.definitions import sql_definition
-from tests.building import settings
+from listpanel.session import settings
 from tests.comparing import assert_matches_sql
 
 DEFINED = [

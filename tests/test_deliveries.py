@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from listpanel import Delivery, DeliveryRefused, build_snapshots, merge_snapshot
-from tests.building import RUN, land, settings
+from listpanel.session import settings
+from tests.building import RUN, land
 from tests.comparing import assert_same_rows, rows_of
 
 FILES = {

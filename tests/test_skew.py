@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from listpanel import build_snapshots
 from listpanel.operators import skew
-from tests.building import feeds_of, frame, settings
+from listpanel.session import settings
+from tests.building import feeds_of, frame
 from tests.comparing import assert_same_rows, rows_of
 
 
