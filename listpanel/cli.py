@@ -99,9 +99,9 @@ def _parser() -> argparse.ArgumentParser:
     add("backfill", _backfill, "data_dir", "state_dir").add_argument(
         "--min-share", type=float, help="hold back runs that shrank below this share, like 0.8"
     )
-    add("stream", _stream, "job", "data_dir", "state_dir").add_argument(
-        "--interval", help="keep running, with a batch this often, like '10 minutes'"
-    )
+    stream = add("stream", _stream, "job", "data_dir", "state_dir")
+    stream.add_argument("--interval", help="keep running, with a batch this often, like '1 hour'")
+    stream.add_argument("--files-per-batch", type=int, help="work through a backlog in such steps")
     add("export", _export, "state_dir")
     add("status", _status, "state_dir")
 
@@ -157,8 +157,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in the feed tables."""
-    data, store = DataFolder(spark, args.data_dir), Store(spark, args.state_dir)
-    _STREAMS[args.job](data, store, args.interval).awaitTermination()
+    data = DataFolder(spark, args.data_dir, args.files_per_batch)
+    _STREAMS[args.job](data, Store(spark, args.state_dir), args.interval).awaitTermination()
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:

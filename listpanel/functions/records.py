@@ -9,13 +9,21 @@ from pyspark.sql import functions as F
 # parser would treat U+0000 as an escape character and swallow it.
 DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
+_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,]*+'
 _NUMBER = r"\A *[0-9]{1,18} *\z"
 
 
-def field_count(record_text: Column | str) -> Column:
-    """The number of fields in a CSV record, empty ones included."""
-    return F.regexp_count(F.regexp_replace(record_text, _QUOTED_FIELD, ""), F.lit(",")) + 1
+def has_more_fields(record_text: Column | str, width: int) -> Column:
+    """Whether a CSV record has more than ``width`` fields, empty ones included."""
+    return F.regexp_like(record_text, F.lit(rf"\A(?:{_FIELD},){{{width}}}"))
+
+
+def first_two_fields(record_text: Column | str) -> Column:
+    """A struct of a CSV record's ``first_field`` and ``second_field``, without their quotes."""
+    head = F.regexp_extract(record_text, rf"\A{_FIELD}(?:,{_FIELD})?", 0)
+    # from_csv would stop reading at U+FFFF, so that becomes the replacement character.
+    readable = F.replace(head, F.lit("\uffff"), F.lit("\ufffd"))
+    return F.from_csv(readable, "first_field STRING, second_field STRING", DOUBLED_QUOTES)
 
 
 def record_fault(

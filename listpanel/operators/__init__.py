@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They know no input or output path."""
+"""Transformations from DataFrames to DataFrames.
+
+They know no input or output path. Some run Spark jobs when they are called, to find the dates in a
+table or its hot keys, or to save an intermediate table in the shared scratch folder.
+"""

@@ -12,7 +12,9 @@ from listpanel.functions.calendar import Calendar
 from listpanel.functions.countries import panel_country
 from listpanel.functions.text import FILLER, is_null_token
 from listpanel.operators.feeds import ENTITY_KEY, Feeds, main_records, stack, with_least_own
+from listpanel.operators.skew import lookup_join
 from listpanel.schemas import ADDRESSES, ENTITIES, FEEDS, LISTS, Feed
+from listpanel.sources.scratch import materialize
 
 DEFAULT_MIN_SHARE = 0.8
 
@@ -111,21 +113,16 @@ def largest_fanouts(feeds: Feeds, top: int = 100) -> DataFrame:
 
 
 def key_repeats(feeds: Feeds) -> DataFrame:
-    """Record numbers that come more than once in a file. Several ``variants`` mean a conflict."""
-    variants = stack(
-        rows.where(f"{feed.key} IS NOT NULL")
-        .groupBy(*feed.columns, "run_date", "program_cat")
-        .count()
-        .selectExpr(
-            f"'{feed.name}' AS feed", "run_date", "program_cat", f"{feed.key} AS key_value", "count"
-        )
-        for feed, rows in feeds.items()
-    )
-    return (
-        variants.groupBy("feed", "run_date", "program_cat", "key_value")
-        .agg(F.sum("count").alias("copies"), F.count("*").alias("variants"))
-        .where("copies > 1")
-    )
+    """Record numbers that come more than once in a file. Several ``variants`` mean a conflict.
+
+    Numbers are counted first, so that only the rows of repeated ones have to be compared.
+    """
+    number = ("feed", "run_date", "program_cat", "key_value")
+    keyed = feeds.map(lambda rows, feed: rows.withColumn("key_value", F.col(feed.key))).stacked()
+    keyed = keyed.drop("landed_at").where("key_value IS NOT NULL")
+    counts = keyed.groupBy(*number).agg(F.count("*").alias("copies"))
+    repeated = lookup_join(keyed, materialize(counts.where("copies > 1")), number)
+    return repeated.distinct().groupBy(*number, "copies").agg(F.count("*").alias("variants"))
 
 
 def column_profile(raw_feeds: Feeds) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listpanel.functions.records import DOUBLED_QUOTES, field_count, record_fault
+from listpanel.functions.records import first_two_fields, has_more_fields, record_fault
 from listpanel.functions.text import without_null_token
-from listpanel.schemas import FILES, NUMBER_COLUMNS
+from listpanel.schemas import ADDRESSES, ALIASES, FEEDS, FILES, Feed
 
 _FILE_NAMES = [file.name for file in FILES]
 
@@ -17,22 +17,25 @@ def inspect_records(records: DataFrame) -> DataFrame:
 
     ``is_placeholder`` marks records whose second field is null.
     """
-    widths = F.map_from_arrays(F.lit(_FILE_NAMES), F.lit([len(f.feed.columns) for f in FILES]))
-    with_second_number = [file.name for file in FILES if file.feed.fields[0] in NUMBER_COLUMNS]
-    # from_csv stops reading at U+FFFF, whose identity matters to no check.
-    text = F.replace("record_text", F.lit("￿"), F.lit("?"))
-    head = F.from_csv(text, "first_field STRING, second_field STRING", DOUBLED_QUOTES)
+
+    def belongs_to(*feeds: Feed) -> Column:
+        return F.col("file_name").isin([file.name for file in FILES if file.feed in feeds])
+
+    surplus = [
+        F.when(belongs_to(feed), has_more_fields("record_text", len(feed.columns)))
+        for feed in FEEDS
+    ]
     second = without_null_token("second_field")
     reason = record_fault(
         without_null_token("first_field"),
         second,
-        has_surplus=field_count("record_text") > widths[F.col("file_name")],
-        second_is_number=F.col("file_name").isin(with_second_number),
+        has_surplus=F.coalesce(*surplus),
+        second_is_number=belongs_to(ADDRESSES, ALIASES),
     )
     # As a generator the parse runs once per record, however many filters use its fields.
     return (
         records.where(F.col("file_name").isin(_FILE_NAMES))
-        .select("*", F.inline(F.array(head)))
+        .select("*", F.inline(F.array(first_two_fields("record_text"))))
         .select(*records.columns, reason.alias("reason"), second.isNull().alias("is_placeholder"))
     )
 

@@ -44,6 +44,9 @@ def lookup_series(panel: DataFrame, country: str = "China", metric: str = "level
 
 
 def country_choices(rows: DataFrame) -> DataFrame:
-    """The panel countries of a history or a panel, numbered in code point order."""
+    """The panel countries of a history or a panel, numbered in code point order.
+
+    Only the distinct countries, a few hundred rows, meet in the task that numbers them.
+    """
     countries = rows.select(panel_country().alias("country")).dropna().distinct()
     return countries.withColumn("sort_no", F.row_number().over(Window.orderBy("country")))

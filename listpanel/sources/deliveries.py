@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from listpanel.errors import DeliveryRefused
-from listpanel.functions.records import DOUBLED_QUOTES, field_count, record_fault
+from listpanel.functions.records import DOUBLED_QUOTES, has_more_fields, record_fault
 from listpanel.functions.text import without_null_token
 from listpanel.operators.feeds import Feeds, stack
 from listpanel.schemas import FEEDS, FILES, NUMBER_COLUMNS, RECORD_COLUMNS, Feed, FeedFile
@@ -98,7 +98,7 @@ class Delivery:
         fault = record_fault(
             F.col(first),
             F.col(second),
-            has_surplus=field_count("irregular_record") > len(feed.columns),
+            has_surplus=has_more_fields("irregular_record", len(feed.columns)),
             second_is_number=F.lit(second in NUMBER_COLUMNS),
         )
         numbers = [name for name in feed.columns if name in NUMBER_COLUMNS]

@@ -28,11 +28,13 @@ from listpanel.sources.paths import SharedPath
 class DataFolder:
     """A folder in which ``<table>.parquet`` is a file or a folder of files.
 
-    Only the tables that are asked for need to exist.
+    Only the tables that are asked for need to exist. ``files_per_batch`` bounds what a stream takes
+    from each table at a time; without it, a batch takes all new files.
     """
 
     spark: SparkSession
     root: str
+    files_per_batch: int | None = None
 
     @property
     def history_path(self) -> str:
@@ -83,20 +85,20 @@ class DataFolder:
         """The clean rows of all four feeds."""
         return self.raw_feeds().map(clean)
 
-    def stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, feed: Feed) -> DataFrame:
         """A feed's raw rows as a stream of the files that arrive in its table."""
         reader = self.spark.readStream.schema(schema_of((*feed.columns, *ARRIVAL_COLUMNS)))
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self.files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         path = self._path(f"feed_{feed.name}")
         if SharedPath(self.spark, path).is_file():
             # A file stream takes a folder or a pattern; this pattern matches just the one file.
             path = f"{path[:-1]}[{path[-1]}]"
         return reader.parquet(path)
 
-    def streams(self, files_per_batch: int | None = None) -> Feeds:
+    def streams(self) -> Feeds:
         """All four feeds as raw streams."""
-        return Feeds._make(self.stream(feed, files_per_batch) for feed in FEEDS)
+        return Feeds._make(map(self.stream, FEEDS))
 
     def _read(self, table: str, columns: tuple[str, ...]) -> DataFrame:
         return self.spark.read.schema(schema_of(columns)).parquet(self._path(table))

@@ -14,6 +14,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from listpanel.errors import MissingState
 from listpanel.functions.calendar import Calendar
 from listpanel.jobs import state
 from listpanel.operators.feeds import Feeds, clean
@@ -25,7 +26,8 @@ _ARRIVED = "arrived_rows"
 
 def start_refresh(feeds: Feeds, store: Store, interval: str | None = None) -> StreamingQuery:
     """Merge the arriving runs into the store's history, which must exist, and publish its panel."""
-    state.saved_history(store.current())
+    if state.HISTORY not in store.current().tables:
+        raise MissingState(f"there is no history to start from in {store.root}")
     return maintain(feeds.stacked().drop("landed_at"), store, _update, interval)
 
 

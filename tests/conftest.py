@@ -48,6 +48,6 @@ def store(spark: SparkSession, tmp_path) -> Store:
 
 @pytest.fixture
 def tiny_cells(spark: SparkSession) -> Iterator[None]:
-    """Treat nearly every join key as hot, so that small rows take the paths of skewed data."""
-    with settings(spark, {CELL_ROWS_SETTING: "3"}):
+    """Treat nearly every key as hot and no table as small, to take the paths of skewed data."""
+    with settings(spark, {CELL_ROWS_SETTING: "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 
 from listpanel.cli import main
+from listpanel.plans.definitions import sql_definition
+from listpanel.streaming.alerts import ALERTS
 from tests.building import land, land_listing
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
 
 OLD_HISTORY = "Ent_num,Country,Rep_date,removal_date,add_date\n1,Arcadia,2024-01-31,,2024-01-31\n"
 
@@ -47,3 +49,12 @@ def test_validating_a_delivery_sets_its_bad_records_aside(spark, tmp_path, capsy
     assert "|missing|" in capsys.readouterr().out
     saved = rows_of(spark.read.parquet(quarantine), "file_name", "reason", "record_text")
     assert saved == [("sdn.csv", "bad_ent_num", 'x,"B\nC"')]
+
+
+def test_streaming_a_backlog_one_file_at_a_time(spark, store, small_data, tmp_path):
+    entities = spark.read.parquet(f"{small_data}/feed_entities.parquet")
+    entities.repartition(3).write.parquet(str(tmp_path / "feed_entities.parquet"))
+    assert main(["stream", "alerts", str(tmp_path), store.root, "--files-per-batch", "1"]) == 0
+    release = store.current()
+    assert release.number == 3
+    assert_matches_sql(release.read(ALERTS), small_data, sql_definition("stream_delisting_alerts"))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import random
+
 import pytest
 
 from listpanel import Delivery, DeliveryRefused, build_snapshots, merge_snapshot
+from listpanel.functions.records import first_two_fields, has_more_fields
 from listpanel.session import settings
-from tests.building import RUN, land
+from tests.building import RUN, frame, land
 from tests.comparing import assert_same_rows, rows_of
 
 FILES = {
@@ -79,3 +84,19 @@ def test_one_file_is_split_among_tasks_despite_quoted_line_feeds(spark, tmp_path
 def test_damaged_deliveries_are_refused(spark, tmp_path, name, content, message):
     with pytest.raises(DeliveryRefused, match=message):
         Delivery(spark, land(tmp_path, {**FILES, name: content}), RUN).read()
+
+
+def test_record_checks_agree_with_the_csv_module(spark):
+    chance = random.Random(2)
+
+    def field() -> str:
+        return "".join(chance.choices('a ,""\\\n#𠮷', k=chance.randrange(4)))
+
+    records = [[field() for _ in range(chance.randint(2, 5))] for _ in range(2000)]
+    records.append(["1", '",' * 50_000])
+    text = io.StringIO()
+    csv.writer(text).writerows(records)
+    rows = frame(spark, "record STRING", zip(text.getvalue().split("\r\n")[:-1]))
+    checked = rows.select(first_two_fields("record").alias("head"), has_more_fields("record", 3))
+    expected = [(*fields[:2], len(fields) > 3) for fields in records]
+    assert_same_rows(checked.select("head.*", checked[1]).fillna(""), expected)

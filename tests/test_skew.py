@@ -53,6 +53,14 @@ def test_keys_beyond_the_broadcast_bound_are_still_joined(spark, tiny_cells, mon
     assert_same_rows(skew.balanced_join(left, right, ["key"]), rows_of(left.join(right, "key")))
 
 
+def test_a_repeated_task_sends_each_row_to_the_same_piece_in_any_order(spark, tiny_cells):
+    rows = frame(spark, "key INT, n INT", [(1, n) for n in range(200)]).coalesce(1)
+    hot = skew.crowded_keys(rows, ["key"])
+    first = rows_of(hot.spread(rows, "rows"))
+    assert len({piece for *_, piece in first}) > 20
+    assert_same_rows(hot.spread(rows.sortWithinPartitions(F.desc("n")), "rows"), first)
+
+
 def test_one_entitys_snapshot_rows_are_made_by_many_tasks(spark):
     feeds = feeds_of(
         spark,
