@@ -25,7 +25,7 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_MAX_CONCURRENT_ACTIONS = 4
+_MAX_CONCURRENT_ACTIONS = 5
 
 
 def build_session(

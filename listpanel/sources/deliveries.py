@@ -55,7 +55,10 @@ class Delivery:
         Files are parsed once: faults are counted while the rows are written to scratch tables.
         """
         self._require_all_files()
-        staged = concurrently(self.spark, *(partial(self._stage, feed) for feed in FEEDS))
+        stages = [partial(self._stage, feed) for feed in FEEDS]
+        *staged, run_together = concurrently(self.spark, *stages, self._has_run_together_records)
+        if run_together:
+            raise self.refusal("too_many_fields around a line feed; were line ends converted?")
         damage = [
             f"{faults.records} in {feed.name} ({', '.join(sorted(faults.reasons))})"
             for feed, (_, faults) in zip(FEEDS, staged)
@@ -93,6 +96,26 @@ class Delivery:
         if missing:
             raise self.refusal(f"missing or empty: {', '.join(missing)}")
 
+    def _has_run_together_records(self) -> bool:
+        """Whether records that end in a bare LF are being taken for one.
+
+        The parser may return just the first of them without a sign, and a merge would then remove
+        all the others.
+        """
+        if self.any_line_end:
+            return False
+        suspects = stack(
+            self.spark.read.text(list(self._paths_by_list(feed).values()), lineSep=RECORD_END)
+            .where(F.col("value").contains("\n"))
+            .where(has_more_fields("value", len(feed.columns)))
+            for feed in FEEDS
+        )
+        return suspects.count() > 0
+
+    def _paths_by_list(self, feed: Feed) -> dict[str, str]:
+        files = (file for file in FILES if file.feed is feed)
+        return {file.program_cat: f"{self.folder}/{file.path}" for file in files}
+
     def _stage(self, feed: Feed) -> tuple[DataFrame, Row]:
         first, second = feed.columns[:2]
         fault = record_fault(
@@ -121,11 +144,8 @@ class Delivery:
             columnNameOfCorruptRecord="irregular_record", **DOUBLED_QUOTES, **line_ends
         )
         return stack(
-            reader.csv(f"{self.folder}/{file.path}").withColumn(
-                "program_cat", F.lit(file.program_cat)
-            )
-            for file in FILES
-            if file.feed is feed
+            reader.csv(path).withColumn("program_cat", F.lit(program_cat))
+            for program_cat, path in self._paths_by_list(feed).items()
         )
 
 

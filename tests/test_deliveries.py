@@ -78,6 +78,7 @@ def test_one_file_is_split_among_tasks_despite_quoted_line_feeds(spark, tmp_path
         ("sdn.csv", b"", "missing or empty: sdn.csv"),
         ("sdn.csv", b"No. 5,NAME", r"1 in entities \(bad_ent_num\)"),
         ("add.csv", b"5,1.0\r\n5,-1", r"2 in addresses \(bad_number\)"),
+        ("sdn_comments.csv", b'5,"a"\n6,"b"\n', "were line ends converted"),
         ("cons_comments.csv", b"5,,", r"1 in comments \(too_many_fields\)"),
     ],
 )
