@@ -4,7 +4,7 @@ A *rule* derives keys from an entity's records, such as its name together with i
 entities that share a key form a *block*. How far a rule can be trusted is learned from the data,
 with identifiers as witnesses: in a block of true duplicates, the members that have passport, tax or
 registration numbers have the same ones. The blocks of trusted rules are then merged, including
-those whose members have no identifier. Blocks are judged by aggregation, never pair by pair.
+those whose members have no identifier. Blocks are rated by aggregation, never pair by pair.
 """
 
 from __future__ import annotations
@@ -177,5 +177,5 @@ def _with_trust(blocks: DataFrame) -> DataFrame:
     prior = F.pow(priors[F.col("rule")], F.col("members") - 1)
     trust = (F.col("agreements") + _PRIOR_WEIGHT * prior) / (F.col("comparisons") + _PRIOR_WEIGHT)
     # The record has at most 63 size classes for each rule.
-    judged = blocks.join(F.broadcast(record), ["rule", "size_class"], "left")
-    return judged.fillna(0).withColumn("trust", trust)
+    rated = blocks.join(F.broadcast(record), ["rule", "size_class"], "left")
+    return rated.fillna(0).withColumn("trust", trust)

@@ -103,7 +103,7 @@ def _candidates(few: DataFrame, many: DataFrame, growths: Sequence[tuple[int, ..
     )
 
     def sharing_a_signature(left: DataFrame, right: DataFrame) -> DataFrame:
-        # Spark would judge the signatures by the size of the names, and might broadcast them.
+        # Spark would take the signatures to be as small as the names, and might broadcast them.
         right = right.selectExpr("signature", "id AS near_id").hint("merge")
         return left.join(right, "signature").select("id", "near_id")
 

@@ -1,7 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle, and it
-judges by input size, so it misses chained joins and keys whose *output* is large. Here a first
+goes by input size, so it misses chained joins and keys whose *output* is large. Here a first
 pass counts rows per key. Each side of a hot key is then cut into pieces, every piece is copied to
 meet every piece of the other sides, and the piece numbers become part of the join key. Each
 combination of rows meets in exactly one such cell, so results never depend on the cut.

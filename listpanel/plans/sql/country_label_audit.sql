@@ -8,7 +8,7 @@ WITH labels AS (
 spellings AS (
     SELECT coalesce(folded, '') AS spelling, min(country) AS smallest
     FROM country_years LEFT JOIN folds ON text = country GROUP BY ALL
-), judged AS (
+), matched AS (
     SELECT *,
         coalesce(panel_country IN (SELECT country FROM country_years), false) AS has_indicators
     FROM labels LEFT JOIN folds ON text = panel_country
@@ -18,4 +18,4 @@ SELECT raw_country, panel_country AS country,
     CASE WHEN panel_country IS NULL THEN 'excluded'
         WHEN panel_country <> raw_country THEN 'recoded' ELSE 'kept' END AS treatment,
     entities, has_indicators, CASE WHEN NOT has_indicators THEN smallest END AS suggestion
-FROM judged
+FROM matched

@@ -23,6 +23,9 @@ from listpanel.streaming.runtime import maintain
 
 _ARRIVED = "arrived_rows"
 
+# Settled histories kept besides the first. A row that is later still is merged from the first.
+_RECENT_SETTLED = 3
+
 
 def start_refresh(feeds: Feeds, store: Store, interval: str | None = None) -> StreamingQuery:
     """Merge the arriving runs into the store's history, which must exist, and publish its panel."""
@@ -51,14 +54,15 @@ def _settle(draft: Draft, quiet_runs: Calendar, before: datetime.date) -> DataFr
         draft.facts["settled"] = [datetime.date.min.isoformat()]
     saved = Calendar.parse(draft.facts["settled"]).dates
     valid = [day for day in saved if day < before]
-    draft.leave_out(*(_settled_name(day) for day in saved if day >= before))
 
     history = draft.read(_settled_name(valid[-1]))
     behind = Calendar(day for day in quiet_runs.dates if day > valid[-1])
     if behind:
         valid.append(behind.dates[-1])
         history = draft.write(_settled_name(valid[-1]), _merged(draft, history, behind))
-    draft.facts["settled"] = Calendar(valid).labels
+    kept = Calendar([valid[0], *valid[-_RECENT_SETTLED:]])
+    draft.leave_out(*(_settled_name(day) for day in saved if day not in kept.dates))
+    draft.facts["settled"] = kept.labels
     return history
 
 
