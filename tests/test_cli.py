@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 from listpanel.cli import main
+from listpanel.plans.catalog import QUERIES
 from listpanel.plans.definitions import sql_definition
 from listpanel.streaming.alerts import ALERTS
 from tests.building import land, land_listing
@@ -58,3 +60,8 @@ def test_streaming_a_backlog_one_file_at_a_time(spark, store, small_data, tmp_pa
     release = store.current()
     assert release.number == 3
     assert_matches_sql(release.read(ALERTS), small_data, sql_definition("stream_delisting_alerts"))
+
+
+def test_every_named_query_is_documented():
+    documented = (Path(__file__).parent.parent / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}`" not in documented] == []

@@ -7,6 +7,7 @@ import shutil
 import pytest
 
 from listpanel import (
+    DataFolder,
     Delivery,
     DeliveryRefused,
     MissingState,
@@ -18,9 +19,11 @@ from listpanel import (
     saved_panel,
 )
 from listpanel.jobs import state
+from listpanel.plans import deliveries
+from listpanel.plans.definitions import sql_definition
 from listpanel.sources import csv_tables
 from tests.building import day, land, land_listing
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 JAN, FEB = day("2024-01-31"), day("2024-02-29")
 JANUARY_LEVELS = [("Arcadia", JAN, 2)]
@@ -93,3 +96,14 @@ def test_a_delivery_that_lands_twice_changes_no_row(spark, store, february, tmp_
     second = refresh(spark, str(shutil.copytree(february, tmp_path / "again")), store.root, FEB)
     assert_same_rows(saved_history(second), rows_of(saved_history(first)))
     assert_same_rows(levels(store), FEBRUARY_LEVELS)
+
+
+def test_if_every_delivery_is_refused_the_prior_panel_stands(spark, small_data, tmp_path):
+    data = DataFolder(spark, small_data)
+    incomplete = data.records().where("file_name != 'alt.csv'")
+    incomplete.write.parquet(str(tmp_path / "feed_records.parquet"))
+    data.history().write.parquet(str(tmp_path / "prior_history.parquet"))
+    panel = deliveries.monthly_refresh(spark, str(tmp_path))
+    assert_matches_sql(panel, small_data, sql_definition("country_panel"))
+    assert_same_rows(deliveries.refresh_restart(spark, str(tmp_path)), rows_of(data.history()))
+    assert rows_of(deliveries.snapshot_from_files(spark, str(tmp_path))) == []

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from listpanel import checked_series, country_choices, lookup_series
+from listpanel.plans.panels import country_series
 from listpanel.schemas import METRICS
 from tests.building import day, frame
 from tests.comparing import rows_of
@@ -31,6 +32,11 @@ def test_the_country_is_checked_before_the_metric(panel):
         checked_series(panel, "China", "removals")
 
 
+def test_the_named_query_logs_a_refusal_and_gives_no_rows(spark, small_data, caplog):
+    assert rows_of(country_series(spark, small_data, "Atlantis")) == []
+    assert "unknown country 'Atlantis'" in caplog.text and "Russia" in caplog.text
+
+
 def test_a_lookup_has_defaults_and_tolerates_unknown_countries(panel):
     assert rows_of(lookup_series(panel), "date", "metric_value") == [(JAN, 4), (FEB, 0)]
     assert rows_of(lookup_series(panel, metric="removals"), "metric_value") == [(0,), (5,)]
