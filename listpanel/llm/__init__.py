@@ -1,8 +1,8 @@
 """Operators that prepare text and embeddings for training language models.
 
 Nothing else in the library imports this subpackage. Operators on documents read the columns
-``doc_id`` and ``text``. They keep all other columns, and a result column replaces an input column
-of the same name.
+``doc_id``, an integer, and ``text``. They keep all other columns, and a result column replaces an
+input column of the same name.
 """
 
 import sys

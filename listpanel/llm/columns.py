@@ -8,6 +8,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LAST_ID = 2**63 - 1
+
 
 def text_or_empty() -> Column:
     """The ``text`` column as valid UTF-8, with null read as the empty text."""
@@ -15,8 +17,9 @@ def text_or_empty() -> Column:
 
 
 def document_key() -> Column:
-    """A join key that tells documents apart even if their ids are null or repeated."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    """A key that orders documents by id, and tells them apart even if ids are null or repeated."""
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
+    return F.struct(doc_id.alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
 def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
@@ -25,6 +28,11 @@ def set_aside(rows: DataFrame, **working: Column) -> DataFrame:
     return rows.select(*working.values(), "*").toDF(*working, *hidden)
 
 
+def input_column(original: DataFrame, name: str) -> Column:
+    """An input column after :func:`set_aside`, for values too large to be shuffled twice."""
+    return F.col(f"_input_{[column.lower() for column in original.columns].index(name)}")
+
+
 def restore(rows: DataFrame, original: DataFrame, **results: Column) -> DataFrame:
     """Undo :func:`set_aside` and add the results, each in place of any column of its name."""
     columns = {name: F.col(f"_input_{n}") for n, name in enumerate(original.columns)}

@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 from listpanel.llm.bpe import Tokenizer, Vocabulary
 from listpanel.llm.chat import ChatTemplate, format_chats
+from listpanel.llm.graph_search import nearest_neighbours
+from listpanel.llm.impact_search import quantize, top_inner_products
 from listpanel.llm.language import fit_languages, identify_languages
+from listpanel.llm.line_dedup import dedup_lines
 from listpanel.llm.mixing import plan_mix
+from listpanel.llm.near_dedup import DocumentSimilarity, near_duplicates
 from listpanel.llm.pii import KINDS, find_personal_data
 from listpanel.llm.reply_trees import as_replies
 from listpanel.llm.tables import read_table
@@ -23,6 +27,7 @@ VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 PRODUCTION_MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_epochs": 2}
 
 _DIGEST_ROWS = 1_000
+_IS_QUERY = "vec_id % 100 = 0"
 
 
 def production_tokenizer(spark: SparkSession, folder: str | None = None) -> Tokenizer:
@@ -31,6 +36,31 @@ def production_tokenizer(spark: SparkSession, folder: str | None = None) -> Toke
     return Tokenizer(spark, Vocabulary.from_file(path))
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that equal or resemble an earlier line."""
+    cleaned = dedup_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "n_lines", "n_removed")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by shingles of two words."""
+    docs = read_table(spark, data_dir, "documents")
+    return near_duplicates(docs, DocumentSimilarity(shingle_words=2))
+
+
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings found for every hundredth one."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(_IS_QUERY))
+
+
+def exact_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest inner products of every hundredth embedding, in steps of 1/1024."""
+    stored = read_table(spark, data_dir, "embeddings")
+    vectors = stored.withColumn("embedding", quantize(F.col("embedding"), 1024))
+    return top_inner_products(vectors, vectors.where(_IS_QUERY))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity. The labels of a fifth of them are held out to judge the model."""
     docs = read_table(spark, data_dir, "documents")
