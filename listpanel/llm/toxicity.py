@@ -39,7 +39,7 @@ _BAG_SLICE_BYTES = 1 << 20
 _AVERAGE_SCALE = 100.0
 _STEPS = 600
 _BATCH_ROWS = 128
-_WEIGHT_DECAY = 1e-3
+_WEIGHT_DECAY = 1e-4
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,7 @@ def fit_toxicity(
     labels: DataFrame,
     examples_per_class: int = 4_000,
     dimensions: int = 16,
-    min_evidence: float = 15.0,
+    min_evidence: float = 20.0,
     seed: int = 0,
 ) -> ToxicityModel:
     """Train on at most ``examples_per_class`` toxic and as many clean documents, chosen by hash.
@@ -219,7 +219,7 @@ def _train(
 ) -> None:
     """Minimise cross-entropy in place. ``class_weights`` undo the sample's change of the prior."""
     embeddings, output = model.embeddings, model.output
-    steppers = Adagrad(embeddings, 0.02, 1e-3), Adagrad(output, 0.02), Adagrad(model.bias, 0.3)
+    steppers = Adagrad(embeddings, 0.06, 1e-3), Adagrad(output, 0.06), Adagrad(model.bias, 0.3)
     for _ in range(_STEPS):
         batch = examples.take(random.integers(len(examples), size=_BATCH_ROWS))
         bags, labels = batch["bag"].combine_chunks(), batch["label"].to_numpy()
