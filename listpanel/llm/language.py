@@ -35,6 +35,7 @@ _PHRASE = r"(?:\S{1,40}+\s*+){1,12}+"
 _PHRASES_PER_CHAIN = 3
 _CHAINS_PER_STEP = 64
 _EPOCHS = 2
+_HIDDEN_SHARE = 0.2
 
 _VERDICT = (
     "lang_pred string, score double, "
@@ -126,17 +127,17 @@ class LanguageModel:
         """For each word and language, 1 if the language's lexicon holds the word."""
         return self.listed[pc.index_in(vocabulary, self.lexicon).fill_null(-1).to_numpy()]
 
-    def marginals(self, words: Words, features: _Features) -> tuple[np.ndarray, np.ndarray]:
-        """The result of :func:`forward_backward` with one chain for each text."""
+    def potentials(self, words: Words, features: _Features) -> np.ndarray:
+        """How well each word, taken alone, fits each language."""
         votes = features.votes(self.feature_weights)
         votes += self.lexicon_marks(words.vocabulary) @ self.lexicon_weights
-        potentials = softmax(votes).astype(np.float32).take(words.codes, axis=0)
-        return forward_backward(potentials, words.counts, np.exp(self.transitions))
+        return softmax(votes).astype(np.float32).take(words.codes, axis=0)
 
     def verdicts(self, texts: pa.Array) -> pa.StructArray:
         """The main language of each text of a batch, its share, and the runs of each language."""
         words = _words(texts)
-        marginals, _ = self.marginals(words, _Features(words.vocabulary))
+        potentials = self.potentials(words, _Features(words.vocabulary))
+        marginals, _ = forward_backward(potentials, words.counts, np.exp(self.transitions))
         names = pa.array([*self.languages, UNDETERMINED])
         totals = sum_rows_by(words.owners, marginals, len(texts))
         main = np.where(words.counts > 0, totals.argmax(axis=1), len(self.languages))
@@ -234,24 +235,28 @@ def _lexicon(texts: pa.Array, labels: np.ndarray, size: int) -> tuple[pa.Array,
 def _train(
     model: LanguageModel, phrases: pa.Array, labels: np.ndarray, random: np.random.Generator
 ) -> None:
-    """Maximise in place the conditional likelihood of chains of random phrases."""
+    """Maximise in place the conditional likelihood of chains of random phrases.
+
+    Some words are hidden. Otherwise features would explain all, and transitions learn nothing.
+    """
     size = len(model.languages)
     features_step = Adagrad(model.feature_weights, 0.2, damping=1.0)
     lexicon_step = Adagrad(model.lexicon_weights, 0.2)
-    transitions_step = Adagrad(model.transitions, 0.4)
+    transitions_step = Adagrad(model.transitions, 1.0)
     phrases_per_step = _CHAINS_PER_STEP * _PHRASES_PER_CHAIN
     for _ in range(max(_EPOCHS * len(phrases) // phrases_per_step, 20) if size > 1 else 0):
         picked = random.integers(len(phrases), size=phrases_per_step)
         words = _words(phrases.take(picked))
         truth = np.eye(size)[labels[picked][words.owners]]
-        chains = words._replace(
-            owners=words.owners // _PHRASES_PER_CHAIN,
-            counts=words.counts.reshape(-1, _PHRASES_PER_CHAIN).sum(axis=1),
-        )
         features = _Features(words.vocabulary)
-        marginals, switches = model.marginals(chains, features)
-        errors = sum_rows_by(words.codes, marginals - truth, len(words.vocabulary))
-        followed = np.flatnonzero(np.diff(chains.owners) == 0)
+        is_shown = random.random((len(truth), 1)) >= _HIDDEN_SHARE
+        marginals, switches = forward_backward(
+            np.where(is_shown, model.potentials(words, features), 1),
+            words.counts.reshape(-1, _PHRASES_PER_CHAIN).sum(axis=1),
+            np.exp(model.transitions),
+        )
+        errors = sum_rows_by(words.codes, (marginals - truth) * is_shown, len(words.vocabulary))
+        followed = np.flatnonzero(np.diff(words.owners // _PHRASES_PER_CHAIN) == 0)
         features_step.descend(*features.blame(errors))
         lexicon_step.descend(model.lexicon_marks(words.vocabulary).T @ errors)
         transitions_step.descend(switches - truth[followed].T @ truth[followed + 1])
