@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listpanel.llm.columns import bind, code_points, cut, running_totals
+from listpanel.llm.columns import POINT_BYTES, bind, code_points, running_totals
 from listpanel.llm.reply_trees import best_branches
 
 
@@ -95,8 +95,9 @@ class ChatTemplate:
 
         def text_at(points: Column, span: Column) -> Column:
             # Decoding drops a leading byte-order mark, so start one character early.
-            wider = F.decode(cut(points, span["start"] - 1, span["end"] - span["start"] + 1), "UTF-32")
-            return self.unescape(F.substr(wider, F.lit(2)))
+            first, length = span["start"] - 1, span["end"] - span["start"] + 1
+            wider = F.substring(points, first * POINT_BYTES + 1, length * POINT_BYTES)
+            return self.unescape(F.substr(F.decode(wider, "UTF-32"), F.lit(2)))
 
         return bind(
             code_points(formatted),

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LAST_ID = 2**63 - 1
+POINT_BYTES = 4
 
 
 def text_or_empty() -> Column:
@@ -69,8 +70,3 @@ def running_totals(numbers: Column, combine: Callable[[Column, Column], Column]
 def code_points(text: Column) -> Column:
     """A text at four bytes a character. Unlike a string, it is cut anywhere in constant time."""
     return F.encode(text, "UTF-32")
-
-
-def cut(points: Column, start: Column, length: Column | int) -> Column:
-    """``length`` characters of :func:`code_points` from the zero-based ``start``."""
-    return F.substring(points, start * 4 + 1, length * 4)

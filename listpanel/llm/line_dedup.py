@@ -7,7 +7,7 @@ leaves the first line of each component.
 
 from __future__ import annotations
 
-import random
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listpanel.llm.columns import (
+    POINT_BYTES,
     bind,
     code_points,
-    cut,
     document_key,
     input_column,
     restore,
@@ -27,11 +27,21 @@ from listpanel.llm.columns import (
 )
 from listpanel.llm.linking import similar_components
 from listpanel.llm.tables import saved
+from listpanel.llm.words import GOLDEN
+from listpanel.session import settings, shuffle_partitions
 from listpanel.sources.scratch import materialize
 
-# Shingles are dealt to so many bins by hash, and each bin supplies its share of the bands. A
-# shingle then takes part in few minima, and a similar pair is missed no more often than without.
-_BINS = 4
+# Shingles are dealt to so many bins by hash, and each bin supplies its share of the MinHashes, as
+# in one-permutation hashing. Every shingle still counts, but takes part in few minima.
+_BINS = 8
+
+# Minima take more room than the lines that they come from. With smaller tasks and a larger first
+# level, Spark's hash aggregation keeps all of them in its fast generated map.
+_SIGNATURE_TASKS_PER_PARTITION = 4
+_SIGNATURE_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
+}
 
 _PARITY_BLOCKS, _WORDS_PER_BLOCK = 4, 8
 _PARITY_PAYS_FROM = 8
@@ -47,31 +57,43 @@ class LineSimilarity:
 
     shingle_chars: int = 8
     threshold: Fraction = Fraction(4, 5)
-    bands_per_bin: int = 4
+    bands: int = 16
     band_rows: int = 5
     block_chars: int = 1 << 18
 
-    def starts(self, points: Column) -> Column:
-        """Where the shingles of a line begin. A short line is its own only shingle."""
-        last = F.shiftright(F.length(points), 2) - self.shingle_chars
-        return F.sequence(F.lit(0), F.greatest(last, F.lit(0)))
+    def offsets(self, points: Column) -> Column:
+        """The byte at which each shingle of a line begins. A short line is its only shingle."""
+        last = F.length(points) - POINT_BYTES * self.shingle_chars + 1
+        return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(POINT_BYTES))
+
+    def shingle_at(self, points: Column, offset: Column) -> Column:
+        """The hash of one shingle."""
+        return F.xxhash64(F.substring(points, offset, POINT_BYTES * self.shingle_chars))
+
+    def prepare(self, line: Column) -> Column:
+        """The hashes of all shingles of a line, with repeats."""
+
+        def hashes(points: Column) -> Column:
+            return F.transform(self.offsets(points), lambda offset: self.shingle_at(points, offset))
+
+        return bind(code_points(line), hashes)
 
     def holds(self, a: Column, b: Column) -> Column:
-        """Whether two lines are similar."""
-        sets = F.array(self._shingles(a), self._shingles(b))
-        return bind(sets, lambda pair: self._sets_match(pair[0], pair[1]))
+        """Whether two prepared lines are similar."""
+        common, either = (F.size(op(a, b)).cast("long") for op in (F.array_intersect, F.array_union))
+        return common * self.threshold.denominator >= either * self.threshold.numerator
 
     def groups(self, strays: Column, others: Column) -> Column:
         """The connected groups in a cell. A stray is compared with a group only until it matches."""
         is_large = F.least(F.size(strays), F.size(others)) >= _PARITY_PAYS_FROM
 
-        def prepare(entry: Column) -> Column:
+        def with_shingles(entry: Column) -> Column:
             def describe(shingles: Column) -> Column:
                 parity = F.when(is_large, _parity_bits(shingles)).alias("parity")
                 order = F.when(entry["is_stray"], entry["node"]).alias("order")
                 return F.struct(order, shingles.alias("shingles"), parity)
 
-            return bind(self._shingles(entry["text"]), describe)
+            return bind(F.array_distinct(self.prepare(entry["text"])), describe)
 
         def connect(lines: Column) -> Column:
             def absorb(groups: Column, stray: Column) -> Column:
@@ -93,14 +115,7 @@ class LineSimilarity:
             groups = F.aggregate(probes, F.concat(F.array(settled), apart), absorb)
             return F.filter(groups, lambda group: F.array_max(group) >= F.size(others))
 
-        return bind(F.transform(F.concat(others, strays), prepare), connect)
-
-    def _shingles(self, line: Column) -> Column:
-        def hashes(points: Column) -> Column:
-            starts = self.starts(points)
-            return F.transform(starts, lambda at: F.xxhash64(cut(points, at, self.shingle_chars)))
-
-        return F.array_distinct(bind(code_points(line), hashes))
+        return bind(F.transform(F.concat(others, strays), with_shingles), connect)
 
     def _allows(self, difference: Column, a: Column, b: Column) -> Column:
         """Whether two sets are similar if so many shingles are in just one of them."""
@@ -108,11 +123,8 @@ class LineSimilarity:
         both = F.size(a).cast("long") + F.size(b)
         return difference.cast("long") * most.denominator <= both * most.numerator
 
-    def _sets_match(self, a: Column, b: Column) -> Column:
-        return self._allows(F.size(a) + F.size(b) - 2 * F.size(F.array_intersect(a, b)), a, b)
-
     def _lines_match(self, stray: Column, other: Column) -> Column:
-        """Like :meth:`_sets_match`, after two cheap lower bounds on the difference."""
+        """Compare the sets of two lines, unless a cheap lower bound on their difference decides."""
         a, b = stray["shingles"], other["shingles"]
         words = range(_PARITY_BLOCKS * _WORDS_PER_BLOCK)
         flips = [F.bit_count(stray["parity"][n].bitwiseXOR(other["parity"][n])) for n in words]
@@ -121,7 +133,7 @@ class LineSimilarity:
             F.coalesce(stray["order"] < other["order"], F.lit(True))
             & self._allows(F.abs(F.size(a) - F.size(b)), a, b)
             & self._allows(flipped, a, b)
-            & self._sets_match(a, b)
+            & self._allows(F.size(a) + F.size(b) - 2 * F.size(F.array_intersect(a, b)), a, b)
         )
 
 
@@ -185,7 +197,9 @@ def _is_blank(line: Column) -> Column:
 @saved
 def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each document ``key``, the positions of its lines that are ``kept``, blank ones aside."""
-    lines = materialize(_signatures(_distinct_lines(docs), similarity))
+    tasks = _SIGNATURE_TASKS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
+    with settings(docs.sparkSession, {"spark.sql.shuffle.partitions": tasks, **_SIGNATURE_SETTINGS}):
+        lines = materialize(_signatures(_distinct_lines(docs), similarity))
 
     def texts_of(wanted: DataFrame) -> DataFrame:
         def pick(pieces: Column) -> Column:
@@ -229,25 +243,26 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """
     points, rows = F.col("points"), similarity.band_rows
     line = ["node", "size", "doc_id", "text_hash", "line"]
-    draws = random.Random(0)
-    multipliers = [draws.getrandbits(31) | 1 for _ in range(similarity.bands_per_bin * rows)]
-    minima = [F.min((F.col("hash") * odd).bitwiseAND(0xFFFFFFFF)) for odd in multipliers]
-    bands = {f"band_{n}": minima[n * rows : (n + 1) * rows] for n in range(similarity.bands_per_bin)}
+    # Flipping the bits of a mask permutes hashes. Masks that lie far apart favour different shingles.
+    per_bin = math.ceil(math.ceil(similarity.bands / (_BINS // 2)) * rows / 2)
+    masks = [n * int(GOLDEN) % 2**64 >> 2 for n in range(per_bin)]
+    shingle = F.shiftrightunsigned(similarity.shingle_at(points, F.col("offset")), 2)
+    minima = [F.min(F.col("shingle").bitwiseXOR(mask)) for mask in masks]
     by_bin = (
-        lines.withColumn("start", F.explode(similarity.starts(points)))
-        .withColumn("hash", F.hash(cut(points, F.col("start"), similarity.shingle_chars)))
-        .withColumn("hash", F.col("hash").cast("long"))
-        .groupBy(*line, F.col("hash").bitwiseAND(_BINS - 1).alias("bin"))
-        .agg(*(F.xxhash64(*values).alias(name) for name, values in bands.items()))
+        lines.withColumn("offset", F.explode(similarity.offsets(points)))
+        .withColumn("shingle", shingle)
+        .groupBy(*line, F.col("shingle").bitwiseAND(_BINS - 1).alias("bin"))
+        .agg(*(least.alias(f"least_{n}") for n, least in enumerate(minima)))
     )
-    keys = [F.max(F.when(F.col("bin") == n, F.col(band))) for n in range(_BINS) for band in bands]
+
+    def band(number: int) -> Column:
+        """Rows alternate between two bins, so that a short line's band rarely has one shingle."""
+        turn, pair = divmod(number, _BINS // 2)
+        places = range(turn * rows, (turn + 1) * rows)
+        halves = ([f"least_{n // 2}" for n in places if n % 2 == side] for side in (0, 1))
+        even, odd = (F.xxhash64(F.lit(number), *half) for half in halves)
+        return F.bit_xor(F.when(F.col("bin") == 2 * pair, even).when(F.col("bin") == 2 * pair + 1, odd))
+
     name = F.struct(F.struct("doc_id", "text_hash").alias("key"), "line")
-    return (
-        by_bin.groupBy(*line)
-        .agg(*(key.alias(f"key_{n}") for n, key in enumerate(keys)))
-        .select(
-            "node",
-            name.alias("name"),
-            F.array(*(f"key_{n}" for n in range(len(keys)))).alias("bands"),
-        )
-    )
+    bands = F.array(*map(band, range(similarity.bands)))
+    return by_bin.groupBy(*line).agg(bands.alias("bands")).select("node", name.alias("name"), "bands")

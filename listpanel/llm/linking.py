@@ -33,8 +33,11 @@ class Similarity(Protocol):
 
     block_chars: int
 
+    def prepare(self, text: Column) -> Column:
+        """A text in the form that :meth:`holds` takes."""
+
     def holds(self, a: Column, b: Column) -> Column:
-        """Whether two texts are similar."""
+        """Whether two prepared texts are similar."""
 
     def groups(self, strays: Column, others: Column) -> Column:
         """Arrays of positions in ``others`` followed by ``strays``, connected by similarity.
@@ -58,25 +61,24 @@ def similar_components(
     texts = materialize(texts_of(signatures.join(wanted, "node", "left_semi")))
 
     pivots = texts.selectExpr("node AS pivot", "name AS pivot_name", "text AS pivot_text")
-    spread = hot.lookup(pairs.join(texts, "node"), pivots)
+    sides = {"a": similarity.prepare(F.col("pivot_text")), "b": similarity.prepare(F.col("text"))}
     verdicts = materialize(
-        spread.select(
-            "pivot",
-            "node",
-            "pivot_name",
-            "name",
-            F.octet_length("text").alias("size"),
-            (~similarity.holds(F.col("pivot_text"), F.col("text"))).alias("is_stray"),
-        )
+        hot.lookup(pairs.join(texts, "node"), pivots)
+        .withColumns({"size": F.octet_length("text"), **sides})
+        .withColumn("is_stray", ~similarity.holds(F.col("a"), F.col("b")))
+        .drop("text", "pivot_text", *sides)
     )
     direct = verdicts.where("NOT is_stray").selectExpr("pivot_name AS a", "name AS b")
-    cells = _cells(verdicts, hot, similarity.block_chars).join(texts, "node")
-    return union_find(direct.union(_stray_links(cells, similarity)))
+    cells = _cells(verdicts.where("has_others"), hot, similarity.block_chars)
+    return union_find(direct.union(_stray_links(cells.join(texts, "node"), similarity)))
 
 
 @saved
 def _neighbourhoods(signatures: DataFrame) -> DataFrame:
-    """Each ``node`` with the ``pivot`` of each of its buckets, the one with most bucket mates."""
+    """Each ``node`` with the ``pivot`` of each of its buckets, the one with most bucket mates.
+
+    A node that shares those buckets with the pivot alone ``has_others`` false.
+    """
     members = signatures.select(F.explode("bands").alias("bucket"), "node").dropna()
     piece = F.coalesce(F.pmod("node", "pieces"), F.lit(0))
     counted = F.count("*").over(Window.partitionBy(F.col("bucket").bitwiseXOR(piece)))
@@ -88,11 +90,12 @@ def _neighbourhoods(signatures: DataFrame) -> DataFrame:
     )
     pivots = (
         shared.groupBy("bucket", "pieces")
-        .agg(F.max(F.struct("mates", "node"))["node"].alias("pivot"))
-        .selectExpr("bucket", "explode(sequence(0, coalesce(pieces, 1) - 1)) AS piece", "pivot")
+        .agg(F.max(F.struct("mates", "node"))["node"].alias("pivot"), F.count("*").alias("texts"))
+        .withColumn("piece", F.expr("explode(sequence(0, coalesce(pieces, 1) - 1))"))
     )
     elected = shared.select("bucket", piece.alias("piece"), "node").join(pivots, ["bucket", "piece"])
-    return elected.where("node != pivot").select("pivot", "node").distinct()
+    has_others = (F.max("texts") > 2).alias("has_others")
+    return elected.where("node != pivot").groupBy("pivot", "node").agg(has_others)
 
 
 def _hot_buckets(members: DataFrame) -> DataFrame:

@@ -108,6 +108,10 @@ class DocumentSimilarity:
 
         return sketch_texts(text)
 
+    def prepare(self, text: Column) -> Column:
+        """Texts are compared as they are."""
+        return text
+
     def holds(self, a: Column, b: Column) -> Column:
         """Whether two texts are similar."""
 
