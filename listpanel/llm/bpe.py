@@ -9,7 +9,7 @@ from __future__ import annotations
 import base64
 import heapq
 from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -19,12 +19,14 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from listpanel.llm.columns import text_or_empty
 from listpanel.llm.shipping import ship
-from listpanel.llm.words import in_slices, lists_of
+from listpanel.llm.words import lists_of
 
 # The customary pre-tokens: contractions, letters, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_ROWS_AT_ONCE = 500
 _REMEMBERED_PIECES = 1_000_000
 _LONGEST_REMEMBERED_PIECE = 32
 
@@ -150,39 +152,48 @@ class Vocabulary:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids of a batch; null where one of them is null or unknown."""
         unknown = len(self._tokens) - 1
-        flat = np.minimum(ids.flatten().fill_null(unknown).to_numpy().view(np.uint32), unknown)
-        counts = ids.value_lengths().fill_null(0).to_numpy()
-        return pc.binary_join(lists_of(self._tokens.take(flat), counts), b"")
+        flat = ids.flatten().fill_null(-1).to_numpy()
+        tokens = self._tokens.take(np.where((flat >= 0) & (flat < unknown), flat, unknown))
+        return pc.binary_join(lists_of(tokens, ids.value_lengths().fill_null(0).to_numpy()), b"")
+
+    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+        """The ids of each text of a batch, and their bytes."""
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
 
 
 class Tokenizer:
     """A vocabulary on the executors of a session, where it remembers pre-tokens between tasks."""
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary) -> None:
-        self.vocabulary = ship(spark, vocabulary)
+        self._shared = ship(spark, vocabulary)
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text. A null or empty text has none.
 
         There are no special tokens: their spelling inside a text is ordinary text.
         """
-        shared = self.vocabulary
-
-        @F.arrow_udf("array<int>")
-        def encode_texts(texts: pa.Array) -> pa.Array:
-            return in_slices(texts, shared.value.encode)
-
-        return encode_texts(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+        return self._apply(Vocabulary.encode, "array<int>", text_or_empty(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that an array of integer ids stands for, which need not be whole characters.
 
         A null array gives no bytes. An array with a null or unknown id gives null.
         """
-        shared = self.vocabulary
+        return self._apply(Vocabulary.decode, "binary", ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ``token_ids`` and the bytes ``decoded`` from them, in one visit to a worker."""
+        result_type = "token_ids array<int>, decoded binary"
+        return self._apply(Vocabulary.round_trip, result_type, text_or_empty(text))
+
+    def _apply(self, method: Callable, result_type: str, values: Column | str) -> Column:
+        shared = self._shared
 
-        @F.arrow_udf("binary")
-        def decode_ids(batch: pa.Array) -> pa.Array:
-            return shared.value.decode(batch.cast(pa.list_(pa.int32())))
+        @F.arrow_udf(result_type)
+        def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                for first in range(0, len(batch), _ROWS_AT_ONCE):
+                    yield method(shared.value, batch[first : first + _ROWS_AT_ONCE])
 
-        return decode_ids(ids)
+        return tokenize(values)

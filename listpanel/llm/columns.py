@@ -12,9 +12,9 @@ LAST_ID = 2**63 - 1
 POINT_BYTES = 4
 
 
-def text_or_empty() -> Column:
-    """The ``text`` column as valid UTF-8, with null read as the empty text."""
-    return F.make_valid_utf8(F.coalesce("text", F.lit("")))
+def text_or_empty(text: Column | str = "text") -> Column:
+    """A text as valid UTF-8, with null read as the empty text."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
 def document_key() -> Column:

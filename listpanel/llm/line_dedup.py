@@ -185,7 +185,9 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
         )
 
     joined = rows.join(kept.hint("shuffle_hash"), "key", "left")
-    rewritten = joined.withColumn("new", F.when(text != "", bind(F.split(text, "\n"), rewrite)))
+    new = F.when(text != "", bind(F.split(text, "\n"), rewrite))
+    # As a generator the rewriting is not repeated inside a later filter.
+    rewritten = joined.withColumn("new", F.explode(F.array(new)))
     counts = {name: F.coalesce(f"new.{name}", F.lit(0)) for name in ("n_lines", "n_removed")}
     return restore(rewritten, docs, text=F.coalesce("new.text", text), **counts)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,6 @@ from listpanel.llm.toxicity import fit_toxicity, score_toxicity
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 PRODUCTION_MIX = {"weights": (3, 1, 2), "budget": 1.5, "max_epochs": 2}
 
-_DIGEST_ROWS = 1_000
 _IS_QUERY = "vec_id % 100 = 0"
 
 
@@ -74,23 +74,23 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    tokenizer = production_tokenizer(spark)
-    vocabulary = tokenizer.vocabulary
 
-    # Spark chains this to the encoder inside one worker, so the ids never pass through the JVM.
+    # Spark chains this to the tokenizer inside one worker, so the ids never pass through the JVM.
     @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    def decode_and_digest(ids: pa.Array) -> pa.Array:
-        counts = ids.value_lengths().to_numpy().astype(np.int64)
-        packed = np.split(ids.flatten().to_numpy().astype("<u4"), np.cumsum(counts)[:-1])
-        parts = (ids[first : first + _DIGEST_ROWS] for first in range(0, len(ids), _DIGEST_ROWS))
-        decoded = (text for part in parts for text in vocabulary.value.decode(part).to_pylist())
-        digests = ([hashlib.sha256(row).hexdigest() for row in rows] for rows in (packed, decoded))
-        names = ["n_tokens", "ids_sha256", "decoded_sha256"]
-        return pa.StructArray.from_arrays([counts, *digests], names)
-
+    def digest(round_trips: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids, decoded in map(pa.StructArray.flatten, round_trips):
+            counts = ids.value_lengths().to_numpy().astype(np.int64)
+            packed = np.split(ids.flatten().to_numpy().astype("<u4"), np.cumsum(counts)[:-1])
+            digests = {
+                "n_tokens": counts,
+                "ids_sha256": [hashlib.sha256(row).hexdigest() for row in packed],
+                "decoded_sha256": [hashlib.sha256(row).hexdigest() for row in decoded.to_pylist()],
+            }
+            yield pa.record_batch(digests).to_struct_array()
+
+    digested = digest(production_tokenizer(spark).round_trip("text")).alias("digest")
     docs = read_table(spark, data_dir, "documents")
-    digested = docs.select("doc_id", decode_and_digest(tokenizer.encode("text")).alias("digest"))
-    return digested.select("doc_id", "digest.*")
+    return docs.select("doc_id", digested).select("doc_id", "digest.*")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
