@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listpanel.llm.columns import restore, set_aside, text_or_empty
 from listpanel.llm.line_dedup import dedup_lines
 from listpanel.llm.mixing import mix_sources
 from listpanel.llm.near_dedup import drop_near_duplicates
@@ -30,10 +31,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document goes if that takes all of its text. One that was null or blank before stays.
     """
-    whole = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
-    left = dedup_lines(whole).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
-    renewed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
-    return left.select(*(renewed.get(name, left.rest[name]).alias(name) for name in docs.columns))
+    cleaned = dedup_lines(set_aside(docs, doc_id=F.col("doc_id"), text=F.col("text")))
+    left = cleaned.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    return restore(left, docs, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,15 +51,13 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text counts as empty.
     """
-    tokenizer = production_tokenizer(spark)
-    encoded = docs.withColumn("token_ids", tokenizer.encode("text"))
-    original = F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select(
+    round_trip = production_tokenizer(spark).round_trip("text").alias("round_trip")
+    return docs.select("doc_id", "source", "text", round_trip).select(
         "doc_id",
         "source",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (tokenizer.decode("token_ids") == original).alias("round_trips"),
+        "round_trip.token_ids",
+        F.size("round_trip.token_ids").cast("long").alias("n_tokens"),
+        (F.col("round_trip.decoded") == text_or_empty().cast("binary")).alias("round_trips"),
     )
 
 
@@ -75,6 +73,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a data folder."""
 
+    # Each stage runs its predecessor inside its own scope, so a table goes once it has been used.
     @saved
     def apply(docs: DataFrame, stage_count: int) -> DataFrame:
         earlier = apply(docs, stage_count - 1) if stage_count > 1 else docs
