@@ -1,41 +1,59 @@
-"""The CSV dialect of the publisher's files, and what makes a record unreadable."""
+"""The CSV dialect of the publisher's files, and what makes a record unreadable.
+
+Quotes are escaped by doubling, and backslashes are ordinary. Records are parsed with string
+functions, because Spark's CSV parser fails on very wide records and reads some characters, such as a
+byte-order mark, differently at the start of a partition.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Quotes are escaped by doubling, and backslashes are ordinary. Without the second option Spark's
-# parser would treat U+0000 as an escape character and swallow it.
-DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+from listpanel.functions.text import NULL_TOKENS
 
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,]*+'
+_FIELD = r'((?:"(?:[^"]++|"")*+")?+[^,]*+),'
 _NUMBER = r"\A *[0-9]{1,18} *\z"
+_BARE_LINE_FEED = r'\A(?:[^"\n]++|"[^"]*+")*+\n'
+
+
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add ``fields``: all fields of ``record_text`` as written, empty ones and quotes included."""
+    text = F.coalesce("record_text", F.lit(""))
+    matched = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD), 1)
+    fields = F.when(text.contains('"'), matched).otherwise(F.split(text, ","))
+    # As a generator the parse runs once per record, however many filters use its fields.
+    return records.withColumn("fields", F.explode(F.array(fields)))
+
+
+def field_value(position: int) -> Column:
+    """One of the ``fields`` without its quotes; null if it is omitted or spells a missing value."""
+    field = f"get(fields, {position})"
+    tokens = ", ".join(f"'{token}', '\"{token}\"'" for token in NULL_TOKENS)
+    longest = max(map(len, NULL_TOKENS)) + 2
+    return F.expr(
+        f"""CASE
+            WHEN octet_length({field}) <= {longest} AND {field} IN ({tokens}) THEN NULL
+            WHEN startswith({field}, '"') AND endswith({field}, '"')
+            THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+            ELSE {field}
+        END"""
+    )
 
 
-def has_more_fields(record_text: Column | str, width: int) -> Column:
-    """Whether a CSV record has more than ``width`` fields, empty ones included."""
-    return F.regexp_like(record_text, F.lit(rf"\A(?:{_FIELD},){{{width}}}"))
-
-
-def first_two_fields(record_text: Column | str) -> Column:
-    """A struct of a CSV record's ``first_field`` and ``second_field``, without their quotes."""
-    head = F.regexp_extract(record_text, rf"\A{_FIELD}(?:,{_FIELD})?", 0)
-    # from_csv would stop reading at U+FFFF, so that becomes the replacement character.
-    readable = F.replace(head, F.lit("\uffff"), F.lit("\ufffd"))
-    return F.from_csv(readable, "first_field STRING, second_field STRING", DOUBLED_QUOTES)
-
-
-def record_fault(
-    first: Column, second: Column, has_surplus: Column, second_is_number: Column
-) -> Column:
-    """Why a record cannot be loaded, or null if it can.
+def record_fault(width: Column, second_is_number: Column) -> Column:
+    """Why a record with ``fields`` cannot be loaded, or null if it can.
 
-    ``first`` and ``second`` are its leading fields without null tokens. A record whose second
-    field is null is a placeholder line, and its first field is not looked at.
+    A record whose second field is null is a placeholder line, and its first is not looked at.
     """
+    first, second = field_value(0), field_value(1)
     return (
-        F.when(has_surplus, "too_many_fields")
+        F.when(F.size("fields") > width, "too_many_fields")
         .when(second.isNotNull() & ~first.rlike(_NUMBER), "bad_ent_num")
         .when(second_is_number & ~second.rlike(_NUMBER), "bad_number")
     )
+
+
+def has_bare_line_feed() -> Column:
+    """Whether ``record_text`` has a line feed outside quotes, as if records had run together."""
+    return F.col("record_text").rlike(_BARE_LINE_FEED)

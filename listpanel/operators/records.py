@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listpanel.functions.records import first_two_fields, has_more_fields, record_fault
-from listpanel.functions.text import without_null_token
+from listpanel.functions.records import field_value, record_fault, with_fields
 from listpanel.schemas import ADDRESSES, ALIASES, FEEDS, FILES, Feed
 
 _FILE_NAMES = [file.name for file in FILES]
@@ -21,22 +20,11 @@ def inspect_records(records: DataFrame) -> DataFrame:
     def belongs_to(*feeds: Feed) -> Column:
         return F.col("file_name").isin([file.name for file in FILES if file.feed in feeds])
 
-    surplus = [
-        F.when(belongs_to(feed), has_more_fields("record_text", len(feed.columns)))
-        for feed in FEEDS
-    ]
-    second = without_null_token("second_field")
-    reason = record_fault(
-        without_null_token("first_field"),
-        second,
-        has_surplus=F.coalesce(*surplus),
-        second_is_number=belongs_to(ADDRESSES, ALIASES),
-    )
-    # As a generator the parse runs once per record, however many filters use its fields.
-    return (
-        records.where(F.col("file_name").isin(_FILE_NAMES))
-        .select("*", F.inline(F.array(first_two_fields("record_text"))))
-        .select(*records.columns, reason.alias("reason"), second.isNull().alias("is_placeholder"))
+    width = F.coalesce(*(F.when(belongs_to(feed), len(feed.columns)) for feed in FEEDS))
+    return with_fields(records.where(F.col("file_name").isin(_FILE_NAMES))).select(
+        *records.columns,
+        record_fault(width, second_is_number=belongs_to(ADDRESSES, ALIASES)).alias("reason"),
+        field_value(1).isNull().alias("is_placeholder"),
     )
 
 

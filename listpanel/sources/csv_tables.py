@@ -11,21 +11,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listpanel.errors import MissingState
-from listpanel.functions.records import DOUBLED_QUOTES
-from listpanel.functions.text import without_null_token
+from listpanel.functions.records import field_value, with_fields
 from listpanel.schemas import (
     NUMBER_COLUMNS,
     PAIR,
     PANEL_COLUMNS,
+    PAYLOAD,
     TRACKING_DATES,
     in_history_order,
     schema_of,
 )
+from listpanel.sources.csv_records import read_csv_records
 from listpanel.sources.paths import SharedPath
 
-# Fields may hold line breaks, so a file cannot be split. Bounded files keep reading parallel.
+# Fields may hold line breaks, so most readers cannot split a file. Bounded files suit them all.
 RECORDS_PER_FILE = 250_000
 
+# Without the second option Spark's parser would take U+0000 for an escape character and drop it.
+_DOUBLED_QUOTES = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _RECORD_FORMAT = {
     "escape": '"',
     "emptyValue": "",
@@ -34,6 +38,19 @@ _RECORD_FORMAT = {
     "lineSep": "\n",
 }
 
+# The headers that existing readers of the data sets expect, where they are not in lower case.
+_CLASSIC_HEADERS = {
+    **{name: name.capitalize() for name in (*PAYLOAD, "rep_date", "date")},
+    "sdn_name": "SDN_name",
+    "sdn_type": "SDN_type",
+    "grt": "GRT",
+}
+
+
+def with_classic_headers(rows: DataFrame) -> DataFrame:
+    """A history or panel with headers like ``Country`` and ``Date``."""
+    return rows.withColumnsRenamed(_CLASSIC_HEADERS)
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new data set without altering a value."""
@@ -54,15 +71,21 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """A typed history from a CSV file or data set, written by this library or by pandas.
 
     Columns bind by header name in any order and case; unknown ones follow as text. Null tokens
-    become null. A number or date that cannot be read fails the job instead of becoming null.
+    become null. A number or date that cannot be read, a record with surplus fields and a part file
+    with another header fail the job. A single large file is read by many tasks.
     """
-    rows = _read(spark, path)
-    rows = rows.toDF(*(name.lower() for name in rows.columns))
-    lacking = [name for name in (*PAIR, *TRACKING_DATES) if name not in rows.columns]
+    header = [name.lower() for name in _read(spark, path).columns]
+    lacking = [name for name in (*PAIR, *TRACKING_DATES) if name not in header]
     if lacking:
         raise ValueError(f"{path} is not a history: it lacks {', '.join(lacking)}")
-    columns = in_history_order(rows.columns)
-    text = rows.select(*(without_null_token(name).alias(name) for name in columns))
+    values = {name: field_value(position) for position, name in enumerate(header)}
+    names = F.array(*(F.coalesce(F.lower(value), F.lit(name)) for name, value in values.items()))
+    misfits = (F.size("fields") > len(header)) | (F.col("is_first") & (names != F.lit(header)))
+    failure = F.raise_error(F.concat(F.lit("does not fit the header: "), F.col("record_text")))
+    is_row = F.when(misfits, failure).otherwise(~F.col("is_first") & (F.col("record_text") != ""))
+    rows = with_fields(read_csv_records(spark, path)).where(is_row)
+    columns = in_history_order(header)
+    text = rows.select(*(values[name].alias(name) for name in columns))
     typed = [name for name in columns if name in (*NUMBER_COLUMNS, *TRACKING_DATES)]
     return text.withColumns({name: _typed(name) for name in typed})
 
@@ -80,7 +103,7 @@ def _read(
     if not SharedPath(spark, path).exists():
         raise MissingState(f"there is no CSV data at {path}")
     reader = spark.read.options(header=True, multiLine=True, enforceSchema=False)
-    return reader.options(**DOUBLED_QUOTES, **options).csv(path, schema=schema)
+    return reader.options(**_DOUBLED_QUOTES, **options).csv(path, schema=schema)
 
 
 def _typed(name: str) -> Column:

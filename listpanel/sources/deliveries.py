@@ -14,11 +14,19 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from listpanel.errors import DeliveryRefused
-from listpanel.functions.records import DOUBLED_QUOTES, has_more_fields, record_fault
-from listpanel.functions.text import without_null_token
+from listpanel.functions.records import field_value, has_bare_line_feed, record_fault, with_fields
 from listpanel.operators.feeds import Feeds, stack
-from listpanel.schemas import FEEDS, FILES, NUMBER_COLUMNS, RECORD_COLUMNS, Feed, FeedFile
+from listpanel.schemas import (
+    FEEDS,
+    FILES,
+    NUMBER_COLUMNS,
+    RECORD_COLUMNS,
+    Feed,
+    FeedFile,
+    schema_of,
+)
 from listpanel.session import concurrently
+from listpanel.sources.csv_records import read_csv_records
 from listpanel.sources.paths import SharedPath
 from listpanel.sources.scratch import materialize_measured
 
@@ -33,7 +41,8 @@ class Delivery:
 
     The publisher ends records with CR LF and breaks lines inside a field with a bare LF, so files
     are split among tasks at CR LF. Set ``any_line_end`` for files whose line ends were converted;
-    each such file can only be read by a single task.
+    finding their records takes a further pass. A byte-order mark that opens a file belongs to no
+    record; any other is text.
     """
 
     spark: SparkSession
@@ -55,20 +64,17 @@ class Delivery:
         Files are parsed once: faults are counted while the rows are written to scratch tables.
         """
         self._require_all_files()
-        stages = [partial(self._stage, feed) for feed in FEEDS]
-        *staged, run_together = concurrently(self.spark, *stages, self._has_run_together_records)
-        if run_together:
-            raise self.refusal("too_many_fields around a line feed; were line ends converted?")
+        staged = concurrently(self.spark, *(partial(self._stage, feed) for feed in FEEDS))
         damage = [
             f"{faults.records} in {feed.name} ({', '.join(sorted(faults.reasons))})"
             for feed, (_, faults) in zip(FEEDS, staged)
             if faults.records
         ]
         if damage:
+            if any(faults.run_together for _, faults in staged):
+                damage.append("were line ends converted?")
             raise self.refusal(f"bad records: {'; '.join(damage)}")
-        return Feeds._make(
-            rows.drop("fault").withColumn("run_date", F.lit(self.run_date)) for rows, _ in staged
-        )
+        return Feeds._make(rows.withColumn("run_date", F.lit(self.run_date)) for rows, _ in staged)
 
     def records(self) -> DataFrame:
         """The text of every record in the files that are there, for finding out what is wrong."""
@@ -76,10 +82,7 @@ class Delivery:
         if not present:
             raise self.refusal("it holds none of the expected files")
         texts = stack(
-            self.spark.read.text(f"{self.folder}/{file.path}", lineSep=RECORD_END).select(
-                F.lit(file.name).alias("file_name"), F.col("value").alias("record_text")
-            )
-            for file in present
+            self._record_texts(file).withColumn("file_name", F.lit(file.name)) for file in present
         )
         stamps = {"record_id": F.monotonically_increasing_id(), "run_date": F.lit(self.run_date)}
         return texts.withColumns(stamps).select(*RECORD_COLUMNS)
@@ -96,57 +99,38 @@ class Delivery:
         if missing:
             raise self.refusal(f"missing or empty: {', '.join(missing)}")
 
-    def _has_run_together_records(self) -> bool:
-        """Whether records that end in a bare LF are being taken for one.
-
-        The parser may return just the first of them without a sign, and a merge would then remove
-        all the others.
-        """
+    def _record_texts(self, file: FeedFile) -> DataFrame:
+        path = f"{self.folder}/{file.path}"
         if self.any_line_end:
-            return False
-        suspects = stack(
-            self.spark.read.text(list(self._paths_by_list(feed).values()), lineSep=RECORD_END)
-            .where(F.col("value").contains("\n"))
-            .where(has_more_fields("value", len(feed.columns)))
-            for feed in FEEDS
-        )
-        return suspects.count() > 0
-
-    def _paths_by_list(self, feed: Feed) -> dict[str, str]:
-        files = (file for file in FILES if file.feed is feed)
-        return {file.program_cat: f"{self.folder}/{file.path}" for file in files}
+            return read_csv_records(self.spark, path).select("record_text")
+        return self.spark.read.text(path, lineSep=RECORD_END).toDF("record_text")
 
     def _stage(self, feed: Feed) -> tuple[DataFrame, Row]:
-        first, second = feed.columns[:2]
-        fault = record_fault(
-            F.col(first),
-            F.col(second),
-            has_surplus=has_more_fields("irregular_record", len(feed.columns)),
-            second_is_number=F.lit(second in NUMBER_COLUMNS),
+        records = stack(
+            self._record_texts(file).withColumn("program_cat", F.lit(file.program_cat))
+            for file in FILES
+            if file.feed is feed
         )
-        numbers = [name for name in feed.columns if name in NUMBER_COLUMNS]
+        second = feed.columns[1]
+        fault = record_fault(F.lit(len(feed.columns)), F.lit(second in NUMBER_COLUMNS))
+        values = [
+            field_value(position).try_cast(column.dataType).alias(column.name)
+            for position, column in enumerate(schema_of(feed.columns))
+        ]
+        run_together = F.when(F.col("fault").isNotNull(), has_bare_line_feed())
         rows = (
-            self._scan(feed)
-            .withColumns({name: without_null_token(name) for name in feed.columns})
+            with_fields(records)
             .withColumn("fault", fault)
+            .select(*values, "program_cat", "fault", run_together.alias("run_together"))
             .where(f"{second} IS NOT NULL OR fault IS NOT NULL")
-            .withColumns({name: F.col(name).try_cast("long") for name in numbers})
-            .drop("irregular_record")
-        )
-        faults = F.expr("struct(count(fault) AS records, collect_set(fault) AS reasons)")
-        return materialize_measured(rows, faults)
-
-    def _scan(self, feed: Feed) -> DataFrame:
-        """Both files of a feed as text. A record of another width also comes with its own text."""
-        schema = ", ".join(f"{name} STRING" for name in (*feed.columns, "irregular_record"))
-        line_ends = {"multiLine": "true"} if self.any_line_end else {"lineSep": RECORD_END}
-        reader = self.spark.read.schema(schema).options(
-            columnNameOfCorruptRecord="irregular_record", **DOUBLED_QUOTES, **line_ends
         )
-        return stack(
-            reader.csv(path).withColumn("program_cat", F.lit(program_cat))
-            for program_cat, path in self._paths_by_list(feed).items()
+        faults = F.struct(
+            F.count("fault").alias("records"),
+            F.collect_set("fault").alias("reasons"),
+            F.bool_or("run_together").alias("run_together"),
         )
+        table, faults = materialize_measured(rows, faults)
+        return table.drop("fault", "run_together"), faults
 
 
 @contextmanager
@@ -177,9 +161,11 @@ def restore_deliveries(records: DataFrame, landing: str) -> list[Delivery]:
     ``landing`` must not exist yet. Returns the deliveries in date order.
     """
     spark = records.sparkSession
+    # An empty record keeps a byte-order mark off the start of a file, where readers would drop it.
+    guard = F.when(F.col("record_text").startswith("\ufeff"), RECORD_END).otherwise("")
     (
         records.where(F.col("file_name").isin([file.name for file in FILES]))
-        .select("run_date", "file_name", "record_text")
+        .select("run_date", "file_name", F.concat(guard, "record_text").alias("record_text"))
         .write.partitionBy("run_date", "file_name")
         .text(landing, lineSep=RECORD_END)
     )

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 
 from listpanel import MissingState
 from listpanel.schemas import HISTORY_COLUMNS, METRICS, PANEL_COLUMNS
+from listpanel.session import settings
 from listpanel.sources import csv_tables
 from tests.building import RUN, day, table
 from tests.comparing import assert_same_rows, rows_of
@@ -63,6 +64,7 @@ def test_import_binds_by_name_and_keeps_large_numbers_exact(spark, tmp_path, lin
     [
         ("2024-01-31,,2024-01-31,,12.5,A,,7", "unreadable add_num: 12.5"),
         ("31.01.2024,,2024-01-31,,12,A,,7", "unreadable add_date"),
+        ("2024-01-31,,2024-01-31,,12,A,,7,8", "does not fit the header"),
     ],
 )
 def test_import_fails_on_an_unreadable_value(spark, tmp_path, record, message):
@@ -71,6 +73,16 @@ def test_import_fails_on_an_unreadable_value(spark, tmp_path, record, message):
         csv_tables.read_history_csv(spark, str(tmp_path / "old.csv")).collect()
 
 
+def test_one_large_file_with_quoted_line_feeds_is_imported_by_many_tasks(spark, tmp_path):
+    notes = ['"a",\n' * (n % 4) + "plain line\n" * (300 if n == 7 else 0) + "z" for n in range(200)]
+    records = [f"2024-01-31,,2024-01-31,{field_text(note)},1,A,,{n}" for n, note in enumerate(notes)]
+    (tmp_path / "old.csv").write_text("\n".join([HEADER, *records]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        history = csv_tables.read_history_csv(spark, str(tmp_path / "old.csv"))
+    assert len(history.inputFiles()) > 10
+    assert_same_rows(history.select("ent_num", "note"), enumerate(notes))
+
+
 def test_import_fails_without_a_history(spark, tmp_path):
     with pytest.raises(MissingState):
         csv_tables.read_history_csv(spark, str(tmp_path / "old.csv"))

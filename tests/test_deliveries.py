@@ -7,10 +7,13 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from listpanel import Delivery, DeliveryRefused, build_snapshots, merge_snapshot
-from listpanel.functions.records import first_two_fields, has_more_fields
+from listpanel.functions.records import field_value, with_fields
+from listpanel.operators.records import bad_records, validate_deliveries
 from listpanel.session import settings
+from listpanel.sources.deliveries import restore_deliveries
 from tests.building import RUN, frame, land
 from tests.comparing import assert_same_rows, rows_of
 
@@ -56,8 +59,20 @@ def test_files_with_converted_line_ends(spark, tmp_path):
     folder = land(tmp_path, {name: text.replace(b"\r\n", b"\n") for name, text in FILES.items()})
     with pytest.raises(DeliveryRefused, match="too_many_fields"):
         Delivery(spark, folder, RUN).read()
-    feeds = Delivery(spark, folder, RUN, any_line_end=True).read()
-    assert_same_rows(build_snapshots(feeds).select(*COLUMNS), SNAPSHOT)
+    delivery = Delivery(spark, folder, RUN, any_line_end=True)
+    assert_same_rows(build_snapshots(delivery.read()).select(*COLUMNS), SNAPSHOT)
+    assert validate_deliveries(delivery.records()).first().accepted
+
+
+@pytest.mark.parametrize("texts", [["\ufeff1,A", "2,B"], ["2,B", "\ufeff1,A"]])
+def test_a_byte_order_mark_in_a_record_is_bad_at_any_position(spark, tmp_path, texts):
+    others = Delivery(spark, land(tmp_path / "sound", {"sdn.csv": None}), RUN).records()
+    marked = [(n, RUN, "sdn.csv", text) for n, text in enumerate(texts)]
+    records = frame(spark, others.schema.toDDL(), marked).coalesce(1).union(others)
+    assert rows_of(bad_records(records), "reason") == [("bad_ent_num",)]
+    (delivery,) = restore_deliveries(records, str(tmp_path / "landing"))
+    with pytest.raises(DeliveryRefused, match=r"1 in entities \(bad_ent_num\)"):
+        delivery.read()
 
 
 def test_one_file_is_split_among_tasks_despite_quoted_line_feeds(spark, tmp_path):
@@ -79,6 +94,8 @@ def test_one_file_is_split_among_tasks_despite_quoted_line_feeds(spark, tmp_path
         ("sdn.csv", b"No. 5,NAME", r"1 in entities \(bad_ent_num\)"),
         ("add.csv", b"5,1.0\r\n5,-1", r"2 in addresses \(bad_number\)"),
         ("sdn_comments.csv", b'5,"a"\n6,"b"\n', "were line ends converted"),
+        pytest.param("sdn.csv", b"," * 21_000, r"1 in entities \(too_many_fields\)$", id="wide"),
+        ("sdn_comments.csv", b'5,"a\nb",c\r\nx,y', r"2 in comments \(bad_ent_num, too_many_fields\)$"),
         ("cons_comments.csv", b"5,,", r"1 in comments \(too_many_fields\)"),
     ],
 )
@@ -91,13 +108,13 @@ def test_record_checks_agree_with_the_csv_module(spark):
     chance = random.Random(2)
 
     def field() -> str:
-        return "".join(chance.choices('a ,""\\\n#𠮷', k=chance.randrange(4)))
+        return "".join(chance.choices('a ,""\\\n#𠮷\uffff\ufeff', k=chance.randrange(4)))
 
     records = [[field() for _ in range(chance.randint(2, 5))] for _ in range(2000)]
     records.append(["1", '",' * 50_000])
     text = io.StringIO()
     csv.writer(text).writerows(records)
-    rows = frame(spark, "record STRING", zip(text.getvalue().split("\r\n")[:-1]))
-    checked = rows.select(first_two_fields("record").alias("head"), has_more_fields("record", 3))
-    expected = [(*fields[:2], len(fields) > 3) for fields in records]
-    assert_same_rows(checked.select("head.*", checked[1]).fillna(""), expected)
+    rows = frame(spark, "record_text STRING", zip(text.getvalue().split("\r\n")[:-1]))
+    checked = with_fields(rows).select(*map(field_value, range(5)), F.size("fields"))
+    expected = [(*(value or None for value in (row + [""] * 3)[:5]), len(row)) for row in records]
+    assert_same_rows(checked, expected)
