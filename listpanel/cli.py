@@ -42,7 +42,7 @@ _STREAMS: dict[str, Callable[..., StreamingQuery]] = {
         data.stream(ADDRESSES), data.history(), *run
     ),
     "entity-addresses": lambda data, *run: entity_addresses.start_join(
-        data.stream(ENTITIES), data.stream(ADDRESSES), *run, past_addresses=data.raw(ADDRESSES)
+        data.stream(ENTITIES), data.stream(ADDRESSES), *run
     ),
 }
 
@@ -90,19 +90,23 @@ def _parser() -> argparse.ArgumentParser:
 
     monthly = add("refresh", _refresh, "feed_dir", "state_dir", "run_date")
     monthly.add_argument("--first-load", action="store_true", help="start a history if none exists")
-    for sub in (monthly, add("load", _load, "feed_dir", "state_dir", "run_date")):
+    validate = add("validate", _validate, "feed_dir", "run_date")
+    validate.add_argument("--quarantine", help="write the bad records to this new Parquet folder")
+    for sub in (monthly, validate, add("load", _load, "feed_dir", "state_dir", "run_date")):
         sub.add_argument("--any-line-end", action="store_true", help="accept LF as a record end")
 
-    add("validate", _validate, "feed_dir", "run_date").add_argument(
-        "--quarantine", help="write the bad records to this new Parquet folder"
-    )
     add("backfill", _backfill, "data_dir", "state_dir").add_argument(
         "--min-share", type=float, help="hold back runs that shrank below this share, like 0.8"
     )
     stream = add("stream", _stream, "job", "data_dir", "state_dir")
     stream.add_argument("--interval", help="keep running, with a batch this often, like '1 hour'")
     stream.add_argument("--files-per-batch", type=int, help="work through a backlog in such steps")
-    add("export", _export, "state_dir")
+    add("export", _export, "state_dir").add_argument(
+        "--to", help="write history and panel, with their classic headers, to this new folder"
+    )
+    add("expired", _expired, "state_dir").add_argument(
+        "--keep", type=int, default=3, help="the number of releases that must stay readable"
+    )
     add("status", _status, "state_dir")
 
     lookup = add("series", _series, "state_dir", "country")
@@ -140,7 +144,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show a verdict for each file of a delivery, and fail if it may not be merged."""
-    delivery = Delivery(spark, args.feed_dir, args.run_date)
+    delivery = Delivery(spark, args.feed_dir, args.run_date, args.any_line_end)
     verdicts = materialize(records.validate_deliveries(delivery.records()))
     verdicts.orderBy("file_name").show(truncate=False)
     if args.quarantine:
@@ -162,8 +166,18 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish the current history as CSV."""
-    _describe(state.export_history(Store(spark, args.state_dir)))
+    """Publish the current history as CSV, within the state or in a folder of your choice."""
+    store = Store(spark, args.state_dir)
+    if args.to:
+        state.export_release(store.current(), args.to)
+    else:
+        _describe(state.export_history(store))
+
+
+def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that no recent release and no running job needs."""
+    for folder in Store(spark, args.state_dir).expired_folders(args.keep):
+        print(folder)
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -121,6 +121,18 @@ class Calendar:
         words = len(self._word_starts)
         return DateSet([column] if words == 1 else [column[n] for n in range(words)])
 
+    def take_over(self, packed: Column | str, fewer: Calendar) -> DateSet:
+        """The set that a calendar with only some of these dates stored in a column."""
+        stored, nothing = fewer.unpack(packed), F.lit(0).cast("long")
+        if self.dates[: len(fewer)] == fewer.dates:
+            return DateSet([*stored.words, *[nothing] * (len(self._word_starts) - len(stored.words))])
+        words = [nothing] * len(self._word_starts)
+        for position, day in enumerate(fewer.dates):
+            word, bit = divmod(self.dates.index(day), _WORD_BITS)
+            member = F.when(stored.has(F.lit(position)), 1 << bit).otherwise(nothing)
+            words[word] = words[word].bitwiseOR(member)
+        return DateSet(words)
+
 
 @dataclass(frozen=True)
 class DateSet:

@@ -15,6 +15,7 @@ from listpanel.operators.panel import build_panel
 from listpanel.operators.snapshot import distinct_payloads
 from listpanel.session import concurrently
 from listpanel.sources import csv_tables
+from listpanel.sources.paths import SharedPath
 from listpanel.sources.store import Draft, Release, Store
 
 HISTORY = "history"
@@ -111,6 +112,16 @@ def export_history(store: Store) -> Release:
     return draft.publish()
 
 
+def export_release(release: Release, folder: str) -> None:
+    """Write ``history`` and ``panel`` as CSV data sets with classic headers to a new folder."""
+    if SharedPath(release.store.spark, folder).exists():
+        raise StateConflict(f"{folder} already exists")
+    history = csv_tables.with_classic_headers(saved_history(release))
+    panel = csv_tables.with_classic_headers(saved_panel(release))
+    csv_tables.write_csv(history, f"{folder}/history")
+    csv_tables.write_panel_csv(panel, f"{folder}/panel")
+
+
 def first_draft(store: Store) -> Draft:
     """A draft for starting a history. Refuses a store that already has one."""
     draft = store.draft()

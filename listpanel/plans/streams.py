@@ -50,9 +50,8 @@ def stream_delisting_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_entity_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrived entities with the addresses that came within a day, or with none."""
     data, store = DataFolder(spark, data_dir), Store.temporary(spark)
-    entity_addresses.start_join(
-        data.stream(ENTITIES), data.stream(ADDRESSES), store, past_addresses=data.raw(ADDRESSES)
-    ).awaitTermination()
+    join = entity_addresses.start_join(data.stream(ENTITIES), data.stream(ADDRESSES), store)
+    join.awaitTermination()
     return entity_addresses.joined_rows(store)
 
 

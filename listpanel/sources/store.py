@@ -14,13 +14,13 @@ A root has one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from collections.abc import Iterable
-from copy import deepcopy
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,7 @@ from listpanel.sources.paths import SharedPath
 from listpanel.sources.scratch import scratch_path
 
 _WHOLE = "all"
+_TABLE_FOLDER = re.compile(r"(\d{8})-[0-9a-f]{12}")
 
 
 @dataclass(frozen=True)
@@ -83,6 +84,33 @@ class Store:
         draft.replace_parts(name, rows, by)
         return draft.publish()
 
+    def expired_folders(self, keep: int = 1) -> list[str]:
+        """The table folders that only releases before the newest ``keep`` need.
+
+        Adopted tables and the folders of the release being written are never among them, so they
+        may be removed while a job or stream is running. The library itself removes nothing.
+        """
+        if keep < 1:
+            raise ValueError("at least the current release must be kept")
+        newest = self._newest_number()
+        needed = {
+            folder
+            for release in map(self.release, range(max(newest - keep, 0) + 1, newest + 1))
+            for name in release.tables
+            for folder in release.folders(name)
+        }
+        needed = {SharedPath(self.spark, folder).qualified() for folder in needed}
+        return [folder for folder in self._written_folders(newest) if folder not in needed]
+
+    def _written_folders(self, through: int) -> Iterator[str]:
+        """The folder of each table, or of each of its parts, written for releases up to a number."""
+        for table in self.path("").names():
+            for name in self.path(table).names():
+                if (written := _TABLE_FOLDER.fullmatch(name)) and int(written[1]) <= through:
+                    folder = self.path(f"{table}/{name}")
+                    parts = [f"/{part}" for part in folder.names() if part.startswith("part=")]
+                    yield from (folder.qualified() + part for part in parts or [""])
+
     def _newest_number(self) -> int:
         names = self.path("releases").names()
         return int(names[-1].removesuffix(".json")) if names else 0
@@ -134,9 +162,9 @@ class Draft(Release):
         return self.read(name)
 
     def replace_parts(
-        self, name: str, rows: DataFrame, by: str, parts: Iterable[str] = ()
+        self, name: str, rows: DataFrame, by: Column | str, parts: Iterable[str] = ()
     ) -> list[str]:
-        """Replace parts of a table that is divided by a date or month column.
+        """Replace parts of a table that is divided by a date, month or bucket.
 
         The parts that the rows fall into are replaced and returned. Others named in ``parts`` are
         emptied.
@@ -146,17 +174,13 @@ class Draft(Release):
         self.tables[name]["parts"].update({part: [folder] for part, folder in written.items()})
         return list(written)
 
-    def append_parts(self, name: str, rows: DataFrame, by: str) -> list[str]:
-        """Add rows to a table that is divided by a date or month column; return their parts."""
+    def append_parts(self, name: str, rows: DataFrame, by: Column | str) -> list[str]:
+        """Add rows to a table that is divided by a date, month or bucket; return their parts."""
         written = self._write_parts(name, rows, by)
         for part, folder in written.items():
             self.tables[name]["parts"].setdefault(part, []).append(folder)
         return list(written)
 
-    def keep_as(self, name: str, new_name: str) -> None:
-        """Keep a table readable under a second name, without copying it."""
-        self.tables[new_name] = deepcopy(self._entry(name))
-
     def leave_out(self, *names: str) -> None:
         """Exclude tables from this release. Earlier releases can still read them."""
         for name in names:
@@ -190,10 +214,10 @@ class Draft(Release):
         self._save_as(_release_file(self.number))
         return Release(self.store, self.number, self.tables, self.facts)
 
-    def _write_parts(self, name: str, rows: DataFrame, by: str) -> dict[str, str]:
+    def _write_parts(self, name: str, rows: DataFrame, by: Column | str) -> dict[str, str]:
         """The dividing column stays in the files, so any choice of folders reads as one table."""
         folder = self._unused_folder(name)
-        divided = rows.withColumn("part", F.col(by).cast("string"))
+        divided = rows.withColumn("part", (F.col(by) if isinstance(by, str) else by).cast("string"))
         divided.write.partitionBy("part").parquet(f"{self.store.root}/{folder}")
         self.tables.setdefault(name, {"parts": {}})["schema"] = rows.schema.jsonValue()
         return {

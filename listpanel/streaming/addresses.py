@@ -14,9 +14,8 @@ from listpanel.functions.countries import panel_country
 from listpanel.functions.dates import month_label
 from listpanel.operators.feeds import clean, numbered
 from listpanel.schemas import ADDRESSES, PAIR
-from listpanel.sources.scratch import materialize_measured
 from listpanel.sources.store import Draft, Store
-from listpanel.streaming.runtime import maintain
+from listpanel.streaming.runtime import entity_bucket, maintain, unseen_rows, with_parts
 
 ADDRESS_RECORDS = "address_records"
 NEW_LISTINGS = "new_listings"
@@ -30,11 +29,7 @@ def start_ingest(addresses: DataFrame, store: Store, interval: str | None = None
     """Append each distinct clean record to ``address_records`` once, however often it lands."""
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        fresh = batch.distinct()
-        if ADDRESS_RECORDS in draft.tables:
-            fresh, stored = _with_touched_parts(fresh, draft, ADDRESS_RECORDS, "run_date")
-            same_record = [fresh[name].eqNullSafe(stored[name]) for name in fresh.columns]
-            fresh = fresh.join(stored, same_record, "left_anti")
+        fresh = unseen_rows(batch, draft, ADDRESS_RECORDS, F.col("run_date"))
         draft.append_parts(ADDRESS_RECORDS, fresh, "run_date")
 
     return maintain(clean(addresses, ADDRESSES).drop("landed_at"), store, update, interval)
@@ -46,21 +41,22 @@ def start_new_listings(
     """Keep ``new_listings``: the arrived pairs that a fixed history has never held."""
 
     def update(batch: DataFrame, draft: Draft) -> None:
+        bucket = entity_bucket(draft)
         if _KNOWN_COUNTRIES not in draft.tables:
             labels = F.collect_set("country").alias("countries")
-            draft.write(_KNOWN_COUNTRIES, history.groupBy("ent_num").agg(labels))
+            draft.replace_parts(_KNOWN_COUNTRIES, history.groupBy("ent_num").agg(labels), bucket)
         earliest = F.min("first_run").alias("first_run")
+        arrived, buckets = with_parts(batch.groupBy(*PAIR).agg(earliest), bucket)
         listings = (
-            batch.groupBy(*PAIR)
-            .agg(earliest)
-            .join(draft.read(_KNOWN_COUNTRIES), "ent_num", "left")
+            arrived.join(draft.read(_KNOWN_COUNTRIES, buckets), "ent_num", "left")
             .where("countries IS NULL OR NOT array_contains(countries, country)")
             .selectExpr(*PAIR, "first_run", "countries IS NOT NULL AS known_entity")
         )
         if NEW_LISTINGS in draft.tables:
-            both = listings.union(draft.read(NEW_LISTINGS)).groupBy(*PAIR)
+            listings, buckets = with_parts(listings, bucket)
+            both = listings.union(draft.read(NEW_LISTINGS, buckets)).groupBy(*PAIR)
             listings = both.agg(earliest, F.bool_or("known_entity").alias("known_entity"))
-        draft.write(NEW_LISTINGS, listings)
+        draft.replace_parts(NEW_LISTINGS, listings, bucket)
 
     pairs = clean(addresses, ADDRESSES).selectExpr(*PAIR, "run_date AS first_run").dropna()
     return maintain(pairs, store, update, interval)
@@ -81,8 +77,8 @@ def start_monthly_counts(
     def update(batch: DataFrame, draft: Draft) -> None:
         numbers = merged(batch)
         if _MONTHLY_NUMBERS in draft.tables:
-            numbers, stored = _with_touched_parts(numbers, draft, _MONTHLY_NUMBERS, "yrmon")
-            numbers = merged(numbers.union(stored))
+            numbers, months = with_parts(numbers, F.col("yrmon"))
+            numbers = merged(numbers.union(draft.read(_MONTHLY_NUMBERS, months)))
         months = draft.replace_parts(_MONTHLY_NUMBERS, numbers, "yrmon")
         by_country = draft.read(_MONTHLY_NUMBERS, months).groupBy("yrmon", "country")
         counts = by_country.agg(
@@ -99,11 +95,3 @@ def start_monthly_counts(
         .selectExpr("* EXCEPT (n)", "n >> 6 AS block", "shiftleft(1L, int(n & 63)) AS bits")
     )
     return maintain(bits, store, update, interval)
-
-
-def _with_touched_parts(
-    batch: DataFrame, draft: Draft, name: str, by: str
-) -> tuple[DataFrame, DataFrame]:
-    """The batch, computed once, and the stored parts of a table into which its rows fall."""
-    batch, parts = materialize_measured(batch, F.collect_set(F.col(by).cast("string")))
-    return batch, draft.read(name, parts)

@@ -12,7 +12,7 @@ from listpanel.operators.feeds import is_record, with_run_set
 from listpanel.operators.presence import merge_dates
 from listpanel.schemas import ENTITIES
 from listpanel.sources.store import Draft, Store
-from listpanel.streaming.runtime import maintain
+from listpanel.streaming.runtime import entity_bucket, maintain, with_parts
 
 ALERTS = "delisting_alerts"
 
@@ -23,7 +23,8 @@ def start_alerts(entities: DataFrame, store: Store, interval: str | None = None)
     """Keep ``delisting_alerts``: each run that lacks an entity of the run before.
 
     A new run concerns every entity, also those without a row in the batch, so alerts are derived
-    from a state of one narrow row per entity: the set of runs that list it.
+    from a state of one narrow row per entity: the set of runs that list it. Both tables are divided
+    into buckets of entities, and a batch without a new run rewrites only the buckets of its rows.
     """
     # A placeholder line lists nobody, but still shows that its run exists.
     listed = F.when(is_record(ENTITIES), F.col("ent_num")).alias("ent_num")
@@ -31,13 +32,14 @@ def start_alerts(entities: DataFrame, store: Store, interval: str | None = None)
 
 
 def _update(batch: DataFrame, draft: Draft) -> None:
+    bucket = entity_bucket(draft)
+    batch, buckets = with_parts(batch.distinct(), bucket)
     known = Calendar.parse(draft.facts.get("runs", []))
     runs = Calendar([*known.dates, *Calendar.of(batch, "run_date").dates])
+    listed = with_run_set(batch, runs).select("ent_num", "seen")
     if known:
-        # A late run shifts the positions after it, so stored sets are carried over by date.
-        stored = draft.read(_LISTED).select("*", known.each("run_date"))
-        stored = stored.where(known.unpack("seen").has(F.col("position")))
-        batch = batch.union(stored.select("ent_num", "run_date"))
-    listed = draft.write(_LISTED, merge_dates(with_run_set(batch, runs), ["ent_num"], runs))
-    draft.write(ALERTS, delistings(listed, runs))
+        stored = draft.read(_LISTED, buckets if len(runs) == len(known) else None)
+        listed = listed.union(stored.withColumn("seen", runs.take_over("seen", known).pack()))
+    buckets = draft.replace_parts(_LISTED, merge_dates(listed, ["ent_num"], runs), bucket)
+    draft.replace_parts(ALERTS, delistings(draft.read(_LISTED, buckets), runs), bucket, buckets)
     draft.facts["runs"] = runs.labels

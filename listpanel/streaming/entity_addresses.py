@@ -1,8 +1,8 @@
 """Arriving entities joined with the addresses that land within a day of them.
 
-An outer stream join would withhold an entity without addresses until later rows move the
-watermark, which for a monthly feed takes a month. So the job appends the matches of an inner join
-and the entities' arrivals to one table, and a reader sees the entities that are waiting at once.
+A watermark would drop rows that come out of order, and an outer stream join would withhold an entity
+without addresses until next month's rows move it. So the job keeps the arrived rows by the day they
+landed, and joins each batch with the days around its own. Hot entities are found batch by batch.
 """
 
 from __future__ import annotations
@@ -14,95 +14,61 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from listpanel.operators.feeds import ENTITY_KEY, clean, numbered, stack
-from listpanel.operators.skew import HotKeys, lookup_join
+from listpanel.operators.skew import balanced_join, lookup_join
 from listpanel.schemas import ADDRESSES, ENTITIES
-from listpanel.session import settings
-from listpanel.sources.store import Store
-from listpanel.streaming.runtime import checkpointed
+from listpanel.sources.scratch import materialize
+from listpanel.sources.store import Draft, Store
+from listpanel.streaming.runtime import maintain, with_parts
 
 MAX_WAIT = datetime.timedelta(hours=24)
 
-_JOINED = "joined_rows"
-_JOINED_SCHEMA = """run_date DATE, program_cat STRING, ent_num BIGINT, sdn_name STRING,
-    entity_time TIMESTAMP, add_num BIGINT, country STRING, kind STRING"""
-_HOT_ENTITIES = "hot_entities"
-
-# A day of rows does not fit on the heap, and an inner join gains nothing from an empty batch.
-_STREAM_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+_ARRIVED = "arrived_rows"
+_MATCHES = "matches"
+_WAITING = "waiting_entities"
+_RESULT = (*ENTITY_KEY, "sdn_name", "add_num", "country")
 
 
 def start_join(
-    entities: DataFrame,
-    addresses: DataFrame,
-    store: Store,
-    interval: str | None = None,
-    *,
-    past_addresses: DataFrame | None = None,
-    max_disorder: str = "1 hour",
+    entities: DataFrame, addresses: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Join two streams that each come in ``landed_at`` order, give or take ``max_disorder``.
-
-    Entities with very many ``past_addresses`` have their join state spread over several tasks.
-    """
-    hot = _pinned_hot_entities(store, past_addresses)
-    arrivals = _timed(clean(entities, ENTITIES), ["sdn_name"], "entity_time", max_disorder)
-    placed = _timed(
-        numbered(clean(addresses, ADDRESSES)), ["add_num", "country"], "address_time", max_disorder
-    )
-    # Spark needs the interval form to expire state, but adds intervals in local time. So that form
-    # leaves room for a change of clocks, and the exact test is made on instants.
-    slack = MAX_WAIT + datetime.timedelta(hours=2)
-    entity_time, address_time = F.col("entity_time"), F.col("address_time")
-    apart = F.abs(F.unix_micros(address_time) - F.unix_micros(entity_time))
-    matches = (
-        hot.spread(numbered(arrivals))
-        .join(hot.spread(placed, ADDRESSES.name), [*ENTITY_KEY, *hot.pieces])
-        .where(address_time.between(entity_time - slack, entity_time + slack))
-        .where(apart <= MAX_WAIT // datetime.timedelta(microseconds=1))
-        .drop("address_time", *hot.pieces)
-    )
-    rows = stack(
-        [arrivals.withColumn("kind", F.lit("arrival")), matches.withColumn("kind", F.lit("match"))]
-    )
-    chosen = {key: store.spark.conf.get(key, default) for key, default in _STREAM_DEFAULTS.items()}
-    with settings(store.spark, chosen):
-        writer = checkpointed(rows, store, interval).partitionBy("kind")
-        return writer.start(f"{store.root}/{_JOINED}", format="parquet")
+    """Join two streams whose rows may come in any order. See :func:`joined_rows` for the result."""
+    arrivals = clean(entities, ENTITIES).select(*ENTITY_KEY, "landed_at", "sdn_name")
+    placed = numbered(clean(addresses, ADDRESSES))
+    rows = stack([arrivals, placed.select(*ENTITY_KEY, "landed_at", "add_num", "country")])
+    return maintain(rows, store, _update, interval)
 
 
 def joined_rows(store: Store) -> DataFrame:
     """Every match so far, and with a null address each entity row that has none."""
-    rows = store.spark.read.schema(_JOINED_SCHEMA).parquet(f"{store.root}/{_JOINED}")
-    matches = rows.where("kind = 'match'")
-    arrival = [*ENTITY_KEY, "entity_time"]
-    matched = matches.select(*arrival).distinct()
-    arrivals = rows.where("kind = 'arrival'")
-    waiting = lookup_join(numbered(arrivals), matched, arrival, "left_anti")
-    everything = stack([matches, waiting, arrivals.where("ent_num IS NULL")])
-    return everything.select(*ENTITY_KEY, "sdn_name", "add_num", "country")
-
-
-def _timed(rows: DataFrame, columns: list[str], name: str, max_disorder: str) -> DataFrame:
-    """Give the rows their arrival as an instant, whatever the session's time zone."""
-    seconds = "CAST(landed_at - TIMESTAMP_NTZ'1970-01-01' AS DECIMAL(20, 6))"
-    timed = rows.selectExpr(*ENTITY_KEY, *columns, f"timestamp_seconds({seconds}) AS {name}")
-    return timed.withWatermark(name, max_disorder)
-
-
-def _pinned_hot_entities(store: Store, past_addresses: DataFrame | None) -> HotKeys:
-    """The cut is chosen at the first start and then kept, because the saved state depends on it."""
-    draft = store.draft()
-    if _HOT_ENTITIES not in draft.facts:
-        if past_addresses is not None:
-            hot = HotKeys.measure(["ent_num"], {ADDRESSES.name: past_addresses})
-            if hot.table is not None:
-                draft.write(_HOT_ENTITIES, hot.table)
-        draft.publish(hot_entities=_HOT_ENTITIES in draft.tables)
-    return HotKeys(["ent_num"], draft.read(_HOT_ENTITIES) if draft.facts[_HOT_ENTITIES] else None)
+    release = store.current()
+    return stack([release.read(_MATCHES), release.read(_WAITING)]).select(*_RESULT)
+
+
+def _update(batch: DataFrame, draft: Draft) -> None:
+    day = F.unix_date(F.coalesce(F.col("landed_at").cast("date"), "run_date"))
+    new, days = with_parts(batch, day)
+    near_days = sorted({str(int(number) + step) for number in days for step in (-1, 0, 1)})
+    old, waiting = new.limit(0), _entities(new)
+    if _ARRIVED in draft.tables:
+        old = draft.read(_ARRIVED, near_days)
+        waiting = waiting.union(draft.read(_WAITING, near_days))
+
+    matches = materialize(_matches(new, new.union(old)).union(_matches(old, new)))
+    arrival = [*ENTITY_KEY, "landed_at"]
+    unmatched = lookup_join(waiting, matches.select(*arrival).distinct(), arrival, "left_anti")
+    draft.append_parts(_ARRIVED, new, day)
+    draft.append_parts(_MATCHES, matches.select(*_RESULT), "run_date")
+    draft.replace_parts(_WAITING, unmatched, day, near_days)
+
+
+def _entities(rows: DataFrame) -> DataFrame:
+    return rows.where("sdn_name IS NOT NULL").select(*ENTITY_KEY, "landed_at", "sdn_name")
+
+
+def _matches(with_entities: DataFrame, with_addresses: DataFrame) -> DataFrame:
+    addresses = with_addresses.where("add_num IS NOT NULL").selectExpr(
+        *ENTITY_KEY, "landed_at AS address_landed_at", "add_num", "country"
+    )
+    landed = F.col("landed_at")
+    in_time = F.col("address_landed_at").between(landed - MAX_WAIT, landed + MAX_WAIT)
+    return balanced_join(_entities(with_entities), addresses, ENTITY_KEY).where(in_time)

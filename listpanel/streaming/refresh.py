@@ -1,10 +1,12 @@
 """History and panel, kept current from feed rows that arrive in any order.
 
 A run that has only partly arrived shows false removals, and a merge cannot be undone. So the job
-keeps the arrived rows by run, along with *settled* histories as of earlier runs. Each batch goes
-back to the newest settled history before the runs it touches and merges forward from there. A
-provisional history is published but never built upon, and the work of a batch depends on how late
-its rows are, not on how many runs there have been.
+keeps the distinct arrived rows, along with *settled* histories as of earlier runs. A batch goes back
+to the newest settled history before the runs it touches and merges forward from there. A provisional
+history is published but never built upon.
+
+Entities merge independently, so all these tables are divided into buckets of entities. A new run
+concerns every bucket. New rows of known runs rewrite only their own, and repeated rows none.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from listpanel.errors import MissingState
@@ -19,7 +22,7 @@ from listpanel.functions.calendar import Calendar
 from listpanel.jobs import state
 from listpanel.operators.feeds import Feeds, clean
 from listpanel.sources.store import Draft, Store
-from listpanel.streaming.runtime import maintain
+from listpanel.streaming.runtime import entity_bucket, maintain, unseen_rows, with_parts
 
 _ARRIVED = "arrived_rows"
 
@@ -35,40 +38,60 @@ def start_refresh(feeds: Feeds, store: Store, interval: str | None = None) -> St
 
 
 def _update(batch: DataFrame, draft: Draft) -> None:
-    parts = draft.append_parts(_ARRIVED, batch, "run_date")
-    touched = Calendar.of(Feeds.unstack(draft.read(_ARRIVED, parts)).entities, "run_date")
+    bucket = entity_bucket(draft)
+    fresh, buckets = with_parts(unseen_rows(batch, draft, _ARRIVED, bucket), bucket)
+    if buckets:
+        draft.append_parts(_ARRIVED, fresh, bucket)
+    known = Calendar.parse(draft.facts.get("runs", []))
+    runs = Calendar([*known.dates, *Calendar.of(Feeds.unstack(fresh).entities, "run_date").dates])
+    touched = Calendar.of(fresh.where(runs.contains("run_date")), "run_date")
     if touched:
-        runs = Calendar.parse([*draft.facts.get("runs", []), *touched.labels])
-        first_open = runs.dates.index(touched.dates[0])
-        settled = _settle(draft, runs[:first_open], before=touched.dates[0])
-        draft.write(state.HISTORY, _merged(draft, settled, runs[first_open:]))
+        settled = _newest_settled(draft, before=touched.dates[0])
+        if len(runs) > len(known):
+            settled = _settle(draft, settled, runs[: runs.dates.index(touched.dates[0])])
+            draft.leave_out(state.HISTORY)
+            buckets = None
+        draft.replace_parts(state.HISTORY, _merged(draft, settled, runs, buckets), bucket)
         draft.facts.update(runs=runs.labels, merged_through=runs.labels[-1])
     if touched or state.PANEL_CSV not in draft.tables:
         state.write_data_sets(draft)
 
 
-def _settle(draft: Draft, quiet_runs: Calendar, before: datetime.date) -> DataFrame:
-    """The history after the runs that the batch leaves alone. Later settled ones are now wrong."""
+def _newest_settled(draft: Draft, before: datetime.date) -> datetime.date:
+    """The last run of the newest settled history before a day. Later ones are now wrong."""
     if "settled" not in draft.facts:
-        draft.keep_as(state.HISTORY, _settled_name(datetime.date.min))
+        start = state.saved_history(draft)
+        draft.replace_parts(_settled_name(datetime.date.min), start, entity_bucket(draft))
         draft.facts["settled"] = [datetime.date.min.isoformat()]
+    valid = [day for day in Calendar.parse(draft.facts["settled"]).dates if day < before]
+    _keep_settled(draft, valid)
+    return valid[-1]
+
+
+def _settle(draft: Draft, settled: datetime.date, quiet_runs: Calendar) -> datetime.date:
+    """Advance the settled history through the runs that the batch leaves alone."""
+    if not quiet_runs or quiet_runs.dates[-1] == settled:
+        return settled
+    history, last_run = _merged(draft, settled, quiet_runs), quiet_runs.dates[-1]
+    draft.replace_parts(_settled_name(last_run), history, entity_bucket(draft))
+    first, *later = Calendar.parse(draft.facts["settled"]).dates
+    _keep_settled(draft, [first, *[*later, last_run][-_RECENT_SETTLED:]])
+    return last_run
+
+
+def _keep_settled(draft: Draft, kept: list[datetime.date]) -> None:
     saved = Calendar.parse(draft.facts["settled"]).dates
-    valid = [day for day in saved if day < before]
-
-    history = draft.read(_settled_name(valid[-1]))
-    behind = Calendar(day for day in quiet_runs.dates if day > valid[-1])
-    if behind:
-        valid.append(behind.dates[-1])
-        history = draft.write(_settled_name(valid[-1]), _merged(draft, history, behind))
-    kept = Calendar([valid[0], *valid[-_RECENT_SETTLED:]])
-    draft.leave_out(*(_settled_name(day) for day in saved if day not in kept.dates))
-    draft.facts["settled"] = kept.labels
-    return history
-
-
-def _merged(draft: Draft, history: DataFrame, runs: Calendar) -> DataFrame:
-    feeds = Feeds.unstack(draft.read(_ARRIVED, runs.labels)).map(clean)
-    return state.merge_feeds(history, feeds, runs).history
+    draft.leave_out(*(_settled_name(day) for day in saved if day not in kept))
+    draft.facts["settled"] = Calendar(kept).labels
+
+
+def _merged(
+    draft: Draft, settled: datetime.date, runs: Calendar, buckets: list[str] | None = None
+) -> DataFrame:
+    """Some or all buckets of a settled history, after those of the runs that it does not cover."""
+    ahead = Calendar(day for day in runs.dates if day > settled)
+    feeds = Feeds.unstack(draft.read(_ARRIVED, buckets)).map(clean)
+    return state.merge_feeds(draft.read(_settled_name(settled), buckets), feeds, ahead).history
 
 
 def _settled_name(last_run: datetime.date) -> str:

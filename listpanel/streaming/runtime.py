@@ -1,24 +1,18 @@
-"""Starting a stream against a store."""
+"""Starting a stream against a store, and dividing its tables so that a batch touches few parts."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from listpanel.sources.scratch import scratch_scope
+from listpanel.sources.scratch import materialize_measured, scratch_scope
 from listpanel.sources.store import Draft, Store
 
-
-def checkpointed(rows: DataFrame, store: Store, interval: str | None) -> DataStreamWriter:
-    """A writer whose progress is kept in the store.
-
-    It runs a batch every ``interval``, or without one handles what has arrived and then ends.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = rows.writeStream.option("checkpointLocation", f"{store.root}/checkpoint")
-    return writer.trigger(**trigger)
+BUCKETS_SETTING = "spark.listpanel.stateBuckets"
+DEFAULT_BUCKETS = 8
 
 
 def maintain(
@@ -30,14 +24,44 @@ def maintain(
 ) -> StreamingQuery:
     """Publish a release for each batch, after ``update(batch, draft)`` has written its tables.
 
-    Spark repeats a batch if it stopped before recording it. Applying a batch twice must therefore
-    equal applying it once, which together with atomic releases loses and doubles nothing.
+    A batch runs every ``interval``; without one the stream handles what has arrived and then ends.
+    Spark repeats a batch if it stopped before recording it. A release names its batch, so such a
+    repeat is skipped, and nothing is lost or doubled.
     """
 
-    def apply(batch: DataFrame, _: int) -> None:
-        draft = Store(batch.sparkSession, store.root).draft()
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        label = [spark.sparkContext.getLocalProperty("sql.streaming.queryId"), batch_id]
+        draft = Store(spark, store.root).draft()
+        if draft.facts.get("batch") == label:
+            # Spark saves its own streaming state only while the batch is being read.
+            batch.write.format("noop").mode("append").save()
+            return
         with scratch_scope(store.spark):
             update(batch, draft)
-        draft.publish()
+        draft.publish(batch=label)
+
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = rows.writeStream.option("checkpointLocation", f"{store.root}/checkpoint")
+    return writer.trigger(**trigger).outputMode(output_mode).foreachBatch(apply).start()
+
+
+def entity_bucket(draft: Draft) -> Column:
+    """The bucket of a row's ``ent_num``. A store keeps the number of buckets that it began with."""
+    configured = int(draft.store.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+    count = draft.facts.setdefault("buckets", configured)
+    return F.pmod(F.xxhash64(F.col("ent_num").cast("long")), F.lit(count))
+
+
+def with_parts(rows: DataFrame, by: Column) -> tuple[DataFrame, list[str]]:
+    """The rows, computed once, and the parts of a divided table into which they fall."""
+    return materialize_measured(rows, F.collect_set(by.cast("string")))
+
 
-    return checkpointed(rows, store, interval).outputMode(output_mode).foreachBatch(apply).start()
+def unseen_rows(batch: DataFrame, draft: Draft, name: str, by: Column) -> DataFrame:
+    """The distinct rows of a batch that a divided table lacks. Only their parts of it are read."""
+    if name not in draft.tables:
+        return batch.distinct()
+    fresh, parts = with_parts(batch.distinct(), by)
+    stored = draft.read(name, parts)
+    return fresh.join(stored, [fresh[c].eqNullSafe(stored[c]) for c in fresh.columns], "left_anti")

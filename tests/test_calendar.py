@@ -62,6 +62,16 @@ def test_spells_continue_across_words(spark):
     assert_same_rows(spells(rows, calendar).select("id", "spell_no", "start", "stop"), expected)
 
 
+@pytest.mark.parametrize("kept", [slice(0, 5), slice(0, 62), slice(1, 130, 2)])
+def test_sets_of_a_smaller_calendar_are_taken_over_by_date(spark, kept):
+    calendar = weekly(130)
+    sets, rows = sample_sets(spark, calendar[kept])
+    moved = rows.select("id", calendar.take_over("seen", calendar[kept]).pack().alias("seen"))
+    members = moved.select("*", calendar.each()).where(calendar.unpack("seen").has(F.col("position")))
+    expected = [(i, range(130)[kept][n]) for i, held in enumerate(sets) for n in held]
+    assert_same_rows(members.select("id", "position"), expected)
+
+
 def test_position_is_that_of_the_next_date(spark):
     days = [day("2019-01-01"), day("2020-01-01"), day("2020-01-02"), day("2021-01-01"), None]
     rows = frame(spark, "day DATE", [(value,) for value in days])

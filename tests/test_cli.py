@@ -32,6 +32,13 @@ def test_taking_over_a_history_and_refreshing_it(spark, store, tmp_path, capsys)
     assert main(["series", store.root, "Atlantis"]) == 1
     assert "the panel has: Arcadia" in capsys.readouterr().err
 
+    assert main(["export", store.root, "--to", str(tmp_path / "public")]) == 0
+    assert main(["export", store.root, "--to", str(tmp_path / "public")]) == 1
+    for name, header in [("panel", "Country,Date,yrqtr,"), ("history", "Ent_num,SDN_name,")]:
+        assert next((tmp_path / "public" / name).glob("*.csv")).read_text().startswith(header)
+    assert main(["expired", store.root, "--keep", "1"]) == 0
+    assert capsys.readouterr().out.count("/00000001-") == 2
+
 
 def test_running_a_named_query_with_a_parameter(spark, small_data, tmp_path, capsys):
     assert main(["queries"]) == 0

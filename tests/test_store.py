@@ -52,6 +52,19 @@ def test_parts_are_replaced_emptied_and_read_alone(spark, store):
     assert all("2024-01-31" in file for file in after.read("rows", ["2024-01-31"]).inputFiles())
 
 
+def test_only_folders_that_no_kept_release_or_open_draft_needs_expire(spark, store, tmp_path):
+    dated(spark, (JAN, 0)).write.parquet(str(tmp_path / "adopted"))
+    first = store.draft()
+    first.adopt("whole", str(tmp_path / "adopted"))
+    first.replace_parts("parts", dated(spark, (JAN, 1), (FEB, 2)), "run_date")
+    first.publish()
+    store.save("whole", dated(spark, (JAN, 3)))
+    store.save_parts("parts", dated(spark, (FEB, 4)), "run_date")
+    store.draft().write("whole", dated(spark, (JAN, 5)))
+    assert store.expired_folders(keep=2) == []
+    assert store.expired_folders(keep=1) == ["file:" + first.folders("parts", ["2024-02-29"])[0]]
+
+
 def test_a_scope_removes_only_its_own_tables_from_the_shared_folder(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
     kept = scratch.materialize(dated(spark, (JAN, 1)))

@@ -13,10 +13,11 @@ from pyspark.errors import StreamingQueryException
 
 from listpanel import DataFolder, adopt_history, saved_history, saved_panel
 from listpanel.plans.definitions import sql_definition
-from listpanel.schemas import ADDRESSES, ENTITIES, FEEDS
+from listpanel.schemas import ADDRESSES, ARRIVAL_COLUMNS, ENTITIES, FEEDS, HISTORY_COLUMNS
 from listpanel.sources.store import Draft
 from listpanel.streaming import addresses, alerts, entity_addresses, readiness, refresh
-from tests.comparing import assert_matches_sql
+from tests.building import RUN, arrivals, arrow_table
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 # Both moments fall between rows of one run that land a day apart, and before late rows of others.
 CUTS = (datetime.datetime(2023, 10, 13, 20), datetime.datetime(2024, 1, 31, 5))
@@ -85,7 +86,7 @@ def test_out_of_order_batches_and_a_repeated_batch(store, deliver, unruly_data,
     start(deliver(2), store).awaitTermination()
     run_and_stop_after_publishing(lambda: start(deliver(0), store), monkeypatch)
     start(deliver(1), store).awaitTermination()
-    assert store.current().number == 4
+    assert store.current().number == 3
     assert_matches_sql(store.current().read(table), unruly_data, sql_definition(name))
 
 
@@ -103,14 +104,61 @@ def test_partly_arrived_runs_leave_no_trace(store, deliver, unruly_data, monkeyp
     assert_matches_sql(saved_panel(release), unruly_data, sql_definition("stream_refresh"))
 
 
-def test_the_join_keeps_its_state_across_restarts(store, deliver, unruly_data, tiny_cells):
-    expired = []
-    for data in map(deliver, range(3)):
-        query = entity_addresses.start_join(
-            data.stream(ENTITIES), data.stream(ADDRESSES), store, past_addresses=data.raw(ADDRESSES)
-        )
-        query.awaitTermination()
-        expired.append(query.lastProgress.stateOperators[0].numRowsRemoved)
-    assert expired[-1] > 0
+def test_the_join_loses_nothing_to_disorder_or_restarts(
+    store, deliver, unruly_data, tiny_cells, monkeypatch
+):
+    def start(stretch):
+        data = deliver(stretch)
+        return entity_addresses.start_join(data.stream(ENTITIES), data.stream(ADDRESSES), store)
+
+    start(2).awaitTermination()
+    run_and_stop_after_publishing(lambda: start(0), monkeypatch)
+    start(1).awaitTermination()
     expected = sql_definition("stream_entity_addresses")
     assert_matches_sql(entity_addresses.joined_rows(store), unruly_data, expected)
+
+
+@pytest.fixture
+def arrive(spark, tmp_path):
+    """A function that lands made-up entities of one run, each with an address, as one batch."""
+    pq.write_table(arrow_table(HISTORY_COLUMNS, []), tmp_path / "prior_history.parquet")
+
+    def land_entities(*numbers: int) -> DataFolder:
+        rows = [{"ent_num": n, "sdn_name": "X", "add_num": n, "country": "Arcadia"} for n in numbers]
+        for feed in FEEDS:
+            folder = tmp_path / f"feed_{feed.name}.parquet"
+            folder.mkdir(exist_ok=True)
+            content = arrivals(rows if feed in (ENTITIES, ADDRESSES) else [])
+            file = folder / f"{len(list(folder.iterdir()))}.parquet"
+            pq.write_table(arrow_table((*feed.columns, *ARRIVAL_COLUMNS), content), file)
+        return DataFolder(spark, str(tmp_path))
+
+    return land_entities
+
+
+def rewritten_parts(store, table: str) -> int:
+    now = store.current()
+    return len(set(now.folders(table)) - set(store.release(now.number - 1).folders(table)))
+
+
+def test_a_repeated_row_writes_no_history_and_a_late_one_only_its_bucket(store, arrive):
+    adopt_history(store, arrive(*range(40)).history_path, panel=False)
+    written = []
+    for numbers in [(), (7,), (40,)]:
+        refresh.start_refresh(arrive(*numbers).streams(), store).awaitTermination()
+        written.append(rewritten_parts(store, "history"))
+    assert written == [8, 0, 1]
+    history = saved_history(store.current()).select("ent_num", "add_date")
+    assert_same_rows(history, [(n, RUN) for n in range(41)])
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [("stream_new_listings", addresses.NEW_LISTINGS), ("stream_delisting_alerts", "listed_runs")],
+)
+def test_a_late_row_rewrites_only_its_bucket(store, arrive, name, table):
+    start, _ = JOBS[name]
+    start(arrive(*range(40)), store).awaitTermination()
+    start(arrive(40), store).awaitTermination()
+    assert rewritten_parts(store, table) == 1
+    assert store.current().read(table).count() == 41
