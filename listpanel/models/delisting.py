@@ -1,16 +1,17 @@
 """The risk that a listed entity leaves the lists.
 
-A Poisson regression estimates a yearly exit rate from an entity's programs, type and list. Working
-with rates lets entities that were watched for years and for weeks teach the same model, and lets
-all entities with the same traits be summed into one training row.
+A logistic regression estimates the chance of leaving on any one day from an entity's programs, type
+and list. Working with days lets entities that were watched for years and for weeks teach the same
+model, and lets all entities with the same traits be summed into two weighted training rows.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,18 +21,16 @@ from listpanel.operators.feeds import latest_records, numbered
 from listpanel.operators.panel import panel_dates
 from listpanel.sources.scratch import materialize, materialize_measured
 
-_DAYS_PER_YEAR = 365.25
+HALF_A_YEAR = 183
+
 _RECORD = ("program", "sdn_type", "program_cat")
 
 # The penalty on coefficients, as the number of exits that a trait needs to be half believed.
 _PRIOR_EXITS = 2.0
 
-# The most features that Spark's solver for generalised linear models accepts.
-_MAX_TRAITS = 4096
-
 
 def backtest_risk(
-    history: DataFrame, entities: DataFrame, runs: Calendar, horizon_days: int = 183
+    history: DataFrame, entities: DataFrame, runs: Calendar, horizon_days: int = HALF_A_YEAR
 ) -> DataFrame:
     """Score the entities of the middle run, and tell which of them the last run no longer lists."""
     scores = delisting_risk(history, entities, runs[: math.ceil(len(runs) / 2)], horizon_days)
@@ -43,7 +42,7 @@ def backtest_risk(
 
 
 def delisting_risk(
-    history: DataFrame, entities: DataFrame, runs: Calendar, horizon_days: int = 183
+    history: DataFrame, entities: DataFrame, runs: Calendar, horizon_days: int = HALF_A_YEAR
 ) -> DataFrame:
     """For each entity in the last of ``runs``, the probability of leaving within the horizon.
 
@@ -55,29 +54,39 @@ def delisting_risk(
         .withColumn("gone_on", runs.date_at(runs.position("last_run") + 1))
         .selectExpr("*", "gone_on IS NOT NULL AS has_left", "coalesce(gone_on, last_run) AS until")
     )
-    training, exits = materialize_measured(
+    training, totals = materialize_measured(
         watched.unionByName(_watched_in_history(history), allowMissingColumns=True)
         .groupBy(*_RECORD)
         .agg(
             F.count_if("has_left").alias("exits"),
             F.sum(F.greatest(F.datediff("until", "since"), F.lit(1))).alias("days"),
         )
-        .select(_traits(), "exits", F.log(F.col("days") / _DAYS_PER_YEAR).alias("log_years")),
-        F.sum("exits"),
+        .select(_traits(), F.expr("stack(2, 1, exits, 0, days) AS (label, weight)"))
+        .orderBy("traits", "label", "weight"),
+        F.expr("struct(sum(label * weight) AS exits, sum(weight) AS weight)"),
     )
-    listed = watched.where("NOT has_left").select("ent_num", _traits(), F.expr("0D AS log_years"))
-    if not exits:
+    listed = watched.where("NOT has_left").select("ent_num", _traits())
+    if not totals.exits:
         return listed.selectExpr("ent_num", "0D AS risk")
 
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
-    encoding = encoder.fit(training)
-    model = GeneralizedLinearRegression(
-        family="poisson", labelCol="exits", offsetCol="log_years", regParam=_PRIOR_EXITS / exits
+    traits = sorted(trait for (trait,) in training.select(F.explode("traits")).distinct().collect())
+    encoding = CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="features")
+    model = LogisticRegression(
+        weightCol="weight", regParam=_PRIOR_EXITS / totals.weight, standardization=False, tol=1e-9
     ).fit(encoding.transform(training))
-    risk = -F.expm1(-F.col("prediction") * horizon_days / _DAYS_PER_YEAR)
+
+    # One row per coefficient, of which the driver holds all anyway.
+    effects = history.sparkSession.createDataFrame(
+        pa.table({"trait": traits, "effect": model.coefficients.toArray()})
+    )
+    daily_odds = F.exp(F.sum("effect") + model.intercept)
+    risk = -F.expm1(-F.log1p(daily_odds) * horizon_days)
     # The last digits would otherwise depend on the order in which tasks finish.
-    return model.transform(encoding.transform(listed)).select(
-        "ent_num", F.round(risk, 7).alias("risk")
+    return (
+        listed.select("ent_num", F.explode("traits").alias("trait"))
+        .join(F.broadcast(effects), "trait")
+        .groupBy("ent_num")
+        .agg(F.round(risk, 7).alias("risk"))
     )
 
 

@@ -4,11 +4,13 @@ A *rule* derives keys from an entity's records, such as its name together with i
 entities that share a key form a *block*. How far a rule can be trusted is learned from the data,
 with identifiers as witnesses: in a block of true duplicates, the members that have passport, tax or
 registration numbers have the same ones. The blocks of trusted rules are then merged, including
-those whose members have no identifier. Blocks are rated by aggregation, never pair by pair.
+those whose members have no identifier. Blocks are rated by aggregation, never pair by pair. Every
+name, birth date and address of an entity is evidence, and no resulting group contradicts itself.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,9 +23,9 @@ from listpanel.operators.feeds import Feeds, numbered, stack
 from listpanel.operators.names import near_names
 from listpanel.operators.places import PLACE, with_places
 from listpanel.operators.remarks import rejoined, remark_items, with_full_remarks
-from listpanel.operators.skew import HotKeys, balanced_join, crowded_keys, lookup_join
+from listpanel.operators.skew import balanced_join, crowded_keys, lookup_join
 from listpanel.session import concurrently
-from listpanel.sources.scratch import materialize
+from listpanel.sources.scratch import materialize, materialize_counted
 
 IDENTIFIER_KINDS = ("Passport", "Tax ID", "Registration Number", "Hull Number", "Serial Number")
 
@@ -35,13 +37,18 @@ PRIOR_TRUST = {
     "main_name": 0.7,
     "similar_main_name": 0.55,
     "any_name": 0.3,
+    "similar_short_main_name": 0.3,
+    "similar_name": 0.25,
+    "similar_short_name": 0.1,
+    "weak_name": 0.05,
+    "name_but_for_numbers": 0.05,
 }
 
 # The number of witnessed comparisons that weigh as much as the prior.
 _PRIOR_WEIGHT = 4
 
-# Two edits turn a shorter name into too many unrelated ones.
-_MIN_SIMILAR_LENGTH = 12
+# From this length on names are similar within two edits, and up to it within one.
+_TWO_EDIT_LENGTH = 12
 
 _BLOCK = ("rule", "key")
 
@@ -51,34 +58,48 @@ def resolve_entities(feeds: Feeds, history: DataFrame, min_trust: float = 0.5) -
 
     ``resolved_id`` is the smallest of those numbers and ``resolved_size`` their count. A merged
     entity also has its most trusted rule in ``matched_by``, and that trust in ``confidence``.
-    A block whose members have conflicting identifiers is never merged.
+    No group has conflicting identifiers or birth dates, and similar names alone form no chain.
     """
     evidence = [
-        partial(materialize, extract(feeds, history)) for extract in (_names, _items, _seats)
+        partial(materialize, extract(feeds, history)) for extract in (_names, _items, _places)
     ]
-    holders = materialize(_keys(*concurrently(history.sparkSession, *evidence)))
-    crowded = crowded_keys(holders, _BLOCK)
-    blocks = _with_trust(materialize(_blocks(holders, crowded)))
+    names, items, places = concurrently(history.sparkSession, *evidence)
+    births = items.where("kind = 'DOB'").selectExpr("ent_num", "item_value AS fact").distinct()
+    holders, holder_count = materialize_counted(_keys(names, items, births, places))
+    crowded = crowded_keys(holders, _BLOCK, holder_count)
+    identities = materialize(_identities(holders))
+    blocks = _with_trust(materialize(_blocks(holders, identities)))
     accepted = blocks.where((F.col("trust") >= min_trust) & (F.col("identities") <= 1))
-    matches = materialize(crowded.lookup(holders, accepted).drop("key"))
+    matches = crowded.lookup(holders, accepted).selectExpr(
+        "ent_num AS src", "first_member AS dst", "rule", "trust"
+    )
+    edges = _without_similarity_chains(materialize(matches.where("src != dst")))
 
-    nodes = numbered(stack([feeds.entities, history])).selectExpr("ent_num AS node").distinct()
-    edges = matches.selectExpr("ent_num AS src", "first_member AS dst").where("src != dst")
-    reasons = matches.groupBy("ent_num").agg(
-        F.max_by("rule", F.struct("trust", "rule")).alias("matched_by"),
-        F.max("trust").alias("confidence"),
+    nodes = numbered(stack([feeds.entities, history])).select("ent_num").distinct()
+    groups, edges = _consistent_groups(materialize(edges), identities, births)
+    reasons = (
+        edges.selectExpr("stack(2, src, dst) AS ent_num", "rule", "trust")
+        .groupBy("ent_num")
+        .agg(F.max(F.struct("trust", "rule")).alias("best"))
+    )
+    return nodes.join(groups.join(reasons, "ent_num"), "ent_num", "left").selectExpr(
+        "ent_num",
+        "coalesce(group_id, ent_num) AS resolved_id",
+        "coalesce(group_size, 1) AS resolved_size",
+        "best.rule AS matched_by",
+        "best.trust AS confidence",
     )
-    resolved = graph.connected_components(nodes, edges)
-    return resolved.toDF("ent_num", "resolved_id", "resolved_size").join(reasons, "ent_num", "left")
 
 
 def _names(feeds: Feeds, history: DataFrame) -> DataFrame:
-    """Each entity's names in Latin form. Main names have a ``type``; weak aliases are left out."""
+    """Each entity's names in Latin form. Main names have a ``type``; an alias may be ``weak``."""
     main = stack([feeds.entities, history]).selectExpr(
-        "ent_num", "sdn_name AS name", "coalesce(sdn_type, '') AS type"
+        "ent_num", "sdn_name AS name", "coalesce(sdn_type, '') AS type", "false AS weak"
+    )
+    aliases = stack([feeds.aliases, history]).selectExpr(
+        "ent_num", "alt_name", "NULL", "alt_remarks <=> 'weak'"
     )
-    aliases = stack([feeds.aliases, history]).where("NOT alt_remarks <=> 'weak'")
-    written = numbered(main.union(aliases.selectExpr("ent_num", "alt_name", "NULL"))).distinct()
+    written = numbered(main.union(aliases)).distinct()
     return written.withColumns(
         {"name": latin_form("name"), "type": F.when(F.isnotnull("type"), fold("type"))}
     )
@@ -94,58 +115,151 @@ def _items(feeds: Feeds, history: DataFrame) -> DataFrame:
     return items.where(is_identifier | (F.col("kind") == "DOB")).drop("item_no")
 
 
-def _seats(feeds: Feeds, history: DataFrame) -> DataFrame:
-    """Each entity's ``seat``: the place with the lowest address number, so the first recorded."""
-    addresses = numbered(stack([feeds.addresses, history])).select("ent_num", "add_num", *PLACE)
-    first = F.min(F.struct("add_num", F.concat_ws("|", *PLACE).alias("place")))
-    return with_places(addresses.distinct()).groupBy("ent_num").agg(first["place"].alias("seat"))
+def _places(feeds: Feeds, history: DataFrame) -> DataFrame:
+    """Each distinct street address of each entity, as a ``fact``."""
+    addresses = numbered(stack([feeds.addresses, history])).select("ent_num", *PLACE)
+    places = with_places(addresses.distinct())
+    return places.select("ent_num", F.concat_ws("|", *PLACE).alias("fact")).distinct()
 
 
-def _keys(names: DataFrame, items: DataFrame, seats: DataFrame) -> DataFrame:
+def _keys(names: DataFrame, items: DataFrame, births: DataFrame, places: DataFrame) -> DataFrame:
     """The distinct ``rule`` and ``key`` values of each entity."""
-    names = names.where("name != ''")
-    births = items.where("kind = 'DOB'").groupBy("ent_num").agg(F.min("item_value").alias("born"))
-    by_name = (
-        lookup_join(names, births.join(seats, "ent_num", "full"), ["ent_num"], "left")
-        .withColumn("words", F.array_join(F.sort_array(F.split("name", " ")), " "))
-        .selectExpr(
-            "ent_num",
-            """stack(4,
-                'any_name', words,
-                'main_name', words || '|' || type,
-                'name_and_birth_date', words || '|' || born,
-                'name_and_address', words || '|' || seat
-            ) AS (rule, key)""",
-        )
+    words = F.array_join(F.sort_array(F.split("name", " ")), " ")
+    names = names.where("name != ''").withColumn("words", words)
+    by_name = names.selectExpr(
+        "ent_num",
+        """stack(3,
+            'main_name', words || '|' || type,
+            'any_name', if(weak, NULL, words),
+            'weak_name', if(weak, words, NULL)
+        ) AS (rule, key)""",
     )
     by_identifier = items.where("kind != 'DOB'").selectExpr(
         "ent_num", "'identifier' AS rule", "kind || ' ' || item_value AS key"
     )
-    keys = stack([by_name.where("key IS NOT NULL"), by_identifier, _similarity_keys(names)])
-    return keys.distinct()
+    # Only a name and a fact that each have several holders can make a key that has. That spares
+    # nearly all of names times addresses, and the join cuts what is left of a large entity.
+    facts = stack(
+        rows.withColumn("rule", F.lit(rule))
+        for rule, rows in {"name_and_birth_date": births, "name_and_address": places}.items()
+    )
+    by_name_and_fact = balanced_join(
+        materialize(_with_several(names.select("ent_num", "words"), "ent_num", per=["words"])),
+        materialize(_with_several(facts, "ent_num", per=["rule", "fact"])),
+        ["ent_num"],
+    ).selectExpr("ent_num", "rule", "words || '|' || fact AS key")
+    keys = [by_name.dropna(), by_identifier, by_name_and_fact, _similarity_keys(names)]
+    return stack(keys).distinct()
+
+
+def _with_several(rows: DataFrame, column: str, per: Sequence[str]) -> DataFrame:
+    """The distinct rows of the groups in which a column has more than one value."""
+    hashed = F.xxhash64(column)
+    varied = rows.groupBy(*per).agg((F.min(hashed) != F.max(hashed)).alias("varies"))
+    return lookup_join(rows, varied.where("varies").drop("varies"), per, "left_semi").distinct()
 
 
 def _similarity_keys(names: DataFrame) -> DataFrame:
-    """A key for every two main names within two edits, held by the bearers of either."""
-    main = names.where(F.isnotnull("type") & (F.length("name") >= _MIN_SIMILAR_LENGTH))
-    couples = materialize(
-        near_names(main.select("name"))
-        .selectExpr("explode(array(name, near_name)) AS name", "name || '|' || near_name AS couple")
+    """Keys that the bearers of similar names share.
+
+    Numbers are set apart from a name's ``letters`` and must agree. A numbered fleet is therefore
+    one name to the search, and only the rule for names that differ in numbers ties it together.
+    """
+    names = names.selectExpr(
+        "ent_num",
+        "type",
+        "name AS spelling",
+        "regexp_replace(name, '[0-9]+', '#') AS letters",
+        "array_join(regexp_extract_all(name, '[0-9]+', 0), ' ') AS numbers",
+    )
+    long_names = names.where(F.length("letters") >= _TWO_EDIT_LENGTH)
+    couples = near_names(long_names.select("letters")).selectExpr(
+        "explode(array(name, near_name)) AS letters", "name || '|' || near_name AS stem"
+    )
+    two_edits = balanced_join(long_names, materialize(couples), ["letters"])
+    one_edit = names.where(F.length("letters") <= _TWO_EDIT_LENGTH).selectExpr(
+        "*", "explode(sequence(1, length(letters) + 1)) AS gap"
+    )
+    stems = stack(
+        [
+            two_edits.selectExpr("*", "'similar' AS kind"),
+            one_edit.selectExpr("*", "overlay(letters, '', gap, 1) AS stem", "'similar_short' AS kind"),
+        ]
     )
-    return balanced_join(main, couples, ["name"]).selectExpr(
-        "ent_num", "'similar_main_name' AS rule", "couple || '|' || type AS key"
+    similar = stems.selectExpr(
+        "ent_num",
+        "spelling",
+        """stack(2,
+            kind || '_main_name', stem || '|' || numbers || '|' || type,
+            kind || '_name', stem || '|' || numbers
+        ) AS (rule, key)""",
     )
+    renumbered = names.where("numbers != ''").selectExpr(
+        "ent_num", "spelling", "'name_but_for_numbers'", "letters"
+    )
+    keys = materialize(similar.dropna().union(renumbered))
+    return _with_several(keys, "spelling", per=_BLOCK).drop("spelling")
+
+
+def _identities(holders: DataFrame) -> DataFrame:
+    """For each entity with an identifier, the smallest that shared identifiers tie it to."""
+    identified = holders.where("rule = 'identifier'").withColumnRenamed("ent_num", "node")
+    groups = graph.connected_components(
+        identified.select("node").distinct(), graph.star_edges(identified, ["key"])
+    )
+    return groups.selectExpr("node AS ent_num", "group_id AS identity")
+
 
+def _without_similarity_chains(edges: DataFrame) -> DataFrame:
+    """Let an entity follow one similar name only, to an entity that follows none itself."""
+    is_similarity = F.col("rule").startswith("similar")
+    best = F.max(F.struct("trust", F.bitwise_not("dst").alias("nearness"), "dst", "rule")).alias("best")
+    followed = edges.where(is_similarity).groupBy("src").agg(best)
+    stars = followed.select("src", "best.dst", "best.rule", "best.trust").join(
+        followed.selectExpr("src AS dst"), "dst", "left_anti"
+    )
+    return edges.where(~is_similarity).unionByName(stars)
 
-def _blocks(holders: DataFrame, crowded: HotKeys) -> DataFrame:
-    """The keys with several holders: how many are ``witnessed``, and by how many ``identities``.
 
-    An entity's identity is the smallest entity with which it shares an identifier.
+def _consistent_groups(
+    edges: DataFrame, identities: DataFrame, births: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The components of the edges, and the edges, after each conflict has cost its weakest ones.
+
+    A group is in conflict if it has two identities, or if no birth date fits all who have one.
+    Entities of one identity count as one there, so edges of shared identifiers always stay.
     """
-    identified = holders.where("rule = 'identifier'")
-    firsts = identified.groupBy(*_BLOCK).agg(F.min("ent_num").alias("identity"))
-    by_entity = crowded.lookup(identified, firsts).groupBy("ent_num")
-    identities = by_entity.agg(F.min("identity").alias("identity"))
+    while True:
+        linked = edges.selectExpr("stack(2, src, dst) AS node").distinct()
+        components = graph.connected_components(linked, edges)
+        groups = materialize(components.withColumnRenamed("node", "ent_num"))
+        members = groups.join(identities, "ent_num", "left")
+        by_identifier = members.groupBy("group_id").agg(F.expr("min(identity) != max(identity)"))
+        by_birth = (
+            members.join(births, "ent_num")
+            .groupingSets([["group_id"], ["group_id", "fact"]], "group_id", "fact")
+            .agg(F.count_distinct(F.coalesce("identity", "ent_num")).alias("dated"))
+            .groupBy("group_id")
+            .agg(F.expr("max(dated) > max(dated) FILTER (WHERE fact IS NOT NULL)"))
+        )
+        conflicts = by_identifier.union(by_birth).toDF("group_id", "clashes").where("clashes")
+        conflicts, conflict_count = materialize_counted(conflicts.distinct())
+        if not conflict_count:
+            return groups, edges
+        placed = edges.join(groups.selectExpr("ent_num AS src", "group_id"), "src")
+        weakest = (
+            placed.where("rule != 'identifier'")
+            .groupBy("group_id")
+            .agg(F.min("trust").alias("weakest"))
+            .join(conflicts, "group_id")
+        )
+        survives = "weakest IS NULL OR trust > weakest OR rule = 'identifier'"
+        rated = lookup_join(placed, weakest, ["group_id"], "left")
+        edges = materialize(rated.where(survives).select(*edges.columns))
+
+
+def _blocks(holders: DataFrame, identities: DataFrame) -> DataFrame:
+    """The keys with several holders: how many are ``witnessed``, and by how many ``identities``."""
     return (
         lookup_join(holders, identities, ["ent_num"], "left")
         .groupBy(*_BLOCK)

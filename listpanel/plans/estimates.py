@@ -35,10 +35,16 @@ def approx_heavy_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_entities(DataFolder(spark, data_dir).clean(ADDRESSES))
 
 
-def delisting_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each entity's risk of leaving as of the middle download, and whether it did."""
+def delisting_risk(
+    spark: SparkSession, data_dir: str, horizon_days: int = delisting.HALF_A_YEAR
+) -> DataFrame:
+    """Each entity's risk of leaving as of the middle download, and whether it did.
+
+    The risk covers ``horizon_days``. Later downloads must not influence it, so set that to the time
+    expected between the middle download and the last.
+    """
     data = DataFolder(spark, data_dir)
-    return delisting.backtest_risk(data.history(), data.clean(ENTITIES), data.runs)
+    return delisting.backtest_risk(data.history(), data.clean(ENTITIES), data.runs, horizon_days)
 
 
 def country_imputation(spark: SparkSession, data_dir: str) -> DataFrame:

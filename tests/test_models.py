@@ -75,6 +75,21 @@ def test_delisting_risk_is_zero_when_nobody_ever_left(spark):
     assert rows_of(delisting.delisting_risk(history, feeds.entities, Calendar([RUN]))) == [(1, 0)]
 
 
+def test_a_rare_trait_among_thousands_still_moves_its_risk(spark):
+    later = RUN + datetime.timedelta(days=29)
+    codes = ["] [".join(f"P{n}-{k}" for k in range(50)) for n in range(100)]
+    stayers = [(n, codes[n % 100], ["individual", "vessel"][n // 100]) for n in range(200)]
+    listed = [*stayers, (200, "RARE", "vessel"), (201, "OTHER", "vessel")]
+    rows = [(RUN, *row) for row in [*listed, (202, "RARE", "vessel")]]
+    rows += [(later, *row) for row in listed]
+    columns = ("run_date", "ent_num", "program", "sdn_type")
+    feeds = feeds_of(spark, entities=[dict(zip(columns, row), sdn_name="X") for row in rows])
+    history, runs = table(spark, HISTORY_COLUMNS, []), Calendar([RUN, later])
+    risks = dict(rows_of(delisting.delisting_risk(history, feeds.entities, runs, horizon_days=29)))
+    assert risks[200] > 2 * risks[201]
+    assert sum(risks.values()) == pytest.approx(1, abs=0.1)
+
+
 def test_imputation_beats_the_commonest_country_of_the_program(spark, large_data):
     statement = f"""
         SELECT ent_num, program, min(country) FROM {MAIN_RECORDS}
@@ -178,6 +193,50 @@ def test_resolution_learns_from_identifiers_which_rules_hold(spark):
     assert_same_rows(result.select("ent_num", "resolved_id", "resolved_size"), expected)
 
 
+def test_resolution_uses_all_evidence_and_builds_no_contradictory_group(spark):
+    # All names, numbers and places are made up.
+    entities, aliases, addresses, expected = [], [], [], []
+
+    def add(name, remarks=None, *, alias=None, streets=(), same_as=None):
+        n = len(entities)
+        entities.append({"ent_num": n, "sdn_name": name, "remarks": remarks})
+        aliases.extend([{"ent_num": n, "alt_num": n, "alt_name": alias}] if alias else [])
+        addresses.extend({"ent_num": n, "add_num": k, "address": s} for k, s in enumerate(streets))
+        expected.append((n, n if same_as is None else same_as))
+        return n
+
+    # Passports show that misspelt names and aliases mean the same entity; the last couples have none.
+    for k, letter in enumerate("BDFGKLMN"):
+        papers = [f"Passport {kind}{k} (Arcadia)." if k < 7 else None for kind in "XY"]
+        first = add(f"{letter * 9}OV", papers[0], alias=f"{letter * 12} HOLDING")
+        add(f"EAST {letter * 5}", papers[0], alias=f"{letter * 12} HOLDNG", same_as=first)
+        add(f"IVAN {letter * 7}EV", papers[1], same_as=add(f"IVAN {letter * 7}OV", papers[1]))
+
+    for k in range(1, 21):
+        add(f"PACIFIC TRADER {k:02}", f"Hull Number H{k} (Arcadia)." if k in (1, 20) else None)
+
+    tenant = add("WHOLESALE", alias="ORBIT", streets=["1 Own Rd", "5 Shared St"])
+    add("CARRIERS", alias="ORBIT", streets=["2 Other Rd", "5 Shared St"], same_as=tenant)
+    elder = add("QUILLON", "DOB 01 Jan 1960; DOB 02 Feb 1962.", alias="THE HERON")
+    add("ZEBEDEE", "DOB 02 Feb 1962.", alias="THE HERON", same_as=elder)
+
+    add("COMMON NAME", "DOB 03 Mar 1970.")
+    add("COMMON NAME", "DOB 04 Apr 1980.")
+
+    # The middle one is tied to both others, whose passports differ, and keeps the stronger tie.
+    left = add("LEFT WING", "Passport L1 (Arcadia).", alias="MERIDIAN", streets=["9 Bridge St"])
+    add("RIGHT FLANK", alias="MERIDIAN", streets=["9 Bridge St"], same_as=left)
+    add("RIGHT FLANK", "Passport R1 (Arcadia).")
+
+    start = add("AAAAAA SHIPPING")
+    add("AAAAZZ SHIPPING", same_as=start)
+    add("AAZZZZ SHIPPING")
+
+    feeds = feeds_of(spark, entities=entities, aliases=aliases, addresses=addresses)
+    result = resolution.resolve_entities(feeds, table(spark, HISTORY_COLUMNS, []))
+    assert_same_rows(result.select("ent_num", "resolved_id"), expected)
+
+
 def test_resolution_reunites_renumbered_entities_and_few_others(spark, small_data):
     rows = rows_of(estimates.entity_resolution(spark, small_data), "ent_num", "resolved_id")
     resolved = dict(rows)
