@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from listpanel.operators.feeds import stack
 from listpanel.operators.skew import HotKeys, balanced_join, cell_rows, crowded_keys
 from listpanel.sources.scratch import materialize_counted, materialize_measured
+from listpanel.sources.store import Store
 
 _MAX_PATHS_PER_EDGE = 4
+_MAX_TIE_BUCKETS = 64
 
 
 class _Level(NamedTuple):
@@ -93,28 +95,48 @@ def nearest_sources(sources: DataFrame, ties: DataFrame) -> DataFrame:
 
     ``ties`` puts nodes on either ``side``, true or false, of a ``junction``. Nodes on opposite
     sides are neighbours. The search passes through the junction and never lists those pairs.
+
+    Ties are laid out once in buckets by node and once by junction, and a hop reads only the buckets
+    that it touches. The many small hops along a chain therefore do not scan the whole graph.
     """
     ties, tie_count = materialize_counted(ties)
+    spark = ties.sparkSession
     junctions = crowded_keys(ties, ["junction", "side"], tie_count)
+    bucket_count = min(tie_count // cell_rows(spark) + 1, _MAX_TIE_BUCKETS)
+    buckets = {key: F.pmod(F.xxhash64(key), bucket_count) for key in ("node", "junction")}
+    layouts = Store.temporary(spark).draft()
+    for key, bucket in buckets.items():
+        dealt = ties.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        layouts.replace_parts(key, dealt.drop("bucket"), bucket)
+
+    def with_their_ties(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+        rows, touched = materialize_measured(rows, F.collect_set(buckets[key].cast("string")))
+        return rows, layouts.read(key, touched) if touched else None
+
     sources = sources.selectExpr("node", "0 AS hops", "node AS source").distinct()
-    frontier, size = materialize_counted(sources)
+    frontier, leaving = with_their_ties(sources, "node")
     rings = [frontier]
-    while size:
-        crossed = (
-            ties.join(frontier, "node")
+    while leaving is not None:
+        crossed, entering = with_their_ties(
+            leaving.join(frontier, "node")
             .groupBy("junction", (~F.col("side")).alias("side"))
-            .agg(F.min("source").alias("source"))
+            .agg(F.min("source").alias("source")),
+            "junction",
         )
-        reached = junctions.lookup(ties, crossed).withColumn("hops", F.lit(len(rings)))
+        if entering is None:
+            break
+        reached = junctions.lookup(entering, crossed).withColumn("hops", F.lit(len(rings)))
         # A neighbour of the frontier is either new or in one of the last two rings.
-        frontier, size = materialize_counted(
+        frontier, leaving = with_their_ties(
             stack([reached, *rings[-2:]])
             .groupBy("node")
             .agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
-            .where(F.col("hops") == len(rings))
+            .where(F.col("hops") == len(rings)),
+            "node",
         )
         rings.append(frontier)
-    return stack(rings)
+    files = [file for ring in rings for file in ring.inputFiles()]
+    return spark.read.schema(frontier.schema).parquet(*files)
 
 
 def steady_inflow(edges: DataFrame, tolerance: float) -> DataFrame:

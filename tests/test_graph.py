@@ -116,5 +116,15 @@ def test_inflow_through_a_hub_whose_paths_are_too_many_to_list(spark, tiny_cells
     assert found == pytest.approx({node: 1 + inflow for node, inflow in totals.items()}, rel=0.001)
 
 
+def test_the_search_follows_a_long_chain_from_both_ends(spark, tiny_cells):
+    ties = [(n + side, f"name {n}", bool(side)) for n in range(24) for side in (0, 1)]
+    result = graph.nearest_sources(
+        frame(spark, "node LONG", [(0,), (24,), (99,)]),
+        frame(spark, "node LONG, junction STRING, side BOOLEAN", ties),
+    )
+    expected = [(n, min(n, 24 - n), 0 if n <= 12 else 24) for n in range(25)]
+    assert_same_rows(result, [*expected, (99, 0, 99)])
+
+
 def test_an_unknown_country_exposes_nobody(spark, unruly_data):
     assert rows_of(networks.link_exposure(spark, unruly_data, "Atlantis")) == []
