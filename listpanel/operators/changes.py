@@ -25,7 +25,6 @@ def pair_changes(feeds: Feeds, runs: Calendar) -> DataFrame:
     )
     return (
         payload_counts(feeds, runs)
-        .repartition(*PAIR)
         .select("*", runs.each("run_date"))
         .withColumns({"now": seen.has(position), "before": seen.has(position - 1)})
         .where((position > 0) & (now | before))

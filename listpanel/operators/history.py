@@ -17,6 +17,7 @@ from the runs in which each version was seen. Any number of runs is merged in a
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,9 +26,9 @@ from pyspark.sql import functions as F
 from listpanel.functions.calendar import Calendar
 from listpanel.functions.dates import earliest_row, next_month_end
 from listpanel.functions.text import quote
-from listpanel.operators.skew import lookup_join
+from listpanel.operators.skew import crowded_keys, lookup_join
 from listpanel.schemas import PAIR, TRACKING_DATES, in_history_order
-from listpanel.sources.scratch import materialize
+from listpanel.sources.scratch import materialize, materialize_measured
 
 _HAS_PAIR = "ent_num IS NOT NULL AND country IS NOT NULL"
 
@@ -94,10 +95,13 @@ def merge_runs(
     version keeps just its pair and its dates once it has been told from the others.
 
     Versions are grouped by their whole payload and saved. Pairs are then summarised from the few
-    narrow columns of that table, so no pair ever has to fit into one task.
+    narrow columns of that table, so no pair ever has to fit into one task. A single run needs no
+    such table.
     """
     rows = history.unionByName(payloads, allowMissingColumns=True).where(_HAS_PAIR)
     columns = in_history_order(name for name in rows.columns if name != "seen")
+    if len(runs) == 1 and not dates_only:
+        return _merge_one_run(rows, columns, runs)
     facts = {
         "earliest_add_date": F.min("add_date"),
         "latest_rep_date": F.max("rep_date"),
@@ -106,10 +110,7 @@ def merge_runs(
     versions = _by_payload(rows, columns, *(fact.alias(name) for name, fact in facts.items()))
     if dates_only:
         versions, columns = versions.select(*PAIR, "stored", *facts), [*PAIR, *TRACKING_DATES]
-    versions = materialize(versions)
-    inserted_in = F.when(F.isnull("stored.rep_date"), runs.unpack("seen").first())
-    rep_date = F.coalesce("stored.rep_date", runs.date_at(inserted_in))
-    versions = versions.withColumns({"inserted_in": inserted_in, "rep_date": rep_date})
+    versions = _with_report_dates(materialize(versions), runs)
     timelines = materialize(_affected_pairs(versions, runs))
     dated = _with_dates(lookup_join(versions, timelines, PAIR, "left"), runs)
     return Merge(dated, versions.select("rep_date", "inserted_in"), columns, runs)
@@ -138,11 +139,49 @@ def _payload_of(columns: list[str]) -> Column:
     return F.expr(f"struct({fields}) AS payload")
 
 
-def _by_payload(rows: DataFrame, columns: list[str], *aggregates: Column) -> DataFrame:
-    """One row per payload, with the dates of its preferred stored row, if any, in ``stored``."""
-    preferred = earliest_row("rep_date", "removal_date", "add_date")
-    grouped = rows.groupBy(_payload_of(columns)).agg(preferred.alias("stored"), *aggregates)
-    return grouped.selectExpr("payload.*", "* EXCEPT (payload)")
+def _by_payload(
+    rows: DataFrame, columns: list[str], *aggregates: Column, implied: Sequence[str] = ()
+) -> DataFrame:
+    """One row per payload, with the dates of its preferred stored row, if any, in ``stored``.
+
+    ``implied`` columns follow from the payload. Naming them lets Spark reuse a partitioning.
+    """
+    preferred = earliest_row("rep_date", "removal_date", "add_date").alias("stored")
+    grouped = rows.groupBy(*implied, _payload_of(columns)).agg(preferred, *aggregates)
+    return grouped.drop(*PAIR).selectExpr("payload.*", "* EXCEPT (payload)")
+
+
+def _merge_one_run(rows: DataFrame, columns: list[str], runs: Calendar) -> Merge:
+    """With one run, a pair's timeline follows from the narrow columns of the inputs.
+
+    The wide rows are shuffled once, for both meeting their timeline and being grouped by payload.
+    """
+    is_closing = (F.count("seen") == 0) & (F.max("rep_date") < runs.date_at(0))
+    timelines, largest_pair = materialize_measured(
+        rows.groupBy(*PAIR).agg(
+            F.min("add_date").alias("pair_added"),
+            F.max("rep_date").alias("pair_reported"),
+            runs.only(F.when(is_closing, 0)).pack().alias("closing"),
+            F.count("*").alias("pair_rows"),
+        ),
+        F.max("pair_rows"),
+    )
+    timelines = timelines.drop("pair_rows")
+    hot = crowded_keys(rows, PAIR, largest_pair or 0)
+    joined = hot.join(hot.spread(rows, "rows", salt=F.hash(_payload_of(columns))), timelines)
+    seen = runs.unpack("seen").union_agg().alias("seen")
+    versions = _by_payload(joined, columns, seen, implied=[*timelines.columns, *hot.pieces])
+    versions = _with_report_dates(versions, runs).withColumns(
+        {"gained": runs.everything().pack(), "pair_kept": F.col("pair_reported")}
+    )
+    reports = versions.select("rep_date", "inserted_in")
+    return Merge(_with_dates(versions, runs), reports, columns, runs)
+
+
+def _with_report_dates(versions: DataFrame, runs: Calendar) -> DataFrame:
+    inserted_in = F.when(F.isnull("stored.rep_date"), runs.unpack("seen").first())
+    rep_date = F.coalesce("stored.rep_date", runs.date_at(inserted_in))
+    return versions.withColumns({"inserted_in": inserted_in, "rep_date": rep_date})
 
 
 def _affected_pairs(versions: DataFrame, runs: Calendar) -> DataFrame:

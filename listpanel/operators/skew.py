@@ -106,15 +106,19 @@ class HotKeys:
         kept = [name for name in map(_piece, sides) if name in self.pieces]
         return HotKeys(self.keys, self.table.select(*self.keys, *kept) if kept else None)
 
-    def spread(self, rows: DataFrame, side: str | None = None) -> DataFrame:
+    def spread(
+        self, rows: DataFrame, side: str | None = None, salt: Column | None = None
+    ) -> DataFrame:
         """Send each row to one piece of its own side and to all pieces of the other sides.
 
         A row's piece depends on its content and input partition, never on row order, so a task
         that is run again gives the same pieces, and identical copies do not all end up together.
+        Pass a hash as ``salt`` to keep the rows with the same hash in one piece instead.
         """
         if self.table is None:
             return rows
-        salt = F.hash(*rows.columns, F.spark_partition_id())
+        if salt is None:
+            salt = F.hash(*rows.columns, F.spark_partition_id())
         rows = rows.join(F.broadcast(self.table), list(self.keys), "left")
         for name in self.pieces:
             if name == _piece(side):

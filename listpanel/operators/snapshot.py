@@ -58,12 +58,8 @@ def distinct_payloads(feeds: Feeds, runs: Calendar) -> DataFrame:
     first reduced to its distinct records, so a record is joined once however many runs hold it and
     however often it was repeated.
     """
-    reductions = [
-        partial(materialize, _distinct_records(rows, feed, runs)) for feed, rows in feeds.items()
-    ]
-    records = Feeds._make(concurrently(feeds.entities.sparkSession, *reductions))
-    hot = HotKeys.measure(_LISTING_KEY, records._asdict())
-    return _combine(records, runs, hot).selectExpr(*PAYLOAD, "seen")
+    records = feeds.map(partial(_distinct_records, runs=runs))
+    return _combine(records, runs).selectExpr(*PAYLOAD, "seen")
 
 
 def payload_counts(feeds: Feeds, runs: Calendar) -> DataFrame:
@@ -77,7 +73,7 @@ def payload_counts(feeds: Feeds, runs: Calendar) -> DataFrame:
         records = _distinct_records(rows, feed, runs)
         return records.groupBy(*keys, "seen").agg(F.count("*").alias(feed.name))
 
-    combined = _combine(feeds.map(count_records), runs, HotKeys(_LISTING_KEY))
+    combined = _combine(feeds.map(count_records), runs)
     product = " * ".join(f"coalesce({feed.name}, 1)" for feed in FEEDS)
     return combined.selectExpr(*PAIR, "seen", f"{product} AS payloads")
 
@@ -99,8 +95,11 @@ def _distinct_records(rows: DataFrame, feed: Feed, runs: Calendar) -> DataFrame:
     return grouped.withColumn("seen", without_any.otherwise(seen.pack())).where(seen.any())
 
 
-def _combine(records: Feeds, runs: Calendar, hot: HotKeys) -> DataFrame:
-    """Join the records of each entity, keeping the combinations that share a run."""
+def _combine(records: Feeds, runs: Calendar) -> DataFrame:
+    """Join each entity's records, in cells if it has many. Combinations must share a run."""
+    reductions = (partial(materialize, rows) for rows in records)
+    records = Feeds._make(concurrently(records.entities.sparkSession, *reductions))
+    hot = HotKeys.measure(_LISTING_KEY, records._asdict())
     seen = runs.unpack("seen")
     partner_seen = runs.unpack(F.coalesce("partner_seen", runs.everything().pack()))
     shared = seen & partner_seen

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import pytest
@@ -9,10 +10,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from listpanel import build_snapshots
+from listpanel import Calendar, build_snapshots
 from listpanel.operators import skew
+from listpanel.operators.snapshot import payload_counts
 from listpanel.session import settings
-from tests.building import feeds_of, frame
+from tests.building import RUN, feeds_of, frame
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -74,3 +76,20 @@ def test_one_entitys_snapshot_rows_are_made_by_many_tasks(spark):
         sizes = [size for _, size in rows_of(tasks.groupBy("task").count())]
     assert sum(sizes) == 4000 * 50
     assert max(sizes) < sum(sizes) / 4
+
+
+def test_one_entitys_payload_counts_over_48_runs_are_made_by_many_tasks(spark):
+    runs = Calendar(RUN + datetime.timedelta(days=30 * n) for n in range(48))
+    bank = [{"ent_num": 1, "sdn_name": "BANK", "country": "A", "run_date": run} for run in runs.dates]
+    feeds = feeds_of(
+        spark,
+        entities=bank,
+        addresses=[{**row, "add_num": n} for n in range(400) for row in bank[n % 20 : 28 + n // 20]],
+        aliases=[{**row, "alt_num": n} for n in range(20) for row in bank[n:]],
+    )
+    shuffled = {skew.CELL_ROWS_SETTING: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, shuffled):
+        tasks = payload_counts(feeds, runs).select(F.spark_partition_id().alias("task"))
+        sizes = [size for _, size in rows_of(tasks.groupBy("task").count())]
+    assert sum(sizes) == 400 * 20
+    assert max(sizes) < sum(sizes) / 4
