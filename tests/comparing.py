@@ -57,6 +57,17 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None
     assert_same_rows(actual, expected)
 
 
+class Expected:
+    """Rows written by hand, for all of a result or for some of its rows and columns."""
+
+    def __init__(self, *rows: Sequence, where: str = "true", columns: str = "*") -> None:
+        self._rows, self._where, self._columns = rows, where, columns.split()
+
+    def check(self, result: DataFrame) -> None:
+        """That part of the result holds exactly these rows."""
+        assert_same_rows(result.where(self._where).select(*self._columns), self._rows)
+
+
 def _ordered(rows: Iterable[Sequence]) -> list[tuple]:
     def exact_part_first(row: tuple) -> tuple:
         doubles = [value for value in row if isinstance(value, float)]
