@@ -64,14 +64,17 @@ class HotKeys:
     table: DataFrame | None = None
 
     @classmethod
-    def measure(cls, keys: Sequence[str], sides: Mapping[str, DataFrame]) -> HotKeys:
-        """Find the hot keys with one job over the key columns of the named sides."""
+    def measure(cls, keys: Sequence[str], sides: Mapping[str, DataFrame], cost: int = 1) -> HotKeys:
+        """Find the hot keys with one job over the key columns of the named sides.
+
+        A joined row that is ``cost`` times as expensive as an ordinary one makes cells smaller.
+        """
         tagged = reduce(
             DataFrame.union,
             (rows.selectExpr(*keys, f"{n} AS _side") for n, rows in enumerate(sides.values())),
         )
         spark = tagged.sparkSession
-        target = cell_rows(spark)
+        target = max(cell_rows(spark) // cost, 1)
         names = [_piece(side) for side in sides]
         sizes = [
             F.expr(f"greatest(count_if(_side = {n}), 1) AS {name}") for n, name in enumerate(names)
