@@ -56,12 +56,7 @@ def plan_mix(
     sizes = materialize(rows.select("stratum", "size", "draw"))
     cells, cell_count = materialize_counted(_cells(sizes, cell_docs))
     strata = _strata(cells, _targets(cells, weights, budget, max_epochs))
-    if cell_count <= _MAX_BROADCAST_CELLS:
-        rows = rows.join(F.broadcast(strata), "stratum", "left")
-    else:
-        rows = lookup_join(rows, strata, ["stratum"], "left")
-
-    rows = rows.withColumn("cell", F.pmod("draw", "cell_count"))
+    rows = _with_stratum(rows, strata, cell_count).withColumn("cell", F.pmod("draw", "cell_count"))
     rows = rows.withColumn("first", F.col("firsts")[F.col("cell")]).drop("firsts")
     in_cell = Window.partitionBy("stratum", "cell").orderBy("size", "draw")
     place = F.col("first") + F.row_number().over(in_cell)
@@ -82,11 +77,18 @@ def mix_sources(
     return restore(planned.withColumn("copy", F.explode(F.array_repeat(F.lit(0), "copies"))), docs)
 
 
+def _with_stratum(rows: DataFrame, strata: DataFrame, cell_count: int) -> DataFrame:
+    """Attach what is known of each row's stratum, without a shuffle if the cells are few enough."""
+    if cell_count <= _MAX_BROADCAST_CELLS:
+        return rows.join(F.broadcast(strata), "stratum", "left")
+    return lookup_join(rows, strata, ["stratum"], "left")
+
+
 def _cells(sizes: DataFrame, cell_docs: int) -> DataFrame:
     """The documents and words in each cell of each stratum, a size class of a source."""
     cuts = sizes.groupBy("stratum").agg(F.ceil(F.count("*") / cell_docs).alias("cell_count"))
     return (
-        lookup_join(sizes, materialize(cuts), ["stratum"])
+        _with_stratum(sizes, *materialize_counted(cuts))
         .groupBy("stratum", "cell_count", F.pmod("draw", "cell_count").alias("cell"))
         .agg(F.count("*").alias("docs"), F.sum("size").alias("words"))
     )
