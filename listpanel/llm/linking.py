@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 
 from listpanel.llm.tables import saved
 from listpanel.llm.union_find import union_find
-from listpanel.operators.skew import MAX_HOT_KEYS, HotKeys, cell_rows, crowded_keys
+from listpanel.operators.skew import MAX_HOT_KEYS, HotKeys, cell_rows
 from listpanel.session import shuffle_partitions
 from listpanel.sources.scratch import materialize
 
 # A bucket that would fill a task is expected to show so many texts in the sample that looks for it.
 _SAMPLED_PER_CELL = 20
 
+# Verifying a pair of texts takes about as long as joining so many ordinary rows.
+_VERIFICATION_COST = 500
+
 
 class Similarity(Protocol):
     """An exact test of similarity, on single pairs and on cells of about ``2 * block_chars``."""
@@ -56,7 +59,7 @@ def similar_components(
     ``bands``. ``texts_of`` gives ``node``, a unique ``name`` and ``text`` for some of its rows.
     """
     pairs = _neighbourhoods(signatures)
-    hot = crowded_keys(pairs, ["pivot"], pairs.count())
+    hot = HotKeys.measure(["pivot"], {"rows": pairs}, cost=_VERIFICATION_COST)
     wanted = pairs.selectExpr("stack(2, pivot, node) AS node").distinct()
     texts = materialize(texts_of(signatures.join(wanted, "node", "left_semi")))
 
