@@ -103,7 +103,9 @@ def _first_requests(queries: DataFrame, points: DataFrame) -> DataFrame:
 
 
 @saved
-def _walk(walks: DataFrame, graph: DataFrame, shards: int, width: int, block_rows: int) -> DataFrame:
+def _walk(
+    walks: DataFrame, graph: DataFrame, shards: int, width: int, block_rows: int
+) -> DataFrame:
     """Each query's final beam. A request is an array of nodes that lie in the same shard."""
     is_walking = F.size("requests") > 0
     walks, walking = materialize_measured(walks, F.count_if(is_walking))

@@ -1,8 +1,8 @@
 """Removing repeated and nearly repeated lines from a corpus, with built-in functions only.
 
-Equal lines are reduced to their first occurrence. Each distinct line gets a MinHash signature of its
-character shingles, lines that share a band are verified by exact Jaccard similarity, and union-find
-leaves the first line of each component.
+Equal lines are reduced to their first occurrence. Each distinct line gets a MinHash signature of
+its character shingles, lines that share a band are verified by exact Jaccard similarity, and
+union-find leaves the first line of each component.
 """
 
 from __future__ import annotations
@@ -80,11 +80,12 @@ class LineSimilarity:
 
     def holds(self, a: Column, b: Column) -> Column:
         """Whether two prepared lines are similar."""
-        common, either = (F.size(op(a, b)).cast("long") for op in (F.array_intersect, F.array_union))
+        common = F.size(F.array_intersect(a, b)).cast("long")
+        either = F.size(F.array_union(a, b)).cast("long")
         return common * self.threshold.denominator >= either * self.threshold.numerator
 
     def groups(self, strays: Column, others: Column) -> Column:
-        """The connected groups in a cell. A stray is compared with a group only until it matches."""
+        """The connected groups in a cell. A stray tries a group's lines only until one matches."""
         is_large = F.least(F.size(strays), F.size(others)) >= _PARITY_PAYS_FROM
 
         def with_shingles(entry: Column) -> Column:
@@ -162,7 +163,7 @@ def _below(count: int) -> Column:
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
-    """Every row with its ``text`` cleaned, its original ``n_lines`` and how many were ``n_removed``.
+    """Every row with its ``text`` cleaned, its former ``n_lines`` and the ``n_removed`` ones.
 
     Lines end at line feeds and are compared without their outer spaces. Of each component of
     similar lines, within and across documents, the first by ``doc_id`` and position stays as it was
@@ -200,7 +201,8 @@ def _is_blank(line: Column) -> Column:
 def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each document ``key``, the positions of its lines that are ``kept``, blank ones aside."""
     tasks = _SIGNATURE_TASKS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
-    with settings(docs.sparkSession, {"spark.sql.shuffle.partitions": tasks, **_SIGNATURE_SETTINGS}):
+    small_tasks = {"spark.sql.shuffle.partitions": str(tasks), **_SIGNATURE_SETTINGS}
+    with settings(docs.sparkSession, small_tasks):
         lines = materialize(_signatures(_distinct_lines(docs), similarity))
 
     def texts_of(wanted: DataFrame) -> DataFrame:
@@ -245,7 +247,7 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """
     points, rows = F.col("points"), similarity.band_rows
     line = ["node", "size", "doc_id", "text_hash", "line"]
-    # Flipping the bits of a mask permutes hashes. Masks that lie far apart favour different shingles.
+    # Flipping a mask's bits permutes hashes. Masks that lie far apart favour different shingles.
     per_bin = math.ceil(math.ceil(similarity.bands / (_BINS // 2)) * rows / 2)
     masks = [n * int(GOLDEN) % 2**64 >> 2 for n in range(per_bin)]
     shingle = F.shiftrightunsigned(similarity.shingle_at(points, F.col("offset")), 2)
@@ -263,8 +265,10 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         places = range(turn * rows, (turn + 1) * rows)
         halves = ([f"least_{n // 2}" for n in places if n % 2 == side] for side in (0, 1))
         even, odd = (F.xxhash64(F.lit(number), *half) for half in halves)
-        return F.bit_xor(F.when(F.col("bin") == 2 * pair, even).when(F.col("bin") == 2 * pair + 1, odd))
+        side = F.col("bin") - 2 * pair
+        return F.bit_xor(F.when(side == 0, even).when(side == 1, odd))
 
     name = F.struct(F.struct("doc_id", "text_hash").alias("key"), "line")
     bands = F.array(*map(band, range(similarity.bands)))
-    return by_bin.groupBy(*line).agg(bands.alias("bands")).select("node", name.alias("name"), "bands")
+    signed = by_bin.groupBy(*line).agg(bands.alias("bands"))
+    return signed.select("node", name.alias("name"), "bands")

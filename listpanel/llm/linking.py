@@ -96,7 +96,8 @@ def _neighbourhoods(signatures: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("mates", "node"))["node"].alias("pivot"), F.count("*").alias("texts"))
         .withColumn("piece", F.expr("explode(sequence(0, coalesce(pieces, 1) - 1))"))
     )
-    elected = shared.select("bucket", piece.alias("piece"), "node").join(pivots, ["bucket", "piece"])
+    placed = shared.select("bucket", piece.alias("piece"), "node")
+    elected = placed.join(pivots, ["bucket", "piece"])
     has_others = (F.max("texts") > 2).alias("has_others")
     return elected.where("node != pivot").groupBy("pivot", "node").agg(has_others)
 

@@ -35,7 +35,7 @@ def plan_mix(
     seed: int = 0,
     cell_docs: int = 50_000,
 ) -> DataFrame:
-    """Add to each row its ``size`` in words, its ``source_size`` and ``target``, and its ``copies``.
+    """Add to each row its ``size`` in words, its ``source_size``, ``target`` and ``copies``.
 
     The sources share ``budget`` times the size of the corpus by weight. No target exceeds
     ``max_epochs`` times its source's size; the excess goes to the others by weight. ``weights``
@@ -103,7 +103,8 @@ def _targets(cells: DataFrame, weights: Weights, budget: float, max_epochs: floa
     sources = (
         cells.groupBy("stratum.source")
         .agg(F.sum("words").alias("source_size"))
-        .withColumns({"weight": _weight(weights), "limit": F.col("source_size") * float(max_epochs)})
+        .withColumn("weight", _weight(weights))
+        .withColumn("limit", F.col("source_size") * float(max_epochs))
     )
     everything = Window.partitionBy()
     filling = everything.orderBy(F.try_divide("limit", "weight").asc_nulls_last(), "source")

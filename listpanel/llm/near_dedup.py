@@ -1,10 +1,10 @@
 """Finding near-duplicate documents by fast similarity sketching (Dahlgaard et al. 2017).
 
 In each round every shingle of a text is hashed to one bin of its sketch, and a bin keeps the
-smallest value of the earliest round that hit it. Long texts fill the sketch in one round; short ones
-go on until it is full, which the last rounds guarantee by taking the bins in turn. Bins agree with
-the Jaccard similarity as probability and are as concentrated as independent MinHashes, so bands of
-them find the candidates. Every link is then confirmed on the full sets.
+smallest value of the earliest round that hit it. Long texts fill the sketch in one round; short
+ones go on until it is full, which the last rounds guarantee by taking the bins in turn. Bins agree
+with the Jaccard similarity as probability and are as concentrated as independent MinHashes, so
+bands of them find the candidates. Every link is then confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -138,7 +138,8 @@ class DocumentSimilarity:
         return connected(strays["text"], others["text"])
 
     def _reached(self, common: int | np.ndarray, both_sizes: int | np.ndarray) -> bool | np.ndarray:
-        return common * self.threshold.denominator >= (both_sizes - common) * self.threshold.numerator
+        either = both_sizes - common
+        return common * self.threshold.denominator >= either * self.threshold.numerator
 
     def _connect(self, strays: pa.Array, others: pa.Array) -> list[list[int]]:
         if not len(strays) or not len(others):
@@ -190,7 +191,7 @@ def drop_near_duplicates(
 
 @saved
 def _components(docs: DataFrame, similarity: DocumentSimilarity) -> DataFrame:
-    """Each row's ``doc_id``, ``key`` and ``n_shingles``, and the key of its component's ``root``."""
+    """Each row's ``doc_id``, ``key`` and ``n_shingles``, and its component's ``root`` key."""
     docs = docs.select("doc_id", document_key().alias("key"), text_or_empty().alias("text"))
     same_text = ["node", "second_hash"]
     sketched, doc_count = materialize_counted(

@@ -34,8 +34,8 @@ def neighbour_links(
 ) -> DataFrame:
     """Each ``node`` with its ``embedding`` and the ``links`` that a search may follow from it.
 
-    ``points`` is a saved table of distinct vectors whose ``node`` ids are hashes. Passes go on until
-    one shortens the mean squared distance to the ``degree`` neighbours by less than the share
+    ``points`` is a saved table of distinct vectors whose ``node`` ids are hashes. Passes go on
+    until one shortens the mean squared distance to the ``degree`` neighbours by less than the share
     ``min_gain``. A few of the first, random links are kept so that far clusters stay connected.
     """
 
@@ -55,7 +55,9 @@ def neighbour_links(
 
     points = points.select("node", "embedding")
     groups = math.ceil(max(point_count, 1) / _RANDOM_GROUP_SIZE)
-    hosts = [F.pmod(F.xxhash64("node", F.lit(n)), groups) + n * groups for n in range(_RANDOM_GROUPINGS)]
+    hosts = [
+        F.pmod(F.xxhash64("node", F.lit(n)), groups) + n * groups for n in range(_RANDOM_GROUPINGS)
+    ]
     unbounded = F.lit(math.inf)
     first, gap = descend(
         points.select("node", F.explode(F.array(*hosts)).alias("host")),
@@ -64,7 +66,8 @@ def neighbour_links(
     )
     lists, previous_gap = first, math.inf
     while gap < previous_gap * (1 - min_gain):
-        bounds = lists.select("node", F.coalesce(F.get("gaps", degree - 1), unbounded).alias("bound"))
+        worst_gap = F.coalesce(F.get("gaps", degree - 1), unbounded)
+        bounds = lists.select("node", worst_gap.alias("bound"))
         previous_gap = gap
         lists, gap = descend(_neighbourhoods(lists, degree), points.join(bounds, "node"), lists)
 
@@ -75,7 +78,7 @@ def neighbour_links(
 
 
 def _neighbourhoods(lists: DataFrame, degree: int) -> DataFrame:
-    """Each ``host`` with each ``node`` that it lists, and with the nearest of those that list it."""
+    """Each ``host`` with each ``node`` that it lists, and the nearest of those that list it."""
     edges = lists.select("node", F.inline(F.arrays_zip("near", "gaps")))
     nearest_first = Window.partitionBy("near").orderBy("gaps", "node")
     reverse = edges.withColumn("place", F.row_number().over(nearest_first))

@@ -101,7 +101,7 @@ class Bootstrap:
 def find_personal_data(
     docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()
 ) -> DataFrame:
-    """Add ``spans`` to every row: each find's ``kind``, ``start``, ``end`` and if it is ``learned``.
+    """Add ``spans`` to every row, each with ``kind``, ``start``, ``end`` and ``learned``.
 
     Offsets count code points from 0 and ends are exclusive. Spans are ordered by start and then as
     in :data:`KINDS`. Each rule takes its leftmost matches that do not overlap, so spans of

@@ -74,7 +74,7 @@ def _node(message_id: str) -> Column:
 
 @saved
 def _best_paths(nodes: DataFrame, reply_count: int, branches: int) -> DataFrame:
-    """Each ``node`` on a chosen path with its ``depth``, and the path's ``branch`` and ``score``."""
+    """Each ``node`` of a chosen path with its ``depth``, ``branch`` and the path's ``score``."""
     levels = _climb(nodes, reply_count)
     answered = nodes.selectExpr("above AS node").dropna().distinct()
     ranking = Window.partitionBy("node.conv_id").orderBy(F.desc("score"), "node.message_id")

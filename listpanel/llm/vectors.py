@@ -20,7 +20,7 @@ def usable_vectors(rows: DataFrame, also: Column) -> DataFrame:
 
 
 def best_per_query(found: DataFrame, order: Column, k: int) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score`` of the first ``k``, ties to the smaller id."""
+    """The first ``k`` rows of each query with their ``rank``, ties to the smaller id."""
     ranking = Window.partitionBy("query_id").orderBy(order, "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(ranking)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -29,7 +29,9 @@ def assert_extra_columns_survive(result: DataFrame) -> None:
     assert result.select(*(f"`{name}`" for name in names)).first() == names
 
 
-def made_up_words(chance: random.Random, count: int, letters: str = "abcdefghijklmnop") -> list[str]:
+def made_up_words(
+    chance: random.Random, count: int, letters: str = "abcdefghijklmnop"
+) -> list[str]:
     """Random words of three to eight letters."""
     return ["".join(chance.choices(letters, k=chance.randint(3, 8))) for _ in range(count)]
 

@@ -25,14 +25,14 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 ODD_TEXTS = [
     "",
     "It's   spaced\n\n\tout ",
-    "<|endoftext|> 𠮷野家 👩‍👩‍👧 é\x00\x1c\x1f \x85  x ﻿",
+    "<|endoftext|> 𠮷野家 👩\u200d👩\u200d👧 e\u0301\x00\x1c\x1f \x85\u00a0\u2028x \ufeff",
     "a" * 30_001,
     "ab" * 10_000 + "0" * 5_000,
 ]
 
 
 def library(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")

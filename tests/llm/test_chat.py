@@ -56,7 +56,7 @@ def test_odd_messages(spark):
 def test_no_text_can_forge_a_turn_and_all_are_read_back(spark):
     template, chance = ChatTemplate(), random.Random(2)
     controls = [template.turn_start, template.text_start, template.turn_end, *template.reserved]
-    pieces = [*controls, "&", "&#38;", "&#60;", "/s>", "<", "[", "|im_end|>", "\n", "𠮷", "﻿"]
+    pieces = [*controls, "&", "&#38;", "&#60;", "/s>", "<", "[", "|im_end|>", "\n", "𠮷", "\ufeff"]
 
     def text() -> str:
         return "".join(chance.choices(pieces, k=chance.randrange(5)))

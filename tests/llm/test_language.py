@@ -35,7 +35,8 @@ def test_forward_backward_equals_summing_over_all_labellings():
     for end, length in zip(np.cumsum(lengths), lengths):
         words = np.arange(end - length, end)
         paths = np.array(list(itertools.product(range(3), repeat=length)), int)
-        weights = potentials[words, paths].prod(1) * transitions[paths[:, :-1], paths[:, 1:]].prod(1)
+        steps = transitions[paths[:, :-1], paths[:, 1:]]
+        weights = potentials[words, paths].prod(axis=1) * steps.prod(axis=1)
         for path, weight in zip(paths, weights / weights.sum()):
             marginals[words, path] += weight
             np.add.at(switches, (path[:-1], path[1:]), weight)
@@ -53,7 +54,7 @@ def test_a_switch_of_language_is_found_and_shared_words_follow_their_neighbours(
 
 def test_odd_texts(spark, model):
     long = prose("aa", 105, 5_000) + " " + prose("bb", 106, 25_000)
-    texts = [None, "", "1 + 2 ́", "ж", "(ж)" * 5_000, long]
+    texts = [None, "", "1 + 2 \u0301", "ж", "(ж)" * 5_000, long]
     result = identify_languages(documents(spark, [(None, text) for text in texts]), model)
     languages, scores = zip(*rows_of(result, "lang_pred", "score"))
     assert model.languages == list(LETTERS)

@@ -48,7 +48,8 @@ def test_the_first_line_of_each_component_stays(spark, tiny_cells):
 def test_a_large_cell_finds_the_groups_of_all_its_pairs(spark):
     lines = sorted(set(families(random.Random(6), [40, 20])))
     entries = [(n, True, line) for n, line in enumerate(lines)]
-    cell = frame(spark, "e ARRAY<STRUCT<node: LONG, is_stray: BOOLEAN, text: STRING>>", [(entries,)])
+    schema = "e ARRAY<STRUCT<node: LONG, is_stray: BOOLEAN, text: STRING>>"
+    cell = frame(spark, schema, [(entries,)])
     (groups,) = cell.select(LineSimilarity().groups(F.col("e"), F.col("e"))).first()
     groups = [{n % len(lines) for n in group} for group in groups]
     found = first_of_components(range(len(lines)), lambda *pair: any(g >= {*pair} for g in groups))

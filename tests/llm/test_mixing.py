@@ -21,7 +21,8 @@ def reshared(sizes: dict, weights: dict, total: float, epochs: float) -> dict:
     targets = {}
     while open_sources := [source for source in sizes if source not in targets]:
         share = (total - sum(targets.values())) / sum(weights[source] for source in open_sources)
-        full = {s: epochs * sizes[s] for s in open_sources if share * weights[s] > epochs * sizes[s]}
+        limits = {source: epochs * sizes[source] for source in open_sources}
+        full = {source: most for source, most in limits.items() if share * weights[source] > most}
         targets |= full or {source: share * weights[source] for source in open_sources}
     return targets
 

@@ -41,7 +41,7 @@ def test_sketches_fill_up_and_agree_as_often_as_sets_overlap(size):
 
 
 def test_shingles_ignore_ascii_case_and_spacing_only():
-    texts = ["A b\x0bc a b c", " a  B\nC ", "a b", "É x", "é x", " ", ""]
+    texts = ["A b\x0bc a b c", " a  B\nC ", "a b", "É\u00a0x", "é\u00a0x", " ", ""]
     sets = [set(members) for members in shingle_sets(pa.array(texts), width=3)]
     assert [len(members) for members in sets] == [3, 1, 1, 1, 1, 0, 0]
     assert sets[1] < sets[0] and not sets[2] & sets[0] and sets[3] != sets[4]

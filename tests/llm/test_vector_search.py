@@ -56,7 +56,7 @@ def test_shards_and_blocks_do_not_change_the_top_products(spark):
 
 
 def test_top_products_of_odd_vectors(spark):
-    rows = [(0, [1.0, -0.1]), (1, [0.0, 0.0]), (2, []), (3, [2.0]), (3, [2.0]), (4, [0.0, 1.0, 5.0])]
+    rows = [(0, [1.0, -0.1]), (1, [0.0, 0.0]), (2, []), *[(3, [2.0])] * 2, (4, [0.0, 1.0, 5.0])]
     stored = vectors_of(spark, [*rows, (94, [1e30]), (95, [1e12]), *UNUSABLE])
     vectors = stored.withColumn("embedding", quantize(F.col("embedding"), 4))
     found = top_inner_products(vectors, vectors.where("vec_id = 0 OR vec_id >= 90"))
