@@ -125,7 +125,8 @@ class Calendar:
         """The set that a calendar with only some of these dates stored in a column."""
         stored, nothing = fewer.unpack(packed), F.lit(0).cast("long")
         if self.dates[: len(fewer)] == fewer.dates:
-            return DateSet([*stored.words, *[nothing] * (len(self._word_starts) - len(stored.words))])
+            added_words = len(self._word_starts) - len(stored.words)
+            return DateSet([*stored.words, *[nothing] * added_words])
         words = [nothing] * len(self._word_starts)
         for position, day in enumerate(fewer.dates):
             word, bit = divmod(self.dates.index(day), _WORD_BITS)

@@ -1,8 +1,8 @@
 """The CSV dialect of the publisher's files, and what makes a record unreadable.
 
 Quotes are escaped by doubling, and backslashes are ordinary. Records are parsed with string
-functions, because Spark's CSV parser fails on very wide records and reads some characters, such as a
-byte-order mark, differently at the start of a partition.
+functions, because Spark's CSV parser fails on very wide records and reads some characters, such as
+a byte-order mark, differently at the start of a partition.
 """
 
 from __future__ import annotations

@@ -75,7 +75,7 @@ def delisting_risk(
         weightCol="weight", regParam=_PRIOR_EXITS / totals.weight, standardization=False, tol=1e-9
     ).fit(encoding.transform(training))
 
-    # One row per coefficient, of which the driver holds all anyway.
+    # One row per coefficient, so no larger than the model.
     effects = history.sparkSession.createDataFrame(
         pa.table({"trait": traits, "effect": model.coefficients.toArray()})
     )

@@ -177,13 +177,15 @@ def _similarity_keys(names: DataFrame) -> DataFrame:
         "explode(array(name, near_name)) AS letters", "name || '|' || near_name AS stem"
     )
     two_edits = balanced_join(long_names, materialize(couples), ["letters"])
-    one_edit = names.where(F.length("letters") <= _TWO_EDIT_LENGTH).selectExpr(
-        "*", "explode(sequence(1, length(letters) + 1)) AS gap"
+    one_edit = (
+        names.where(F.length("letters") <= _TWO_EDIT_LENGTH)
+        .selectExpr("*", "explode(sequence(1, length(letters) + 1)) AS gap")
+        .selectExpr("*", "overlay(letters, '', gap, 1) AS stem")
     )
     stems = stack(
         [
             two_edits.selectExpr("*", "'similar' AS kind"),
-            one_edit.selectExpr("*", "overlay(letters, '', gap, 1) AS stem", "'similar_short' AS kind"),
+            one_edit.selectExpr("*", "'similar_short' AS kind"),
         ]
     )
     similar = stems.selectExpr(
@@ -213,7 +215,8 @@ def _identities(holders: DataFrame) -> DataFrame:
 def _without_similarity_chains(edges: DataFrame) -> DataFrame:
     """Let an entity follow one similar name only, to an entity that follows none itself."""
     is_similarity = F.col("rule").startswith("similar")
-    best = F.max(F.struct("trust", F.bitwise_not("dst").alias("nearness"), "dst", "rule")).alias("best")
+    smaller_first = F.bitwise_not("dst").alias("smaller_first")
+    best = F.max(F.struct("trust", smaller_first, "dst", "rule")).alias("best")
     followed = edges.where(is_similarity).groupBy("src").agg(best)
     stars = followed.select("src", "best.dst", "best.rule", "best.trust").join(
         followed.selectExpr("src AS dst"), "dst", "left_anti"

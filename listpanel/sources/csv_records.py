@@ -16,7 +16,7 @@ _SPLIT = ["file", "split"]
 
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The ``record_text`` of each record, ended by LF or CR LF, and if it ``is_first`` in its file."""
+    """Each ``record_text``, ended by LF or CR LF, and whether it ``is_first`` in its file."""
     lines = materialize(
         spark.read.text(path, lineSep="\n").select(
             F.xxhash64("_metadata.file_path").alias("file"),
@@ -33,7 +33,7 @@ def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("odd_before", F.sum("odd_lines").over(earlier_splits) - F.col("odd_lines"))
     )
     in_split = Window.partitionBy(*_SPLIT).orderBy("line")
-    # There is one small row per split, and the driver lists the splits anyway.
+    # There is one small row per split, which is less than Spark's own list of the splits.
     counted = lines.join(F.broadcast(splits), _SPLIT).withColumns(
         {
             "odd_so_far": F.col("odd_before") + F.sum("is_odd").over(in_split),

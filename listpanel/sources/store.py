@@ -103,7 +103,7 @@ class Store:
         return [folder for folder in self._written_folders(newest) if folder not in needed]
 
     def _written_folders(self, through: int) -> Iterator[str]:
-        """The folder of each table, or of each of its parts, written for releases up to a number."""
+        """The folder of each table, or of each part, written for the releases up to a number."""
         for table in self.path("").names():
             for name in self.path(table).names():
                 if (written := _TABLE_FOLDER.fullmatch(name)) and int(written[1]) <= through:

@@ -1,8 +1,9 @@
 """Arriving entities joined with the addresses that land within a day of them.
 
-A watermark would drop rows that come out of order, and an outer stream join would withhold an entity
-without addresses until next month's rows move it. So the job keeps the arrived rows by the day they
-landed, and joins each batch with the days around its own. Hot entities are found batch by batch.
+A watermark would drop rows that come out of order, and an outer stream join would withhold an
+entity without addresses until next month's rows move it. So the job keeps the arrived rows by the
+day they landed, and joins each batch with the days around its own. Hot entities are found batch by
+batch.
 """
 
 from __future__ import annotations

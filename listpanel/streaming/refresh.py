@@ -1,9 +1,9 @@
 """History and panel, kept current from feed rows that arrive in any order.
 
 A run that has only partly arrived shows false removals, and a merge cannot be undone. So the job
-keeps the distinct arrived rows, along with *settled* histories as of earlier runs. A batch goes back
-to the newest settled history before the runs it touches and merges forward from there. A provisional
-history is published but never built upon.
+keeps the distinct arrived rows, along with *settled* histories as of earlier runs. A batch goes
+back to the newest settled history before the runs it touches and merges forward from there. A
+provisional history is published but never built upon.
 
 Entities merge independently, so all these tables are divided into buckets of entities. A new run
 concerns every bucket. New rows of known runs rewrite only their own, and repeated rows none.
@@ -14,7 +14,6 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from listpanel.errors import MissingState

@@ -67,7 +67,8 @@ def test_sets_of_a_smaller_calendar_are_taken_over_by_date(spark, kept):
     calendar = weekly(130)
     sets, rows = sample_sets(spark, calendar[kept])
     moved = rows.select("id", calendar.take_over("seen", calendar[kept]).pack().alias("seen"))
-    members = moved.select("*", calendar.each()).where(calendar.unpack("seen").has(F.col("position")))
+    is_member = calendar.unpack("seen").has(F.col("position"))
+    members = moved.select("*", calendar.each()).where(is_member)
     expected = [(i, range(130)[kept][n]) for i, held in enumerate(sets) for n in held]
     assert_same_rows(members.select("id", "position"), expected)
 

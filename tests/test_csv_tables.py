@@ -75,7 +75,7 @@ def test_import_fails_on_an_unreadable_value(spark, tmp_path, record, message):
 
 def test_one_large_file_with_quoted_line_feeds_is_imported_by_many_tasks(spark, tmp_path):
     notes = ['"a",\n' * (n % 4) + "plain line\n" * (300 if n == 7 else 0) + "z" for n in range(200)]
-    records = [f"2024-01-31,,2024-01-31,{field_text(note)},1,A,,{n}" for n, note in enumerate(notes)]
+    records = [f"{RUN},,{RUN},{field_text(note)},1,A,,{n}" for n, note in enumerate(notes)]
     (tmp_path / "old.csv").write_text("\n".join([HEADER, *records]))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         history = csv_tables.read_history_csv(spark, str(tmp_path / "old.csv"))

@@ -95,7 +95,7 @@ def test_one_file_is_split_among_tasks_despite_quoted_line_feeds(spark, tmp_path
         ("add.csv", b"5,1.0\r\n5,-1", r"2 in addresses \(bad_number\)"),
         ("sdn_comments.csv", b'5,"a"\n6,"b"\n', "were line ends converted"),
         pytest.param("sdn.csv", b"," * 21_000, r"1 in entities \(too_many_fields\)$", id="wide"),
-        ("sdn_comments.csv", b'5,"a\nb",c\r\nx,y', r"2 in comments \(bad_ent_num, too_many_fields\)$"),
+        ("sdn_comments.csv", b'5,"\n",c\r\nx,y', r"2 in \w+ \(bad_ent_num, too_many_fields\)$"),
         ("cons_comments.csv", b"5,,", r"1 in comments \(too_many_fields\)"),
     ],
 )

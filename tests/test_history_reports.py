@@ -169,7 +169,10 @@ EXPECTED = {
         where="age_months IN (0, 4, 5) OR age_months >= 12",
     ),
     "listing_survival": Expected(
-        (GAZA, 31, 2, 1, 0.5), ("a", 365, 1, 1, 0.0), (None, 31, 3, 1, 2 / 3), (None, 365, 2, 1, 1 / 3)
+        (GAZA, 31, 2, 1, 0.5),
+        ("a", 365, 1, 1, 0.0),
+        (None, 31, 3, 1, 2 / 3),
+        (None, 365, 2, 1, 1 / 3),
     ),
 }
 

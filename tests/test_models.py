@@ -205,7 +205,7 @@ def test_resolution_uses_all_evidence_and_builds_no_contradictory_group(spark):
         expected.append((n, n if same_as is None else same_as))
         return n
 
-    # Passports show that misspelt names and aliases mean the same entity; the last couples have none.
+    # Passports show that misspelt names and aliases mean the same entity. The last ones have none.
     for k, letter in enumerate("BDFGKLMN"):
         papers = [f"Passport {kind}{k} (Arcadia)." if k < 7 else None for kind in "XY"]
         first = add(f"{letter * 9}OV", papers[0], alias=f"{letter * 12} HOLDING")

@@ -80,11 +80,12 @@ def test_one_entitys_snapshot_rows_are_made_by_many_tasks(spark):
 
 def test_one_entitys_payload_counts_over_48_runs_are_made_by_many_tasks(spark):
     runs = Calendar(RUN + datetime.timedelta(days=30 * n) for n in range(48))
-    bank = [{"ent_num": 1, "sdn_name": "BANK", "country": "A", "run_date": run} for run in runs.dates]
+    record = {"ent_num": 1, "sdn_name": "BANK", "country": "A"}
+    bank = [{**record, "run_date": run} for run in runs.dates]
     feeds = feeds_of(
         spark,
         entities=bank,
-        addresses=[{**row, "add_num": n} for n in range(400) for row in bank[n % 20 : 28 + n // 20]],
+        addresses=[{**r, "add_num": n} for n in range(400) for r in bank[n % 20 : 28 + n // 20]],
         aliases=[{**row, "alt_num": n} for n in range(20) for row in bank[n:]],
     )
     shuffled = {skew.CELL_ROWS_SETTING: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}

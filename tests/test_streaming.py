@@ -124,7 +124,7 @@ def arrive(spark, tmp_path):
     pq.write_table(arrow_table(HISTORY_COLUMNS, []), tmp_path / "prior_history.parquet")
 
     def land_entities(*numbers: int) -> DataFolder:
-        rows = [{"ent_num": n, "sdn_name": "X", "add_num": n, "country": "Arcadia"} for n in numbers]
+        rows = [{"ent_num": n, "sdn_name": "X", "add_num": n, "country": "A"} for n in numbers]
         for feed in FEEDS:
             folder = tmp_path / f"feed_{feed.name}.parquet"
             folder.mkdir(exist_ok=True)
