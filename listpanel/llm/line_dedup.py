@@ -8,9 +8,10 @@ union-find leaves the first line of each component.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -43,7 +44,9 @@ _SIGNATURE_SETTINGS = {
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
 }
 
-_PARITY_BLOCKS, _WORDS_PER_BLOCK = 4, 8
+# A shingle's place in a parity bitmap: the bits of its hash that choose a block, and a word in it.
+_BLOCK_CHOICES = range(0, 2048, 512)
+_WORD_CHOICES = range(0, 512, 64)
 _PARITY_PAYS_FROM = 8
 
 
@@ -127,13 +130,11 @@ class LineSimilarity:
     def _lines_match(self, stray: Column, other: Column) -> Column:
         """Compare the sets of two lines, unless a cheap lower bound on their difference decides."""
         a, b = stray["shingles"], other["shingles"]
-        words = range(_PARITY_BLOCKS * _WORDS_PER_BLOCK)
-        flips = [F.bit_count(stray["parity"][n].bitwiseXOR(other["parity"][n])) for n in words]
-        flipped = F.when(stray["parity"].isNotNull(), reduce(add, flips)).otherwise(0)
+        flipped = bind(stray["parity"], lambda own: bind(other["parity"], partial(_differing, own)))
         return (
             F.coalesce(stray["order"] < other["order"], F.lit(True))
             & self._allows(F.abs(F.size(a) - F.size(b)), a, b)
-            & self._allows(flipped, a, b)
+            & (stray["parity"].isNull() | self._allows(flipped, a, b))
             & self._allows(F.size(a) + F.size(b) - 2 * F.size(F.array_intersect(a, b)), a, b)
         )
 
@@ -141,25 +142,28 @@ class LineSimilarity:
 def _parity_bits(shingles: Column) -> Column:
     """A bitmap in which each shingle flips one bit. Sets differ at least as much as these do."""
 
-    def block(number: Column) -> Column:
-        own = F.filter(shingles, lambda h: F.pmod(F.shiftright(h, 16), _PARITY_BLOCKS) == number)
-        return bind(own, lambda own: F.transform(_below(_WORDS_PER_BLOCK), lambda n: word(own, n)))
+    def split(places: Column, choices: range, use: Callable[[Column], Column]) -> Column:
+        def chosen(choice: Column) -> Column:
+            return F.filter(places, lambda place: place.bitwiseAND(choices[-1]) == choice)
 
-    def word(own: Column, number: Column) -> Column:
-        def flip(bits: Column, h: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), low_bits(h)))
+        return F.transform(F.transform(F.lit(list(choices)), chosen), use)
 
-        own = F.filter(own, lambda h: F.pmod(F.shiftright(h, 8), _WORDS_PER_BLOCK) == number)
-        return F.aggregate(own, F.lit(0).cast("long"), flip)
+    def word(places: Column) -> Column:
+        zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+        return F.aggregate(
+            places, zero, lambda bits, at: bits.bitwiseXOR(F.call_function("shiftleft", one, at))
+        )
 
-    def low_bits(h: Column) -> Column:
-        return h.bitwiseAND(63).cast("int")
+    def block(places: Column) -> Column:
+        return split(places, _WORD_CHOICES, word)
 
-    return F.flatten(F.transform(_below(_PARITY_BLOCKS), block))
+    places = F.transform(shingles, lambda h: h.bitwiseAND(_BLOCK_CHOICES.stop - 1).cast("int"))
+    return bind(places, lambda places: F.flatten(split(places, _BLOCK_CHOICES, block)))
 
 
-def _below(count: int) -> Column:
-    return F.lit(list(range(count)))
+def _differing(bits: Column, other_bits: Column) -> Column:
+    words = range(len(_BLOCK_CHOICES) * len(_WORD_CHOICES))
+    return reduce(add, (F.bit_count(bits[n].bitwiseXOR(other_bits[n])) for n in words))
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -194,7 +198,8 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
 
 
 def _is_blank(line: Column) -> Column:
-    return ~line.rlike(r"\S")
+    """The first character decides for nearly all lines, which spares decoding them."""
+    return (F.ascii(line) <= ord(" ")) & ~line.rlike(r"\S")
 
 
 @saved
