@@ -3,11 +3,16 @@
 All queries walk the graph together. Each keeps a beam of the nearest nodes it has seen. In one hop
 it asks the shards for the distances of the nodes that the newcomers in its beam link to. It stops
 when a hop brings nothing into the leading part of the beam. Nothing large is broadcast.
+
+Larger collections need wider beams. So the recall of a few queries is measured against brute force,
+and the search is repeated with twice the beam while that falls short.
 """
 
 from __future__ import annotations
 
+import logging
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -22,6 +27,8 @@ from listpanel.llm.vectors import as_matrices, best_per_query, usable_vectors
 from listpanel.llm.words import lists_of
 from listpanel.sources.scratch import materialize_counted, materialize_measured
 
+logger = logging.getLogger(__name__)
+
 _ENTRY_POINTS = 64
 _LEADING_SHARE = 1 / 4
 _WALKS = (
@@ -34,13 +41,17 @@ _WALKS = (
 class GraphSearch:
     """The graph's ``degree``, the ``min_gain`` of a further pass over it, and the ``beam`` width.
 
-    A wider beam gives a higher recall; larger or less clustered collections need a wider one.
-    ``shard_rows`` nodes or ``block_rows`` queries are handled at a time.
+    The beam is widened until ``audited_queries`` of the queries reach ``min_recall``. If
+    ``max_beam`` is not enough, a warning is logged. ``shard_rows`` nodes or ``block_rows`` queries
+    are handled at a time.
     """
 
     degree: int = 24
     min_gain: float = 0.03
     beam: int = 256
+    max_beam: int = 16_384
+    min_recall: float = 0.91
+    audited_queries: int = 128
     shard_rows: int = 4_096
     block_rows: int = 64
 
@@ -60,7 +71,15 @@ def nearest_neighbours(
     shards = max(math.ceil(point_count / search.shard_rows), 1)
     graph = neighbour_links(points, point_count, shards, search.degree, search.min_gain)
     walks = _first_requests(usable_vectors(queries, is_nonzero), points)
-    reached = _walk(walks, graph, shards, max(search.beam, 4 * (k + 1)), search.block_rows)
+    width = max(search.beam, 4 * (k + 1))
+    while True:
+        reached = _walk(walks, graph, shards, width, search.block_rows)
+        recall = _audited_recall(reached, points, k, search.audited_queries)
+        if recall >= search.min_recall or width >= min(point_count, search.max_beam):
+            break
+        width *= 2
+    level = logging.INFO if recall >= search.min_recall else logging.WARNING
+    logger.log(level, "recall of %.3f with a beam of %d", recall, width)
     found = (
         reached.select("query_id", "query", F.explode(F.slice("beam", 1, 2 * k + 2)).alias("node"))
         .join(points, "node")
@@ -133,7 +152,31 @@ def _walk(
         )
         walks, walking = materialize_measured(advanced, F.count_if(is_walking))
         ended.append(walks.where(~is_walking))
-    return reduce(DataFrame.union, ended).select("query_id", "query", "beam")
+    return reduce(DataFrame.union, ended).select("query_id", "query", "beam", "gaps")
+
+
+def _audited_recall(reached: DataFrame, points: DataFrame, k: int, query_count: int) -> float:
+    """The share of some queries' first ``k`` finds that fewer than ``k`` of all points beat.
+
+    A query's own vector is found for free, and counts on neither side.
+    """
+    gaps = F.slice(F.filter("gaps", lambda gap: gap > 0), 1, k).alias("gaps")
+    audited = reached.orderBy(F.xxhash64("query_id")).limit(query_count).select("query", gaps)
+    audited = audited.toArrow()
+
+    def count_nearer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors, queries = as_matrices(batch["embedding"], audited["query"], dtype=np.float64)
+            nearer = [np.empty(0, np.int64)]
+            for query, found in zip(queries, audited["gaps"].to_pylist()):
+                squares = np.square(vectors - query).sum(axis=1)
+                nearer.append(np.searchsorted(np.sort(squares[squares > 0]), found))
+            counts = np.concatenate(nearer)
+            yield pa.record_batch({"find": np.arange(len(counts)), "nearer": counts})
+
+    counted = points.select("embedding").mapInArrow(count_nearer, "find long, nearer long")
+    hits = counted.groupBy("find").agg((F.sum("nearer") < k).cast("double").alias("hit"))
+    return hits.select(F.coalesce(F.avg("hit"), F.lit(1.0))).first()[0]
 
 
 def _answer(shard: pa.Table, requests: pa.Table, most: int) -> pa.Table:

@@ -86,6 +86,18 @@ def test_graph_search_recall_with_clusters_and_a_large_group_of_copies(spark):
     assert np.mean([n in best[own] for own, _, n, _ in rows]) >= 0.95
 
 
+def test_the_beam_widens_until_the_measured_recall_is_enough(spark, caplog):
+    matrix = np.random.default_rng(3).normal(size=(1_000, 48))
+    vectors = vectors_of(spark, enumerate(matrix.tolist()))
+    with caplog.at_level("INFO", logger="listpanel.llm.graph_search"):
+        search = GraphSearch(degree=6, beam=44)
+        rows = rows_of(nearest_neighbours(vectors, vectors.where("vec_id < 40"), search=search))
+    best = [np.argsort(np.linalg.norm(matrix - query, axis=1))[1:11] for query in matrix[:40]]
+    recall, beam = caplog.records[-1].args
+    assert beam > 44 and recall >= search.min_recall
+    assert recall == pytest.approx(np.mean([n in best[own] for own, _, n, _ in rows]))
+
+
 def test_neighbours_of_odd_vectors(spark):
     rows = [(0, [3.0, 0.0]), (1, [3.0, 4.0]), (1, [3.0, 4.0]), (2, [3.0]), (3, [3.0, -4.0])]
     vectors = vectors_of(spark, [*rows, (94, [0.0, -0.0]), (95, []), *UNUSABLE], "FLOAT")
