@@ -21,12 +21,16 @@ from listpanel.operators.skew import crowded_keys
 from listpanel.sources.scratch import materialize_measured
 
 _LISTS = "node long, near array<long>, gaps array<double>"
+_OFFERS = "shard long, owners array<long>, near array<long>, gaps array<double>"
 _RANDOM_GROUPINGS = 4
 _RANDOM_GROUP_SIZE = 32
 _OFFERS_PER_MEETING = 6
 _LONG_LINKS = 2
 _MEETINGS_AT_ONCE = 128
 
+# Aligned arrays of nodes, their neighbours, and the squared distances between them.
+Edges = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @saved
 def neighbour_links(
@@ -40,16 +44,23 @@ def neighbour_links(
     """
 
     def descend(meetings: DataFrame, members: DataFrame, known: DataFrame | None) -> tuple:
-        invited = meetings.groupBy("node", F.pmod("host", F.lit(shards)).alias("shard")).agg(
-            F.collect_set("host").alias("hosts")
+        guests = (
+            crowded_keys(meetings, ["node"], point_count)
+            .lookup(meetings, members)
+            .groupBy("node", F.pmod("host", F.lit(shards)).alias("shard"))
+            .agg(
+                F.collect_set("host").alias("hosts"),
+                *(F.first(name).alias(name) for name in ("embedding", "bound")),
+            )
         )
-        guests = crowded_keys(invited, ["node"], shards).lookup(invited, members)
-        offers = guests.groupBy("shard").applyInArrow(lambda rows: _meet(rows, degree), _LISTS)
-        lists = (
-            (offers if known is None else offers.union(known))
-            .groupBy(F.pmod("node", F.lit(shards)))
-            .applyInArrow(lambda rows: _merge(rows, degree), _LISTS)
+        offers = guests.groupBy("shard").applyInArrow(
+            lambda rows: _by_shard(*_meet(rows, degree), shards), _OFFERS
         )
+        if known is not None:
+            owners = F.array_repeat("node", F.size("near"))
+            shard = F.pmod("node", F.lit(shards))
+            offers = offers.union(known.select(shard, owners, "near", "gaps"))
+        lists = offers.groupBy("shard").applyInArrow(lambda rows: _merge(rows, degree), _LISTS)
         total = F.sum(F.aggregate("gaps", F.lit(0.0), lambda a, b: a + b))
         return materialize_measured(lists, F.coalesce(total / F.sum(F.size("gaps")), F.lit(0.0)))
 
@@ -87,7 +98,7 @@ def _neighbourhoods(lists: DataFrame, degree: int) -> DataFrame:
     )
 
 
-def _meet(guests: pa.Table, degree: int) -> pa.Table:
+def _meet(guests: pa.Table, degree: int) -> Edges:
     """The nearest others that each node meets at the hosts of one shard, if within its bound."""
     guests = guests.sort_by("node")
     (vectors,) = as_matrices(guests["embedding"], dtype=np.float64)
@@ -111,22 +122,32 @@ def _meet(guests: pa.Table, degree: int) -> pa.Table:
     return _nearest(guests["node"].to_numpy(), *map(np.concatenate, zip(*offers)), degree)
 
 
-def _merge(lists: pa.Table, degree: int) -> pa.Table:
-    rows, near = flattened(lists["near"])
-    nodes, codes = np.unique(np.concatenate([lists["node"].to_numpy(), near]), return_inverse=True)
-    return _nearest(nodes, codes[rows], codes[len(lists) :], flattened(lists["gaps"])[1], degree)
+def _by_shard(owners: np.ndarray, near: np.ndarray, gaps: np.ndarray, shards: int) -> pa.Table:
+    """Edges packed into one row for each shard that holds some of their owners."""
+    order = np.argsort(owners % shards, kind="stable")
+    targets, counts = np.unique(owners % shards, return_counts=True)
+    packed = (lists_of(values[order], counts) for values in (owners, near, gaps))
+    return pa.table([targets, *packed], ["shard", "owners", "near", "gaps"])
+
+
+def _merge(offers: pa.Table, degree: int) -> pa.Table:
+    """The list of each node of a shard, from all that it knew and was offered."""
+    owners, near, gaps = (flattened(offers[name])[1] for name in ("owners", "near", "gaps"))
+    nodes, codes = np.unique(np.concatenate([owners, near]), return_inverse=True)
+    owners, near, gaps = _nearest(nodes, *np.split(codes, 2), gaps, degree)
+    listed, counts = np.unique(owners, return_counts=True)
+    lists = {"node": listed, "near": lists_of(near, counts), "gaps": lists_of(gaps, counts)}
+    return pa.table(lists)
 
 
 def _nearest(
     nodes: np.ndarray, owners: np.ndarray, others: np.ndarray, gaps: np.ndarray, degree: int
-) -> pa.Table:
-    """The list of each owner's nearest distinct others. Both are positions in the sorted nodes."""
+) -> Edges:
+    """Each owner's nearest distinct others in order, given as positions in the sorted nodes."""
     pairs, codes = np.unique(owners * len(nodes) + others, return_inverse=True)
     least = np.full(len(pairs), np.inf)
     np.minimum.at(least, codes, gaps)
     owners, others = np.divmod(pairs, len(nodes))
     order = np.lexsort((least, owners))
     order = order[places_in_runs(owners[order]) < degree]
-    listed, counts = np.unique(owners[order], return_counts=True)
-    near, gaps = lists_of(nodes[others[order]], counts), lists_of(least[order], counts)
-    return pa.table({"node": nodes[listed], "near": near, "gaps": gaps})
+    return nodes[owners[order]], nodes[others[order]], least[order]
