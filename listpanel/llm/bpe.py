@@ -1,7 +1,8 @@
 """Byte-level byte-pair encoding and decoding with a given vocabulary of ranks.
 
 Both directions are column functions, so they run where the texts are and need no shuffle. The
-vocabulary is a fixed file and is broadcast once.
+vocabulary is a fixed file and is broadcast once. Each row is handled alone and whole, whatever its
+length, its other columns or the other rows.
 """
 
 from __future__ import annotations

@@ -117,7 +117,8 @@ def format_chats(
     Returns ``conv_id``, ``branch``, ``score``, the ``formatted`` text, and ``loss_spans``: the
     ``start`` and exclusive ``end``, in code points, of each text of a trained role. An empty text
     keeps its turn and its span. :func:`~listpanel.llm.reply_trees.best_branches` describes the
-    messages and what becomes of nulls, repeats and ties. Other columns are ignored.
+    messages and what becomes of nulls, repeats and ties. No text is shortened. Other columns are
+    ignored, and an empty table gives an empty one.
     """
     paths = best_branches(messages, branches)
     rendered = paths.withColumn("rendered", template.render(F.col("turns")))

@@ -64,7 +64,8 @@ def nearest_neighbours(
     Both tables have ``vec_id`` and ``embedding``. The score is the exact Euclidean distance, ties
     go to the smaller id, and a query never finds its own id. Vectors that are null or zero, hold a
     null or non-finite number or have no id take no part. Shorter vectors count as filled up with
-    zeros, and of several with one id the smallest counts. Other columns are ignored.
+    zeros, and of several with one id the smallest counts. Other columns are ignored. If either
+    table is empty, so is the result.
     """
     is_nonzero = F.exists("embedding", lambda x: x != 0)
     points, point_count = materialize_counted(_points(usable_vectors(vectors, is_nonzero), k))

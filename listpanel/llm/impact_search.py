@@ -90,7 +90,8 @@ def top_inner_products(
     Both tables have ``vec_id`` and an ``embedding`` of integers. Ties go to the smaller id, and a
     query never finds its own id. Vectors that are null, hold a null, have no id or are so long that
     a score might overflow take no part. Shorter vectors count as filled up with zeros, and of
-    several with one id the smallest counts. Other columns are ignored.
+    several with one id the smallest counts. Other columns are ignored. If either table is empty,
+    so is the result.
     """
     length = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     shards = max(math.ceil(vectors.count() / shard_rows), 1)

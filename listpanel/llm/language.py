@@ -185,7 +185,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``lang_pred`` is the language with the largest expected share of the words, ties to the first by
     name, and ``score`` is that share. ``lang_spans`` lists the runs of one language, counted in
-    words that have a letter. A null text or one without letters is ``und``, with score 0.
+    words that have a letter. A null text or one without letters is ``und``, with score 0. Equal
+    texts get equal results. Other columns stay, and an empty table gives an empty one.
     """
     shared = ship(docs.sparkSession, model)
     slice_bytes = min(SLICE_BYTES, 4 * SLICE_BYTES // len(model.languages))

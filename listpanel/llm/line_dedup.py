@@ -40,7 +40,7 @@ _BINS = 8
 # level, Spark's hash aggregation keeps all of them in its fast generated map.
 _SIGNATURE_TASKS_PER_PARTITION = 4
 _SIGNATURE_SETTINGS = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
 }
 
@@ -172,7 +172,8 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     Lines end at line feeds and are compared without their outer spaces. Of each component of
     similar lines, within and across documents, the first by ``doc_id`` and position stays as it was
     written. Blank lines always stay, and so do null and empty texts, which count no lines. Null ids
-    come last. Rows that repeat both id and text are one document and all get its result.
+    come last. Rows that repeat both id and text are one document and all get its result. Lines of
+    any length are compared whole. Other columns stay, and an empty table gives an empty one.
     """
     rows, text = set_aside(docs, key=document_key()), input_column(docs, "text")
     kept = _kept_lines(rows.select("key", text.alias("text")), similarity)

@@ -46,6 +46,7 @@ def plan_mix(
     are null or wordless get no copy, and repeated rows are documents of their own. The result
     depends on the rows and the ``seed`` but not on their order. A source's line is cut into cells
     of about ``cell_docs`` documents, which are numbered apart, so no task holds a whole source.
+    Texts of any length are counted whole. Other columns stay. An empty table gives an empty one.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")

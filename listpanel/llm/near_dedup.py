@@ -170,7 +170,8 @@ def near_duplicates(
 
     ``component_id`` is the smallest id that a chain of similar texts reaches, and that document is
     kept. A null or wordless text has no shingle and is linked with nothing. Rows with the same id
-    are linked only through their texts, and a null id counts as the largest.
+    are linked only through their texts, and a null id counts as the largest. Texts of any length
+    are compared whole. Other columns are ignored, and an empty table gives an empty one.
     """
     return _components(docs, similarity).select(
         "doc_id",

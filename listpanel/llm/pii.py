@@ -109,6 +109,7 @@ def find_personal_data(
     after ``likely_``. ``seeds`` may add known identifiers as ``kind`` and ``value``, of any kinds.
 
     A null or empty text has no span. Copies of a text get the same spans and teach nothing more.
+    Texts of any length are searched whole. Other columns stay. An empty table gives an empty one.
     """
     text = F.coalesce("text", F.lit(""))
     rows = set_aside(docs, key=document_key(), text=text)

@@ -105,7 +105,8 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, to every row. It depends on the whole text and nothing else.
 
-    A null or wordless text gets the score of the model's bias.
+    A null or wordless text gets the score of the model's bias, and equal texts get equal scores.
+    Other columns stay, and an empty table gives an empty one.
     """
     return docs.withColumn("score", _score(docs, model))
 

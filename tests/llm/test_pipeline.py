@@ -48,7 +48,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(run):
     texts += [texts[0], f"{texts[0]}!\nsomething new", rewrapped, None, ""]
     rows = [(n, text, None, ["a", "b", None][n % 3], None) for n, text in enumerate(texts)]
     labels = [(n, int(n % 4 == 3)) for n in range(80)]
-    clean, unrepeated, distinct, mixed, encoded = run(rows + rows[2:3], labels)
+    long_without_id = (None, " ".join(made_up_words(chance, 20_000)), "xx", "c", -1)
+    clean, unrepeated, distinct, mixed, encoded = run([*rows, rows[2], long_without_id], labels)
 
     def ids(stage_rows) -> Counter:
         return Counter(row.doc_id for row in stage_rows)
@@ -57,8 +58,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(run):
     assert ids(clean) - ids(unrepeated) == {100: 1}
     assert [(r.text, r.n_chars) for r in unrepeated if r.doc_id == 101] == [("something new", 13)]
     assert ids(unrepeated) - ids(distinct) == {2: 1, 102: 1}
-    assert set(ids(mixed)) <= set(ids(distinct)) - {103, 104} and max(ids(mixed).values()) == 2
-    assert len(mixed) == pytest.approx(1.5 * 76, abs=3)
+    # The long text makes the budget so large that the small sources reach their limit.
+    twice = Counter(dict.fromkeys(set(ids(distinct)) - {103, 104, None}, 2))
+    assert ids(mixed) in (twice + Counter([None]), twice + Counter([None, None]))
     assert ids(encoded) == ids(mixed)
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) > 0 for row in encoded)
 
