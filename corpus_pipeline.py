@@ -2,6 +2,10 @@
 
 Toxic documents go, repeated lines go, one document of each group of near copies stays, the sources
 are mixed to their target weights, and the mix is encoded. Each stage is saved before the next runs.
+
+Texts of any length are taken whole, and an empty corpus stays empty. Any column may hold nulls: a
+null id comes last and a null source is a source of its own. Repeated rows become one in the third
+stage. The first four stages keep all further columns, whatever their names.
 """
 
 from __future__ import annotations
