@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from listpanel.functions.text import fold
 from listpanel.operators import graph
 from listpanel.operators.feeds import stack
-from listpanel.operators.skew import balanced_join, lookup_join
+from listpanel.operators.skew import HotKeys, balanced_join, lookup_join
 from listpanel.session import shuffle_partitions
 from listpanel.sources.scratch import materialize, materialize_counted, materialize_measured
 
@@ -23,6 +23,9 @@ _BLOCKS = 8
 # A signature with more names than this is refined instead of being compared name by name.
 _CROWDED = 64
 
+# Hot probe signatures are estimated from a share of the names, which affects only the balance.
+_MEASURED_ONE_IN = 64
+
 
 def shared_name_groups(history: DataFrame) -> DataFrame:
     """Each entity with the group that chains of common names put it in, ignoring weak aliases."""
@@ -103,13 +106,16 @@ def _candidates(few: DataFrame, many: DataFrame, growths: Sequence[tuple[int, ..
     )
 
     def sharing_a_signature(left: DataFrame, right: DataFrame) -> DataFrame:
-        # Spark would take the signatures to be as small as the names, and might broadcast them.
-        right = right.selectExpr("signature", "id AS near_id").hint("merge")
-        return left.join(right, "signature").select("id", "near_id")
+        # Spark would take the probes to be as small as their names, and might broadcast them.
+        left = left.select("signature", "id").hint("merge")
+        some = left.where(F.pmod("id", F.lit(_MEASURED_ONE_IN)) == 0)
+        hot = HotKeys.measure(["signature"], {"rows": some}, cost=_MEASURED_ONE_IN)
+        matched = hot.lookup(left, right.selectExpr("signature", "id AS near_id"))
+        return matched.select("id", "near_id")
 
     found = []
     while True:
-        probes, indexed = _signatures(probes, growths), _signatures(indexed, [(0, 0)])
+        probes, indexed = _signatures(probes, growths), materialize(_signatures(indexed, [(0, 0)]))
         sizes = indexed.where(F.col("left_out") > MAX_EDITS).groupBy("signature").count()
         crowded, crowded_count = materialize_counted(sizes.where(F.col("count") > _CROWDED))
         if not crowded_count:

@@ -47,13 +47,17 @@ def build_panel(
     return with_period_labels(stocks_and_flows(flows, ["country"]))
 
 
-def flows_on_dates(periods: DataFrame, keys: Sequence[str], dates: Column) -> DataFrame:
+def flows_on_dates(
+    periods: DataFrame, keys: Sequence[str], dates: Column, weight: str = "1"
+) -> DataFrame:
     """Count the periods ``added`` and ``removed`` per key on each date of an array, zeros included.
 
     The counts of a key are gathered only after aggregation, when it has at most one per day.
+    ``weight`` may name a column that says how many periods a row stands for.
     """
+    size = f"bigint({weight})"
     events = periods.selectExpr(
-        *keys, "stack(2, add_date, 1, 0, removal_date, 0, 1) AS (day, added, removed)"
+        *keys, f"stack(2, add_date, {size}, 0L, removal_date, 0L, {size}) AS (day, added, removed)"
     )
     counts = F.struct(F.sum("added").alias("added"), F.sum("removed").alias("removed"))
     return (

@@ -56,7 +56,8 @@ def panel_vintages(merge: Merge, earlier_panel: DataFrame) -> DataFrame:
     known_from = F.lit([first_vintages[day] for day in dates.dates]).cast("array<int>")
     own_dates = F.filter(dates.array, lambda _, n: known_from[n] <= F.col("vintage_no"))
     keys = ["vintage_no", "country"]
-    panels = stocks_and_flows(flows_on_dates(_lifetimes_by_vintage(merge), keys, own_dates), keys)
+    flows = flows_on_dates(_lifetimes_by_vintage(merge), keys, own_dates, weight="count")
+    panels = stocks_and_flows(flows, keys)
 
     earlier = earlier_panel.selectExpr("-1 AS vintage_no", "country", "date", "levels")
     in_order = Window.partitionBy("country", "date").orderBy("vintage_no")
@@ -72,7 +73,7 @@ def panel_vintages(merge: Merge, earlier_panel: DataFrame) -> DataFrame:
 
 
 def _lifetimes_by_vintage(merge: Merge) -> DataFrame:
-    """A version gives an open lifetime until the run that closes it, and a closed one after."""
+    """Lifetimes, counted. A version's is open until the run that closes it, and closed after."""
     runs = merge.runs
     closed_from = F.when(F.isnotnull("removal_date"), F.coalesce("closed_in", F.lit(0)))
     closed = runs.since(closed_from)
@@ -91,6 +92,8 @@ def _lifetimes_by_vintage(merge: Merge) -> DataFrame:
         merge_dates(states, [*PAIR, "add_date", "removal_date"], runs)
         .withColumn("country", panel_country())
         .where("country IS NOT NULL")
+        .groupBy("country", "add_date", "removal_date", "seen")
+        .count()
         .select("*", runs.each("vintage"))
         .where(seen.has(F.col("position")))
         .withColumnRenamed("position", "vintage_no")
