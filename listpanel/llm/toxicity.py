@@ -20,14 +20,7 @@ from pyspark.sql import functions as F
 from listpanel.llm.columns import text_or_empty
 from listpanel.llm.learning import Adagrad, sample_per_class, softmax, sum_rows_by
 from listpanel.llm.shipping import ship
-from listpanel.llm.words import (
-    Spellings,
-    Words,
-    in_slices,
-    lists_of,
-    spans_to_positions,
-    split_words,
-)
+from listpanel.llm.words import Spellings, in_slices, lists_of, spans_to_positions, split_words
 from listpanel.sources.scratch import materialize_measured, scratch_scope
 
 _NGRAM_SIZES = range(3, 7)
@@ -37,6 +30,11 @@ _BAG_SLICE_BYTES = 1 << 20
 
 # Abuse is a few words in a hundred, so averages are taken per hundred words to be of order one.
 _AVERAGE_SCALE = 100.0
+
+# One mildly suspicious word must not dominate a very short text, or one that keeps repeating it.
+_NEUTRAL_WORDS = 20
+_MAX_WORD_SHARE = 0.02
+
 _STEPS = 600
 _BATCH_ROWS = 128
 _WEIGHT_DECAY = 1e-4
@@ -56,11 +54,10 @@ class ToxicityModel:
         # The softmax is linear, so each embedding can be projected before it is averaged.
         leaning = np.zeros((1 << _BUCKET_BITS) + 1, np.float32)
         leaning[self.buckets] = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
-        words = _words(texts)
-        spellings = Spellings(words.vocabulary)
-        at_character = sum(leaning[at] for at in spellings.ngrams(_NGRAM_SIZES, _BUCKET_BITS))
-        totals = words.sum_by_text(spellings.sum_by_word(at_character))
-        logits = totals * _word_share(words) + self.bias[1] - self.bias[0]
+        bags = _Bags(texts)
+        at_character = sum(leaning[at] for at in bags.spellings.ngrams(_NGRAM_SIZES, _BUCKET_BITS))
+        votes = bags.spellings.sum_by_word(at_character)[bags.codes] * bags.weights
+        logits = np.bincount(bags.owners, votes, len(texts)) + self.bias[1] - self.bias[0]
         return pa.array(0.5 + 0.5 * np.tanh(logits / 2))
 
 
@@ -126,12 +123,27 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     return toxicity(text_or_empty())
 
 
-def _words(texts: pa.Array) -> Words:
-    return split_words(texts, lambda words: pc.utf8_trim(pc.utf8_lower(words), _EDGE_MARKS))
+class _Bags:
+    """The distinct words of some texts: each one's text, code, and weight in the average."""
 
+    def __init__(self, texts: pa.Array) -> None:
+        words = split_words(texts, lambda found: pc.utf8_trim(pc.utf8_lower(found), _EDGE_MARKS))
+        keys, repeats = np.unique_counts(words.owners.astype(np.int64) << 32 | words.codes)
+        self.spellings = Spellings(words.vocabulary)
+        self.owners, self.codes = np.divmod(keys, 1 << 32)
+        lengths = words.counts[self.owners]
+        counted = np.minimum(repeats, 1 + _MAX_WORD_SHARE * lengths)
+        self.weights = _AVERAGE_SCALE * counted / (lengths + _NEUTRAL_WORDS)
 
-def _word_share(words: Words) -> np.ndarray:
-    return _AVERAGE_SCALE / np.maximum(words.counts, 1)
+    def subwords(self, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """All or the wanted n-grams of the words, as keys of text and bucket, and their weights."""
+        buckets = np.stack(list(self.spellings.ngrams(_NGRAM_SIZES, _BUCKET_BITS)), axis=1)
+        is_kept = buckets < 1 << _BUCKET_BITS if wanted is None else np.isin(buckets, wanted)
+        per_word = self.spellings.sum_by_word(is_kept.sum(axis=1))
+        sizes = per_word[self.codes]
+        positions = spans_to_positions((np.cumsum(per_word) - per_word)[self.codes], sizes)
+        keys = np.repeat(self.owners << _BUCKET_BITS, sizes) | buckets[is_kept][positions]
+        return keys, np.repeat(self.weights, sizes)
 
 
 def _examples(
@@ -157,23 +169,12 @@ def _examples(
     return examples, np.array(labelled, float), np.array(sampled, float)
 
 
-def _bags(words: Words, wanted: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Each text's distinct n-gram buckets, or the wanted ones, as (text, bucket, occurrences)."""
-    spellings = Spellings(words.vocabulary)
-    buckets = np.stack(list(spellings.ngrams(_NGRAM_SIZES, _BUCKET_BITS)), axis=1)
-    is_kept = buckets < 1 << _BUCKET_BITS if wanted is None else np.isin(buckets, wanted)
-    sizes = spellings.sum_by_word(is_kept.sum(axis=1))
-    positions = spans_to_positions((np.cumsum(sizes) - sizes)[words.codes], sizes[words.codes])
-    owners = np.repeat(words.owners.astype(np.int64) << _BUCKET_BITS, sizes[words.codes])
-    keys, occurrences = np.unique(owners | buckets[is_kept][positions], return_counts=True)
-    return keys >> _BUCKET_BITS, keys & ((1 << _BUCKET_BITS) - 1), occurrences
-
-
 def _telling_buckets(examples: DataFrame, sampled: np.ndarray, min_evidence: float) -> np.ndarray:
     """The sorted buckets whose presence in a text is tied to its label."""
 
     def present(texts: pa.Array) -> pa.Array:
-        owners, buckets, _ = _bags(_words(texts))
+        keys, _ = np.unique(_Bags(texts).subwords()[0], return_counts=True)
+        owners, buckets = np.divmod(keys, 1 << _BUCKET_BITS)
         return lists_of(buckets.astype(np.int32), np.bincount(owners, minlength=len(texts)))
 
     def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,10 +208,11 @@ def _telling_buckets(examples: DataFrame, sampled: np.ndarray, min_evidence: flo
 
 def _shares(texts: pa.Array, known: np.ndarray) -> pa.Array:
     """For each text, the weight in its average of each embedding that it uses."""
-    words = _words(texts)
-    owners, buckets, occurrences = _bags(words, known)
+    keys, weights = _Bags(texts).subwords(known)
+    keys, groups = np.unique(keys, return_inverse=True)
+    owners, buckets = np.divmod(keys, 1 << _BUCKET_BITS)
     subwords = np.searchsorted(known, buckets).astype(np.int32)
-    shares = (occurrences * _word_share(words)[owners]).astype(np.float32)
+    shares = np.bincount(groups, weights).astype(np.float32)
     entries = pa.StructArray.from_arrays([subwords, shares], ["subword", "share"])
     return lists_of(entries, np.bincount(owners, minlength=len(texts)))
 

@@ -46,10 +46,6 @@ class Words(NamedTuple):
     owners: np.ndarray
     counts: np.ndarray
 
-    def sum_by_text(self, value_of_word: np.ndarray) -> np.ndarray:
-        """For each text, the sum over its words of a value given for the vocabulary."""
-        return np.bincount(self.owners, value_of_word[self.codes], len(self.counts))
-
 
 def split_words(texts: pa.Array, normalize: Callable[[pa.Array], pa.Array]) -> Words:
     """Split at ASCII white space and normalise each distinct word. Empty words are left out."""

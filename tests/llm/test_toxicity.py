@@ -49,6 +49,11 @@ def test_odd_texts_get_a_score_and_the_end_of_a_long_one_counts(spark, model):
     assert_extra_columns_survive(scored)
 
 
+def test_repeating_a_faintly_similar_word_is_not_toxic_but_repeating_an_insult_is(spark, model):
+    texts = ["zwab " * 500, "zwab", "zwurstyvox " * 500]
+    assert rows_of(drop_toxic(documents(spark, enumerate(texts)), model), "doc_id") == [(0,), (1,)]
+
+
 def test_training_does_not_depend_on_partitioning(training, model):
     again = fit_toxicity(*(table.repartition(3) for table in training))
     assert np.array_equal(again.embeddings, model.embeddings)
