@@ -145,8 +145,8 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text of a batch."""
-        split, packed_ids = self._pattern.findall, self._pieces.__getitem__
-        packed = [b"".join(map(packed_ids, split(text))) for text in texts.to_pylist()]
+        split = (self._pattern.findall(text, concurrent=False) for text in texts.to_pylist())
+        packed = [b"".join(map(self._pieces.__getitem__, pieces)) for pieces in split]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return lists_of(ids, [len(row) // ids.itemsize for row in packed])
 
