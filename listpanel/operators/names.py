@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from listpanel.functions.text import fold
 from listpanel.operators import graph
 from listpanel.operators.feeds import stack
-from listpanel.operators.skew import HotKeys, balanced_join, lookup_join
+from listpanel.operators.skew import balanced_join, crowded_keys, lookup_join
 from listpanel.session import shuffle_partitions
 from listpanel.sources.scratch import materialize, materialize_counted, materialize_measured
 
@@ -109,7 +109,7 @@ def _candidates(few: DataFrame, many: DataFrame, growths: Sequence[tuple[int, ..
         # Spark would take the probes to be as small as their names, and might broadcast them.
         left = left.select("signature", "id").hint("merge")
         some = left.where(F.pmod("id", F.lit(_MEASURED_ONE_IN)) == 0)
-        hot = HotKeys.measure(["signature"], {"rows": some}, cost=_MEASURED_ONE_IN)
+        hot = crowded_keys(some, ["signature"], cost=_MEASURED_ONE_IN)
         matched = hot.lookup(left, right.selectExpr("signature", "id AS near_id"))
         return matched.select("id", "near_id")
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listpanel.session import shuffle_partitions
+from listpanel.sources.scratch import materialize_counted
 
 CELL_ROWS_SETTING = "spark.listpanel.cellRows"
 DEFAULT_CELL_ROWS = 100_000
@@ -64,17 +65,14 @@ class HotKeys:
     table: DataFrame | None = None
 
     @classmethod
-    def measure(cls, keys: Sequence[str], sides: Mapping[str, DataFrame], cost: int = 1) -> HotKeys:
-        """Find the hot keys with one job over the key columns of the named sides.
-
-        A joined row that is ``cost`` times as expensive as an ordinary one makes cells smaller.
-        """
+    def measure(cls, keys: Sequence[str], sides: Mapping[str, DataFrame]) -> HotKeys:
+        """Find the hot keys with one job over the key columns of the named sides."""
         tagged = reduce(
             DataFrame.union,
             (rows.selectExpr(*keys, f"{n} AS _side") for n, rows in enumerate(sides.values())),
         )
         spark = tagged.sparkSession
-        target = max(cell_rows(spark) // cost, 1)
+        target = cell_rows(spark)
         names = [_piece(side) for side in sides]
         sizes = [
             F.expr(f"greatest(count_if(_side = {n}), 1) AS {name}") for n, name in enumerate(names)
@@ -164,9 +162,27 @@ class HotKeys:
         return self.join(self.spread(rows, "rows"), table, how=how).drop(*self.pieces)
 
 
-def crowded_keys(rows: DataFrame, keys: Sequence[str], at_most: int | None = None) -> HotKeys:
-    """The hot keys of one table. If it is known to have ``at_most`` a few rows, no job is run."""
-    return _measure_unless_small(keys, {"rows": rows}, at_most)
+def crowded_keys(
+    rows: DataFrame, keys: Sequence[str], at_most: int | None = None, cost: int = 1
+) -> HotKeys:
+    """The hot keys of one table. If it is known to have ``at_most`` a few rows, no job is run.
+
+    Rows that each weigh as much as ``cost`` ordinary ones are cut into smaller pieces.
+    """
+    target = max(cell_rows(rows.sparkSession) // cost, 1)
+    if at_most is not None and at_most <= target:
+        return HotKeys(keys)
+    pieces = F.least(F.ceil(F.col("count") / target), F.lit(MAX_CELLS_PER_KEY)).cast("int")
+    table, key_count = materialize_counted(
+        rows.dropna(subset=list(keys))
+        .groupBy(*keys)
+        .count()
+        .where(F.col("count") > target)
+        .orderBy(F.desc("count"))
+        .limit(MAX_HOT_KEYS)
+        .select(*keys, pieces.alias(_piece("rows")))
+    )
+    return HotKeys(keys, table if key_count else None)
 
 
 def lookup_join(
@@ -187,7 +203,8 @@ def balanced_join(
 
     The keys of both are read twice, unless the result is known to have ``at_most`` a few rows.
     """
-    hot = _measure_unless_small(keys, {"left": left, "right": right}, at_most)
+    is_small = at_most is not None and at_most <= cell_rows(left.sparkSession)
+    hot = HotKeys(keys) if is_small else HotKeys.measure(keys, {"left": left, "right": right})
     return hot.join(hot.distribute(left, "left"), right, "right").drop(*hot.pieces)
 
 
@@ -195,12 +212,3 @@ def _will_be_broadcast(table: DataFrame) -> bool:
     """Whether Spark's estimate of the table's size is within the session's broadcast threshold."""
     threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
-def _measure_unless_small(
-    keys: Sequence[str], sides: Mapping[str, DataFrame], at_most: int | None
-) -> HotKeys:
-    spark = next(iter(sides.values())).sparkSession
-    if at_most is not None and at_most <= cell_rows(spark):
-        return HotKeys(keys)
-    return HotKeys.measure(keys, sides)
