@@ -28,13 +28,13 @@ from listpanel.llm.columns import (
 )
 from listpanel.llm.linking import similar_components
 from listpanel.llm.tables import saved
-from listpanel.llm.words import GOLDEN
 from listpanel.session import settings, shuffle_partitions
 from listpanel.sources.scratch import materialize
 
 # Shingles are dealt to so many bins by hash, and each bin supplies its share of the MinHashes, as
 # in one-permutation hashing. Every shingle still counts, but takes part in few minima.
 _BINS = 8
+_GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 
 # Minima take more room than the lines that they come from. With smaller tasks and a larger first
 # level, Spark's hash aggregation keeps all of them in its fast generated map.
@@ -255,7 +255,7 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     line = ["node", "size", "doc_id", "text_hash", "line"]
     # Flipping a mask's bits permutes hashes. Masks that lie far apart favour different shingles.
     per_bin = math.ceil(math.ceil(similarity.bands / (_BINS // 2)) * rows / 2)
-    masks = [n * int(GOLDEN) % 2**64 >> 2 for n in range(per_bin)]
+    masks = [int(n * _GOLDEN_RATIO % 1 * 2**62) for n in range(per_bin)]
     shingle = F.shiftrightunsigned(similarity.shingle_at(points, F.col("offset")), 2)
     minima = [F.min(F.col("shingle").bitwiseXOR(mask)) for mask in masks]
     by_bin = (

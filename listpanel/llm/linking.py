@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from listpanel.llm.tables import saved
 from listpanel.llm.union_find import union_find
-from listpanel.operators.skew import MAX_HOT_KEYS, HotKeys, cell_rows
+from listpanel.operators.skew import MAX_HOT_KEYS, HotKeys, cell_rows, crowded_keys
 from listpanel.session import shuffle_partitions
 from listpanel.sources.scratch import materialize
 
@@ -59,7 +59,7 @@ def similar_components(
     ``bands``. ``texts_of`` gives ``node``, a unique ``name`` and ``text`` for some of its rows.
     """
     pairs = _neighbourhoods(signatures)
-    hot = HotKeys.measure(["pivot"], {"rows": pairs}, cost=_VERIFICATION_COST)
+    hot = crowded_keys(pairs, ["pivot"], cost=_VERIFICATION_COST)
     wanted = pairs.selectExpr("stack(2, pivot, node) AS node").distinct()
     texts = materialize(texts_of(signatures.join(wanted, "node", "left_semi")))
 
