@@ -6,17 +6,18 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_SAMPLE_PARTS = 128
+
 
 def sample_per_class(rows: DataFrame, draw: Column, size: int) -> DataFrame:
-    """The ``size`` rows of each ``label`` with the smallest ``draw``, a hash of their content.
+    """At most ``size`` rows of each ``label``, chosen by ``draw``, a hash of their content.
 
-    Each class is first thinned in many parts, so a dominant one is never sorted by a single task.
+    A class is dealt to parts that each fill their share of the sample, so no task sees all of it.
     """
-    rows = rows.withColumn("_draw", draw)
-    for part in (F.pmod("_draw", F.lit(64)), F.lit(0)):
-        order = Window.partitionBy("label", part).orderBy("_draw")
-        rows = rows.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= size)
-    return rows.drop("_draw", "_place")
+    part = F.pmod(draw, F.lit(_SAMPLE_PARTS))
+    place = F.row_number().over(Window.partitionBy("label", part).orderBy(draw)) - 1
+    numbered = rows.withColumn("_number", place.cast("long") * _SAMPLE_PARTS + part)
+    return numbered.where(F.col("_number") < size).drop("_number")
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
