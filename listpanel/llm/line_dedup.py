@@ -54,8 +54,8 @@ _PARITY_PAYS_FROM = 8
 class LineSimilarity:
     """Lines are similar if their sets of ``shingle_chars``-grams reach a Jaccard ``threshold``.
 
-    With the default banding, a pair at the threshold shares no band with a chance of 0.2 %, and a
-    pair at 0.9 with less than one in a million. Shingles are compared by their 64-bit hashes.
+    With the default banding, a pair at the threshold shares no band with a chance of about 0.2 %,
+    and a pair at 0.9 with about one in a million. Shingles are compared by their 64-bit hashes.
     """
 
     shingle_chars: int = 8
@@ -88,7 +88,11 @@ class LineSimilarity:
         return common * self.threshold.denominator >= either * self.threshold.numerator
 
     def groups(self, strays: Column, others: Column) -> Column:
-        """The connected groups in a cell. A stray tries a group's lines only until one matches."""
+        """The connected groups in a cell.
+
+        The lines that are no strays start as one group, and all others alone. Each stray in turn
+        merges the groups in which it finds a match, and tries a group only until it does.
+        """
         is_large = F.least(F.size(strays), F.size(others)) >= _PARITY_PAYS_FROM
 
         def with_shingles(entry: Column) -> Column:

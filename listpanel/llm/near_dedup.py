@@ -80,7 +80,7 @@ class DocumentSimilarity:
     """Texts are similar if their sets of word shingles reach a Jaccard ``threshold``.
 
     Words are split at ASCII white space, with A to Z in lower case. With the default banding, a
-    pair at the threshold shares no band with a chance below one in a million.
+    pair at the threshold shares no band with a chance of about one in a million.
     """
 
     shingle_words: int = 5
