@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from listpanel.functions.calendar import Calendar
 from listpanel.sources.scratch import materialize_measured, scratch_scope
 from listpanel.sources.store import Draft, Store
 
@@ -59,9 +60,9 @@ def with_parts(rows: DataFrame, by: Column) -> tuple[DataFrame, list[str]]:
 
 
 def unseen_rows(batch: DataFrame, draft: Draft, name: str, by: Column) -> DataFrame:
-    """The distinct rows of a batch that a divided table lacks. Only their parts of it are read."""
+    """The distinct rows of a batch that a table lacks. Only their parts and runs are read."""
     if name not in draft.tables:
         return batch.distinct()
     fresh, parts = with_parts(batch.distinct(), by)
-    stored = draft.read(name, parts)
+    stored = draft.read(name, parts).where(Calendar.of(fresh, "run_date").contains("run_date"))
     return fresh.join(stored, [fresh[c].eqNullSafe(stored[c]) for c in fresh.columns], "left_anti")
