@@ -3,13 +3,17 @@
 A word is the sum of the embeddings of its character n-grams, so a misspelling that was never seen
 shares most vectors with the word it imitates. A text is the average of its words, and a linear
 softmax on that average gives the score. Embeddings and softmax are trained together.
+
+Every n-gram of the training sample gets an embedding. So that a small sample is not learnt by heart
+from its ordinary words, each is scaled by a smooth function of how much more often toxic texts hold
+it (after Wang and Manning 2012).
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listpanel.llm.columns import text_or_empty
-from listpanel.llm.learning import Adagrad, sample_per_class, softmax, sum_rows_by
+from listpanel.llm.learning import Adagrad, sample_per_class
 from listpanel.llm.shipping import ship
 from listpanel.llm.words import Spellings, in_slices, lists_of, spans_to_positions, split_words
 from listpanel.sources.scratch import materialize_measured, scratch_scope
@@ -35,14 +39,18 @@ _AVERAGE_SCALE = 100.0
 _NEUTRAL_WORDS = 20
 _MAX_WORD_SHARE = 0.02
 
+# An n-gram counts as also seen in this many texts that say nothing about the label.
+_NEUTRAL_HOLDERS = 10
+
 _STEPS = 600
 _BATCH_ROWS = 128
 _WEIGHT_DECAY = 1e-4
+_CACHED_ROWS = 2_048
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``embeddings`` of the n-gram hash ``buckets`` that have one, and the softmax on top."""
+    """The ``embeddings`` of the n-gram hash ``buckets`` seen in training, and the softmax."""
 
     buckets: np.ndarray
     embeddings: np.ndarray
@@ -66,36 +74,35 @@ def fit_toxicity(
     labels: DataFrame,
     examples_per_class: int = 4_000,
     dimensions: int = 16,
-    min_evidence: float = 20.0,
     seed: int = 0,
 ) -> ToxicityModel:
     """Train on at most ``examples_per_class`` toxic and as many clean documents, chosen by hash.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Nulls in either are ignored, a document with
-    both labels is toxic, and copies of a text count once. An n-gram gets an embedding if the
-    likelihood-ratio statistic of its tie to the label reaches ``min_evidence``; all others are zero
-    vectors. Without examples of both classes every text gets the smoothed share of toxic ones.
+    both labels is toxic, and copies of a text count once. Every n-gram of the sample gets an
+    embedding, and the size of the hash table bounds their number. Without examples of both classes
+    every text gets the smoothed share of toxic ones.
     """
-    with scratch_scope(docs.sparkSession):
-        examples, labelled, sampled = _examples(docs, labels, examples_per_class, seed)
-        buckets = _telling_buckets(examples, sampled, min_evidence)
 
-        @F.arrow_udf("array<struct<subword: int, share: float>>")
-        def known_subwords(texts: pa.Array) -> pa.Array:
-            return in_slices(texts, lambda part: _shares(part, buckets), _BAG_SLICE_BYTES)
+    @F.arrow_udf("array<struct<word: string, weight: float>>")
+    def weighted_words(texts: pa.Array) -> pa.Array:
+        return in_slices(texts, _weighted_words, _BAG_SLICE_BYTES)
 
-        table = examples.select("draw", "label", known_subwords("text").alias("bag")).toArrow()
+    with scratch_scope(docs.sparkSession):
+        examples, labelled, sampled = _examples(docs, labels, examples_per_class, seed)
+        buckets, holders = _bucket_holders(examples)
+        table = examples.select("draw", "label", weighted_words("text").alias("bag")).toArrow()
     random = np.random.default_rng(seed)
     model = ToxicityModel(
         buckets,
-        embeddings=np.zeros((len(buckets), dimensions)),
-        output=random.normal(0, dimensions**-0.5, (dimensions, 2)),
+        embeddings=np.zeros((len(buckets), dimensions), np.float32),
+        output=random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32),
         bias=np.log(labelled + [1.0, 0.5]),
     )
-    if len(buckets):
+    if len(buckets) and sampled.all():
         class_weights = (labelled / labelled.sum()) / (sampled / sampled.sum())
         ordered = table.sort_by([("draw", "ascending"), ("label", "ascending")])
-        _train(model, ordered.combine_chunks(), class_weights, random)
+        _train(model, ordered.combine_chunks(), _scales(holders), class_weights, random)
     return model
 
 
@@ -114,7 +121,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
-    shared = ship(docs.sparkSession, model)
+    # Scores need only the embeddings' projections on the two classes, which are far smaller.
+    projected = replace(model, embeddings=model.embeddings @ model.output, output=np.eye(2))
+    shared = ship(docs.sparkSession, projected)
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
@@ -129,21 +138,34 @@ class _Bags:
     def __init__(self, texts: pa.Array) -> None:
         words = split_words(texts, lambda found: pc.utf8_trim(pc.utf8_lower(found), _EDGE_MARKS))
         keys, repeats = np.unique_counts(words.owners.astype(np.int64) << 32 | words.codes)
+        self.vocabulary = words.vocabulary
         self.spellings = Spellings(words.vocabulary)
         self.owners, self.codes = np.divmod(keys, 1 << 32)
         lengths = words.counts[self.owners]
         counted = np.minimum(repeats, 1 + _MAX_WORD_SHARE * lengths)
         self.weights = _AVERAGE_SCALE * counted / (lengths + _NEUTRAL_WORDS)
 
-    def subwords(self, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """All or the wanted n-grams of the words, as keys of text and bucket, and their weights."""
-        buckets = np.stack(list(self.spellings.ngrams(_NGRAM_SIZES, _BUCKET_BITS)), axis=1)
-        is_kept = buckets < 1 << _BUCKET_BITS if wanted is None else np.isin(buckets, wanted)
-        per_word = self.spellings.sum_by_word(is_kept.sum(axis=1))
-        sizes = per_word[self.codes]
-        positions = spans_to_positions((np.cumsum(per_word) - per_word)[self.codes], sizes)
-        keys = np.repeat(self.owners << _BUCKET_BITS, sizes) | buckets[is_kept][positions]
-        return keys, np.repeat(self.weights, sizes)
+
+class _Subwords:
+    """The hash ``buckets`` of all n-grams of a vocabulary, word after word."""
+
+    def __init__(self, vocabulary: pa.Array) -> None:
+        def hashed(words: pa.Array) -> pa.Array:
+            spellings = Spellings(words)
+            buckets = np.stack(list(spellings.ngrams(_NGRAM_SIZES, _BUCKET_BITS)), axis=1)
+            fits = buckets < 1 << _BUCKET_BITS
+            return lists_of(buckets[fits].astype(np.int32), spellings.sum_by_word(fits.sum(axis=1)))
+
+        lists = in_slices(vocabulary, hashed, _BAG_SLICE_BYTES)
+        self.buckets = lists.flatten().to_numpy()
+        self._sizes = lists.value_lengths().to_numpy()
+        self._starts = np.cumsum(self._sizes) - self._sizes
+
+    def of(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each n-gram of some words, the number of its word and its place in ``buckets``."""
+        sizes = self._sizes[codes]
+        positions = spans_to_positions(self._starts[codes], sizes)
+        return np.repeat(np.arange(len(codes)), sizes), positions
 
 
 def _examples(
@@ -169,11 +191,15 @@ def _examples(
     return examples, np.array(labelled, float), np.array(sampled, float)
 
 
-def _telling_buckets(examples: DataFrame, sampled: np.ndarray, min_evidence: float) -> np.ndarray:
-    """The sorted buckets whose presence in a text is tied to its label."""
+def _bucket_holders(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All buckets of the texts in order, and how many clean and toxic texts hold each."""
 
     def present(texts: pa.Array) -> pa.Array:
-        keys, _ = np.unique(_Bags(texts).subwords()[0], return_counts=True)
+        bags = _Bags(texts)
+        subwords = _Subwords(bags.vocabulary)
+        words, positions = subwords.of(bags.codes)
+        keys = bags.owners[words] << _BUCKET_BITS | subwords.buckets[positions]
+        keys, _ = np.unique(keys, return_counts=True)
         owners, buckets = np.divmod(keys, 1 << _BUCKET_BITS)
         return lists_of(buckets.astype(np.int32), np.bincount(owners, minlength=len(texts)))
 
@@ -186,56 +212,97 @@ def _telling_buckets(examples: DataFrame, sampled: np.ndarray, min_evidence: flo
                 columns = [buckets, holders * (1 - label), holders * label]
                 yield pa.record_batch(columns, ["bucket", "clean", "toxic"])
 
-    def log_likelihood(clean: Column, toxic: Column) -> Column:
-        parts = (F.when(n > 0, n * F.log(n / (clean + toxic))).otherwise(0) for n in (clean, toxic))
-        return sum(parts)
-
-    clean, toxic = F.col("clean"), F.col("toxic")
-    all_clean, all_toxic = (F.lit(float(size)) for size in sampled)
-    evidence = 2 * (
-        log_likelihood(clean, toxic)
-        + log_likelihood(all_clean - clean, all_toxic - toxic)
-        - log_likelihood(all_clean, all_toxic)
-    )
-    telling = (
+    counted = (
         examples.mapInArrow(count_holders, "bucket int, clean long, toxic long")
         .groupBy("bucket")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where(evidence >= min_evidence)
+        .agg(*(F.sum(name).cast("int").alias(name) for name in ("clean", "toxic")))
     )
-    return np.sort(telling.select("bucket").toArrow()["bucket"].to_numpy())
+    buckets, *holders = (column.to_numpy() for column in counted.toArrow().sort_by("bucket"))
+    return buckets, np.stack(holders, axis=1)
+
+
+def _scales(holders: np.ndarray) -> np.ndarray:
+    """A positive factor for each embedding, which grows with the n-gram's lean to toxic texts."""
+    totals = holders.sum(axis=0) + 1
+    clean, toxic = (holders * (totals.sum() / totals) + _NEUTRAL_HOLDERS).T
+    # The power lets the few n-grams of an insult outweigh the thousands of ordinary ones around it.
+    return (np.log1p(toxic / clean) / 2) ** 4
+
 
+def _weighted_words(texts: pa.Array) -> pa.Array:
+    """For each text, its distinct words and their weights in its average."""
+    bags = _Bags(texts)
+    fields = [bags.vocabulary.take(bags.codes), bags.weights.astype(np.float32)]
+    entries = pa.StructArray.from_arrays(fields, ["word", "weight"])
+    return lists_of(entries, np.bincount(bags.owners, minlength=len(texts)))
 
-def _shares(texts: pa.Array, known: np.ndarray) -> pa.Array:
-    """For each text, the weight in its average of each embedding that it uses."""
-    keys, weights = _Bags(texts).subwords(known)
-    keys, groups = np.unique(keys, return_inverse=True)
-    owners, buckets = np.divmod(keys, 1 << _BUCKET_BITS)
-    subwords = np.searchsorted(known, buckets).astype(np.int32)
-    shares = np.bincount(groups, weights).astype(np.float32)
-    entries = pa.StructArray.from_arrays([subwords, shares], ["subword", "share"])
-    return lists_of(entries, np.bincount(owners, minlength=len(texts)))
+
+class _EmbeddingSteps(Adagrad):
+    """Adagrad for many rows of a large table, in pieces that stay in the processor's cache."""
+
+    def descend_along(self, direction: np.ndarray, blame: np.ndarray, rows: np.ndarray) -> None:
+        """Step distinct rows against their ``blame`` times one direction, with weight decay."""
+        # NumPy scatters rows several times faster when it sees each as one element.
+        whole_row = f"V{self._weights.strides[0]}"
+        for start in range(0, len(rows), _CACHED_ROWS):
+            piece = slice(start, start + _CACHED_ROWS)
+            weights = self._weights.take(rows[piece], axis=0)
+            gradient = np.einsum("i,j->ij", blame[piece], direction) + _WEIGHT_DECAY * weights
+            squares = self._squares.take(rows[piece], axis=0) + gradient**2
+            weights -= self._rate * gradient / np.sqrt(squares)
+            self._squares.view(whole_row).put(rows[piece], squares.view(whole_row))
+            self._weights.view(whole_row).put(rows[piece], weights.view(whole_row))
 
 
 def _train(
-    model: ToxicityModel, examples: pa.Table, class_weights: np.ndarray, random: np.random.Generator
+    model: ToxicityModel,
+    examples: pa.Table,
+    scales: np.ndarray,
+    class_weights: np.ndarray,
+    random: np.random.Generator,
 ) -> None:
-    """Minimise cross-entropy in place. ``class_weights`` undo the sample's change of the prior."""
+    """Minimise cross-entropy in place. ``class_weights`` undo the sample's change of the prior.
+
+    A step moves and decays the embeddings that its batch uses. All end up times their ``scales``.
+    """
+    bags, all_labels = examples["bag"].combine_chunks(), examples["label"].to_numpy()
+    written, all_weights = bags.flatten().flatten()
+    encoded = pc.dictionary_encode(written)
+    all_codes, all_weights = encoded.indices.to_numpy(), all_weights.to_numpy()
+    sizes = bags.value_lengths().to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    subwords = _Subwords(encoded.dictionary)
+    row_of_bucket = np.zeros(1 << _BUCKET_BITS, np.int32)
+    row_of_bucket[model.buckets] = np.arange(len(model.buckets))
+    all_rows = row_of_bucket[subwords.buckets]
+
     embeddings, output = model.embeddings, model.output
-    steppers = Adagrad(embeddings, 0.06, 1e-3), Adagrad(output, 0.06), Adagrad(model.bias, 0.3)
+    embedding_steps = _EmbeddingSteps(embeddings, 0.06, 1e-3)
+    output_steps, bias_steps = Adagrad(output, 0.06), Adagrad(model.bias, 0.3)
+    leaning = np.zeros(len(embeddings))
+    # The errors of the two classes are opposite, so only that of the toxic one is traced back.
+    signs = np.array([-1, 1], np.float32)
     for _ in range(_STEPS):
-        batch = examples.take(random.integers(len(examples), size=_BATCH_ROWS))
-        bags, labels = batch["bag"].combine_chunks(), batch["label"].to_numpy()
-        owners = pc.list_parent_indices(bags).to_numpy()
-        subwords, shares = (field.to_numpy() for field in bags.flatten().flatten())
-        votes = (embeddings @ output)[subwords] * shares[:, None]
-        errors = softmax(sum_rows_by(owners, votes, len(batch)) + model.bias) - np.eye(2)[labels]
-        errors *= class_weights[labels, None] / len(batch)
-        blame = sum_rows_by(subwords, errors[owners] * shares[:, None], len(embeddings))
-        gradients = (
-            blame @ output.T + _WEIGHT_DECAY * embeddings,
-            embeddings.T @ blame + _WEIGHT_DECAY * output,
-            errors.sum(axis=0),
-        )
-        for stepper, gradient in zip(steppers, gradients):
-            stepper.descend(gradient)
+        batch = random.integers(len(examples), size=_BATCH_ROWS)
+        entries = spans_to_positions(starts[batch], sizes[batch])
+        owners = np.repeat(np.arange(len(batch)), sizes[batch])
+        labels, weights = all_labels[batch], all_weights[entries]
+        codes, words = np.unique(all_codes[entries], return_inverse=True)
+        parents, positions = subwords.of(codes)
+        rows = all_rows[positions].astype(np.intp)
+        is_used = np.zeros(len(embeddings), bool)
+        is_used[rows] = True
+        used = np.flatnonzero(is_used)
+        vectors, direction = embeddings.take(used, axis=0), output @ signs
+
+        leaning[used] = np.einsum("ij,j->i", vectors, direction) * scales[used]
+        votes = np.bincount(parents, leaning[rows], len(codes))[words] * weights
+        logits = np.bincount(owners, votes, len(batch)) + model.bias @ signs
+        errors = (0.5 + 0.5 * np.tanh(logits / 2) - labels) * class_weights[labels] / len(batch)
+        by_word = np.bincount(words, errors[owners] * weights, len(codes))
+        blame = (np.bincount(rows, by_word[parents])[used] * scales[used]).astype(np.float32)
+        pull = np.outer(np.einsum("i,ij->j", blame, vectors), signs)
+        embedding_steps.descend_along(direction, blame, used)
+        output_steps.descend(pull + _WEIGHT_DECAY * output)
+        bias_steps.descend(errors.sum() * signs)
+    embeddings *= scales[:, None]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -54,6 +55,22 @@ def test_repeating_a_faintly_similar_word_is_not_toxic_but_repeating_an_insult_i
     assert rows_of(drop_toxic(documents(spark, enumerate(texts)), model), "doc_id") == [(0,), (1,)]
 
 
+def test_an_insult_that_few_examples_hold_is_learnt_beside_a_common_one(spark):
+    insults = [["zwurstyvox"]] * 60 + [["réquöxyst"] * 2] * 4 + [[]] * 236
+    docs = documents(spark, [(n, prose(n, *own)) for n, own in enumerate(insults)])
+    labels = frame(spark, LABELS, [(n, int(bool(own))) for n, own in enumerate(insults)])
+    texts = [prose(900), prose(901, "zwurstyvox"), prose(902, "réquöxyst", "réquöxyst")]
+    kept = drop_toxic(documents(spark, enumerate(texts)), fit_toxicity(docs, labels))
+    assert rows_of(kept, "doc_id") == [(0,)]
+
+
+def test_every_ngram_of_the_sample_gets_a_trained_embedding(spark):
+    docs = documents(spark, [(0, "abc"), (1, "xyz"), (2, "")])
+    model = fit_toxicity(docs, frame(spark, LABELS, [(0, 0), (1, 1), (2, 0)]))
+    # With its two boundary marks, a word of three letters has six n-grams.
+    assert len(model.buckets) == 12 and model.embeddings.any(axis=1).all()
+
+
 def test_training_does_not_depend_on_partitioning(training, model):
     again = fit_toxicity(*(table.repartition(3) for table in training))
     assert np.array_equal(again.embeddings, model.embeddings)
@@ -70,3 +87,13 @@ def test_held_out_documents_are_classified_well(spark, large_data):
     labelled = scored.join(read_table(spark, large_data, "labels"), "doc_id")
     toxic, predicted = np.array(rows_of(labelled, "toxic", "predicted")).T
     assert predicted[toxic == 1].mean() > 0.85 and predicted[toxic == 0].mean() < 0.02
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_held_out_abuse_is_caught_in_every_language(spark, large_data, folder):
+    data = str(Path(large_data).with_name(folder))
+    toxic = read_table(spark, data, "labels").where("toxic = 1")
+    scored = queries.toxicity_scores(spark, data).where("held_out").join(toxic, "doc_id")
+    by_language = scored.join(read_table(spark, data, "documents"), "doc_id").groupBy("lang")
+    recalls = dict(rows_of(by_language.avg("predicted")))
+    assert len(recalls) >= 3 and min(recalls.values()) > 0.85
