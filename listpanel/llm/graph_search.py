@@ -5,7 +5,8 @@ it asks the shards for the distances of the nodes that the newcomers in its beam
 when a hop brings nothing into the leading part of the beam. Nothing large is broadcast.
 
 Larger collections need wider beams. So the recall of a few queries is measured against brute force,
-and the search is repeated with twice the beam while that falls short.
+and the search is repeated with twice the beam while that falls short. If the widest beam still falls
+short, every query is compared with every vector instead.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from listpanel.llm.neighbour_graph import neighbour_links
 from listpanel.llm.tables import saved
 from listpanel.llm.vectors import as_matrices, best_per_query, usable_vectors
 from listpanel.llm.words import lists_of
+from listpanel.session import shuffle_partitions
 from listpanel.sources.scratch import materialize_counted, materialize_measured
 
 logger = logging.getLogger(__name__)
@@ -42,8 +44,8 @@ class GraphSearch:
     """The graph's ``degree``, the ``min_gain`` of a further pass over it, and the ``beam`` width.
 
     The beam is widened until ``audited_queries`` of the queries reach ``min_recall``. If
-    ``max_beam`` is not enough, a warning is logged. ``shard_rows`` nodes or ``block_rows`` queries
-    are handled at a time.
+    ``max_beam`` is not enough, a warning is logged and all queries are answered exactly.
+    ``shard_rows`` nodes or ``block_rows`` queries are handled at a time.
     """
 
     degree: int = 24
@@ -76,11 +78,13 @@ def nearest_neighbours(
     while True:
         reached = _walk(walks, graph, shards, width, search.block_rows)
         recall = _audited_recall(reached, points, k, search.audited_queries)
-        if recall >= search.min_recall or width >= min(point_count, search.max_beam):
+        if recall >= search.min_recall:
             break
+        if width >= min(point_count, search.max_beam):
+            logger.warning("recall of %.3f with a beam of %d; searching exactly", recall, width)
+            return _exact_neighbours(reached, points, k, shards, search.shard_rows)
         width *= 2
-    level = logging.INFO if recall >= search.min_recall else logging.WARNING
-    logger.log(level, "recall of %.3f with a beam of %d", recall, width)
+    logger.info("recall of %.3f with a beam of %d", recall, width)
     found = (
         reached.select("query_id", "query", F.explode(F.slice("beam", 1, 2 * k + 2)).alias("node"))
         .join(points, "node")
@@ -180,6 +184,45 @@ def _audited_recall(reached: DataFrame, points: DataFrame, k: int, query_count:
     return hits.select(F.coalesce(F.avg("hit"), F.lit(1.0))).first()[0]
 
 
+def _exact_neighbours(
+    queries: DataFrame, points: DataFrame, k: int, shards: int, block_rows: int
+) -> DataFrame:
+    """The true ``k`` nearest of each query. Every block of queries meets every shard."""
+    blocks = max(math.ceil(queries.count() / block_rows), 1)
+
+    def dealt(rows: DataFrame, key: str, own: str, parts: int, other: str, copies: int):
+        return (
+            rows.withColumn(own, F.pmod(F.hash(key), F.lit(parts)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+            .repartition(shuffle_partitions(rows.sparkSession), "shard", "block")
+            .groupBy("shard", "block")
+        )
+
+    def compare(shard: pa.Table, block: pa.Table) -> pa.Table:
+        vectors, wanted = as_matrices(shard["embedding"], block["query"], dtype=np.float64)
+        ids, query_ids = shard["vec_id"].to_numpy(), block["query_id"].to_numpy()
+        found, scores = [np.empty(0, np.int64)], [np.empty(0)]
+        for query_id, query in zip(query_ids, wanted):
+            # Summing from left to right rounds as ``_distance`` does, so the same scores tie.
+            distances = np.sqrt(np.square(vectors - query).cumsum(axis=1)[:, -1])
+            order = np.lexsort((ids, distances))
+            best = order[ids[order] != query_id][:k]
+            found.append(ids[best])
+            scores.append(distances[best])
+        askers = np.repeat(query_ids, [len(part) for part in found[1:]])
+        columns = [askers, np.concatenate(found), np.concatenate(scores)]
+        return pa.table(columns, ["query_id", "vec_id", "score"])
+
+    members = points.select(F.explode("ids").alias("vec_id"), "embedding")
+    asked = queries.select("query_id", "query")
+    nearest = (
+        dealt(members, "vec_id", "shard", shards, "block", blocks)
+        .cogroup(dealt(asked, "query_id", "block", blocks, "shard", shards))
+        .applyInArrow(compare, "query_id long, vec_id long, score double")
+    )
+    return best_per_query(nearest, F.col("score"), k)
+
+
 def _answer(shard: pa.Table, requests: pa.Table, most: int) -> pa.Table:
     """For each request, its nearest nodes within the bound, with squared distances and links."""
     shard = shard.sort_by("node")

@@ -98,6 +98,22 @@ def test_the_beam_widens_until_the_measured_recall_is_enough(spark, caplog):
     assert recall == pytest.approx(np.mean([n in best[own] for own, _, n, _ in rows]))
 
 
+def test_the_search_ends_exactly_if_the_widest_beam_is_not_enough(spark, caplog):
+    matrix = np.random.default_rng(4).integers(-2, 3, (600, 48)).astype(float)
+    matrix[100:130] = matrix[0]
+    vectors = vectors_of(spark, enumerate(matrix.tolist()))
+    search = GraphSearch(degree=2, beam=44, max_beam=44, shard_rows=100)
+    found = nearest_neighbours(vectors, vectors.where("vec_id < 140"), search=search)
+    expected = []
+    for own in range(140):
+        gaps = np.linalg.norm(matrix - matrix[own], axis=1).tolist()
+        best = sorted(set(range(600)) - {own}, key=lambda n: (gaps[n], n))[:10]
+        expected += [(own, rank, n, gaps[n]) for rank, n in enumerate(best, start=1)]
+    recall, beam = caplog.records[-1].args
+    assert beam == 44 and recall < search.min_recall
+    assert_same_rows(found, expected)
+
+
 def test_neighbours_of_odd_vectors(spark):
     rows = [(0, [3.0, 0.0]), (1, [3.0, 4.0]), (1, [3.0, 4.0]), (2, [3.0]), (3, [3.0, -4.0])]
     vectors = vectors_of(spark, [*rows, (94, [0.0, -0.0]), (95, []), *UNUSABLE], "FLOAT")
