@@ -22,8 +22,9 @@ _LEVELS = 31
 _WAVES = 8
 _RESCORED_SHARE = 1 / 16
 
-# Below this squared length, no inner product overflows a 64-bit integer.
-_MAX_SQUARED_LENGTH = 9.2e18
+# If the product of two vectors' norms is below this, their inner product fits a 64-bit integer.
+_SAFE_NORM_PRODUCT = 9.2e18
+_OVERFLOW = "an inner product among the best of query %s does not fit a 64-bit integer"
 
 
 class ImpactIndex:
@@ -31,7 +32,9 @@ class ImpactIndex:
 
     def __init__(self, ids: np.ndarray, matrix: np.ndarray) -> None:
         self._ids, self._matrix = ids, matrix
-        self._steps = np.maximum(np.ceil(np.abs(matrix).max(axis=0, initial=0) / _LEVELS), 1)
+        magnitudes = np.abs(matrix.astype(np.float64))
+        self._max_norm = np.linalg.norm(magnitudes, axis=1).max(initial=0)
+        self._steps = np.maximum(np.ceil(magnitudes.max(axis=0, initial=0) / _LEVELS), 1)
         levels = np.rint(matrix / self._steps).astype(np.int64)
         rows, dimensions = np.nonzero(levels)
         keys = dimensions * (2 * _LEVELS + 1) + levels[rows, dimensions] + _LEVELS
@@ -41,9 +44,16 @@ class ImpactIndex:
         self._impacts = (shifted - _LEVELS) * self._steps[self._dimensions]
 
     def top(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact scores of the best ``k`` other rows, ties to the smaller id."""
-        rows = self.possible_members(query, k, self._ids != own_id)
-        scores = self._matrix[rows] @ query
+        """The ids and exact scores of the best ``k`` other rows, ties to the smaller id.
+
+        If the norms allow an overflow, all rows are scored with Python's unbounded integers.
+        """
+        if self._max_norm * np.linalg.norm(query) < _SAFE_NORM_PRODUCT:
+            rows = self.possible_members(query, k, self._ids != own_id)
+            scores = self._matrix[rows] @ query
+        else:
+            rows = np.flatnonzero(self._ids != own_id)
+            scores = self._matrix[rows].astype(object) @ query.astype(object)
         best = np.lexsort((self._ids[rows], -scores))[:k]
         return self._ids[rows[best]], scores[best]
 
@@ -73,9 +83,18 @@ class ImpactIndex:
 
 
 def quantize(embedding: Column, scale: int) -> Column:
-    """Each component times ``scale``, rounded down; null if that is not a 64-bit integer."""
-    scaled = F.transform(embedding, lambda x: x.cast("double") * scale)
-    return F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**63, F.floor(x)))
+    """Each component times ``scale``, rounded down; null if any is null or not finite.
+
+    A finite vector with a component that then exceeds a 64-bit integer is an error.
+    """
+
+    def step(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        message = F.format_string("the component %s does not fit a 64-bit integer when scaled", x)
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(F.raise_error(message))
+
+    is_finite = F.forall(embedding, lambda x: F.abs(x.cast("double")) < math.inf)
+    return F.when(is_finite, F.transform(embedding, step))
 
 
 def top_inner_products(
@@ -88,18 +107,17 @@ def top_inner_products(
     """Each query's ``k`` largest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and an ``embedding`` of integers. Ties go to the smaller id, and a
-    query never finds its own id. Vectors that are null, hold a null, have no id or are so long that
-    a score might overflow take no part. Shorter vectors count as filled up with zeros, and of
-    several with one id the smallest counts. Other columns are ignored. If either table is empty,
-    so is the result.
+    query never finds its own id. Vectors that are null, hold a null or have no id take no part.
+    Shorter vectors count as filled up with zeros, and of several with one id the smallest counts.
+    Other columns are ignored. If either table is empty, so is the result. A score that belongs in
+    the result but does not fit a 64-bit integer is an error.
     """
-    length = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     shards = max(math.ceil(vectors.count() / shard_rows), 1)
     blocks = max(math.ceil(queries.count() / block_rows), 1)
 
     def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int):
         return (
-            usable_vectors(rows, length < _MAX_SQUARED_LENGTH)
+            usable_vectors(rows, F.lit(True))
             .withColumn(own, F.pmod(F.hash("vec_id"), F.lit(parts)))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
             .repartition(shuffle_partitions(rows.sparkSession), "shard", "block")
@@ -109,15 +127,24 @@ def top_inner_products(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         matrix, wanted = as_matrices(shard["embedding"], block["embedding"], dtype=np.int64)
         index = ImpactIndex(shard["vec_id"].to_numpy(), matrix)
-        found = [np.empty((3, 0), np.int64)]
+        found, too_low = [np.empty((3, 0), np.int64)], [np.empty(0, bool)]
         for query_id, query in zip(block["vec_id"].to_pylist(), wanted):
             ids, scores = index.top(query, k, query_id)
+            if (scores >= 2**63).any():
+                raise OverflowError(_OVERFLOW % query_id)
+            # Other shards may push a too low score out of the result, so it goes on as a null.
+            too_low.append(scores < -(2**63))
+            scores = np.where(too_low[-1], 0, scores).astype(np.int64)
             found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
-        return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+        query_ids, ids, scores = np.hstack(found)
+        scores = pa.array(scores, mask=np.concatenate(too_low))
+        return pa.table([query_ids, ids, scores], ["query_id", "vec_id", "score"])
 
     found = (
         dealt(vectors, "shard", shards, "block", blocks)
         .cogroup(dealt(queries, "block", blocks, "shard", shards))
         .applyInArrow(search, "query_id long, vec_id long, score long")
     )
-    return best_per_query(found, F.desc("score"), k)
+    best = best_per_query(found, F.desc_nulls_last("score"), k)
+    overflow = F.raise_error(F.format_string(_OVERFLOW, "query_id"))
+    return best.withColumn("score", F.coalesce("score", overflow))

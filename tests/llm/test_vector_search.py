@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from listpanel.llm import queries
@@ -57,13 +58,34 @@ def test_shards_and_blocks_do_not_change_the_top_products(spark):
 
 def test_top_products_of_odd_vectors(spark):
     rows = [(0, [1.0, -0.1]), (1, [0.0, 0.0]), (2, []), *[(3, [2.0])] * 2, (4, [0.0, 1.0, 5.0])]
-    stored = vectors_of(spark, [*rows, (94, [1e30]), (95, [1e12]), *UNUSABLE])
+    stored = vectors_of(spark, [*rows, (94, [1e30, math.nan]), (95, [1e12]), *UNUSABLE])
     vectors = stored.withColumn("embedding", quantize(F.col("embedding"), 4))
     found = top_inner_products(vectors, vectors.where("vec_id = 0 OR vec_id >= 90"))
-    assert_same_rows(found, [(0, 1, 3, 32), (0, 2, 1, 0), (0, 3, 2, 0), (0, 4, 4, -4)])
+    best = {
+        0: [(95, 16 * 10**12), (3, 32), (1, 0), (2, 0), (4, -4)],
+        95: [(3, 32 * 10**12), (0, 16 * 10**12), (1, 0), (2, 0), (4, 0)],
+    }
+    expected = [(own, rank, *hit) for own in best for rank, hit in enumerate(best[own], start=1)]
+    assert_same_rows(found, expected)
     assert top_inner_products(vectors.limit(0), vectors).collect() == []
 
 
+@pytest.mark.parametrize("shard_rows", [1, 100])
+def test_long_vectors_are_scored_exactly_if_the_best_products_fit(spark, shard_rows):
+    rows = [(0, [2**62, 2**62 - 1]), (1, [1, 1]), (2, [2**62, -(2**62)]), (3, [-(2**63)])]
+    vectors = vectors_of(spark, rows, "LONG")
+    found = top_inner_products(vectors, vectors.where("vec_id = 0"), 2, shard_rows)
+    assert sorted(rows_of(found)) == [(0, 1, 1, 2**63 - 1), (0, 2, 2, 2**62)]
+
+
+@pytest.mark.parametrize("other", [1e12, -1e12, 1e30])
+def test_a_result_that_does_not_fit_is_an_error(spark, other):
+    stored = vectors_of(spark, [(0, [1e12]), (1, [other]), (2, [1.0])])
+    vectors = stored.withColumn("embedding", quantize(F.col("embedding"), 4))
+    with pytest.raises(PySparkException, match="does not fit a 64-bit integer"):
+        top_inner_products(vectors, vectors.where("vec_id = 0")).collect()
+
+
 def test_the_top_products_query_matches_its_sql(spark, large_data):
     expected = sql_rows(large_data, "embeddings", TOP_INNER_PRODUCTS_SQL)
     assert_same_rows(queries.exact_top_products(spark, large_data), expected)
