@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from listpanel.llm.bpe import Tokenizer, Vocabulary
 from listpanel.llm.chat import ChatTemplate, format_chats
+from listpanel.llm.divergence import source_divergence
+from listpanel.llm.exact_dedup import exact_duplicates
 from listpanel.llm.graph_search import nearest_neighbours
 from listpanel.llm.impact_search import quantize, top_inner_products
 from listpanel.llm.language import fit_languages, identify_languages
+from listpanel.llm.lexical_search import build_index, search
 from listpanel.llm.line_dedup import dedup_lines
 from listpanel.llm.mixing import plan_mix
 from listpanel.llm.near_dedup import DocumentSimilarity, near_duplicates
@@ -48,6 +51,22 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(docs, DocumentSimilarity(shingle_words=2))
 
 
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of copies that differ in white space at most, and which one stays."""
+    return exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25."""
+    index = build_index(read_table(spark, data_dir, "documents"))
+    return search(read_table(spark, data_dir, "benchmark"), index)
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the terms that each overuses."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings found for every hundredth one."""
     vectors = read_table(spark, data_dir, "embeddings")

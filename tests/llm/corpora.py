@@ -55,8 +55,9 @@ def first_of_components(sets: Sequence[set], is_similar: Callable | None = None)
     return firsts
 
 
-def sql_rows(data_dir: str, table: str, statement: str) -> list[tuple]:
-    """The rows of a DuckDB statement over one table of a data folder."""
+def sql_rows(data_dir: str, tables: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement over some tables of a data folder, named with spaces."""
     with duckdb.connect() as connection:
-        connection.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
+        for table in tables.split():
+            connection.read_parquet(str(Path(data_dir, f"{table}.parquet"))).create_view(table)
         return connection.execute(statement).fetchall()
