@@ -14,7 +14,7 @@ from listpanel.functions.text import NULL_TOKENS
 
 _FIELD = r'((?:"(?:[^"]++|"")*+")?+[^,]*+),'
 _NUMBER = r"\A *[0-9]{1,18} *\z"
-_BARE_LINE_FEED = r'\A(?:[^"\n]++|"[^"]*+")*+\n'
+_WELL_QUOTED = r'\A(?:(?:"(?:[^"]++|"")*+"|[^,"\n]*+)(?:,|\z))*+\z'
 
 
 def with_fields(records: DataFrame) -> DataFrame:
@@ -54,6 +54,8 @@ def record_fault(width: Column, second_is_number: Column) -> Column:
     )
 
 
-def has_bare_line_feed() -> Column:
-    """Whether ``record_text`` has a line feed outside quotes, as if records had run together."""
-    return F.col("record_text").rlike(_BARE_LINE_FEED)
+def may_be_miscut() -> Column:
+    """Whether ``record_text`` could be several records run together, or only a part of one."""
+    text = F.col("record_text")
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    return F.when(text.contains("\n"), ~text.rlike(_WELL_QUOTED)).otherwise(quotes % 2 == 1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 
+from listpanel.errors import DeliveryRefused
 from listpanel.functions.calendar import Calendar
 from listpanel.jobs import state
 from listpanel.operators.feed_quality import cut_short_runs
@@ -15,9 +16,11 @@ from listpanel.sources.store import Draft, Release, Store
 def merge_run(
     store: Store, feeds: Feeds, run_date: datetime.date, *, panel: bool = True
 ) -> Release:
-    """Merge one run of the clean feeds into the saved history."""
-    draft = _merged_draft(store, feeds, Calendar([run_date]))
-    return state.publish_history(draft, panel=panel, merged_through=run_date)
+    """Merge one run of the clean feeds into the saved history. A withdrawn one is refused."""
+    if run_date.isoformat() in state.withdrawn_runs(store.current()):
+        raise DeliveryRefused(f"the run of {run_date} was withdrawn")
+    run = Calendar([run_date])
+    return state.publish_history(merged_draft(store, feeds, run), panel=panel, merged=run)
 
 
 def backfill(
@@ -33,8 +36,8 @@ def backfill(
 
     With ``min_share``, a run is held back if its entities or addresses on either list shrank to
     less than that share of the run before. Such runs are recorded in the fact ``held_back``.
-    Progress is published after every ``runs_per_release`` runs, each time with one pass over the
-    history.
+    Withdrawn runs are skipped as well. Progress is published after every ``runs_per_release`` runs,
+    each time with one pass over the history.
     """
     release = store.current()
     done = sum(label <= release.facts.get("merged_through", "") for label in runs.labels)
@@ -43,11 +46,13 @@ def backfill(
         batch, held_back = runs[start:stop], Calendar([])
         if min_share is not None:
             held_back = cut_short_runs(feeds, runs[max(start - 1, 0) : stop], min_share)
-        trusted = Calendar(set(batch.dates) - set(held_back.dates))
+        barred = {*held_back.labels, *state.withdrawn_runs(release)}
+        trusted = Calendar.parse(set(batch.labels) - barred)
         release = state.publish_history(
-            _merged_draft(store, feeds, trusted),
+            merged_draft(store, feeds, trusted),
             panel=panel,
-            merged_through=batch.dates[-1],
+            merged=trusted,
+            skipped=Calendar.parse(set(batch.labels) & barred),
             held_back=release.facts.get("held_back", []) + held_back.labels,
         )
     if panel and state.PANEL_CSV not in release.tables:
@@ -55,7 +60,8 @@ def backfill(
     return release
 
 
-def _merged_draft(store: Store, feeds: Feeds, runs: Calendar) -> Draft:
+def merged_draft(store: Store, feeds: Feeds, runs: Calendar) -> Draft:
+    """The next release with some runs merged into its history, but without its new panel."""
     draft = store.draft()
     stored = state.saved_history(draft)
     if runs:

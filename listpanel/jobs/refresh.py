@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from listpanel.functions.calendar import Calendar
 from listpanel.jobs import state
@@ -21,20 +20,20 @@ def refresh(
     run_date: datetime.date,
     *,
     first_load: bool = False,
-    any_line_end: bool = False,
 ) -> Release:
     """Merge the delivery in ``feed_dir`` into the state, and publish history and panel.
 
     The job is safe to start again: it continues from a history that it has already written, and
-    a delivery that is already current changes nothing. It raises ``DeliveryRefused`` for a damaged
-    or backdated delivery, and ``MissingState`` if there is no history and ``first_load`` is off.
+    a delivery that is already current changes nothing. It raises ``DeliveryRefused`` for a damaged,
+    backdated or withdrawn delivery, and ``MissingState`` without a history or ``first_load``.
     """
     store = Store(spark, state_dir)
-    delivery = Delivery(spark, feed_dir, run_date, any_line_end)
+    delivery = Delivery(spark, feed_dir, run_date)
+    delivery.require_all_files()
     if store.draft().facts.get("delivery") == delivery.identity:
         return store.current()
     draft = write_history(store, delivery, first_load=first_load)
-    return state.publish_history(draft, history_csv=True, merged_through=run_date)
+    return state.publish_history(draft, history_csv=True, merged=Calendar([run_date]))
 
 
 def write_history(store: Store, delivery: Delivery, *, first_load: bool = False) -> Draft:
@@ -42,13 +41,14 @@ def write_history(store: Store, delivery: Delivery, *, first_load: bool = False)
     draft = store.draft(resume=delivery.identity)
     if draft.facts.get("delivery") == delivery.identity:
         return draft
+    if delivery.run_date.isoformat() in state.withdrawn_runs(draft):
+        raise delivery.refusal("its run was withdrawn")
     with scratch_scope(store.spark):
         if first_load and state.HISTORY not in draft.tables:
             merged = state.history_of_first_run(delivery.read(), delivery.run_date)
         else:
             stored = state.saved_history(draft)
-            (newest,) = stored.select(F.max("rep_date")).first()
-            if newest is not None and delivery.run_date < newest:
+            if delivery.run_date < (newest := state.newest_report(stored)):
                 raise delivery.refusal(f"the history already reaches {newest}")
             runs = Calendar([delivery.run_date])
             merged = state.merge_feeds(stored, delivery.read(), runs).history

@@ -6,6 +6,7 @@ import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from listpanel.errors import StateConflict
 from listpanel.functions.calendar import Calendar
@@ -33,6 +34,12 @@ def saved_panel(release: Release) -> DataFrame:
     return csv_tables.read_panel_csv(release.store.spark, release.folder(PANEL_CSV))
 
 
+def newest_report(history: DataFrame) -> datetime.date:
+    """The last day on which a history gained a version. A run before it is backdated."""
+    (newest,) = history.select(F.max("rep_date")).first()
+    return newest or datetime.date.min
+
+
 def merge_feeds(
     history: DataFrame, feeds: Feeds, runs: Calendar, *, dates_only: bool = False
 ) -> Merge:
@@ -63,21 +70,33 @@ def write_data_sets(draft: Draft, *, panel: bool = True, history_csv: bool = Fal
     concurrently(draft.store.spark, *(write for write, wanted in writers.items() if wanted))
 
 
+def merged_runs(release: Release) -> list[str]:
+    """The dates of the runs that went into a release's history, in order."""
+    return release.facts.get("merged_runs", [])
+
+
+def withdrawn_runs(release: Release) -> list[str]:
+    """The dates of the runs that were found faulty and must not be merged again."""
+    return release.facts.get("withdrawn", [])
+
+
 def publish_history(
     draft: Draft,
     *,
     panel: bool = True,
     history_csv: bool = False,
-    merged_through: datetime.date | None = None,
+    merged: Calendar = Calendar([]),
+    skipped: Calendar = Calendar([]),
     **facts: Any,
 ) -> Release:
     """Make a draft's history current together with the data sets derived from it.
 
-    ``merged_through`` is recorded because a run that brings nothing new leaves no other trace.
+    The runs that were ``merged`` into it or ``skipped`` on purpose are recorded, because a run that
+    brings nothing new leaves no other trace.
     """
-    if merged_through is not None:
-        known = draft.facts.get("merged_through", "")
-        facts["merged_through"] = max(known, merged_through.isoformat())
+    if handled := merged.labels + skipped.labels:
+        facts["merged_through"] = max(draft.facts.get("merged_through", ""), *handled)
+        facts["merged_runs"] = sorted({*merged_runs(draft), *merged.labels})
     write_data_sets(draft, panel=panel, history_csv=history_csv)
     return draft.publish(**facts)
 
@@ -102,7 +121,7 @@ def first_load(
     """Start a state from one run of the clean feeds."""
     draft = first_draft(store)
     draft.write(HISTORY, history_of_first_run(feeds, run_date))
-    return publish_history(draft, panel=panel, merged_through=run_date)
+    return publish_history(draft, panel=panel, merged=Calendar([run_date]))
 
 
 def export_history(store: Store) -> Release:

@@ -1,54 +1,173 @@
-"""Reading CSV files of any size in parallel, although their quoted fields hold line breaks.
+"""Finding the records of CSV files of any size in parallel, whatever their line ends.
 
-Files are split among tasks at any line feed. A line with an odd number of quotes opens or closes a
-broken record, so counting such lines from the start of the file tells which lines belong together.
-A first pass takes that count for each split.
+Files are split among tasks at any line feed, although quoted fields may hold some. A line either
+starts outside such a field or inside one, and for each case it says where it ends. These steps of a
+two-state machine are composed along each split and then along each file, which tells every line's
+true start without any task reading more than its own split.
+
+A quote opens a field only at the field's start. The field goes on to further lines only if it is
+then closed just before a comma or a line end. So a stray quote harms no record but its own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from listpanel.sources.scratch import materialize
+from listpanel.sources.paths import SharedPath
+from listpanel.sources.scratch import materialize, materialize_counted
+
+LF, CR_LF = "\n", "\r\n"
+
+# A quote that stays open for more lines than this is a stray one. It bounds what a task rejoins.
+MAX_RECORD_LINES = 100_000
+
+_HEAD_BYTES = 1 << 16
+_PARTS_INSPECTED = 16
+
+# At some fifty bytes each, so many splits make a broadcast of 100 MB, for about 250 TB of text.
+_MAX_BROADCAST_SPLITS = 2_000_000
+
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_LEFT_OPEN = rf'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+_OPENS = rf"\A{_LEFT_OPEN}"
+_STAYS_OPEN = rf'\A{_QUOTED_TEXT}(?:\z|",{_LEFT_OPEN})'
+_CANNOT_CONTINUE = rf'\A{_QUOTED_TEXT}"(?!,|\r?\z)'
 
 _SPLIT = ["file", "split"]
+_OUTSIDE, _INSIDE = 0, 1
+
 
+def sniff_line_end(spark: SparkSession, path: str) -> str:
+    """CR LF if the first records of a file, or of its parts, all end so; otherwise LF."""
+    for part in SharedPath(spark, path).data_files(at_most=_PARTS_INSPECTED):
+        head = part.read_head(_HEAD_BYTES)
+        ends = set(re.findall(rb'"[^"]*"?|(\r?\n)', head)) - {b""}
+        if LF.encode() in ends or (not ends and len(head) == _HEAD_BYTES):
+            return LF
+    return CR_LF
 
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``record_text``, ended by LF or CR LF, and whether it ``is_first`` in its file."""
-    lines = materialize(
-        spark.read.text(path, lineSep="\n").select(
+
+def read_csv_records(
+    spark: SparkSession, path: str, max_record_lines: int = MAX_RECORD_LINES
+) -> DataFrame:
+    """Each ``record_text``, ended by LF or CR LF, with the ``line`` of its file where it begins.
+
+    Lines count from 0. They are saved once, because another scan might split the files at other
+    places. Only those of broken records are then shuffled, as long as their list can be broadcast.
+    """
+    lines = materialize(_lines(spark, path))
+    steps = _steps(lines)
+    splits, split_count = materialize_counted(_splits(lines, steps))
+    if split_count <= _MAX_BROADCAST_SPLITS:
+        splits = F.broadcast(splits)
+    broken = materialize(_broken_lines(steps.join(splits, _SPLIT), max_record_lines))
+    text = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS record_text"
+    return _rejoined(lines, splits, broken).selectExpr(text, "number AS line")
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its position, and the state in which it ends from either start."""
+
+    def matches(pattern: str, without_quotes: bool) -> Column:
+        value = F.col("value")
+        return F.when(value.contains('"'), value.rlike(pattern)).otherwise(without_quotes)
+
+    stays_open = matches(_STAYS_OPEN, True).cast("int")
+    from_inside = F.when(F.col("starts_anew"), F.col("from_outside")).otherwise(stays_open)
+    return (
+        spark.read.text(path, lineSep=LF)
+        .select(
             F.xxhash64("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("line"),
-            F.expr("(octet_length(value) - octet_length(replace(value, '\"'))) % 2 AS is_odd"),
+            matches(_OPENS, False).cast("int").alias("from_outside"),
+            matches(_CANNOT_CONTINUE, False).alias("starts_anew"),
             "value",
         )
+        .withColumn("from_inside", from_inside)
     )
-    earlier_splits = Window.partitionBy("file").orderBy("split")
-    splits = (
-        lines.groupBy(*_SPLIT)
-        .agg(F.sum("is_odd").alias("odd_lines"), F.min("line").alias("first_line"))
-        .withColumn("odd_before", F.sum("odd_lines").over(earlier_splits) - F.col("odd_lines"))
+
+
+def _composed(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add the states ``before`` and ``after`` each step, indexed by the state before the first.
+
+    A step keeps the state, swaps it, or forces one. So the state is the one that was forced last,
+    or else the first, swapped as often as it has been since.
+    """
+    outside, inside, swaps = F.col("from_outside"), F.col("from_inside"), F.col("swaps")
+    forced = F.last(F.when(outside == inside, outside + swaps), ignorenulls=True).over(in_order)
+    starts = [F.lit(_OUTSIDE), F.lit(_INSIDE)]
+    after = F.array(*(((F.coalesce(forced, start) + swaps) % 2).cast("int") for start in starts))
+    return (
+        steps.withColumn("swaps", F.count_if(outside > inside).over(in_order))
+        .withColumn("after", after)
+        .withColumn("before", F.coalesce(F.lag("after").over(in_order), F.array(*starts)))
     )
+
+
+def _steps(lines: DataFrame) -> DataFrame:
+    """The lines that can change the state, without their text, composed along each split.
+
+    ``opened_at`` is the last line so far that began a record and left it open, for either start.
+    """
     in_split = Window.partitionBy(*_SPLIT).orderBy("line")
-    # There is one small row per split, which is less than Spark's own list of the splits.
-    counted = lines.join(F.broadcast(splits), _SPLIT).withColumns(
-        {
-            "odd_so_far": F.col("odd_before") + F.sum("is_odd").over(in_split),
-            "is_first": (F.col("split") == 0) & (F.col("line") == F.col("first_line")),
-        }
+
+    def opened_at(start: int) -> Column:
+        begins = (F.col("before")[start] == _OUTSIDE) | F.col("starts_anew")
+        return F.max(F.when(begins & (F.col("after")[start] == _INSIDE), F.col("line")))
+
+    steps = _composed(lines.where("from_outside >= from_inside").drop("value"), in_split)
+    by_start = (opened_at(start).over(in_split) for start in (_OUTSIDE, _INSIDE))
+    return steps.withColumn("opened_at", F.array(*by_start))
+
+
+def _splits(lines: DataFrame, steps: DataFrame) -> DataFrame:
+    """The state at each split's ``start``, and where a record that is open there began.
+
+    Adding ``offset`` to a ``line`` gives its number in the whole file.
+    """
+    whole_splits = steps.groupBy(*_SPLIT).agg(
+        F.max_by(F.col("after")[_OUTSIDE], "line").alias("from_outside"),
+        F.max_by(F.col("after")[_INSIDE], "line").alias("from_inside"),
+        F.max_by("opened_at", "line").alias("opened_at"),
     )
-    is_whole = (F.col("is_odd") == 0) & (F.col("odd_so_far") % 2 == 0)
-    pieces = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
-    rejoined = (
-        counted.where(~is_whole)
-        .groupBy("file", F.expr("(odd_so_far + 1) DIV 2"))
-        .agg(F.array_join(pieces, "\n").alias("value"), F.bool_or("is_first").alias("is_first"))
+    sizes = lines.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.max("line").alias("last"))
+    splits = sizes.join(whole_splits, _SPLIT, "left")
+    in_file = Window.partitionBy("file").orderBy("split")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        _composed(splits.fillna({"from_outside": _OUTSIDE, "from_inside": _INSIDE}), in_file)
+        .withColumn("start", F.col("before")[_OUTSIDE])
+        .withColumn("offset", F.sum("lines").over(in_file) - F.col("last") - 1)
+        .withColumn("opened_earlier", F.max(F.expr("opened_at[start] + offset")).over(earlier))
+        .select(*_SPLIT, "start", "offset", "opened_earlier")
     )
-    columns = [
-        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS record_text"),
-        "is_first",
-    ]
-    return counted.where(is_whole).select(*columns).union(rejoined.select(*columns))
+
+
+def _broken_lines(steps: DataFrame, max_record_lines: int) -> DataFrame:
+    """The ``number`` of each line of a record that has several, and that of its ``first`` line."""
+    return (
+        steps.where("before[start] > after[start] AND NOT starts_anew")
+        .selectExpr(
+            "file",
+            "coalesce(opened_at[start] + offset, opened_earlier) AS first",
+            "line + offset AS last",
+        )
+        .where(F.col("last") - F.col("first") < max_record_lines)
+        .selectExpr("file", "explode(sequence(first, last)) AS number", "first")
+    )
+
+
+def _rejoined(lines: DataFrame, splits: DataFrame, broken: DataFrame) -> DataFrame:
+    """All records. A line that ends outside and cannot continue a field is one in any case."""
+    lines = lines.join(splits, _SPLIT).withColumn("number", F.col("line") + F.col("offset"))
+    is_certain = F.col("starts_anew") & (F.col("from_outside") == _OUTSIDE)
+    doubtful, position = lines.where(~is_certain), ["file", "number"]
+    whole = lines.where(is_certain).unionByName(doubtful.join(broken, position, "left_anti"))
+    pieces = F.sort_array(F.collect_list(F.struct("number", "value")))["value"]
+    joined = doubtful.join(broken, position).groupBy("file", "first")
+    joined = joined.agg(F.array_join(pieces, LF).alias("value"))
+    return whole.select("value", "number").union(joined.select("value", "first"))

@@ -52,9 +52,10 @@ def with_classic_headers(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed(_CLASSIC_HEADERS)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new data set without altering a value."""
-    rows.write.options(header=True, maxRecordsPerFile=RECORDS_PER_FILE, **_RECORD_FORMAT).csv(path)
+def write_csv(rows: DataFrame, path: str, *, whole: bool = False) -> None:
+    """Write a new data set without altering a value; if ``whole``, as one file per partition."""
+    limit = 0 if whole else RECORDS_PER_FILE
+    rows.write.options(header=True, maxRecordsPerFile=limit, **_RECORD_FORMAT).csv(path)
 
 
 def write_panel_csv(panel: DataFrame, path: str) -> None:
@@ -80,9 +81,10 @@ def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"{path} is not a history: it lacks {', '.join(lacking)}")
     values = {name: field_value(position) for position, name in enumerate(header)}
     names = F.array(*(F.coalesce(F.lower(value), F.lit(name)) for name, value in values.items()))
-    misfits = (F.size("fields") > len(header)) | (F.col("is_first") & (names != F.lit(header)))
+    is_header = F.col("line") == 0
+    misfits = (F.size("fields") > len(header)) | (is_header & (names != F.lit(header)))
     failure = F.raise_error(F.concat(F.lit("does not fit the header: "), F.col("record_text")))
-    is_row = F.when(misfits, failure).otherwise(~F.col("is_first") & (F.col("record_text") != ""))
+    is_row = F.when(misfits, failure).otherwise(~is_header & (F.col("record_text") != ""))
     rows = with_fields(read_csv_records(spark, path)).where(is_row)
     columns = in_history_order(header)
     text = rows.select(*(values[name].alias(name) for name in columns))

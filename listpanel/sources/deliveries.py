@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime
 import hashlib
 import logging
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+import re
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from listpanel.errors import DeliveryRefused
-from listpanel.functions.records import field_value, has_bare_line_feed, record_fault, with_fields
+from listpanel.functions.records import field_value, may_be_miscut, record_fault, with_fields
 from listpanel.operators.feeds import Feeds, stack
 from listpanel.schemas import (
     FEEDS,
@@ -26,66 +27,86 @@ from listpanel.schemas import (
     schema_of,
 )
 from listpanel.session import concurrently
-from listpanel.sources.csv_records import read_csv_records
+from listpanel.sources.csv_records import CR_LF, LF, read_csv_records, sniff_line_end
 from listpanel.sources.paths import SharedPath
 from listpanel.sources.scratch import materialize_measured
 
 logger = logging.getLogger(__name__)
 
-RECORD_END = "\r\n"
+_DATED_FOLDER = re.compile(r"(?:run_date=)?(\d{4}-\d\d-\d\d)")
+_UNEXPECTED_FILE = "unexpected.txt"
+
+
+@dataclass(frozen=True)
+class Contents:
+    """What the files of a delivery hold. ``damage`` describes the bad records of each feed."""
+
+    feeds: Feeds
+    kept_records: int
+    bad_records: int
+    damage: list[str]
 
 
 @dataclass(frozen=True)
 class Delivery:
     """One download. Each of its eight files may also be a folder of part files.
 
-    The publisher ends records with CR LF and breaks lines inside a field with a bare LF, so files
-    are split among tasks at CR LF. Set ``any_line_end`` for files whose line ends were converted;
-    finding their records takes a further pass. A byte-order mark that opens a file belongs to no
-    record; any other is text.
+    Records may end in LF or CR LF, in any mixture, and quoted fields may hold either. A byte-order
+    mark that opens a file belongs to no record; any other is text.
     """
 
     spark: SparkSession
     folder: str
     run_date: datetime.date
-    any_line_end: bool = False
 
     @cached_property
     def identity(self) -> str:
-        """A label that changes when the delivery is landed anew. Refuses an incomplete one."""
-        self._require_all_files()
-        paths = map(self._path, FILES)
-        stamps = [(path.qualified(), path.size(), path.modified_at()) for path in paths]
+        """A label that changes when a file of the delivery is landed anew."""
+        stamps = [(path.qualified(), *path.stamp()) for path in map(self._path, FILES)]
         return f"{self.run_date}-{hashlib.sha256(repr(stamps).encode()).hexdigest()[:16]}"
 
-    def read(self) -> Feeds:
-        """The clean, typed rows. Raises :class:`DeliveryRefused` for a missing or damaged file.
+    @cached_property
+    def missing(self) -> list[FeedFile]:
+        """The files that are not there or are empty."""
+        return [file for file in FILES if self._path(file).size() == 0]
 
-        Files are parsed once: faults are counted while the rows are written to scratch tables.
-        """
-        self._require_all_files()
+    def require_all_files(self) -> None:
+        """Raise :class:`DeliveryRefused` if a file is missing."""
+        if self.missing:
+            raise self.refusal(f"missing or empty: {', '.join(file.path for file in self.missing)}")
+
+    def read(self) -> Feeds:
+        """The clean, typed rows. Raises :class:`DeliveryRefused` for a missing or damaged file."""
+        self.require_all_files()
+        contents = self.load()
+        if contents.bad_records:
+            raise self.refusal(f"bad records: {'; '.join(contents.damage)}")
+        return contents.feeds
+
+    def load(self) -> Contents:
+        """Parse the files that are there into scratch tables, counting their faults on the way."""
         staged = concurrently(self.spark, *(partial(self._stage, feed) for feed in FEEDS))
-        damage = [
-            f"{faults.records} in {feed.name} ({', '.join(sorted(faults.reasons))})"
-            for feed, (_, faults) in zip(FEEDS, staged)
-            if faults.records
-        ]
-        if damage:
-            if any(faults.run_together for _, faults in staged):
-                damage.append("were line ends converted?")
-            raise self.refusal(f"bad records: {'; '.join(damage)}")
-        return Feeds._make(rows.withColumn("run_date", F.lit(self.run_date)) for rows, _ in staged)
+        tables, tallies = zip(*staged)
+        return Contents(
+            Feeds._make(rows.withColumn("run_date", F.lit(self.run_date)) for rows in tables),
+            kept_records=sum(tally.kept for tally in tallies),
+            bad_records=sum(tally.bad for tally in tallies),
+            damage=[
+                f"{tally.bad} in {feed.name} ({', '.join(sorted(tally.reasons))})"
+                for feed, tally in zip(FEEDS, tallies)
+                if tally.bad
+            ],
+        )
 
     def records(self) -> DataFrame:
         """The text of every record in the files that are there, for finding out what is wrong."""
-        present = [file for file in FILES if self._path(file).size() > 0]
+        present = [file for file in FILES if file not in self.missing]
         if not present:
             raise self.refusal("it holds none of the expected files")
-        texts = stack(
-            self._record_texts(file).withColumn("file_name", F.lit(file.name)) for file in present
-        )
+        texts = concurrently(self.spark, *(partial(self._record_texts, file) for file in present))
+        named = (rows.withColumn("file_name", F.lit(f.name)) for f, rows in zip(present, texts))
         stamps = {"record_id": F.monotonically_increasing_id(), "run_date": F.lit(self.run_date)}
-        return texts.withColumns(stamps).select(*RECORD_COLUMNS)
+        return stack(named).withColumns(stamps).select(*RECORD_COLUMNS)
 
     def refusal(self, reason: str) -> DeliveryRefused:
         """The error with which to refuse this delivery."""
@@ -94,20 +115,25 @@ class Delivery:
     def _path(self, file: FeedFile) -> SharedPath:
         return SharedPath(self.spark, f"{self.folder}/{file.path}")
 
-    def _require_all_files(self) -> None:
-        missing = [file.path for file in FILES if self._path(file).size() == 0]
-        if missing:
-            raise self.refusal(f"missing or empty: {', '.join(missing)}")
-
-    def _record_texts(self, file: FeedFile) -> DataFrame:
+    def _record_texts(self, file: FeedFile, *, guess: bool = False) -> DataFrame:
+        """A file's records. Those that were cut by a ``guess`` may be ``in_doubt``."""
         path = f"{self.folder}/{file.path}"
-        if self.any_line_end:
-            return read_csv_records(self.spark, path).select("record_text")
-        return self.spark.read.text(path, lineSep=RECORD_END).toDF("record_text")
-
-    def _stage(self, feed: Feed) -> tuple[DataFrame, Row]:
+        if file in self.missing:
+            return self.spark.sql("SELECT '' AS record_text, false AS in_doubt").where("false")
+        if guess and sniff_line_end(self.spark, path) == CR_LF:
+            pieces = self.spark.read.text(path, lineSep=CR_LF).toDF("record_text")
+            return pieces.withColumn("in_doubt", may_be_miscut())
+        return read_csv_records(self.spark, path).selectExpr("record_text", "false AS in_doubt")
+
+    def _stage(self, feed: Feed, *, guess: bool = True) -> tuple[DataFrame, Row]:
+        """A feed's typed rows and their tally.
+
+        The publisher ends records with CR LF and breaks lines inside a field with a bare LF. A file
+        that begins so is simply cut at CR LF, which takes one pass. If any piece then turns out not
+        to be one whole record, the feed is read again by following its quotes.
+        """
         records = stack(
-            self._record_texts(file).withColumn("program_cat", F.lit(file.program_cat))
+            self._record_texts(file, guess=guess).withColumn("program_cat", F.lit(file.program_cat))
             for file in FILES
             if file.feed is feed
         )
@@ -117,20 +143,38 @@ class Delivery:
             field_value(position).try_cast(column.dataType).alias(column.name)
             for position, column in enumerate(schema_of(feed.columns))
         ]
-        run_together = F.when(F.col("fault").isNotNull(), has_bare_line_feed())
         rows = (
             with_fields(records)
             .withColumn("fault", fault)
-            .select(*values, "program_cat", "fault", run_together.alias("run_together"))
-            .where(f"{second} IS NOT NULL OR fault IS NOT NULL")
+            .select(*values, "program_cat", "fault", "in_doubt")
+            .where(f"{second} IS NOT NULL OR fault IS NOT NULL OR in_doubt")
         )
-        faults = F.struct(
-            F.count("fault").alias("records"),
+        measures = F.struct(
+            F.count_if(F.isnull("fault")).alias("kept"),
+            F.count("fault").alias("bad"),
             F.collect_set("fault").alias("reasons"),
-            F.bool_or("run_together").alias("run_together"),
+            F.bool_or("in_doubt").alias("in_doubt"),
         )
-        table, faults = materialize_measured(rows, faults)
-        return table.drop("fault", "run_together"), faults
+        table, tally = materialize_measured(rows, measures)
+        if tally.in_doubt:
+            return self._stage(feed, guess=False)
+        return table.drop("fault", "in_doubt"), tally
+
+
+def find_deliveries(spark: SparkSession, landing: str) -> list[Delivery]:
+    """The deliveries in a landing folder, in date order.
+
+    Each is a folder named like ``2024-01-31`` or ``run_date=2024-01-31``. All else is passed over,
+    so a download can be written under another name and renamed when it is complete.
+    """
+    found: dict[datetime.date, Delivery] = {}
+    for name in SharedPath(spark, landing).names():
+        folder, dated = f"{landing}/{name}", _DATED_FOLDER.fullmatch(name)
+        if dated and not SharedPath(spark, folder).is_file():
+            with suppress(ValueError):
+                run_date = datetime.date.fromisoformat(dated[1])
+                found.setdefault(run_date, Delivery(spark, folder, run_date))
+    return [found[run_date] for run_date in sorted(found)]
 
 
 @contextmanager
@@ -155,29 +199,28 @@ def read_accepted(spark: SparkSession, deliveries: Iterable[Delivery]) -> Feeds:
     return Feeds._make(map(stack, zip(*accepted))) if accepted else Feeds.empty(spark)
 
 
-def restore_deliveries(records: DataFrame, landing: str) -> list[Delivery]:
+def restore_deliveries(
+    records: DataFrame, landing: str, lf_files: Collection[str] = ()
+) -> list[Delivery]:
     """Land deliveries that were archived as text again, so that they can be run like new ones.
 
-    ``landing`` must not exist yet. Returns the deliveries in date order.
+    Records end in CR LF, except in the files named in ``lf_files``. ``landing`` must not exist yet.
+    Returns the deliveries in date order.
     """
-    spark = records.sparkSession
+    spark, name, text = records.sparkSession, F.col("file_name"), F.col("record_text")
+    locations = {file.name: file.path for file in FILES}
+    carriage_return = F.when(name.isin(list(lf_files)), "").otherwise("\r")
     # An empty record keeps a byte-order mark off the start of a file, where readers would drop it.
-    guard = F.when(F.col("record_text").startswith("\ufeff"), RECORD_END).otherwise("")
-    (
-        records.where(F.col("file_name").isin([file.name for file in FILES]))
-        .select("run_date", "file_name", F.concat(guard, "record_text").alias("record_text"))
-        .write.partitionBy("run_date", "file_name")
-        .text(landing, lineSep=RECORD_END)
+    guard = F.when(text.startswith("\ufeff"), F.concat(carriage_return, F.lit(LF))).otherwise("")
+    lines = records.select(
+        "run_date",
+        F.when(name.isin(list(locations)), name).otherwise(_UNEXPECTED_FILE).alias("file_name"),
+        F.concat(guard, text, carriage_return).alias("line"),
     )
-    locations = {f"file_name={file.name}": file.path for file in FILES}
-    deliveries = []
-    for name in SharedPath(spark, landing).names():
-        if not name.startswith("run_date="):
-            continue
-        folder = f"{landing}/{name}"
-        for written in SharedPath(spark, folder).names():
-            target = SharedPath(spark, f"{folder}/{locations[written]}")
-            SharedPath(spark, f"{folder}/{written}").move_to(target)
-        run_date = datetime.date.fromisoformat(name.removeprefix("run_date="))
-        deliveries.append(Delivery(spark, folder, run_date))
+    lines.write.partitionBy("run_date", "file_name").text(landing, lineSep=LF)
+    deliveries = find_deliveries(spark, landing)
+    for folder in (SharedPath(spark, delivery.folder) for delivery in deliveries):
+        for written in folder.names():
+            file_name = written.removeprefix("file_name=")
+            folder.child(written).move_to(folder.child(locations.get(file_name, file_name)))
     return deliveries

@@ -1,4 +1,8 @@
-"""Folder listings and small text files on any file system that Spark can reach."""
+"""Folder listings and small text files on any file system that Spark can reach.
+
+The library removes only what the running program has made itself. It notes each such path before
+creating it, so no argument, setting or saved file can ever point a removal at anything else.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +10,15 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# The paths that this program made. Once one is moved to where others may write, it has a stamp too.
+_made: dict[str, tuple[int, int] | None] = {}
+
 
 class SharedPath:
     """A path on HDFS, an object store or a local disk, used through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -18,6 +26,19 @@ class SharedPath:
         """The absolute path with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self._path.getName()
+
+    def child(self, name: str) -> SharedPath:
+        """A path inside this folder."""
+        return SharedPath(self._spark, f"{self.qualified()}/{name}")
+
+    def sibling(self, name: str) -> SharedPath:
+        """A path in the same folder as this one."""
+        return SharedPath(self._spark, f"{self.qualified().rpartition('/')[0]}/{name}")
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._files.exists(self._path)
@@ -30,9 +51,11 @@ class SharedPath:
         """The bytes in the file or in all files below the folder; 0 if nothing is there."""
         return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
 
-    def modified_at(self) -> int:
-        """The time of the last change, in milliseconds."""
-        return self._files.getFileStatus(self._path).getModificationTime()
+    def stamp(self) -> tuple[int, int]:
+        """The size and the time of the last change; zeros if nothing is there."""
+        if not self.exists():
+            return 0, 0
+        return self.size(), self._files.getFileStatus(self._path).getModificationTime()
 
     def names(self) -> list[str]:
         """The sorted names inside the folder; none if it does not exist."""
@@ -40,6 +63,18 @@ class SharedPath:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def data_files(self, at_most: int) -> list[SharedPath]:
+        """The file itself, or some of the folder's files that Spark would read, evenly spread."""
+        entries = self._files.listStatus(self._path)
+        chosen = (entries[n] for n in range(0, len(entries), len(entries) // at_most + 1))
+        paths = [SharedPath(self._spark, e.getPath().toString()) for e in chosen if e.isFile()]
+        return [path for path in paths if not path.name.startswith(("_", "."))]
+
+    def read_head(self, size: int) -> bytes:
+        """The first bytes of a file."""
+        with closing(self._files.open(self._path)) as stream:
+            return bytes(stream.readNBytes(size))
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         with closing(self._files.open(self._path)) as stream:
@@ -52,9 +87,35 @@ class SharedPath:
 
     def move_to(self, target: SharedPath) -> None:
         """Give the file or folder a path that is still free."""
+        is_own = self.is_own()
         self._files.mkdirs(target._path.getParent())
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(target.qualified())
+        _made.pop(self.qualified(), None)
+        if is_own:
+            _made[target.qualified()] = target.stamp()
+
+    def reserve(self) -> SharedPath:
+        """Note that this program is about to create the path, which must be free."""
+        if self.exists():
+            raise FileExistsError(self.qualified())
+        _made[self.qualified()] = None
+        return self
+
+    def is_own(self) -> bool:
+        """Whether this program made the path or its folder, and nobody has changed it since."""
+        path = self.qualified()
+        if path in _made:
+            return _made[path] is None or _made[path] == self.stamp()
+        folder = path.rpartition("/")[0]
+        return folder in _made and _made[folder] is None
+
+    def remove_if_own(self) -> bool:
+        """Remove the file or folder if :meth:`is_own` says so, and tell whether that was done."""
+        removed = self.is_own() and self._files.delete(self._path, True)
+        if removed:
+            _made.pop(self.qualified(), None)
+        return removed
 
 
 class TemporaryFolder(SharedPath):

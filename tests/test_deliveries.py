@@ -13,7 +13,7 @@ from listpanel import Delivery, DeliveryRefused, build_snapshots, merge_snapshot
 from listpanel.functions.records import field_value, with_fields
 from listpanel.operators.records import bad_records, validate_deliveries
 from listpanel.session import settings
-from listpanel.sources.deliveries import restore_deliveries
+from listpanel.sources.deliveries import find_deliveries, restore_deliveries
 from tests.building import RUN, frame, land
 from tests.comparing import assert_same_rows, rows_of
 
@@ -55,13 +55,43 @@ def test_snapshot_of_landed_files(spark, tmp_path):
     assert rows_of(merge_snapshot(None, snapshot, RUN), "ent_num", "rep_date") == [(1, RUN)] * 5
 
 
-def test_files_with_converted_line_ends(spark, tmp_path):
-    folder = land(tmp_path, {name: text.replace(b"\r\n", b"\n") for name, text in FILES.items()})
-    with pytest.raises(DeliveryRefused, match="too_many_fields"):
-        Delivery(spark, folder, RUN).read()
-    delivery = Delivery(spark, folder, RUN, any_line_end=True)
-    assert_same_rows(build_snapshots(delivery.read()).select(*COLUMNS), SNAPSHOT)
-    assert validate_deliveries(delivery.records()).first().accepted
+@pytest.mark.parametrize(
+    "converted",
+    [
+        pytest.param(dict.fromkeys(FILES, -1), id="all files"),
+        pytest.param({"add.csv": -1, "cons_prim.csv": -1, "alt.csv": 1}, id="some records"),
+    ],
+)
+def test_line_ends_change_no_row_and_no_verdict(spark, tmp_path, converted):
+    files = {name: FILES[name].replace(b"\r\n", b"\n", converted.get(name, 0)) for name in FILES}
+    delivery = Delivery(spark, land(tmp_path, files), RUN)
+    contents = delivery.load()
+    assert (contents.kept_records, contents.bad_records) == (15, 0)
+    assert_same_rows(build_snapshots(contents.feeds).select(*COLUMNS), SNAPSHOT)
+    verdicts = validate_deliveries(delivery.records())
+    assert verdicts.selectExpr("bool_and(accepted)", "sum(kept)").first() == (True, 15)
+
+
+@pytest.mark.parametrize(
+    ("content", "remarks"),
+    [
+        pytest.param(b'5,"a, b"\n\x1a', ["a, b"], id="one LF record"),
+        pytest.param(b'5,"a\r\nb"\r\n6,c\r\n', ["a\r\nb", "c"], id="quoted CR LF"),
+        pytest.param(b"\r\n" * 40_000 + b"5,a\n6,b\r\n", ["a", "b"], id="LF far from the start"),
+        pytest.param(b'5,2" a\n6,"b\n7,c\n8,"d"\n', ['2" a', '"b', "c", "d"], id="stray quotes"),
+    ],
+)
+def test_records_are_found_without_being_told_how_they_end(spark, tmp_path, content, remarks):
+    delivery = Delivery(spark, land(tmp_path, {"sdn_comments.csv": content}), RUN)
+    assert_same_rows(delivery.read().comments.select("remarks_cont"), zip(remarks))
+
+
+def test_only_folders_that_are_named_by_a_date_are_deliveries(spark, tmp_path):
+    for name in ["2024-02-29", "run_date=2024-01-31", "2024-03-31.partial", "2024-02-30", "notes"]:
+        (tmp_path / name).mkdir()
+    (tmp_path / "2024-04-30").touch()
+    found = find_deliveries(spark, str(tmp_path))
+    assert [str(delivery.run_date) for delivery in found] == ["2024-01-31", "2024-02-29"]
 
 
 @pytest.mark.parametrize("texts", [["\ufeff1,A", "2,B"], ["2,B", "\ufeff1,A"]])
@@ -93,7 +123,7 @@ def test_one_file_is_split_among_tasks_despite_quoted_line_feeds(spark, tmp_path
         ("sdn.csv", b"", "missing or empty: sdn.csv"),
         ("sdn.csv", b"No. 5,NAME", r"1 in entities \(bad_ent_num\)"),
         ("add.csv", b"5,1.0\r\n5,-1", r"2 in addresses \(bad_number\)"),
-        ("sdn_comments.csv", b'5,"a"\n6,"b"\n', "were line ends converted"),
+        ("sdn_comments.csv", b'5,"a"\n6,"b",c\n', r"1 in comments \(too_many_fields\)$"),
         pytest.param("sdn.csv", b"," * 21_000, r"1 in entities \(too_many_fields\)$", id="wide"),
         ("sdn_comments.csv", b'5,"\n",c\r\nx,y', r"2 in \w+ \(bad_ent_num, too_many_fields\)$"),
         ("cons_comments.csv", b"5,,", r"1 in comments \(too_many_fields\)"),
