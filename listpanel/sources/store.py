@@ -2,7 +2,7 @@
 
 A job writes every table to a new folder and then publishes a *release*, a small JSON file that
 names the current folders. Readers see all of a job's tables or none, a job that stops leaves the
-previous release intact, and nothing is overwritten or deleted::
+previous release intact, and nothing is overwritten::
 
     <root>/releases/00000007.json
     <root>/history/00000007-<id>/part-*.parquet
@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from listpanel.errors import MissingState, StateConflict
+from listpanel.sources import layers
 from listpanel.sources.paths import SharedPath
 from listpanel.sources.scratch import scratch_path
 
 _WHOLE = "all"
 _TABLE_FOLDER = re.compile(r"(\d{8})-[0-9a-f]{12}")
+_NUMBERED_FILE = re.compile(r"(\d{8})(-.*)?\.json")
 
 
 @dataclass(frozen=True)
@@ -56,8 +58,15 @@ class Store:
         return self.release(number)
 
     def release(self, number: int) -> Release:
-        """An earlier release, counted from 1."""
-        return Release(self, number, **json.loads(self.path(_release_file(number)).read_text()))
+        """An earlier release, counted from 1. Raises :class:`MissingState` if it has expired."""
+        file = self.path(_release_file(number))
+        if not file.exists():
+            raise MissingState(f"{self.root} has no release {number}")
+        return Release(self, number, **json.loads(file.read_text()))
+
+    def releases(self) -> Iterator[Release]:
+        """The releases that have not expired, newest first."""
+        return map(self.release, reversed(self._numbers()))
 
     def draft(self, resume: str | None = None) -> Draft:
         """Begin the next release as a copy of the current one.
@@ -84,36 +93,64 @@ class Store:
         draft.replace_parts(name, rows, by)
         return draft.publish()
 
+    def expired_paths(self, keep: int = 1) -> list[str]:
+        """All that may go if only the newest ``keep`` releases stay: first their files, then data."""
+        # If a release is published in between, this order spares folders but never release files.
+        folders = self.expired_folders(keep)
+        return self._expired_files(keep) + folders
+
     def expired_folders(self, keep: int = 1) -> list[str]:
-        """The table folders that only releases before the newest ``keep`` need.
+        """The table folders that none of the newest ``keep`` releases needs.
 
         Adopted tables and the folders of the release being written are never among them, so they
-        may be removed while a job or stream is running. The library itself removes nothing.
+        may be removed while a job or stream is running.
         """
-        if keep < 1:
-            raise ValueError("at least the current release must be kept")
-        newest = self._newest_number()
+        kept = self._kept_numbers(keep)
         needed = {
-            folder
-            for release in map(self.release, range(max(newest - keep, 0) + 1, newest + 1))
+            SharedPath(self.spark, folder).qualified()
+            for release in map(self.release, kept)
             for name in release.tables
             for folder in release.folders(name)
         }
-        needed = {SharedPath(self.spark, folder).qualified() for folder in needed}
-        return [folder for folder in self._written_folders(newest) if folder not in needed]
-
-    def _written_folders(self, through: int) -> Iterator[str]:
-        """The folder of each table, or of each part, written for the releases up to a number."""
+        shared = {folder.rpartition("/")[0] for folder in needed}
+        expired = []
+        for folder in self._written_folders(through=max(kept, default=0)):
+            if folder.qualified() in shared:
+                parts = [name for name in folder.names() if name.startswith("part=")]
+                expired += [folder.child(part).qualified() for part in parts]
+            else:
+                expired.append(folder.qualified())
+        return [folder for folder in expired if folder not in needed]
+
+    def _expired_files(self, keep: int) -> list[str]:
+        """The files of the releases before the newest ``keep``, and of progress that is overtaken."""
+        kept = self._kept_numbers(keep)
+        limits = {"releases": min(kept, default=0), "drafts": max(kept, default=0) + 1}
+        return [
+            self.path(f"{folder}/{name}").qualified()
+            for folder, limit in limits.items()
+            for name in self.path(folder).names()
+            if (numbered := _NUMBERED_FILE.fullmatch(name)) and int(numbered[1]) < limit
+        ]
+
+    def _written_folders(self, through: int) -> Iterator[SharedPath]:
+        """The folder of each table that was written for the releases up to a number."""
         for table in self.path("").names():
             for name in self.path(table).names():
                 if (written := _TABLE_FOLDER.fullmatch(name)) and int(written[1]) <= through:
-                    folder = self.path(f"{table}/{name}")
-                    parts = [f"/{part}" for part in folder.names() if part.startswith("part=")]
-                    yield from (folder.qualified() + part for part in parts or [""])
+                    yield self.path(f"{table}/{name}")
+
+    def _kept_numbers(self, keep: int) -> list[int]:
+        if keep < 1:
+            raise ValueError("at least the current release must be kept")
+        return self._numbers()[-keep:]
+
+    def _numbers(self) -> list[int]:
+        names = map(_NUMBERED_FILE.fullmatch, self.path("releases").names())
+        return [int(numbered[1]) for numbered in names if numbered]
 
     def _newest_number(self) -> int:
-        names = self.path("releases").names()
-        return int(names[-1].removesuffix(".json")) if names else 0
+        return max(self._numbers(), default=0)
 
 
 @dataclass(frozen=True)
@@ -127,8 +164,14 @@ class Release:
 
     def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
         """A Parquet table, or only the named parts of one that was written in parts."""
-        schema = StructType.fromJson(self._entry(name)["schema"])
-        return self.store.spark.read.schema(schema).parquet(*self.folders(name, parts))
+        return layers.applied(self._base(name, parts), self._deltas(name))
+
+    def read_entities(
+        self, name: str, entities: layers.Entities | None, parts: Iterable[str] | None = None
+    ) -> DataFrame:
+        """Like :meth:`read`, for some entities only; None stands for all."""
+        rows = self.read(name, parts)
+        return rows if entities is None else entities.select(rows)
 
     def parts(self, name: str) -> list[str]:
         """The sorted parts of a table, including those that were written without rows."""
@@ -140,7 +183,29 @@ class Release:
         return folder
 
     def folders(self, name: str, parts: Iterable[str] | None = None) -> list[str]:
-        """The folders that hold a table, or only the named parts of it."""
+        """The folders that hold a table with its deltas, or only the named parts of it."""
+        deltas = self._entry(name).get("deltas", [])
+        layered = [f"{self.store.root}/{d[side]}" for d in deltas for side in ("keys", "rows")]
+        return self._base_folders(name, parts) + layered
+
+    def _base(self, name: str, parts: Iterable[str] | None) -> DataFrame:
+        reader = self.store.spark.read.schema(self._schema(name))
+        return reader.parquet(*self._base_folders(name, parts))
+
+    def _deltas(self, name: str) -> list[layers.Delta]:
+        def read(schema: StructType, folder: str) -> DataFrame:
+            return self.store.spark.read.schema(schema).parquet(f"{self.store.root}/{folder}")
+
+        schema = self._schema(name)
+        return [
+            layers.Delta(read(StructType([schema[layers.KEY]]), d["keys"]), read(schema, d["rows"]))
+            for d in self._entry(name).get("deltas", [])
+        ]
+
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._entry(name)["schema"])
+
+    def _base_folders(self, name: str, parts: Iterable[str] | None) -> list[str]:
         entry = self._entry(name)
         prefix = "" if entry.get("external") else f"{self.store.root}/"
         wanted = entry["parts"] if parts is None else parts
@@ -161,13 +226,35 @@ class Draft(Release):
         self.tables[name]["schema"] = rows.schema.jsonValue()
         return self.read(name)
 
+    def replace_entities(
+        self, name: str, rows: DataFrame, entities: layers.Entities | None = None
+    ) -> None:
+        """Replace the rows of some entities by adding a delta, or with None those of all.
+
+        An entity that is named but has no new row is deleted. Layers are compacted when it is due.
+        """
+        if entities is None:
+            self.write(name, layers.clustered(rows))
+            return
+        self._add_delta(name, layers.Delta(entities.table, rows))
+        entry = self.tables[name]
+        if "size" not in entry:
+            entry["size"] = self._base(name, None).count()
+        first = layers.first_to_merge([entry["size"], *(d["size"] for d in entry["deltas"])])
+        if first == 0:
+            self.replace_entities(name, self.read(name))
+        elif first is not None:
+            merged = layers.combined(self._deltas(name)[first - 1 :])
+            del entry["deltas"][first - 1 :]
+            self._add_delta(name, merged)
+
     def replace_parts(
         self, name: str, rows: DataFrame, by: Column | str, parts: Iterable[str] = ()
     ) -> list[str]:
         """Replace parts of a table that is divided by a date, month or bucket.
 
         The parts that the rows fall into are replaced and returned. Others named in ``parts`` are
-        emptied.
+        emptied. A column that is itself named ``part`` only divides the rows and is not stored.
         """
         written = self._write_parts(name, rows, by)
         self.tables[name]["parts"].update({part: [] for part in parts})
@@ -181,6 +268,10 @@ class Draft(Release):
             self.tables[name]["parts"].setdefault(part, []).append(folder)
         return list(written)
 
+    def clear(self, name: str) -> None:
+        """Leave a table with its columns but without parts or rows."""
+        self.tables[name] = {"parts": {}, "schema": self._entry(name)["schema"]}
+
     def leave_out(self, *names: str) -> None:
         """Exclude tables from this release. Earlier releases can still read them."""
         for name in names:
@@ -214,12 +305,19 @@ class Draft(Release):
         self._save_as(_release_file(self.number))
         return Release(self.store, self.number, self.tables, self.facts)
 
+    def _add_delta(self, name: str, delta: layers.Delta) -> None:
+        written = {"keys": self._unused_folder(name), "rows": self._unused_folder(name)}
+        for rows, folder in zip(delta, written.values()):
+            layers.clustered(rows).write.parquet(f"{self.store.root}/{folder}")
+        self._entry(name).setdefault("deltas", []).append(written)
+        written["size"] = max(rows.count() for rows in self._deltas(name)[-1])
+
     def _write_parts(self, name: str, rows: DataFrame, by: Column | str) -> dict[str, str]:
         """The dividing column stays in the files, so any choice of folders reads as one table."""
         folder = self._unused_folder(name)
         divided = rows.withColumn("part", (F.col(by) if isinstance(by, str) else by).cast("string"))
         divided.write.partitionBy("part").parquet(f"{self.store.root}/{folder}")
-        self.tables.setdefault(name, {"parts": {}})["schema"] = rows.schema.jsonValue()
+        self.tables.setdefault(name, {"parts": {}})["schema"] = rows.drop("part").schema.jsonValue()
         return {
             child.removeprefix("part="): f"{folder}/{child}"
             for child in self.store.path(folder).names()
@@ -227,11 +325,13 @@ class Draft(Release):
         }
 
     def _unused_folder(self, name: str) -> str:
-        return f"{name}/{self.number:08d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{name}/{self.number:08d}-{uuid.uuid4().hex[:12]}"
+        self.store.path(folder).reserve()
+        return folder
 
     def _save_as(self, relative: str) -> None:
         """The file gets its name only once it is complete, so nobody reads half of it."""
-        unnamed = self.store.path(f"drafts/{uuid.uuid4().hex}.tmp")
+        unnamed = self.store.path(f"drafts/{uuid.uuid4().hex}.tmp").reserve()
         unnamed.write_text(json.dumps({"tables": self.tables, "facts": self.facts}))
         try:
             unnamed.move_to(self.store.path(relative))
