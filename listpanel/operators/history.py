@@ -61,6 +61,17 @@ class Merge:
             *map(quote, self.columns), "if(inserted_in IS NULL, 'update', 'insert') AS change_type"
         )
 
+    def labelled(self, name: str) -> DataFrame:
+        """The new history with a further column that tells what the runs did to each row.
+
+        It is ``new_pair``, ``new_version`` of a stored pair, ``closed`` or ``kept``.
+        """
+        effect = """CASE
+            WHEN inserted_in IS NOT NULL THEN if(pair_reported IS NULL, 'new_pair', 'new_version')
+            ELSE if(closed_in IS NULL, 'kept', 'closed')
+        END"""
+        return self.versions.selectExpr(*map(quote, self.columns), f"{effect} AS {name}")
+
     def report_dates(self) -> dict[datetime.date, int]:
         """The new history's panel dates, each with the position of the first run that had it."""
         first_run = F.min(F.coalesce("inserted_in", F.lit(0)))
@@ -129,12 +140,13 @@ def one_row_per_payload(history: DataFrame) -> DataFrame:
 
 def apply_changes(history: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert a merge's changes by payload. Doing so twice changes nothing more."""
-    payload = _payload_of(history.columns)
+    payload = payload_of(history.columns)
     untouched = history.select("*", payload).join(changes.select(payload), "payload", "left_anti")
     return untouched.drop("payload").unionByName(changes.drop("change_type"))
 
 
-def _payload_of(columns: list[str]) -> Column:
+def payload_of(columns: list[str]) -> Column:
+    """All columns but the tracking dates as one ``payload``, in which nulls compare equal."""
     fields = ", ".join(quote(name) for name in columns if name not in TRACKING_DATES)
     return F.expr(f"struct({fields}) AS payload")
 
@@ -147,7 +159,7 @@ def _by_payload(
     ``implied`` columns follow from the payload. Naming them lets Spark reuse a partitioning.
     """
     preferred = earliest_row("rep_date", "removal_date", "add_date").alias("stored")
-    grouped = rows.groupBy(*implied, _payload_of(columns)).agg(preferred, *aggregates)
+    grouped = rows.groupBy(*implied, payload_of(columns)).agg(preferred, *aggregates)
     return grouped.drop(*PAIR).selectExpr("payload.*", "* EXCEPT (payload)")
 
 
@@ -168,7 +180,7 @@ def _merge_one_run(rows: DataFrame, columns: list[str], runs: Calendar) -> Merge
     )
     timelines = timelines.drop("pair_rows")
     hot = crowded_keys(rows, PAIR, largest_pair or 0)
-    joined = hot.join(hot.spread(rows, "rows", salt=F.hash(_payload_of(columns))), timelines)
+    joined = hot.join(hot.spread(rows, "rows", salt=F.hash(payload_of(columns))), timelines)
     seen = runs.unpack("seen").union_agg().alias("seen")
     versions = _by_payload(joined, columns, seen, implied=[*timelines.columns, *hot.pieces])
     versions = _with_report_dates(versions, runs).withColumns(
