@@ -14,7 +14,11 @@ from listpanel.errors import (
 from listpanel.functions.calendar import Calendar
 from listpanel.functions.countries import CountryRules
 from listpanel.jobs.backfill import backfill
+from listpanel.jobs.expiry import expire
+from listpanel.jobs.intake import intake, intake_log
+from listpanel.jobs.publication import Publication
 from listpanel.jobs.refresh import refresh
+from listpanel.jobs.retraction import retract_run
 from listpanel.jobs.state import adopt_history, import_history, saved_history, saved_panel
 from listpanel.operators.feeds import Feeds
 from listpanel.operators.history import merge_snapshot
@@ -35,6 +39,7 @@ __all__ = [
     "Feeds",
     "ListPanelError",
     "MissingState",
+    "Publication",
     "StateConflict",
     "Store",
     "UnknownSeries",
@@ -45,10 +50,14 @@ __all__ = [
     "build_snapshots",
     "checked_series",
     "country_choices",
+    "expire",
     "import_history",
+    "intake",
+    "intake_log",
     "lookup_series",
     "merge_snapshot",
     "refresh",
+    "retract_run",
     "saved_history",
     "saved_panel",
 ]

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from listpanel.functions.calendar import Calendar
 from listpanel.functions.countries import panel_country
 from listpanel.operators.feeds import stack
-from listpanel.operators.history import Merge
+from listpanel.operators.history import Merge, payload_of
 from listpanel.operators.panel import flows_on_dates, stocks_and_flows
 from listpanel.operators.presence import merge_dates
-from listpanel.schemas import METRICS, PAIR
+from listpanel.schemas import METRICS, PAIR, TRACKING_DATES
 
 
 def removal_backdating(merge: Merge) -> DataFrame:
@@ -45,6 +45,26 @@ def false_removals(merge: Merge) -> DataFrame:
     )
 
 
+def corrections(old: DataFrame, corrected: DataFrame) -> DataFrame:
+    """The payloads of a history that a corrected one has ``dropped`` or ``redated``.
+
+    Each has its corrected dates, null if it was dropped, and its former ones after ``old_``.
+    """
+    payload, dates = payload_of(old.columns), F.struct(*TRACKING_DATES)
+    aligned = stack([old.where("false"), corrected])
+    return (
+        old.select(payload, dates.alias("old"))
+        .join(aligned.select(payload, dates.alias("new")), "payload", "left")
+        .where("NOT old <=> new")
+        .selectExpr(
+            "payload.*",
+            "if(new IS NULL, 'dropped', 'redated') AS correction",
+            "new.*",
+            *(f"old.{name} AS old_{name}" for name in TRACKING_DATES),
+        )
+    )
+
+
 def panel_vintages(merge: Merge, earlier_panel: DataFrame) -> DataFrame:
     """The panel as it stood after each merged run, and its ``revision`` of the one before.
 
