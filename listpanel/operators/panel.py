@@ -47,6 +47,31 @@ def build_panel(
     return with_period_labels(stocks_and_flows(flows, ["country"]))
 
 
+def panel_tally(history: DataFrame) -> DataFrame:
+    """All that the panel needs of a history, as counts that add up over its entities.
+
+    Some rows count the lifetimes of a country with two dates, and the others the versions of a
+    ``rep_date``. Their number does not grow with the entities.
+    """
+    periods = lifetimes(history).groupBy("country", "add_date", "removal_date").count()
+    return periods.unionByName(history.groupBy("rep_date").count(), allowMissingColumns=True)
+
+
+def revised_tally(tally: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """A tally once the history rows of some entities are replaced, given those rows alone."""
+    undone = panel_tally(before).withColumn("count", -F.col("count"))
+    both = tally.unionByName(undone).unionByName(panel_tally(after))
+    keys = [name for name in tally.columns if name != "count"]
+    return both.groupBy(*keys).agg(F.sum("count").alias("count")).where("count > 0")
+
+
+def panel_of_tally(tally: DataFrame) -> DataFrame:
+    """The panel that :func:`build_panel` gives for the history behind a tally."""
+    periods = tally.where("country IS NOT NULL")
+    flows = flows_on_dates(periods, ["country"], panel_dates(tally).array, weight="count")
+    return with_period_labels(stocks_and_flows(flows, ["country"]))
+
+
 def flows_on_dates(
     periods: DataFrame, keys: Sequence[str], dates: Column, weight: str = "1"
 ) -> DataFrame:

@@ -1,7 +1,7 @@
 """Jobs on the stream of address rows.
 
 Rows may land weeks late and must never be dropped, so no watermark could ever empty a state store.
-These jobs keep their state in their tables instead, and a batch reads only the parts it touches.
+These jobs keep their state in their tables instead, and a batch touches only its own share of them.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ from listpanel.functions.countries import panel_country
 from listpanel.functions.dates import month_label
 from listpanel.operators.feeds import clean, numbered
 from listpanel.schemas import ADDRESSES, PAIR
+from listpanel.sources.layers import Entities
+from listpanel.sources.scratch import materialize
 from listpanel.sources.store import Draft, Store
-from listpanel.streaming.runtime import entity_bucket, maintain, unseen_rows, with_parts
+from listpanel.streaming.runtime import maintain, unseen_rows, with_parts
 
 ADDRESS_RECORDS = "address_records"
 NEW_LISTINGS = "new_listings"
@@ -29,7 +31,10 @@ def start_ingest(addresses: DataFrame, store: Store, interval: str | None = None
     """Append each distinct clean record to ``address_records`` once, however often it lands."""
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        fresh = unseen_rows(batch, draft, ADDRESS_RECORDS, F.col("run_date"))
+        fresh = batch.distinct()
+        if ADDRESS_RECORDS in draft.tables:
+            fresh, runs = with_parts(fresh, F.col("run_date"))
+            fresh = unseen_rows(fresh, draft.read(ADDRESS_RECORDS, runs))
         draft.append_parts(ADDRESS_RECORDS, fresh, "run_date")
 
     return maintain(clean(addresses, ADDRESSES).drop("landed_at"), store, update, interval)
@@ -41,22 +46,21 @@ def start_new_listings(
     """Keep ``new_listings``: the arrived pairs that a fixed history has never held."""
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        bucket = entity_bucket(draft)
-        if _KNOWN_COUNTRIES not in draft.tables:
-            labels = F.collect_set("country").alias("countries")
-            draft.replace_parts(_KNOWN_COUNTRIES, history.groupBy("ent_num").agg(labels), bucket)
         earliest = F.min("first_run").alias("first_run")
-        arrived, buckets = with_parts(batch.groupBy(*PAIR).agg(earliest), bucket)
+        arrived = materialize(batch.groupBy(*PAIR).agg(earliest))
+        touched = Entities.of(arrived) if NEW_LISTINGS in draft.tables else None
+        if touched is None:
+            labels = F.collect_set("country").alias("countries")
+            draft.replace_entities(_KNOWN_COUNTRIES, history.groupBy("ent_num").agg(labels))
         listings = (
-            arrived.join(draft.read(_KNOWN_COUNTRIES, buckets), "ent_num", "left")
+            arrived.join(draft.read_entities(_KNOWN_COUNTRIES, touched), "ent_num", "left")
             .where("countries IS NULL OR NOT array_contains(countries, country)")
             .selectExpr(*PAIR, "first_run", "countries IS NOT NULL AS known_entity")
         )
-        if NEW_LISTINGS in draft.tables:
-            listings, buckets = with_parts(listings, bucket)
-            both = listings.union(draft.read(NEW_LISTINGS, buckets)).groupBy(*PAIR)
+        if touched is not None:
+            both = listings.union(draft.read_entities(NEW_LISTINGS, touched)).groupBy(*PAIR)
             listings = both.agg(earliest, F.bool_or("known_entity").alias("known_entity"))
-        draft.replace_parts(NEW_LISTINGS, listings, bucket)
+        draft.replace_entities(NEW_LISTINGS, listings, touched)
 
     pairs = clean(addresses, ADDRESSES).selectExpr(*PAIR, "run_date AS first_run").dropna()
     return maintain(pairs, store, update, interval)

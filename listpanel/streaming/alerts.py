@@ -11,8 +11,9 @@ from listpanel.operators.changes import delistings
 from listpanel.operators.feeds import is_record, with_run_set
 from listpanel.operators.presence import merge_dates
 from listpanel.schemas import ENTITIES
+from listpanel.sources.layers import Entities
 from listpanel.sources.store import Draft, Store
-from listpanel.streaming.runtime import entity_bucket, maintain, with_parts
+from listpanel.streaming.runtime import maintain, with_parts
 
 ALERTS = "delisting_alerts"
 
@@ -23,8 +24,8 @@ def start_alerts(entities: DataFrame, store: Store, interval: str | None = None)
     """Keep ``delisting_alerts``: each run that lacks an entity of the run before.
 
     A new run concerns every entity, also those without a row in the batch, so alerts are derived
-    from a state of one narrow row per entity: the set of runs that list it. Both tables are divided
-    into buckets of entities, and a batch without a new run rewrites only the buckets of its rows.
+    from a state of one narrow row per entity: the set of runs that list it. A batch without a new run
+    reads and writes that state and the alerts for its own entities only.
     """
     # A placeholder line lists nobody, but still shows that its run exists.
     listed = F.when(is_record(ENTITIES), F.col("ent_num")).alias("ent_num")
@@ -32,14 +33,14 @@ def start_alerts(entities: DataFrame, store: Store, interval: str | None = None)
 
 
 def _update(batch: DataFrame, draft: Draft) -> None:
-    bucket = entity_bucket(draft)
-    batch, buckets = with_parts(batch.distinct(), bucket)
+    batch, arrived = with_parts(batch.distinct(), F.col("run_date"))
     known = Calendar.parse(draft.facts.get("runs", []))
-    runs = Calendar([*known.dates, *Calendar.of(batch, "run_date").dates])
+    runs = Calendar.parse(known.labels + arrived)
+    touched = Entities.of(batch) if known and len(runs) == len(known) else None
     listed = with_run_set(batch, runs).select("ent_num", "seen")
     if known:
-        stored = draft.read(_LISTED, buckets if len(runs) == len(known) else None)
+        stored = draft.read_entities(_LISTED, touched)
         listed = listed.union(stored.withColumn("seen", runs.take_over("seen", known).pack()))
-    buckets = draft.replace_parts(_LISTED, merge_dates(listed, ["ent_num"], runs), bucket)
-    draft.replace_parts(ALERTS, delistings(draft.read(_LISTED, buckets), runs), bucket, buckets)
+    draft.replace_entities(_LISTED, merge_dates(listed, ["ent_num"], runs), touched)
+    draft.replace_entities(ALERTS, delistings(draft.read_entities(_LISTED, touched), runs), touched)
     draft.facts["runs"] = runs.labels

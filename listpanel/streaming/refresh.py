@@ -5,8 +5,9 @@ keeps the distinct arrived rows, along with *settled* histories as of earlier ru
 back to the newest settled history before the runs it touches and merges forward from there. A
 provisional history is published but never built upon.
 
-Entities merge independently, so all these tables are divided into buckets of entities. A new run
-concerns every bucket. New rows of known runs rewrite only their own, and repeated rows none.
+Entities merge independently. A new run concerns them all, and the history is written anew. New rows
+of known runs concern their own entities only: those are merged again and saved as a delta, and the
+panel is revised by the difference that they make. Repeated rows write nothing.
 """
 
 from __future__ import annotations
@@ -14,16 +15,22 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from listpanel.errors import MissingState
 from listpanel.functions.calendar import Calendar
 from listpanel.jobs import state
-from listpanel.operators.feeds import Feeds, clean
+from listpanel.operators.feeds import Feeds, clean, numbered
+from listpanel.operators.panel import panel_of_tally, panel_tally, revised_tally
+from listpanel.sources.csv_tables import write_panel_csv
+from listpanel.sources.layers import Entities, clustered
+from listpanel.sources.scratch import materialize
 from listpanel.sources.store import Draft, Store
-from listpanel.streaming.runtime import entity_bucket, maintain, unseen_rows, with_parts
+from listpanel.streaming.runtime import maintain, unseen_rows, with_parts
 
 _ARRIVED = "arrived_rows"
+_TALLY = "panel_tally"
 
 # Settled histories kept besides the first. A row that is later still is merged from the first.
 _RECENT_SETTLED = 3
@@ -37,30 +44,49 @@ def start_refresh(feeds: Feeds, store: Store, interval: str | None = None) -> St
 
 
 def _update(batch: DataFrame, draft: Draft) -> None:
-    bucket = entity_bucket(draft)
-    fresh, buckets = with_parts(unseen_rows(batch, draft, _ARRIVED, bucket), bucket)
-    if buckets:
-        draft.append_parts(_ARRIVED, fresh, bucket)
     known = Calendar.parse(draft.facts.get("runs", []))
-    runs = Calendar([*known.dates, *Calendar.of(Feeds.unstack(fresh).entities, "run_date").dates])
-    touched = Calendar.of(fresh.where(runs.contains("run_date")), "run_date")
-    if touched:
-        settled = _newest_settled(draft, before=touched.dates[0])
-        if len(runs) > len(known):
-            settled = _settle(draft, settled, runs[: runs.dates.index(touched.dates[0])])
-            draft.leave_out(state.HISTORY)
-            buckets = None
-        draft.replace_parts(state.HISTORY, _merged(draft, settled, runs, buckets), bucket)
-        draft.facts.update(runs=runs.labels, merged_through=runs.labels[-1])
-    if touched or state.PANEL_CSV not in draft.tables:
-        state.write_data_sets(draft)
+    withdrawn = Calendar.parse(state.withdrawn_runs(draft))
+    batch, days = with_parts(batch.where(~withdrawn.contains("run_date")), F.col("run_date"))
+    runs = Calendar([*known.dates, *Calendar.of(Feeds.unstack(batch).entities, "run_date").dates])
+    fresh, fresh_days = _store_arrivals(draft, numbered(batch).distinct(), days)
+    touched = Calendar(day for day in runs.dates if day in fresh_days or day not in known.dates)
+    if not touched:
+        if state.PANEL_CSV not in draft.tables:
+            state.write_data_sets(draft)
+        return
+
+    settled = _newest_settled(draft, before=touched.dates[0])
+    if len(runs) > len(known):
+        settled = _settle(draft, settled, runs[: runs.dates.index(touched.dates[0])])
+        draft.replace_entities(state.HISTORY, _merged(draft, settled, runs))
+        tally = panel_tally(state.saved_history(draft))
+    else:
+        entities = Entities.of(fresh.where(runs.contains("run_date")))
+        before = draft.read_entities(state.HISTORY, entities)
+        after = materialize(_merged(draft, settled, runs, entities))
+        draft.replace_entities(state.HISTORY, after, entities)
+        tally = revised_tally(draft.read(_TALLY), before, after)
+    write_panel_csv(panel_of_tally(draft.write(_TALLY, tally)), draft.new_folder(state.PANEL_CSV))
+    draft.leave_out(state.HISTORY_CSV)
+    draft.facts.update(runs=runs.labels, merged_through=runs.labels[-1])
+
+
+def _store_arrivals(
+    draft: Draft, rows: DataFrame, days: list[str]
+) -> tuple[DataFrame, tuple[datetime.date, ...]]:
+    """Keep the rows of some days that have not come before. Returns them, and their days."""
+    if _ARRIVED in draft.tables:
+        stored = draft.read_entities(_ARRIVED, Entities.of(rows), days)
+        rows = materialize(unseen_rows(rows, stored))
+    written = draft.append_parts(_ARRIVED, clustered(rows, "run_date"), "run_date")
+    return rows, Calendar.parse(written).dates
 
 
 def _newest_settled(draft: Draft, before: datetime.date) -> datetime.date:
     """The last run of the newest settled history before a day. Later ones are now wrong."""
     if "settled" not in draft.facts:
         start = state.saved_history(draft)
-        draft.replace_parts(_settled_name(datetime.date.min), start, entity_bucket(draft))
+        draft.replace_entities(_settled_name(datetime.date.min), start)
         draft.facts["settled"] = [datetime.date.min.isoformat()]
     valid = [day for day in Calendar.parse(draft.facts["settled"]).dates if day < before]
     _keep_settled(draft, valid)
@@ -72,7 +98,7 @@ def _settle(draft: Draft, settled: datetime.date, quiet_runs: Calendar) -> datet
     if not quiet_runs or quiet_runs.dates[-1] == settled:
         return settled
     history, last_run = _merged(draft, settled, quiet_runs), quiet_runs.dates[-1]
-    draft.replace_parts(_settled_name(last_run), history, entity_bucket(draft))
+    draft.replace_entities(_settled_name(last_run), history)
     first, *later = Calendar.parse(draft.facts["settled"]).dates
     _keep_settled(draft, [first, *[*later, last_run][-_RECENT_SETTLED:]])
     return last_run
@@ -85,12 +111,13 @@ def _keep_settled(draft: Draft, kept: list[datetime.date]) -> None:
 
 
 def _merged(
-    draft: Draft, settled: datetime.date, runs: Calendar, buckets: list[str] | None = None
+    draft: Draft, settled: datetime.date, runs: Calendar, entities: Entities | None = None
 ) -> DataFrame:
-    """Some or all buckets of a settled history, after those of the runs that it does not cover."""
+    """Some or all entities of a settled history, after those of the runs that it does not cover."""
     ahead = Calendar(day for day in runs.dates if day > settled)
-    feeds = Feeds.unstack(draft.read(_ARRIVED, buckets)).map(clean)
-    return state.merge_feeds(draft.read(_settled_name(settled), buckets), feeds, ahead).history
+    feeds = Feeds.unstack(draft.read_entities(_ARRIVED, entities, ahead.labels)).map(clean)
+    history = draft.read_entities(_settled_name(settled), entities)
+    return state.merge_feeds(history, feeds, ahead).history
 
 
 def _settled_name(last_run: datetime.date) -> str:

@@ -1,4 +1,4 @@
-"""Starting a stream against a store, and dividing its tables so that a batch touches few parts."""
+"""Starting a stream against a store, and finding out what a batch brings that is new."""
 
 from __future__ import annotations
 
@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from listpanel.functions.calendar import Calendar
+from listpanel.jobs.expiry import expire
 from listpanel.sources.scratch import materialize_measured, scratch_scope
 from listpanel.sources.store import Draft, Store
 
-BUCKETS_SETTING = "spark.listpanel.stateBuckets"
-DEFAULT_BUCKETS = 8
+KEEP_SETTING = "spark.listpanel.keepReleases"
 
 
 def maintain(
@@ -27,8 +26,10 @@ def maintain(
 
     A batch runs every ``interval``; without one the stream handles what has arrived and then ends.
     Spark repeats a batch if it stopped before recording it. A release names its batch, so such a
-    repeat is skipped, and nothing is lost or doubled.
+    repeat is skipped, and nothing is lost or doubled. If the session says how many releases to keep,
+    the stream expires its older ones as it goes.
     """
+    keep = store.spark.conf.get(KEEP_SETTING, None)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -41,28 +42,19 @@ def maintain(
         with scratch_scope(store.spark):
             update(batch, draft)
         draft.publish(batch=label)
+        if keep is not None:
+            expire(spark, store.root, int(keep))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.option("checkpointLocation", f"{store.root}/checkpoint")
     return writer.trigger(**trigger).outputMode(output_mode).foreachBatch(apply).start()
 
 
-def entity_bucket(draft: Draft) -> Column:
-    """The bucket of a row's ``ent_num``. A store keeps the number of buckets that it began with."""
-    configured = int(draft.store.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-    count = draft.facts.setdefault("buckets", configured)
-    return F.pmod(F.xxhash64(F.col("ent_num").cast("long")), F.lit(count))
-
-
 def with_parts(rows: DataFrame, by: Column) -> tuple[DataFrame, list[str]]:
     """The rows, computed once, and the parts of a divided table into which they fall."""
     return materialize_measured(rows, F.collect_set(by.cast("string")))
 
 
-def unseen_rows(batch: DataFrame, draft: Draft, name: str, by: Column) -> DataFrame:
-    """The distinct rows of a batch that a table lacks. Only their parts and runs are read."""
-    if name not in draft.tables:
-        return batch.distinct()
-    fresh, parts = with_parts(batch.distinct(), by)
-    stored = draft.read(name, parts).where(Calendar.of(fresh, "run_date").contains("run_date"))
-    return fresh.join(stored, [fresh[c].eqNullSafe(stored[c]) for c in fresh.columns], "left_anti")
+def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that a table lacks, with nulls comparing equal."""
+    return rows.join(stored, [rows[c].eqNullSafe(stored[c]) for c in rows.columns], "left_anti")

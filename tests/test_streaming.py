@@ -14,8 +14,10 @@ from pyspark.errors import StreamingQueryException
 from listpanel import DataFolder, adopt_history, saved_history, saved_panel
 from listpanel.plans.definitions import sql_definition
 from listpanel.schemas import ADDRESSES, ARRIVAL_COLUMNS, ENTITIES, FEEDS, HISTORY_COLUMNS
+from listpanel.session import settings
 from listpanel.sources.store import Draft
 from listpanel.streaming import addresses, alerts, entity_addresses, readiness, refresh
+from listpanel.streaming.runtime import KEEP_SETTING
 from tests.building import RUN, arrivals, arrow_table
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -136,29 +138,56 @@ def arrive(spark, tmp_path):
     return land_entities
 
 
-def rewritten_parts(store, table: str) -> int:
-    now = store.current()
-    return len(set(now.folders(table)) - set(store.release(now.number - 1).folders(table)))
+def rows_written_last(store) -> int:
+    """The rows in all Parquet files that the newest release wrote."""
+    folders = Path(store.root).glob(f"*/{store.current().number:08d}-*")
+    return sum(pq.read_metadata(f).num_rows for folder in folders for f in folder.rglob("*.parquet"))
 
 
-def test_a_repeated_row_writes_no_history_and_a_late_one_only_its_bucket(store, arrive):
-    adopt_history(store, arrive(*range(40)).history_path, panel=False)
+def test_late_entities_write_their_own_rows_and_repeated_ones_none(spark, store, arrive):
+    adopt_history(store, arrive(*range(50_000)).history_path, panel=False)
     written = []
-    for numbers in [(), (7,), (40,)]:
+    for numbers in [(), range(1_000), range(49_990, 51_000)]:
         refresh.start_refresh(arrive(*numbers).streams(), store).awaitTermination()
-        written.append(rewritten_parts(store, "history"))
-    assert written == [8, 0, 1]
+        written.append(rows_written_last(store))
+    # Each late entity has two arrived rows, a history row and a key. The panel's tally has two rows.
+    assert written[1:] == [0, 4 * 1_000 + 2]
     history = saved_history(store.current()).select("ent_num", "add_date")
-    assert_same_rows(history, [(n, RUN) for n in range(41)])
+    assert_same_rows(history, [(n, RUN) for n in range(51_000)])
+    assert_same_rows(saved_panel(store.current()).select("levels"), [(51_000,)])
+
+
+def test_deltas_for_scattered_late_rows_end_in_the_monthly_result(
+    spark, store, unruly_data, tmp_path
+):
+    adopt_history(store, f"{unruly_data}/prior_history.parquet", panel=False)
+    late = [(2, 3, 4, 5, 6, 7), (1, 2, 8, 9)]
+
+    def batch_of(position: int, entity: int | None) -> int:
+        return position % 3 if position % 3 and entity in late[position % 3 - 1] else 0
+
+    for batch in range(3):
+        for name in (f"feed_{feed.name}.parquet" for feed in FEEDS):
+            rows = pq.read_table(Path(unruly_data, name))
+            due = [batch_of(*row) == batch for row in enumerate(rows["ent_num"].to_pylist())]
+            (tmp_path / name).mkdir(exist_ok=True)
+            pq.write_table(rows.filter(due), tmp_path / name / f"{batch}.parquet")
+        with settings(spark, {KEEP_SETTING: "1"}):
+            feeds = DataFolder(spark, str(tmp_path)).streams()
+            refresh.start_refresh(feeds, store).awaitTermination()
+    (release,) = store.releases()
+    assert len(release.folders("history")) == 5
+    assert_matches_sql(saved_history(release), unruly_data, sql_definition("history_backfill"))
+    assert_matches_sql(saved_panel(release), unruly_data, sql_definition("stream_refresh"))
 
 
 @pytest.mark.parametrize(
     ("name", "table"),
     [("stream_new_listings", addresses.NEW_LISTINGS), ("stream_delisting_alerts", "listed_runs")],
 )
-def test_a_late_row_rewrites_only_its_bucket(store, arrive, name, table):
+def test_a_batch_writes_about_as_many_rows_as_it_has_entities(store, arrive, name, table):
     start, _ = JOBS[name]
-    start(arrive(*range(40)), store).awaitTermination()
-    start(arrive(40), store).awaitTermination()
-    assert rewritten_parts(store, table) == 1
-    assert store.current().read(table).count() == 41
+    start(arrive(*range(50_000)), store).awaitTermination()
+    start(arrive(*range(50_000, 51_000)), store).awaitTermination()
+    assert rows_written_last(store) <= 3 * 1_000
+    assert store.current().read(table).count() == 51_000
