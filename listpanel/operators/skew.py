@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listpanel.functions.text import quote
 from listpanel.session import shuffle_partitions
 from listpanel.sources.scratch import materialize_counted
 
@@ -119,7 +120,7 @@ class HotKeys:
         if self.table is None:
             return rows
         if salt is None:
-            salt = F.hash(*rows.columns, F.spark_partition_id())
+            salt = F.hash(*map(quote, rows.columns), F.spark_partition_id())
         rows = rows.join(F.broadcast(self.table), list(self.keys), "left")
         for name in self.pieces:
             if name == _piece(side):
