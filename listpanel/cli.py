@@ -7,6 +7,7 @@ import datetime
 import inspect
 import json
 import sys
+import time
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -14,19 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from listpanel.errors import ListPanelError
-from listpanel.jobs import archive, state
+from listpanel.jobs import archive, journal, normal_form, state
 from listpanel.jobs.backfill import backfill
+from listpanel.jobs.intake import intake, intake_log
+from listpanel.jobs.publication import Publication
 from listpanel.jobs.refresh import refresh
+from listpanel.jobs.retraction import retract_run, saved_corrections
 from listpanel.operators import records, series
 from listpanel.plans.catalog import QUERIES
 from listpanel.schemas import ADDRESSES, ENTITIES, METRICS
-from listpanel.session import build_session
+from listpanel.session import build_session, settings
 from listpanel.sources.deliveries import Delivery
 from listpanel.sources.scratch import materialize
 from listpanel.sources.store import Release, Store
 from listpanel.sources.tables import DataFolder
 from listpanel.streaming import addresses, alerts, entity_addresses, readiness
 from listpanel.streaming.refresh import start_refresh
+from listpanel.streaming.runtime import KEEP_SETTING
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -48,6 +53,9 @@ _STREAMS: dict[str, Callable[..., StreamingQuery]] = {
 
 _POSITIONALS: dict[str, dict[str, Any]] = {
     "feed_dir": {"help": "folder with the eight CSV files of a delivery"},
+    "landing_dir": {"help": "folder with a folder like 2024-01-31 for each delivery"},
+    "history_path": {"help": "the folder at which readers find the history"},
+    "panel_path": {"help": "the file at which readers find the panel"},
     "data_dir": {"help": "folder with the Parquet input tables"},
     "state_dir": {"help": "folder in which the job keeps its releases"},
     "run_date": {"help": "download day, like 2024-01-31", "type": datetime.date.fromisoformat},
@@ -92,8 +100,18 @@ def _parser() -> argparse.ArgumentParser:
     monthly.add_argument("--first-load", action="store_true", help="start a history if none exists")
     validate = add("validate", _validate, "feed_dir", "run_date")
     validate.add_argument("--quarantine", help="write the bad records to this new Parquet folder")
-    for sub in (monthly, validate, add("load", _load, "feed_dir", "state_dir", "run_date")):
-        sub.add_argument("--any-line-end", action="store_true", help="accept LF as a record end")
+    add("load", _load, "feed_dir", "state_dir", "run_date")
+
+    unattended = add("intake", _intake, "landing_dir", "state_dir")
+    unattended.add_argument("--publish", nargs=2, metavar=("HISTORY_PATH", "PANEL_PATH"))
+    unattended.add_argument("--every", type=float, help="keep running, with so many seconds' pause")
+    add("publish", _publish, "state_dir", "history_path", "panel_path")
+    add("normalise", _normalise, "state_dir")
+    add("journal", _journal, "data_dir", "state_dir").add_argument(
+        "--compact", action="store_true", help="then fold the stored changes in"
+    )
+    retract = add("retract", _retract, "data_dir", "state_dir", "run_date")
+    as_of = add("as-of", _as_of, "state_dir", "run_date")
 
     add("backfill", _backfill, "data_dir", "state_dir").add_argument(
         "--min-share", type=float, help="hold back runs that shrank below this share, like 0.8"
@@ -101,6 +119,8 @@ def _parser() -> argparse.ArgumentParser:
     stream = add("stream", _stream, "job", "data_dir", "state_dir")
     stream.add_argument("--interval", help="keep running, with a batch this often, like '1 hour'")
     stream.add_argument("--files-per-batch", type=int, help="work through a backlog in such steps")
+    for sub in (unattended, stream):
+        sub.add_argument("--keep", type=int, help="expire the job's own releases but so many")
     add("export", _export, "state_dir").add_argument(
         "--to", help="write history and panel, with their classic headers, to this new folder"
     )
@@ -113,7 +133,8 @@ def _parser() -> argparse.ArgumentParser:
     lookup.add_argument("--metric", default="levels", choices=METRICS)
     query = add("query", _query, "query", "data_dir")
     query.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
-    for sub in (lookup, query, add("countries", _countries, "state_dir")):
+    listings = add("countries", _countries, "state_dir"), add("log", _log, "state_dir")
+    for sub in (lookup, query, retract, as_of, *listings):
         sub.add_argument("--output", help="write all rows to this new Parquet folder")
         sub.add_argument("--rows", type=int, default=500, help="rows to print without --output")
 
@@ -132,19 +153,66 @@ def _init(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a delivery into the history, and publish history and panel."""
-    options = {"first_load": args.first_load, "any_line_end": args.any_line_end}
-    _describe(refresh(spark, args.feed_dir, args.state_dir, args.run_date, **options))
+    places = args.feed_dir, args.state_dir
+    _describe(refresh(spark, *places, args.run_date, first_load=args.first_load))
+
+
+def _intake(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge or refuse every new delivery of a landing folder, and log what became of it."""
+    publication = Publication(*args.publish) if args.publish else None
+    places = args.landing_dir, args.state_dir
+    _describe(intake(spark, *places, publication=publication, keep=args.keep))
+    while args.every is not None:
+        time.sleep(args.every)
+        intake(spark, *places, publication=publication, keep=args.keep)
+
+
+def _log(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show what the intake did with each delivery."""
+    _emit(intake_log(Store(spark, args.state_dir).current()).orderBy("run_date"), args)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put the current history and panel at two fixed paths. Prints where the old ones are kept."""
+    release = Store(spark, args.state_dir).current()
+    for kept in Publication(args.history_path, args.panel_path).publish(release):
+        print(kept)
+
+
+def _normalise(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save the current history's entities, addresses, aliases and comments as tables."""
+    store = Store(spark, args.state_dir)
+    _describe(normal_form.save_normal_form(store, state.saved_history(store.current())))
+
+
+def _retract(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Withdraw a faulty download from history and panel, and show the corrections."""
+    data, store = DataFolder(spark, args.data_dir), Store(spark, args.state_dir)
+    release = retract_run(store, data.feeds(), data.runs, args.run_date)
+    _emit(saved_corrections(release, args.run_date), args)
+
+
+def _journal(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Record what each new download in the feed tables changes, keeping all past states."""
+    data, store = DataFolder(spark, args.data_dir), Store(spark, args.state_dir)
+    release = journal.record_runs(store, data.history(), data.feeds(), data.runs)
+    _describe(journal.compact(store) if args.compact else release)
+
+
+def _as_of(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the history as a journal had it on a day."""
+    _emit(journal.history_after(Store(spark, args.state_dir).current(), args.run_date), args)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load a delivery into four typed feed tables."""
-    delivery = Delivery(spark, args.feed_dir, args.run_date, args.any_line_end)
+    delivery = Delivery(spark, args.feed_dir, args.run_date)
     _describe(archive.load_delivery(Store(spark, args.state_dir), delivery))
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show a verdict for each file of a delivery, and fail if it may not be merged."""
-    delivery = Delivery(spark, args.feed_dir, args.run_date, args.any_line_end)
+    delivery = Delivery(spark, args.feed_dir, args.run_date)
     verdicts = materialize(records.validate_deliveries(delivery.records()))
     verdicts.orderBy("file_name").show(truncate=False)
     if args.quarantine:
@@ -175,9 +243,9 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders that no recent release and no running job needs."""
-    for folder in Store(spark, args.state_dir).expired_folders(args.keep):
-        print(folder)
+    """List the files and folders that no recent release and no running job needs."""
+    for path in Store(spark, args.state_dir).expired_paths(args.keep):
+        print(path)
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listpanel.functions.calendar import Calendar
 from listpanel.jobs import archive, state
+from listpanel.jobs.intake import intake, intake_log
+from listpanel.jobs.publication import Publication
 from listpanel.jobs.refresh import refresh, write_history
 from listpanel.operators import records
 from listpanel.operators.feed_quality import control_totals
@@ -21,6 +23,9 @@ from listpanel.sources.scratch import scratch_path
 from listpanel.sources.store import Store
 from listpanel.sources.tables import DataFolder
 
+# The files that land with LF line ends when the intake is rehearsed; the others keep CR LF.
+_LF_FILES = ("add.csv", "alt.csv", "cons_prim.csv", "cons_comments.csv")
+
 
 def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel after the month-end job has run on every delivery in date order."""
@@ -50,6 +55,36 @@ def refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.saved_history(store.current())
 
 
+def landing_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved log of an unattended pass over all deliveries, landed with mixed line ends."""
+    data, store = DataFolder(spark, data_dir), Store.temporary(spark)
+    landing = scratch_path(spark, "landing")
+    concurrently(
+        spark,
+        lambda: state.adopt_history(store, data.history_path),
+        lambda: restore_deliveries(data.records(), landing, _LF_FILES),
+    )
+    return intake_log(intake(spark, landing, store.root))
+
+
+def dataset_publication(
+    spark: SparkSession, data_dir: str, history_path: str = "", panel_path: str = ""
+) -> DataFrame:
+    """What two fixed paths hold after the prior state and each merged delivery were published.
+
+    A path that is not given lies in the shared scratch folder.
+    """
+    public = scratch_path(spark, "public")
+    paths = history_path or f"{public}/history", panel_path or f"{public}/panel.csv"
+    publication = Publication(*paths)
+    store, deliveries = _prior_state_and_deliveries(DataFolder(spark, data_dir))
+    publication.publish(store.current())
+    for delivery in deliveries:
+        with skipping_refusal():
+            publication.publish(refresh(spark, delivery.folder, store.root, delivery.run_date))
+    return publication.records(spark)
+
+
 def snapshot_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot of every accepted delivery, read from its eight CSV files."""
     return build_snapshots(read_accepted(spark, _landed(DataFolder(spark, data_dir))))

@@ -5,14 +5,16 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from listpanel.jobs import archive, replica, state
-from listpanel.jobs.backfill import backfill, merge_run
+from listpanel.jobs import archive, expiry, journal, normal_form, replica, retraction, state
+from listpanel.jobs.backfill import backfill, merge_run, merged_draft
 from listpanel.operators import history_reports, panel, revisions
 from listpanel.operators.feed_quality import DEFAULT_MIN_SHARE
 from listpanel.operators.history import Merge
 from listpanel.session import concurrently
 from listpanel.sources import csv_tables
+from listpanel.sources.scratch import materialize
 from listpanel.sources.store import Store
 from listpanel.sources.tables import DataFolder
 
@@ -52,6 +54,48 @@ def guarded_backfill(
     return state.saved_panel(release)
 
 
+def release_expiry(spark: SparkSession, data_dir: str, keep: int = 1) -> DataFrame:
+    """The size of each run's release, and whether it outlives an expiry beside the last run.
+
+    The expiry comes when that run has saved its history but not yet its panel.
+    """
+    data = DataFolder(spark, data_dir)
+    store, feeds, last_run = _prior_state(data), data.feeds(), data.runs[-1:]
+    backfill(store, feeds, data.runs[:-1], runs_per_release=1)
+    unfinished = merged_draft(store, feeds, last_run)
+    before = materialize(expiry.release_sizes(store))
+    expiry.expire(spark, store.root, keep)
+    state.publish_history(unfinished, merged=last_run)
+    kept = materialize(expiry.release_sizes(store)).withColumn("kept", F.lit(True))
+    gone = before.join(kept, "release", "left_anti").withColumn("kept", F.lit(False))
+    of_runs = kept.unionByName(gone).where("run_date IS NOT NULL")
+    return of_runs.select("run_date", "kept", "history_rows", "open_rows", "panel_rows")
+
+
+def run_retraction(
+    spark: SparkSession, data_dir: str, run_date: datetime.date = datetime.date(2023, 11, 30)
+) -> DataFrame:
+    """The saved corrections after one download is withdrawn from the fully merged history."""
+    data = DataFolder(spark, data_dir)
+    store = backfill(_prior_state(data), data.feeds(), data.runs).store
+    release = retraction.retract_run(store, data.feeds(), data.runs, run_date)
+    return retraction.saved_corrections(release, run_date)
+
+
+def history_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that the history held after any download, from the compacted journal."""
+    data, store = DataFolder(spark, data_dir), Store.temporary(spark)
+    journal.record_runs(store, data.history(), data.feeds(), data.runs)
+    return journal.journal_rows(journal.compact(store))
+
+
+def history_normalisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved entity, address, alias and comment records of the prior history, each once."""
+    history = DataFolder(spark, data_dir).history()
+    release = normal_form.save_normal_form(Store.temporary(spark), history)
+    return normal_form.saved_normal_form(release).all_records()
+
+
 def history_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the first download inserts or alters, as upserted into a downstream copy."""
     data, store = DataFolder(spark, data_dir), Store.temporary(spark)

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listpanel.errors import UnknownSeries
 from listpanel.jobs import state
+from listpanel.models.growth import growth_regression
 from listpanel.operators import durations, panel_analysis, programs, research_panels, series
+from listpanel.operators.flow_causes import flow_causes
 from listpanel.operators.panel import build_panel
 from listpanel.schemas import ADDRESSES, ENTITIES
 from listpanel.sources.store import Store
@@ -82,6 +84,19 @@ def panel_with_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel_analysis.with_indicators(build_panel(data.history()), data.indicators())
 
 
+def listing_growth_regression(
+    spark: SparkSession, data_dir: str, max_horizon: int = 2
+) -> DataFrame:
+    """How output growth up to some years ahead varies with listings, net of country and year."""
+    data = DataFolder(spark, data_dir)
+    return growth_regression(build_panel(data.history()), data.indicators(), range(max_horizon + 1))
+
+
+def panel_flow_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel's additions and removals, split by what really happened to the entities."""
+    return flow_causes(DataFolder(spark, data_dir).history())
+
+
 def region_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct listed entities per world region, and the region's share of the world."""
     data = DataFolder(spark, data_dir)

@@ -40,6 +40,32 @@ def test_taking_over_a_history_and_refreshing_it(spark, store, tmp_path, capsys)
     assert capsys.readouterr().out.count("/00000001-") == 2
 
 
+def test_an_unattended_month_ends_at_the_public_paths(spark, store, tmp_path, capsys):
+    (tmp_path / "old.csv").write_text(OLD_HISTORY)
+    land_listing(tmp_path / "landing" / "2024-02-29", {2: "Dovia"})
+    public = [str(tmp_path / "public" / name) for name in ("history", "panel.csv")]
+    assert main(["init", store.root, "--csv", str(tmp_path / "old.csv")]) == 0
+    assert main(["publish", store.root, *public]) == 0
+    options = ["--publish", *public, "--keep", "1"]
+    assert main(["intake", str(tmp_path / "landing"), store.root, *options]) == 0
+    assert Path(public[1]).read_text().endswith("Dovia,2024-02-29,2024Q1,2024-02,1,1,0,1\n")
+    assert main(["log", store.root]) == 0
+    assert "|2024-02-29|merged" in capsys.readouterr().out
+    assert main(["normalise", store.root]) == 0
+    assert store.current().read("history_addresses").count() == 2
+
+
+def test_looking_back_and_withdrawing_a_download(spark, store, small_data, tmp_path):
+    journal, output = str(tmp_path / "journal"), str(tmp_path / "out")
+    assert main(["journal", small_data, journal, "--compact"]) == 0
+    assert main(["as-of", journal, "2023-01-01"]) == 1
+    assert main(["as-of", journal, "2023-09-01", "--output", output]) == 0
+    assert_matches_sql(spark.read.parquet(output), small_data, sql_definition("history_update"))
+    assert main(["init", store.root, "--parquet", output]) == 0
+    assert main(["retract", small_data, store.root, "2023-11-30"]) == 0
+    assert store.current().facts["withdrawn"] == ["2023-11-30"]
+
+
 def test_running_a_named_query_with_a_parameter(spark, small_data, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert "snapshot_fanout" in capsys.readouterr().out
