@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from listpanel.llm.columns import LAST_ID, text_or_empty
 from listpanel.llm.range_search import PLACE_BITS, BestDocuments, RangeMaxima, search_shard
 from listpanel.llm.tables import saved
-from listpanel.llm.terms import TermRule, in_pieces, run_starts
+from listpanel.llm.terms import SMALL_BATCHES, TermRule, in_pieces, run_starts
 from listpanel.llm.words import lists_of
 from listpanel.operators.skew import balanced_join, lookup_join
-from listpanel.session import shuffle_partitions
+from listpanel.session import settings, shuffle_partitions
 from listpanel.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _INDEX_SCHEMA = (
@@ -37,7 +37,7 @@ _CELL = ["shard_group", "block"]
 _SHARDS_PER_CELL = 4
 
 # Queries are searched together up to about so many terms, which bounds the open intervals.
-_TERMS_AT_ONCE = 1_024
+_TERMS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -95,14 +95,14 @@ def build_index(
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id")
     is_directory = F.col("term").isNull()
     length = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
-    shards, (shard_count, documents, total_length) = materialize_measured(
-        docs.select(doc_id, text_or_empty().alias("text")).mapInArrow(invert, _INDEX_SCHEMA),
-        F.array(
-            F.count_if(is_directory),
-            F.sum(F.when(is_directory, F.col("documents"))),
-            F.sum(F.when(is_directory, length)),
-        ),
+    totals = F.array(
+        F.count_if(is_directory),
+        F.sum(F.when(is_directory, F.col("documents"))),
+        F.sum(F.when(is_directory, length)),
     )
+    inverted = docs.select(doc_id, text_or_empty().alias("text")).mapInArrow(invert, _INDEX_SCHEMA)
+    with settings(docs.sparkSession, SMALL_BATCHES):
+        shards, (shard_count, documents, total_length) = materialize_measured(inverted, totals)
     return LexicalIndex(shards, shard_count, rule, Bm25(documents or 0, total_length or 0))
 
 
@@ -202,9 +202,9 @@ def _best_in_cell(lists: pa.Table, questions: pa.Table, scoring: Bm25, k: int) -
     weights = questions["weight"].to_numpy()
     batch_of = run_starts(queries)[queries] // _TERMS_AT_ONCE
     best = BestDocuments(len(items.dictionary), k)
-    for directory in lists.filter(pc.field("term").is_null()).to_pylist():
-        is_own = (pc.field("shard") == directory["shard"]) & pc.field("term").is_valid()
-        shard = lists.filter(is_own)
+    for directory in lists.filter(lists["term"].is_null()).to_pylist():
+        is_own = pc.equal(lists["shard"], directory["shard"])
+        shard = lists.filter(pc.and_(is_own, lists["term"].is_valid()))
         if not len(shard):
             continue
         places, counts = (pc.list_flatten(shard[name]).to_numpy() for name in ("places", "counts"))

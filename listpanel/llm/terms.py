@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 
 from listpanel.llm.words import split_words
 
+# Spark's own batches hold up to 64 MB, on both sides of the pipe to a Python worker.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
+_SPLIT_BYTES = 1 << 20
+
 
 class TermCounts(NamedTuple):
     """How often each text holds each term, sorted by the term's code and then by the text."""
@@ -46,7 +51,21 @@ class TermRule:
         return F.regexp_extract_all(folded, F.lit(pattern), 0)
 
     def count(self, texts: pa.Array) -> TermCounts:
-        """Count the same terms in an array of texts without nulls."""
+        """Count the same terms in an array of texts, which is not empty and has no nulls.
+
+        Split texts take some twenty times their size, so only a slice is split at a time.
+        """
+        slices = _stretches(pc.binary_length(texts).to_numpy(), _SPLIT_BYTES)
+        parts = [self._count_slice(texts[start:stop], start) for start, stop in slices]
+        vocabularies, codes, owners, counts = zip(*parts)
+        common = pc.dictionary_encode(pa.concat_arrays(vocabularies))
+        recodings = np.split(common.indices.to_numpy(), np.cumsum(list(map(len, vocabularies))))
+        codes = np.concatenate([recoding[own] for recoding, own in zip(recodings, codes)])
+        order = np.argsort(codes, kind="stable")
+        columns = codes, np.concatenate(owners), np.concatenate(counts)
+        return TermCounts(common.dictionary, *(column[order] for column in columns))
+
+    def _count_slice(self, texts: pa.Array, first_owner: int) -> TermCounts:
         kept = self._characters.encode() + bytes(range(0x80, 0x100))
         spacing = bytes(byte if byte in kept else ord(" ") for byte in bytes(range(0x100)).lower())
         compact = pa.concat_arrays([texts])
@@ -54,22 +73,37 @@ class TermRule:
         buffers = [None, offsets, pa.py_buffer(data.to_pybytes().translate(spacing))]
         spaced = pa.Array.from_buffers(texts.type, len(texts), buffers, offset=compact.offset)
         words = split_words(spaced, lambda found: found)
-        keys, counts = np.unique(
-            words.codes.astype(np.int64) << 32 | words.owners, return_counts=True
-        )
-        return TermCounts(words.vocabulary, keys >> 32, keys & 0xFFFFFFFF, counts)
+        keys = words.codes.astype(np.int64) << 32 | words.owners
+        keys, counts = np.unique(keys, return_counts=True)
+        columns = keys >> 32, (keys & 0xFFFFFFFF) + first_owner, counts
+        return TermCounts(words.vocabulary, *(column.astype(np.int32) for column in columns))
 
 
 def in_pieces(
     batches: Iterable[pa.RecordBatch], piece_bytes: int, max_rows: int
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into pieces of at most ``max_rows`` rows and about so many bytes of ``text``."""
-    for batch in filter(len, batches):
-        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64)
-        loads = np.maximum(sizes, -(-piece_bytes // max_rows))
-        breaks = np.flatnonzero(np.diff((np.cumsum(loads) - loads) // piece_bytes)) + 1
-        for start, stop in pairwise([0, *breaks.tolist(), len(batch)]):
-            yield batch[start:stop]
+    """Regroup batches into pieces of at most ``max_rows`` rows and about so many bytes of ``text``."""
+    held, load = [], 0
+    for batch in batches:
+        loads = np.maximum(pc.binary_length(batch["text"]).to_numpy(), -(-piece_bytes // max_rows))
+        while len(batch):
+            totals = load + np.cumsum(loads)
+            taken = min(np.searchsorted(totals, piece_bytes) + 1, len(batch))
+            held.append(batch[:taken])
+            load, batch, loads = totals[taken - 1], batch[taken:], loads[taken:]
+            if load >= piece_bytes:
+                piece, held, load = pa.concat_batches(held), [], 0
+                yield piece
+    if held:
+        yield pa.concat_batches(held)
+    # The worker outlives its task, and would keep this memory from the executor's later stages.
+    pa.default_memory_pool().release_unused()
+
+
+def _stretches(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """The start and stop of consecutive items whose sizes add up to about a limit."""
+    breaks = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit)) + 1
+    return pairwise([0, *breaks.tolist(), len(sizes)])
 
 
 def run_starts(ordered: np.ndarray) -> np.ndarray:
