@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from listpanel.llm.columns import text_or_empty
 from listpanel.llm.k2_tree import K2Tree
 from listpanel.llm.tables import saved
-from listpanel.llm.terms import TermRule, in_pieces, run_starts
+from listpanel.llm.terms import SMALL_BATCHES, TermRule, in_pieces, run_starts
 from listpanel.operators.skew import lookup_join
-from listpanel.session import shuffle_partitions
+from listpanel.session import settings, shuffle_partitions
 from listpanel.sources.scratch import materialize
 
 _GROUP = ["lang", "source"]
@@ -52,7 +52,8 @@ def source_divergence(
     how many sources and terms go to one task at a time, and does not change the result.
     """
     docs = docs.select(*(text_or_empty(name).alias(name) for name in (*_GROUP, "text")))
-    counts = materialize(_kept_counts(docs, rule, min_documents))
+    with settings(docs.sparkSession, SMALL_BATCHES):
+        counts = materialize(_kept_counts(docs, rule, min_documents))
     groups = materialize(_groups(docs, counts, tile_shape))
     cells = lookup_join(counts, groups, _GROUP)
     cells = cells.withColumn("p", _probability("occurrences", "group_total"))
@@ -113,12 +114,12 @@ def _counted(docs: pa.RecordBatch, rule: TermRule) -> pa.RecordBatch:
     langs, sources = (pc.dictionary_encode(docs[name]).indices.to_numpy() for name in _GROUP)
     group_of = langs.astype(np.int64) * len(docs) + sources
     found = rule.count(docs["text"])
-    starts = run_starts(found.codes * len(docs) ** 2 + group_of[found.owners])
+    starts = run_starts(found.codes.astype(np.int64) * len(docs) ** 2 + group_of[found.owners])
     return pa.record_batch(
         {
             **{name: docs[name].take(found.owners[starts]) for name in _GROUP},
             "term": found.vocabulary.take(found.codes[starts]),
-            "occurrences": np.add.reduceat(found.counts, starts),
+            "occurrences": np.add.reduceat(found.counts, starts, dtype=np.int64),
             "documents": np.diff(starts, append=len(found.codes)),
         }
     )
@@ -180,8 +181,8 @@ def _pair_values(cells: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _price_tile(tile: pa.Table) -> pa.Table:
     """What a tile adds to the divergence of each two of its sources that meet in no other tile."""
-    sources = tile.filter(pc.field("term").is_null()).combine_chunks()
-    cells = tile.filter(pc.field("term").is_valid())
+    sources = tile.filter(tile["term"].is_null()).combine_chunks()
+    cells = tile.filter(tile["term"].is_valid())
     terms = pc.dictionary_encode(cells["term"].combine_chunks())
     source_codes = pc.index_in(cells["source"], sources["source"]).to_numpy()
     term_codes, shape = terms.indices.to_numpy(), (len(sources), len(terms.dictionary))
