@@ -21,6 +21,7 @@ from listpanel.llm.columns import restore, set_aside, text_or_empty
 from listpanel.llm.learning import Adagrad, sample_per_class, softmax, sum_rows_by
 from listpanel.llm.shipping import ship
 from listpanel.llm.words import SLICE_BYTES, Spellings, Words, in_slices, lists_of, split_words
+from listpanel.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 
@@ -28,7 +29,6 @@ _BUCKET_BITS = 18
 _NO_FEATURE = 1 << _BUCKET_BITS
 _LONGEST_NGRAM = 3
 _LONGEST_AFFIX = 4
-_LEXICON_WORDS = 300
 
 # A training phrase: up to twelve words, where a very long word counts as several.
 _PHRASE = r"(?:\S{1,40}+\s*+){1,12}+"
@@ -158,20 +158,26 @@ class LanguageModel:
 
 
 def fit_languages(
-    docs: DataFrame, docs_per_language: int = 500, phrases_per_language: int = 1_000, seed: int = 0
+    docs: DataFrame,
+    docs_per_language: int = 500,
+    phrases_per_language: int = 1_000,
+    lexicon_words: int = 300,
+    seed: int = 0,
 ) -> LanguageModel:
     """Train on the ``text`` and ``lang`` of a sample with the given bounds, chosen by hash.
 
-    Rows with a null in either, or without a letter, are ignored. If none is left, the model knows
+    A language's lexicon holds the ``lexicon_words`` most frequent repeated words of its sample. Rows
+    with a null in either column, or without a letter, are ignored. If none is left, the model knows
     only ``und``.
     """
-    phrases = _sample_phrases(docs, docs_per_language, phrases_per_language, seed)
+    with scratch_scope(docs.sparkSession):
+        phrases = _sample_phrases(docs, docs_per_language, phrases_per_language, seed)
     languages = sorted(pc.unique(phrases["label"]).to_pylist()) or [UNDETERMINED]
     labels = pc.index_in(phrases["label"], pa.array(languages)).to_numpy()
     texts, size = phrases["phrase"].combine_chunks(), len(languages)
     model = LanguageModel(
         languages,
-        *_lexicon(texts, labels, size),
+        *_lexicon(texts, labels, size, lexicon_words),
         feature_weights=np.zeros((_NO_FEATURE + 1, size), np.float32),
         lexicon_weights=np.zeros((size, size)),
         transitions=np.zeros((size, size)),
@@ -214,20 +220,23 @@ def _sample_phrases(docs: DataFrame, doc_count: int, phrase_count: int, seed: in
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         F.col("lang").alias("label"), F.xxhash64(F.lit(seed), "text").alias("draw"), "text"
     )
-    drawn = sample_per_class(usable.select("label", "draw").distinct(), F.col("draw"), doc_count)
+    hashes = materialize(usable.select("label", "draw").distinct())
+    drawn = sample_per_class(hashes, F.col("draw"), doc_count)
     phrase = F.explode(F.regexp_extract_all(text_or_empty(), F.lit(_PHRASE), 0))
     phrases = usable.join(F.broadcast(drawn), ["label", "draw"]).select("label", phrase)
-    phrases = phrases.toDF("label", "phrase").distinct()
+    phrases = materialize(phrases.toDF("label", "phrase").distinct())
     sample = sample_per_class(phrases, F.xxhash64("phrase"), phrase_count).toArrow()
     return sample.sort_by([("label", "ascending"), ("phrase", "ascending")])
 
 
-def _lexicon(texts: pa.Array, labels: np.ndarray, size: int) -> tuple[pa.Array, np.ndarray]:
+def _lexicon(
+    texts: pa.Array, labels: np.ndarray, size: int, most: int
+) -> tuple[pa.Array, np.ndarray]:
     words = _words(texts)
     listed = np.zeros((len(words.vocabulary) + 1, size))
     for label in range(size):
         counts = Counter(words.codes[labels[words.owners] == label].tolist())
-        frequent = [code for code, count in counts.most_common(_LEXICON_WORDS) if count > 1]
+        frequent = [code for code, count in counts.most_common(most) if count > 1]
         listed[frequent, label] = 1
     codes = np.flatnonzero(listed.any(axis=1))
     return words.vocabulary.take(codes), listed[np.append(codes, -1)]

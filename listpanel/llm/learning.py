@@ -6,18 +6,24 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listpanel.sources.scratch import materialize
+
 _SAMPLE_PARTS = 128
+_CACHED_ROWS = 4_096
 
 
 def sample_per_class(rows: DataFrame, draw: Column, size: int) -> DataFrame:
     """At most ``size`` rows of each ``label``, chosen by ``draw``, a hash of their content.
 
-    A class is dealt to parts that each fill their share of the sample, so no task sees all of it.
+    A class that fits is taken whole. Any other is dealt to parts that each fill their share of the
+    sample, so no task sees all of it.
     """
     part = F.pmod(draw, F.lit(_SAMPLE_PARTS))
     place = F.row_number().over(Window.partitionBy("label", part).orderBy(draw)) - 1
     numbered = rows.withColumn("_number", place.cast("long") * _SAMPLE_PARTS + part)
-    return numbered.where(F.col("_number") < size).drop("_number")
+    classes = materialize(rows.groupBy("label").agg((F.count("*") <= size).alias("_fits")))
+    chosen = numbered.join(classes, "label").where(F.col("_fits") | (F.col("_number") < size))
+    return chosen.drop("_number", "_fits")
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -40,6 +46,23 @@ class Adagrad:
         self._weights[rows] -= self._rate * gradient / np.sqrt(self._squares[rows])
 
 
+class RowAdagrad:
+    """Adagrad for a table of embeddings, with one accumulator for each row instead of each weight."""
+
+    def __init__(self, table: np.ndarray, rate: float, damping: float) -> None:
+        self._table = table
+        self._rate = rate
+        self._squares = np.full(len(table), damping, table.dtype)
+
+    def descend(self, gradient: np.ndarray, rows: np.ndarray) -> None:
+        """Step some distinct rows, in pieces that stay in the processor's cache."""
+        self._squares[rows] += np.einsum("ij,ij->i", gradient, gradient)
+        for start in range(0, len(rows), _CACHED_ROWS):
+            own, slope = rows[start : start + _CACHED_ROWS], gradient[start : start + _CACHED_ROWS]
+            step = slope * (self._rate / np.sqrt(self._squares[own]))[:, None]
+            self._table[own] = self._table.take(own, axis=0) - step
+
+
 def sum_rows_by(groups: np.ndarray, rows: np.ndarray, group_count: int) -> np.ndarray:
     """The sum of the matrix rows that belong to each group."""
     return np.stack([np.bincount(groups, column, group_count) for column in rows.T], axis=1)

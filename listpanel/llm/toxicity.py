@@ -1,51 +1,66 @@
 """A toxicity classifier on bags of subwords (Joulin et al. 2016, Bojanowski et al. 2017).
 
 A word is the sum of the embeddings of its character n-grams, so a misspelling that was never seen
-shares most vectors with the word it imitates. A text is the average of its words, and a linear
-softmax on that average gives the score. Embeddings and softmax are trained together.
+shares most vectors with the word it imitates. A text is the mean of all its words, and a linear
+softmax on that mean gives the score. Embeddings and softmax are trained together.
 
-Every n-gram of the training sample gets an embedding. So that a small sample is not learnt by heart
-from its ordinary words, each is scaled by a smooth function of how much more often toxic texts hold
-it (after Wang and Manning 2012).
+Abuse is a few words among many harmless ones. So that a small sample is not learnt by heart from
+those, training charges every n-gram for its effect on the score, and each embedding has a learned
+gain that lets the few useful ones outgrow the rest.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listpanel.llm.columns import text_or_empty
-from listpanel.llm.learning import Adagrad, sample_per_class
-from listpanel.llm.shipping import ship
-from listpanel.llm.words import Spellings, in_slices, lists_of, spans_to_positions, split_words
-from listpanel.sources.scratch import materialize_measured, scratch_scope
+from listpanel.llm.learning import Adagrad, RowAdagrad, sample_per_class
+from listpanel.llm.terms import SMALL_BATCHES, run_starts
+from listpanel.llm.words import Spellings, Words, in_slices, lists_of, split_words
+from listpanel.session import settings
+from listpanel.sources.scratch import materialize, materialize_measured, scratch_scope
+
+NGRAM_SIZES = range(3, 7)
+BUCKET_BITS = 20
 
-_NGRAM_SIZES = range(3, 7)
-_BUCKET_BITS = 22
 _EDGE_MARKS = string.punctuation + "«»“”‘’„¿¡…"
-_BAG_SLICE_BYTES = 1 << 20
+_CLEAN_AND_TOXIC = np.array([-1, 1], np.float32)
 
-# Abuse is a few words in a hundred, so averages are taken per hundred words to be of order one.
-_AVERAGE_SCALE = 100.0
 
-# One mildly suspicious word must not dominate a very short text, or one that keeps repeating it.
-_NEUTRAL_WORDS = 20
-_MAX_WORD_SHARE = 0.02
+@dataclass(frozen=True)
+class Training:
+    """How the classifier is fitted. The defaults were chosen on splits of training rows alone.
 
-# An n-gram counts as also seen in this many texts that say nothing about the label.
-_NEUTRAL_HOLDERS = 10
+    Each class gives at most ``examples_per_class`` documents, and no more than their n-gram bags
+    fit into ``bytes_per_class``. The bag of a text of any length takes 8 MB at most. A batch has at
+    most ``batch_rows`` bags and ends once it holds ``batch_ngrams`` entries. With the defaults, a
+    fit takes less than 250 MB on the driver for any corpus.
 
-_STEPS = 600
-_BATCH_ROWS = 128
-_WEIGHT_DECAY = 1e-4
-_CACHED_ROWS = 2_048
+    An n-gram's effect costs ``sparsity`` in every step, and ``noise_penalty`` times its root sum of
+    squares in the batch. A bag longer than ``full_weight_norm``, that of a short or repetitive text,
+    is noisy evidence, and its loss is weighted by the inverse square of its length.
+    """
+
+    examples_per_class: int = 1_500
+    bytes_per_class: int = 32 << 20
+    batch_rows: int = 32
+    batch_ngrams: int = 1 << 18
+    dimensions: int = 8
+    steps: int = 500
+    sparsity: float = 3e-6
+    noise_penalty: float = 0.04
+    full_weight_norm: float = 0.6
+    seed: int = 0
 
 
 @dataclass(frozen=True)
@@ -57,53 +72,53 @@ class ToxicityModel:
     output: np.ndarray
     bias: np.ndarray
 
-    def scores(self, texts: pa.Array) -> pa.Array:
-        """The probability that each text of a batch is toxic."""
-        # The softmax is linear, so each embedding can be projected before it is averaged.
-        leaning = np.zeros((1 << _BUCKET_BITS) + 1, np.float32)
-        leaning[self.buckets] = self.embeddings @ (self.output[:, 1] - self.output[:, 0])
-        bags = _Bags(texts)
-        at_character = sum(leaning[at] for at in bags.spellings.ngrams(_NGRAM_SIZES, _BUCKET_BITS))
-        votes = bags.spellings.sum_by_word(at_character)[bags.codes] * bags.weights
-        logits = np.bincount(bags.owners, votes, len(texts)) + self.bias[1] - self.bias[0]
-        return pa.array(0.5 + 0.5 * np.tanh(logits / 2))
+
+class Example(NamedTuple):
+    """A labelled text: its distinct n-gram buckets, and how often each occurs per word."""
+
+    label: int
+    buckets: np.ndarray
+    shares: np.ndarray
+
+
+class Batch(NamedTuple):
+    """Bags end to end. Each entry has its text among ``owners``, its embedding's row and a share."""
+
+    labels: np.ndarray
+    weights: np.ndarray
+    owners: np.ndarray
+    rows: np.ndarray
+    shares: np.ndarray
+
+
+class Parameters(NamedTuple):
+    """What is trained, or its gradient. An embedding is its vector times e to its log gain."""
+
+    vectors: np.ndarray
+    log_gains: np.ndarray
+    output: np.ndarray
+    bias: np.ndarray
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    examples_per_class: int = 4_000,
-    dimensions: int = 16,
-    seed: int = 0,
+    docs: DataFrame, labels: DataFrame, training: Training = Training()
 ) -> ToxicityModel:
-    """Train on at most ``examples_per_class`` toxic and as many clean documents, chosen by hash.
+    """Train on a sample of the labelled documents that is chosen by hash and bounded in bytes.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Nulls in either are ignored, a document with
-    both labels is toxic, and copies of a text count once. Every n-gram of the sample gets an
-    embedding, and the size of the hash table bounds their number. Without examples of both classes
-    every text gets the smoothed share of toxic ones.
+    both labels is toxic, and copies of a text count once. Executors reduce each whole text to its
+    bag, and every n-gram of the sample gets an embedding. Without examples of both classes every
+    text gets the smoothed share of toxic ones.
     """
-
-    @F.arrow_udf("array<struct<word: string, weight: float>>")
-    def weighted_words(texts: pa.Array) -> pa.Array:
-        return in_slices(texts, _weighted_words, _BAG_SLICE_BYTES)
-
-    with scratch_scope(docs.sparkSession):
-        examples, labelled, sampled = _examples(docs, labels, examples_per_class, seed)
-        buckets, holders = _bucket_holders(examples)
-        table = examples.select("draw", "label", weighted_words("text").alias("bag")).toArrow()
-    random = np.random.default_rng(seed)
-    model = ToxicityModel(
-        buckets,
-        embeddings=np.zeros((len(buckets), dimensions), np.float32),
-        output=random.normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32),
-        bias=np.log(labelled + [1.0, 0.5]),
-    )
-    if len(buckets) and sampled.all():
-        class_weights = (labelled / labelled.sum()) / (sampled / sampled.sum())
-        ordered = table.sort_by([("draw", "ascending"), ("label", "ascending")])
-        _train(model, ordered.combine_chunks(), _scales(holders), class_weights, random)
-    return model
+    with scratch_scope(docs.sparkSession), settings(docs.sparkSession, SMALL_BATCHES):
+        known, labelled = materialize_measured(
+            labels.dropna(subset=["doc_id", "toxic"])
+            .groupBy("doc_id")
+            .agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("label")),
+            F.array(*(F.count_if(F.col("label") == label) for label in (0, 1))),
+        )
+        examples = _sample(docs, known, training)
+    return train(examples, np.array(labelled, float), training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -120,189 +135,170 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(_score(docs, model) < threshold)
 
 
+def train(examples: list[Example], class_sizes: np.ndarray, training: Training) -> ToxicityModel:
+    """Minimise the penalised cross-entropy. ``class_sizes`` undo the sample's change of the prior."""
+    is_seen = np.zeros(1 << BUCKET_BITS, bool)
+    for example in examples:
+        is_seen[example.buckets] = True
+    buckets, random = np.flatnonzero(is_seen), np.random.default_rng(training.seed)
+    direction = random.normal(size=training.dimensions)
+    own = Parameters(
+        vectors=np.zeros((len(buckets), training.dimensions), np.float32),
+        log_gains=np.zeros(len(buckets), np.float32),
+        output=np.outer(direction / np.linalg.norm(direction), [-0.5, 0.5]).astype(np.float32),
+        bias=np.log(class_sizes + [1.0, 0.5]),
+    )
+    sampled = np.bincount([example.label for example in examples], minlength=2)
+    if len(buckets) and sampled.all():
+        class_weights = (class_sizes / class_sizes.sum()) / (sampled / sampled.sum())
+        _descend(own, buckets, _batches(examples, class_weights, training, random), training)
+    embeddings = np.multiply(own.vectors, np.exp(own.log_gains)[:, None], out=own.vectors)
+    return ToxicityModel(buckets, embeddings, own.output, own.bias)
+
+
+def gradient(used: Parameters, batch: Batch, charges: np.ndarray) -> Parameters:
+    """Of a batch's weighted cross-entropy, plus ``charges`` times each n-gram's absolute effect."""
+    direction, gains = used.output @ _CLEAN_AND_TOXIC, np.exp(used.log_gains)
+    effects = np.einsum("ij,j->i", used.vectors, direction) * gains
+    logits = np.bincount(batch.owners, effects[batch.rows] * batch.shares, len(batch.labels))
+    errors = (_logistic(logits + used.bias @ _CLEAN_AND_TOXIC) - batch.labels) * batch.weights
+    blame = np.bincount(batch.rows, errors[batch.owners] * batch.shares, len(effects))
+    blame = (blame + charges * np.sign(effects)).astype(effects.dtype)
+    return Parameters(
+        vectors=np.outer(blame * gains, direction),
+        log_gains=blame * effects,
+        output=np.outer(np.einsum("i,ij->j", blame * gains, used.vectors), _CLEAN_AND_TOXIC),
+        bias=errors.sum() * _CLEAN_AND_TOXIC,
+    )
+
+
+def ngram_bags(texts: pa.Array) -> pa.StructArray:
+    """For each text, its distinct n-gram ``buckets`` and their ``shares``: occurrences per word."""
+    buckets, shares = [np.empty(0, np.int32)], [np.empty(0, np.float32)]
+    tally = np.zeros((1 << BUCKET_BITS) + 1, np.int32)
+    for n in range(len(texts)):
+        words = _words(texts[n : n + 1])
+        spellings = Spellings(words.vocabulary)
+        repeats = np.bincount(words.codes, minlength=len(words.vocabulary)).astype(np.int32)
+        for found in spellings.ngrams(NGRAM_SIZES, BUCKET_BITS):
+            np.add.at(tally, found, np.repeat(repeats, spellings.lengths))
+        buckets.append(np.flatnonzero(tally[:-1] > 0).astype(np.int32))
+        shares.append((tally[buckets[-1]] / max(len(words.codes), 1)).astype(np.float32))
+        tally[buckets[-1]] = 0
+    sizes = [len(own) for own in buckets[1:]]
+    columns = [lists_of(np.concatenate(values), sizes) for values in (buckets, shares)]
+    return pa.StructArray.from_arrays(columns, ["buckets", "shares"])
+
+
+def _words(texts: pa.Array) -> Words:
+    return split_words(texts, lambda found: pc.utf8_trim(pc.utf8_lower(found), _EDGE_MARKS))
+
+
+def _logistic(logits: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(logits / 2)
+
+
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
-    # Scores need only the embeddings' projections on the two classes, which are far smaller.
-    projected = replace(model, embeddings=model.embeddings @ model.output, output=np.eye(2))
-    shared = ship(docs.sparkSession, projected)
+    # The softmax is linear, so each embedding can be projected before it is averaged.
+    effects = np.zeros((1 << BUCKET_BITS) + 1, np.float32)
+    effects[model.buckets] = model.embeddings @ (model.output @ _CLEAN_AND_TOXIC)
+    shared, lean = docs.sparkSession.sparkContext.broadcast(effects), model.bias @ _CLEAN_AND_TOXIC
+
+    def score_slice(texts: pa.Array) -> pa.Array:
+        words = _words(texts)
+        spellings = Spellings(words.vocabulary)
+        at_character = sum(shared.value[at] for at in spellings.ngrams(NGRAM_SIZES, BUCKET_BITS))
+        of_word = spellings.sum_by_word(at_character)
+        totals = np.bincount(words.owners, of_word[words.codes], len(texts))
+        return pa.array(_logistic(totals / np.maximum(words.counts, 1) + lean))
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        return in_slices(texts, shared.value.scores)
+        return in_slices(texts, score_slice, slice_bytes=2 << 20)
 
     return toxicity(text_or_empty())
 
 
-class _Bags:
-    """The distinct words of some texts: each one's text, code, and weight in the average."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        words = split_words(texts, lambda found: pc.utf8_trim(pc.utf8_lower(found), _EDGE_MARKS))
-        keys, repeats = np.unique_counts(words.owners.astype(np.int64) << 32 | words.codes)
-        self.vocabulary = words.vocabulary
-        self.spellings = Spellings(words.vocabulary)
-        self.owners, self.codes = np.divmod(keys, 1 << 32)
-        lengths = words.counts[self.owners]
-        counted = np.minimum(repeats, 1 + _MAX_WORD_SHARE * lengths)
-        self.weights = _AVERAGE_SCALE * counted / (lengths + _NEUTRAL_WORDS)
-
-
-class _Subwords:
-    """The hash ``buckets`` of all n-grams of a vocabulary, word after word."""
-
-    def __init__(self, vocabulary: pa.Array) -> None:
-        def hashed(words: pa.Array) -> pa.Array:
-            spellings = Spellings(words)
-            buckets = np.stack(list(spellings.ngrams(_NGRAM_SIZES, _BUCKET_BITS)), axis=1)
-            fits = buckets < 1 << _BUCKET_BITS
-            return lists_of(buckets[fits].astype(np.int32), spellings.sum_by_word(fits.sum(axis=1)))
-
-        lists = in_slices(vocabulary, hashed, _BAG_SLICE_BYTES)
-        self.buckets = lists.flatten().to_numpy()
-        self._sizes = lists.value_lengths().to_numpy()
-        self._starts = np.cumsum(self._sizes) - self._sizes
-
-    def of(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each n-gram of some words, the number of its word and its place in ``buckets``."""
-        sizes = self._sizes[codes]
-        positions = spans_to_positions(self._starts[codes], sizes)
-        return np.repeat(np.arange(len(codes)), sizes), positions
-
-
-def _examples(
-    docs: DataFrame, labels: DataFrame, per_class: int, seed: int
-) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """The sampled texts, and by class the numbers of labelled and of sampled documents."""
-    class_sizes = F.array(*(F.count_if(F.col("label") == label) for label in (0, 1)))
-    known, labelled = materialize_measured(
-        labels.dropna(subset=["doc_id", "toxic"])
-        .groupBy("doc_id")
-        .agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("label")),
-        class_sizes,
-    )
-    chosen = sample_per_class(known, F.xxhash64(F.lit(seed), "doc_id"), per_class)
-    examples, sampled = materialize_measured(
-        docs.select("doc_id", "text")
+def _sample(docs: DataFrame, known: DataFrame, training: Training) -> list[Example]:
+    """The bags of the chosen documents, in an order that does not depend on partitioning."""
+
+    @F.arrow_udf("buckets array<int>, shares array<float>")
+    def bag_of(texts: pa.Array) -> pa.Array:
+        return ngram_bags(texts)
+
+    draw = F.xxhash64(F.lit(training.seed), "doc_id")
+    chosen = sample_per_class(known, draw, training.examples_per_class)
+    bags = materialize(
+        docs.select("doc_id", text_or_empty().alias("text"))
         .join(F.broadcast(chosen), "doc_id")
-        .select("label", text_or_empty().alias("text"))
-        .distinct()
-        .withColumn("draw", F.xxhash64("text")),
-        class_sizes,
+        .select("label", F.xxhash64("text", "label").alias("draw"), bag_of("text").alias("bag"))
+        .selectExpr("label", "draw", "bag.*", "8L * size(bag.buckets) AS bytes")
+        .withColumn("row", F.monotonically_increasing_id())
     )
-    return examples, np.array(labelled, float), np.array(sampled, float)
-
-
-def _bucket_holders(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """All buckets of the texts in order, and how many clean and toxic texts hold each."""
-
-    def present(texts: pa.Array) -> pa.Array:
-        bags = _Bags(texts)
-        subwords = _Subwords(bags.vocabulary)
-        words, positions = subwords.of(bags.codes)
-        keys = bags.owners[words] << _BUCKET_BITS | subwords.buckets[positions]
-        keys, _ = np.unique(keys, return_counts=True)
-        owners, buckets = np.divmod(keys, 1 << _BUCKET_BITS)
-        return lists_of(buckets.astype(np.int32), np.bincount(owners, minlength=len(texts)))
-
-    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for label in (0, 1):
-                texts = batch["text"].filter(pc.equal(batch["label"], label))
-                found = in_slices(texts, present, _BAG_SLICE_BYTES).flatten().to_numpy()
-                buckets, holders = np.unique(found, return_counts=True)
-                columns = [buckets, holders * (1 - label), holders * label]
-                yield pa.record_batch(columns, ["bucket", "clean", "toxic"])
-
-    counted = (
-        examples.mapInArrow(count_holders, "bucket int, clean long, toxic long")
-        .groupBy("bucket")
-        .agg(*(F.sum(name).cast("int").alias(name) for name in ("clean", "toxic")))
+    so_far = F.sum("bytes").over(Window.partitionBy("label").orderBy("draw"))
+    fitting = (
+        bags.groupBy("label", "draw", "bytes")
+        .agg(F.min("row").alias("row"))
+        .withColumn("so_far", so_far)
+        .where(F.col("so_far") <= training.bytes_per_class)
     )
-    buckets, *holders = (column.to_numpy() for column in counted.toArrow().sort_by("bucket"))
-    return buckets, np.stack(holders, axis=1)
-
-
-def _scales(holders: np.ndarray) -> np.ndarray:
-    """A positive factor for each embedding, which grows with the n-gram's lean to toxic texts."""
-    totals = holders.sum(axis=0) + 1
-    clean, toxic = (holders * (totals.sum() / totals) + _NEUTRAL_HOLDERS).T
-    # The power lets the few n-grams of an insult outweigh the thousands of ordinary ones around it.
-    return (np.log1p(toxic / clean) / 2) ** 4
-
-
-def _weighted_words(texts: pa.Array) -> pa.Array:
-    """For each text, its distinct words and their weights in its average."""
-    bags = _Bags(texts)
-    fields = [bags.vocabulary.take(bags.codes), bags.weights.astype(np.float32)]
-    entries = pa.StructArray.from_arrays(fields, ["word", "weight"])
-    return lists_of(entries, np.bincount(bags.owners, minlength=len(texts)))
-
-
-class _EmbeddingSteps(Adagrad):
-    """Adagrad for many rows of a large table, in pieces that stay in the processor's cache."""
-
-    def descend_along(self, direction: np.ndarray, blame: np.ndarray, rows: np.ndarray) -> None:
-        """Step distinct rows against their ``blame`` times one direction, with weight decay."""
-        # NumPy scatters rows several times faster when it sees each as one element.
-        whole_row = f"V{self._weights.strides[0]}"
-        for start in range(0, len(rows), _CACHED_ROWS):
-            piece = slice(start, start + _CACHED_ROWS)
-            weights = self._weights.take(rows[piece], axis=0)
-            gradient = np.einsum("i,j->ij", blame[piece], direction) + _WEIGHT_DECAY * weights
-            squares = self._squares.take(rows[piece], axis=0) + gradient**2
-            weights -= self._rate * gradient / np.sqrt(squares)
-            self._squares.view(whole_row).put(rows[piece], squares.view(whole_row))
-            self._weights.view(whole_row).put(rows[piece], weights.view(whole_row))
-
-
-def _train(
-    model: ToxicityModel,
-    examples: pa.Table,
-    scales: np.ndarray,
+    table = bags.join(F.broadcast(fitting), "row", "left_semi").toArrow()
+    examples = [
+        Example(label.as_py(), buckets.values.to_numpy(), shares.values.to_numpy())
+        for label, buckets, shares in zip(table["label"], table["buckets"], table["shares"])
+    ]
+    return [examples[n] for n in np.argsort(table["draw"].to_numpy())]
+
+
+def _batches(
+    examples: list[Example],
     class_weights: np.ndarray,
+    training: Training,
     random: np.random.Generator,
+) -> Iterator[tuple[np.ndarray, Batch]]:
+    """Shuffled epochs without end. Each batch comes with the buckets that its rows stand for."""
+    squares = np.array([np.square(example.shares).sum() for example in examples])
+    labels = np.array([example.label for example in examples])
+    weights = class_weights[labels] / np.maximum(squares / training.full_weight_norm**2, 1)
+    row_of = np.zeros(1 << BUCKET_BITS, np.int32)
+    chosen, entries = [], 0
+    while True:
+        for n in random.permutation(len(examples)):
+            chosen.append(n)
+            entries += len(examples[n].buckets)
+            if len(chosen) < training.batch_rows and entries < training.batch_ngrams:
+                continue
+            _, buckets, shares = zip(*(examples[n] for n in chosen))
+            owners = np.repeat(np.arange(len(chosen)), list(map(len, buckets)))
+            buckets, shares = np.concatenate(buckets), np.concatenate(shares)
+            ordered = np.sort(buckets)
+            distinct = ordered[run_starts(ordered)]
+            row_of[distinct] = np.arange(len(distinct))
+            own_weights = weights[chosen] / len(chosen)
+            yield distinct, Batch(labels[chosen], own_weights, owners, row_of[buckets], shares)
+            chosen, entries = [], 0
+
+
+def _descend(
+    own: Parameters,
+    buckets: np.ndarray,
+    batches: Iterator[tuple[np.ndarray, Batch]],
+    training: Training,
 ) -> None:
-    """Minimise cross-entropy in place. ``class_weights`` undo the sample's change of the prior.
-
-    A step moves and decays the embeddings that its batch uses. All end up times their ``scales``.
-    """
-    bags, all_labels = examples["bag"].combine_chunks(), examples["label"].to_numpy()
-    written, all_weights = bags.flatten().flatten()
-    encoded = pc.dictionary_encode(written)
-    all_codes, all_weights = encoded.indices.to_numpy(), all_weights.to_numpy()
-    sizes = bags.value_lengths().to_numpy()
-    starts = np.cumsum(sizes) - sizes
-    subwords = _Subwords(encoded.dictionary)
-    row_of_bucket = np.zeros(1 << _BUCKET_BITS, np.int32)
-    row_of_bucket[model.buckets] = np.arange(len(model.buckets))
-    all_rows = row_of_bucket[subwords.buckets]
-
-    embeddings, output = model.embeddings, model.output
-    embedding_steps = _EmbeddingSteps(embeddings, 0.06, 1e-3)
-    output_steps, bias_steps = Adagrad(output, 0.06), Adagrad(model.bias, 0.3)
-    leaning = np.zeros(len(embeddings))
-    # The errors of the two classes are opposite, so only that of the toxic one is traced back.
-    signs = np.array([-1, 1], np.float32)
-    for _ in range(_STEPS):
-        batch = random.integers(len(examples), size=_BATCH_ROWS)
-        entries = spans_to_positions(starts[batch], sizes[batch])
-        owners = np.repeat(np.arange(len(batch)), sizes[batch])
-        labels, weights = all_labels[batch], all_weights[entries]
-        codes, words = np.unique(all_codes[entries], return_inverse=True)
-        parents, positions = subwords.of(codes)
-        rows = all_rows[positions].astype(np.intp)
-        is_used = np.zeros(len(embeddings), bool)
-        is_used[rows] = True
-        used = np.flatnonzero(is_used)
-        vectors, direction = embeddings.take(used, axis=0), output @ signs
-
-        leaning[used] = np.einsum("ij,j->i", vectors, direction) * scales[used]
-        votes = np.bincount(parents, leaning[rows], len(codes))[words] * weights
-        logits = np.bincount(owners, votes, len(batch)) + model.bias @ signs
-        errors = (0.5 + 0.5 * np.tanh(logits / 2) - labels) * class_weights[labels] / len(batch)
-        by_word = np.bincount(words, errors[owners] * weights, len(codes))
-        blame = (np.bincount(rows, by_word[parents])[used] * scales[used]).astype(np.float32)
-        pull = np.outer(np.einsum("i,ij->j", blame, vectors), signs)
-        embedding_steps.descend_along(direction, blame, used)
-        output_steps.descend(pull + _WEIGHT_DECAY * output)
-        bias_steps.descend(errors.sum() * signs)
-    embeddings *= scales[:, None]
+    """Train in place. An n-gram pays for the steps that it sat out when it is next used."""
+    vectors, log_gains = RowAdagrad(own.vectors, 0.1, 1e-8), Adagrad(own.log_gains, 0.3, 1e-10)
+    output, bias = Adagrad(own.output, 0.01), Adagrad(own.bias, 0.15)
+    row_of, last_used = np.zeros(1 << BUCKET_BITS, np.int32), np.zeros(len(buckets), np.int32)
+    row_of[buckets] = np.arange(len(buckets))
+    for step, (distinct, batch) in enumerate(islice(batches, training.steps)):
+        rows = row_of[distinct]
+        squares = np.bincount(batch.rows, np.square(batch.weights[batch.owners] * batch.shares))
+        charges = training.sparsity * (step - last_used[rows])
+        charges += training.noise_penalty * np.sqrt(squares)
+        last_used[rows] = step
+        used = own._replace(vectors=own.vectors.take(rows, axis=0), log_gains=own.log_gains[rows])
+        slope = gradient(used, batch, charges)
+        vectors.descend(slope.vectors, rows)
+        log_gains.descend(slope.log_gains, rows)
+        output.descend(slope.output)
+        bias.descend(slope.bias)

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
 import random
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from listpanel.llm import queries
+from listpanel.llm import queries, toxicity
+from listpanel.llm.learning import sample_per_class, softmax
 from listpanel.llm.tables import read_table
 from listpanel.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from listpanel.llm.words import GOLDEN
 from tests.building import frame
 from tests.comparing import rows_of
 from tests.llm.corpora import assert_extra_columns_survive, documents, made_up_words
@@ -50,9 +55,71 @@ def test_odd_texts_get_a_score_and_the_end_of_a_long_one_counts(spark, model):
     assert_extra_columns_survive(scored)
 
 
-def test_repeating_a_faintly_similar_word_is_not_toxic_but_repeating_an_insult_is(spark, model):
-    texts = ["zwab " * 500, "zwab", "zwurstyvox " * 500]
-    assert rows_of(drop_toxic(documents(spark, enumerate(texts)), model), "doc_id") == [(0,), (1,)]
+def plain_score(model, text: str) -> float:
+    def bucket(ngram: str) -> int:
+        state = golden = int(GOLDEN)
+        for character in ngram:
+            state = (state ^ ord(character)) * golden % 2**64
+        return state >> (64 - toxicity.BUCKET_BITS)
+
+    embedding_of, total = dict(zip(model.buckets, model.embeddings)), np.zeros(len(model.output))
+    words = [f" {word} " for written in text.lower().split() if (word := written.strip("!,."))]
+    for word, size in itertools.product(words, toxicity.NGRAM_SIZES):
+        for start in range(len(word) - size + 1):
+            total += embedding_of.get(bucket(word[start : start + size]), 0)
+    raised = np.exp(total / max(len(words), 1) @ model.output + model.bias)
+    return raised[1] / raised.sum()
+
+
+def test_a_score_is_the_softmax_of_the_plain_mean_in_which_every_repeat_counts(spark, model):
+    texts = [prose(905, *["zwurst"] * repeats) for repeats in range(5)]
+    texts += ["", "Abc, abc. é𠮷 !", f"{texts[1]} " * 200]
+    scores = rows_of(score_toxicity(documents(spark, enumerate(texts)), model), "score")
+    scores = [score for (score,) in scores]
+    assert scores == pytest.approx([plain_score(model, text) for text in texts], rel=1e-4)
+    assert scores[:5] == sorted(set(scores[:5])) and scores[-1] == pytest.approx(scores[1])
+
+
+def test_the_gradient_equals_finite_differences():
+    chance = np.random.default_rng(7)
+    own = toxicity.Parameters(*(chance.normal(size=shape) for shape in [(5, 3), 5, (3, 2), 2]))
+    shares, labels, weights = chance.random((4, 5)), np.array([0, 1, 1, 0]), chance.random(4)
+    batch = toxicity.Batch(labels, weights, *np.nonzero(shares), shares.ravel())
+    charges = chance.random(5)
+
+    def loss() -> float:
+        by_class = own.vectors * np.exp(own.log_gains)[:, None] @ own.output
+        likelihoods = softmax(shares @ by_class + own.bias)[np.arange(4), labels]
+        return charges @ abs(by_class[:, 1] - by_class[:, 0]) - weights @ np.log(likelihoods)
+
+    for values, slopes in zip(own, toxicity.gradient(own, batch, charges)):
+        for place in np.ndindex(values.shape):
+            before = loss()
+            values[place] += 1e-7
+            assert (loss() - before) / 1e-7 == pytest.approx(slopes[place], rel=1e-4, abs=1e-5)
+            values[place] -= 1e-7
+
+
+def test_long_labelled_texts_with_a_wide_vocabulary_stay_within_the_memory_bound(spark):
+    letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz   ", np.uint8)
+    texts = np.random.default_rng(8).choice(letters, (24, 500_000))
+    docs = documents(spark, [(n, text.tobytes().decode()) for n, text in enumerate(texts)])
+    labels = frame(spark, LABELS, [(n, n % 2) for n in range(24)])
+    tracemalloc.start()
+    try:
+        model = fit_toxicity(docs, labels, toxicity.Training(steps=10))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(model.buckets) > 0.99 * 2**toxicity.BUCKET_BITS
+    assert peak < 250e6
+
+
+def test_a_class_that_fits_is_taken_whole_and_no_other_exceeds_the_bound(spark):
+    rows = spark.range(1_200).selectExpr("id", "int(id < 200) AS label")
+    sample = sample_per_class(rows, F.xxhash64("id"), 200).groupBy("label").count()
+    sizes = dict(sample.collect())
+    assert sizes[1] == 200 and 190 < sizes[0] <= 200
 
 
 def test_an_insult_that_few_examples_hold_is_learnt_beside_a_common_one(spark):
