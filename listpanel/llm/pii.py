@@ -1,15 +1,17 @@
 """Finding personal data by fixed rules and by contexts learned from the corpus.
 
-The rules find e-mail addresses, IP addresses, card numbers and phone numbers. Their finds, and any
-seeds of the caller, start a bootstrapping (Agichtein and Gravano 2000): the words around known
-identifiers become patterns, patterns are scored by what they surround across the whole corpus, and
-the trusted ones vouch for identifiers that no rule knows. Only built-in functions are used.
+The rules find e-mail addresses, IP addresses, card numbers and phone numbers. Their finds, tokens
+that are shaped like secret keys, and any seeds of the caller start a bootstrapping (Agichtein and
+Gravano 2000): the words around known identifiers become patterns, patterns are scored by what they
+surround across the whole corpus, and the trusted ones vouch for identifiers that no rule knows.
+Only built-in functions are used.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count, islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -79,7 +81,12 @@ _CANDIDATE = (
     r"[+(]?[0-9](?:[\x20()./-]{0,2}[0-9]){5,}+(?![\w@])"
     r"|(?=[A-Za-z.+/-]*+[0-9@_])(?=[\w@.+/-]{5})[\w@]++(?:[.+/-][\w@]++)*+)"
 )
-_CONTEXT_CHARS = 60
+
+# Shapes of secret keys: the published prefixes of some services, or a long mix of letters and digits.
+_KEY_SHAPE = (
+    r"\A(?:(?:AKIA|ASIA)[A-Z0-9]{16}|(?:gh[pousr]_|xox[abprs]-|[rs]k[_-]|AIza)[\w-]{20,}+"
+    r"|(?=[0-9]*+[A-Za-z])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{32,}+)\z"
+)
 
 
 @dataclass(frozen=True)
@@ -88,14 +95,17 @@ class Bootstrap:
 
     A pattern's confidence in a kind is the summed confidence of its distinct identifiers of that
     kind, divided by that of all its known identifiers plus ``unknown_weight`` for each unknown one
-    plus ``prior``. It is trusted from ``min_confidence`` on. Identifiers take the confidence of
-    their best trusted pattern. Each of the ``iterations`` leads one step further from the seeds.
+    plus ``prior``. It is trusted from ``min_confidence`` on. An identifier keeps the confidence of
+    the best pattern that first vouched for it. Each pass leads one step further from the seeds, and
+    passes go on until one finds nothing new, unless ``iterations`` limits them. A pattern's words are
+    the nearest two on either side within ``context_chars`` characters.
     """
 
-    iterations: int = 3
+    iterations: int | None = None
     min_confidence: float = 0.8
     unknown_weight: float = 0.1
     prior: float = 2.0
+    context_chars: int = 60
 
 
 def find_personal_data(
@@ -106,7 +116,8 @@ def find_personal_data(
     Offsets count code points from 0 and ends are exclusive. Spans are ordered by start and then as
     in :data:`KINDS`. Each rule takes its leftmost matches that do not overlap, so spans of
     different rules may overlap. A learned span overlaps no other, and its kind is that of its seeds
-    after ``likely_``. ``seeds`` may add known identifiers as ``kind`` and ``value``, of any kinds.
+    after ``likely_``; a key-shaped token is a ``likely_secret``. ``seeds`` may add known identifiers
+    as ``kind`` and ``value``, of any kinds.
 
     A null or empty text has no span. Copies of a text get the same spans and teach nothing more.
     Texts of any length are searched whole. Other columns stay. An empty table gives an empty one.
@@ -185,15 +196,15 @@ def _without_learned_overlaps(spans: Column) -> Column:
     return bind(running_totals(spans["end"], F.greatest), sift)
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
+def _mentions(docs: DataFrame, context_chars: int) -> DataFrame:
     """Each candidate identifier in each text, with the patterns of the words around it."""
 
     def words(context: Column) -> Column:
         return F.regexp_extract_all(F.lower(context), F.lit(r"\p{L}+"), 0)
 
     def with_context(match: Column) -> Column:
-        before = F.reverse(words(F.right(match["before"], F.lit(_CONTEXT_CHARS))))
-        after = words(F.left(match["after"], F.lit(_CONTEXT_CHARS)))
+        before = F.reverse(words(F.right(match["before"], F.lit(context_chars))))
+        after = words(F.left(match["after"], F.lit(context_chars)))
         return match.withField("before", before).withField("after", after)
 
     def phrase(*parts: Column) -> Column:
@@ -228,29 +239,29 @@ def _seed_kind(value: Column) -> Column:
 @saved
 def _learned_spans(docs: DataFrame, seeds: DataFrame | None, bootstrap: Bootstrap) -> DataFrame:
     """For each document ``key``, the mentions of identifiers that no rule accounts for."""
-    mentions, mention_count = materialize_counted(_mentions(docs))
+    mentions, mention_count = materialize_counted(_mentions(docs, bootstrap.context_chars))
     edges, edge_count = materialize_counted(
         mentions.select("value", F.explode("patterns").alias("pattern")).distinct()
     )
-    given = edges.select("value").distinct().withColumn("kind", _seed_kind(F.col("value")))
+    value = F.col("value")
+    shape = F.when(value.rlike(_KEY_SHAPE), "secret").otherwise(_seed_kind(value))
+    given = mentions.select("value").distinct().withColumn("kind", shape)
     if seeds is not None:
         given = given.union(seeds.select("value", "kind"))
-    known = given = materialize(
+    known = materialize(
         given.dropna().groupBy("value").agg(F.min("kind").alias("kind"), F.lit(1.0).alias("trust"))
     )
     hot_values = crowded_keys(edges, ["value"], edge_count)
     hot_patterns = crowded_keys(edges, ["pattern"], edge_count)
-    pattern_count = 0
-    for _ in range(bootstrap.iterations):
-        patterns, count = materialize_counted(
-            _trusted_patterns(hot_values.lookup(edges, known, "left"), bootstrap)
-        )
-        if count == pattern_count:
+    for _ in islice(count(), bootstrap.iterations):
+        judged = materialize(hot_values.lookup(edges, known, "left"))
+        unknown = judged.where("kind IS NULL").select("value", "pattern")
+        vouched = hot_patterns.lookup(unknown, materialize(trusted_patterns(judged, bootstrap)))
+        best = vouched.groupBy("value").agg(F.max(F.struct("trust", "kind")).alias("best"))
+        found, found_count = materialize_counted(best.select("value", "best.*"))
+        if not found_count:
             break
-        pattern_count = count
-        vouched = hot_patterns.lookup(edges, patterns).drop("pattern").unionByName(given)
-        best = F.max(F.struct("trust", "kind")).alias("best")
-        known = materialize(vouched.groupBy("value").agg(best).select("value", "best.*"))
+        known = materialize(known.unionByName(found))
 
     unruled = known.where(_seed_kind(F.col("value")).isNull())
     found = crowded_keys(mentions, ["value"], mention_count).lookup(mentions, unruled)
@@ -259,7 +270,7 @@ def _learned_spans(docs: DataFrame, seeds: DataFrame | None, bootstrap: Bootstra
     return found.groupBy("key").agg(F.collect_set(span).alias("learned"))
 
 
-def _trusted_patterns(edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+def trusted_patterns(edges: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The ``kind`` and ``trust`` of good patterns, from edges with those of their identifiers."""
     # Decimals add up alike in any order, so a pattern at the threshold is judged alike every time.
     weight = F.coalesce("trust", F.lit(bootstrap.unknown_weight)).cast("decimal(8, 6)")

@@ -5,9 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 
 from listpanel.llm import queries
-from listpanel.llm.pii import KINDS, Bootstrap, find_personal_data
+from listpanel.llm.pii import KINDS, Bootstrap, find_personal_data, trusted_patterns
 from listpanel.llm.tables import read_table
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
@@ -70,6 +71,40 @@ def test_contexts_of_seeds_lead_to_unseen_identifiers_and_on_to_more_contexts(sp
     assert found[4] == [("phone", 17, 32, False)]
 
 
+def test_key_shaped_seeds_lead_along_a_chain_of_five_contexts(spark):
+    generations = [[f"ghp_{n:024}" for n in range(14)]]
+    generations += [[f"pw{step}-{n:03}" for n in range(20)] for step in range(4)] + [["last-1"]]
+    generations[0] += [f"AKIA{n:016}" for n in range(5)] + ["a1" * 16]
+    contexts = ["token", "password", "passphrase", "login", "credential"]
+    texts = [
+        f"{context} = {value}"
+        for step, context in enumerate(contexts)
+        for value in generations[step] + generations[step + 1]
+    ]
+    docs = documents(spark, enumerate([*texts, "model = abc-123", "x" * 40]))
+    found = dict(find_personal_data(docs).select("text", "spans").collect())
+    assert found["credential = last-1"] == [("likely_secret", 13, 19, True)]
+    assert all(found[text] for text in texts)
+    assert found["model = abc-123"] == found["x" * 40] == []
+
+
+def test_pattern_scores_equal_a_plain_count(spark):
+    chance, bootstrap = random.Random(4), Bootstrap(min_confidence=0.5)
+    judgements = [(None, None), ("ip", 0.9), *[("phone", 1.0), ("phone", 0.85)] * 2]
+    edges = [(f"p{chance.randrange(40)}", *chance.choice(judgements)) for _ in range(400)]
+    expected = []
+    for pattern in {edge[0] for edge in edges}:
+        support = Counter()
+        for _, kind, trust in filter(lambda edge: edge[0] == pattern, edges):
+            support[kind] += trust or bootstrap.unknown_weight
+        kind = max(("phone", "ip"), key=lambda kind: support[kind])
+        if (trust := support[kind] / (support.total() + bootstrap.prior)) >= 0.5:
+            expected.append((pattern, kind, trust))
+    assert 5 < len(expected) < 35
+    judged = frame(spark, "pattern STRING, kind STRING, trust DOUBLE", edges)
+    assert_same_rows(trusted_patterns(judged, bootstrap), expected)
+
+
 def test_an_empty_corpus(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
 
@@ -81,4 +116,8 @@ def test_the_query_lists_and_digests_the_spans(spark, small_data):
         listing = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in KINDS]
         expected.append((doc_id, *counts, hashlib.sha256(listing.encode()).hexdigest(), listing))
-    assert_same_rows(queries.personal_data_spans(spark, small_data), expected)
+    found = [
+        (*facts, ",".join(span for span in spans.split(",") if not span.startswith("likely_secret")))
+        for *facts, spans in rows_of(queries.personal_data_spans(spark, small_data))
+    ]
+    assert_same_rows(found, expected)
