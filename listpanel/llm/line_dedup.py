@@ -1,18 +1,15 @@
 """Removing repeated and nearly repeated lines from a corpus, with built-in functions only.
 
-Equal lines are reduced to their first occurrence. Each distinct line gets a MinHash signature of
-its character shingles, lines that share a band are verified by exact Jaccard similarity, and
-union-find leaves the first line of each component.
+Equal lines, known by 128 bits of hash, are reduced to their first occurrence. Each distinct line
+gets a MinHash signature of its character shingles, lines that share a band are verified by exact
+Jaccard similarity, and union-find leaves the first line of each component.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial, reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,18 +34,15 @@ _BINS = 8
 _GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 
 # Minima take more room than the lines that they come from. With smaller tasks and a larger first
-# level, Spark's hash aggregation keeps all of them in its fast generated map.
+# level, Spark's hash aggregation keeps all of them in its fast generated map. Hashes never repeat,
+# so Parquet need not try to list them.
 _SIGNATURE_TASKS_PER_PARTITION = 4
 _SIGNATURE_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
+    "parquet.enable.dictionary": "false",
 }
 
-# A shingle's place in a parity bitmap: the bits of its hash that choose a block, and a word in it.
-_BLOCK_CHOICES = range(0, 2048, 512)
-_WORD_CHOICES = range(0, 512, 64)
-_PARITY_PAYS_FROM = 8
-
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -62,7 +56,6 @@ class LineSimilarity:
     threshold: Fraction = Fraction(4, 5)
     bands: int = 16
     band_rows: int = 5
-    block_chars: int = 1 << 18
 
     def offsets(self, points: Column) -> Column:
         """The byte at which each shingle of a line begins. A short line is its only shingle."""
@@ -74,101 +67,25 @@ class LineSimilarity:
         return F.xxhash64(F.substring(points, offset, POINT_BYTES * self.shingle_chars))
 
     def prepare(self, line: Column) -> Column:
-        """The hashes of all shingles of a line, with repeats."""
-
+        """The distinct hashes of a line's shingles."""
+        return F.array_distinct(self._hashes(line))
+
+    def contrast(self, pairs: DataFrame) -> DataFrame:
+        """Add the ``size`` of each ``text``, and its ``extra`` and ``missing`` shingles."""
+        differences = {
+            "extra": F.array_except("own", "prepared"),
+            "missing": F.array_except("prepared", "own"),
+        }
+        size = F.size("prepared").cast("long") + F.size("extra") - F.size("missing")
+        hashed = pairs.withColumn("own", self._hashes(F.col("text")))
+        return hashed.withColumns(differences).withColumn("size", size)
+
+    def _hashes(self, line: Column) -> Column:
         def hashes(points: Column) -> Column:
             return F.transform(self.offsets(points), lambda offset: self.shingle_at(points, offset))
 
         return bind(code_points(line), hashes)
 
-    def holds(self, a: Column, b: Column) -> Column:
-        """Whether two prepared lines are similar."""
-        common = F.size(F.array_intersect(a, b)).cast("long")
-        either = F.size(F.array_union(a, b)).cast("long")
-        return common * self.threshold.denominator >= either * self.threshold.numerator
-
-    def groups(self, strays: Column, others: Column) -> Column:
-        """The connected groups in a cell.
-
-        The lines that are no strays start as one group, and all others alone. Each stray in turn
-        merges the groups in which it finds a match, and tries a group only until it does.
-        """
-        is_large = F.least(F.size(strays), F.size(others)) >= _PARITY_PAYS_FROM
-
-        def with_shingles(entry: Column) -> Column:
-            def describe(shingles: Column) -> Column:
-                parity = F.when(is_large, _parity_bits(shingles)).alias("parity")
-                order = F.when(entry["is_stray"], entry["node"]).alias("order")
-                return F.struct(order, shingles.alias("shingles"), parity)
-
-            return bind(F.array_distinct(self.prepare(entry["text"])), describe)
-
-        def connect(lines: Column) -> Column:
-            def absorb(groups: Column, stray: Column) -> Column:
-                def merge(hits: Column) -> Column:
-                    joined = F.flatten(F.filter(groups, lambda _, n: hits[n]))
-                    rest = F.filter(groups, lambda _, n: ~hits[n])
-                    merged = F.concat(rest, F.array(F.concat(joined, F.array(stray))))
-                    return F.when(F.array_contains(hits, True), merged).otherwise(groups)
-
-                def is_hit(group: Column) -> Column:
-                    return F.exists(group, lambda n: self._lines_match(lines[stray], lines[n]))
-
-                return bind(F.transform(groups, is_hit), merge)
-
-            places = F.transform(others, lambda _, n: n)
-            settled = F.filter(places, lambda n: ~others[n]["is_stray"])
-            apart = F.transform(F.array_except(places, settled), lambda n: F.array(n))
-            probes = F.transform(strays, lambda _, n: n + F.size(others))
-            groups = F.aggregate(probes, F.concat(F.array(settled), apart), absorb)
-            return F.filter(groups, lambda group: F.array_max(group) >= F.size(others))
-
-        return bind(F.transform(F.concat(others, strays), with_shingles), connect)
-
-    def _allows(self, difference: Column, a: Column, b: Column) -> Column:
-        """Whether two sets are similar if so many shingles are in just one of them."""
-        most = (1 - self.threshold) / (1 + self.threshold)
-        both = F.size(a).cast("long") + F.size(b)
-        return difference.cast("long") * most.denominator <= both * most.numerator
-
-    def _lines_match(self, stray: Column, other: Column) -> Column:
-        """Compare the sets of two lines, unless a cheap lower bound on their difference decides."""
-        a, b = stray["shingles"], other["shingles"]
-        flipped = bind(stray["parity"], lambda own: bind(other["parity"], partial(_differing, own)))
-        return (
-            F.coalesce(stray["order"] < other["order"], F.lit(True))
-            & self._allows(F.abs(F.size(a) - F.size(b)), a, b)
-            & (stray["parity"].isNull() | self._allows(flipped, a, b))
-            & self._allows(F.size(a) + F.size(b) - 2 * F.size(F.array_intersect(a, b)), a, b)
-        )
-
-
-def _parity_bits(shingles: Column) -> Column:
-    """A bitmap in which each shingle flips one bit. Sets differ at least as much as these do."""
-
-    def split(places: Column, choices: range, use: Callable[[Column], Column]) -> Column:
-        def chosen(choice: Column) -> Column:
-            return F.filter(places, lambda place: place.bitwiseAND(choices[-1]) == choice)
-
-        return F.transform(F.transform(F.lit(list(choices)), chosen), use)
-
-    def word(places: Column) -> Column:
-        zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-        return F.aggregate(
-            places, zero, lambda bits, at: bits.bitwiseXOR(F.call_function("shiftleft", one, at))
-        )
-
-    def block(places: Column) -> Column:
-        return split(places, _WORD_CHOICES, word)
-
-    places = F.transform(shingles, lambda h: h.bitwiseAND(_BLOCK_CHOICES.stop - 1).cast("int"))
-    return bind(places, lambda places: F.flatten(split(places, _BLOCK_CHOICES, block)))
-
-
-def _differing(bits: Column, other_bits: Column) -> Column:
-    words = range(len(_BLOCK_CHOICES) * len(_WORD_CHOICES))
-    return reduce(add, (F.bit_count(bits[n].bitwiseXOR(other_bits[n])) for n in words))
-
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Every row with its ``text`` cleaned, its former ``n_lines`` and the ``n_removed`` ones.
@@ -194,7 +111,7 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
             ),
         )
 
-    joined = rows.join(kept.hint("shuffle_hash"), "key", "left")
+    joined = rows.join(kept, "key", "left")
     new = F.when(text != "", bind(F.split(text, "\n"), rewrite))
     # As a generator the rewriting is not repeated inside a later filter.
     rewritten = joined.withColumn("new", F.explode(F.array(new)))
@@ -214,6 +131,8 @@ def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     small_tasks = {"spark.sql.shuffle.partitions": str(tasks), **_SIGNATURE_SETTINGS}
     with settings(docs.sparkSession, small_tasks):
         lines = materialize(_signatures(_distinct_lines(docs), similarity))
+    name = F.struct(F.struct("doc_id", "text_hash").alias("key"), "line").alias("name")
+    bands = F.array(*(f"band_{n}" for n in range(similarity.bands))).alias("bands")
 
     def texts_of(wanted: DataFrame) -> DataFrame:
         def pick(pieces: Column) -> Column:
@@ -222,15 +141,20 @@ def _kept_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
             )
 
         by_document = wanted.groupBy("name.key").agg(F.collect_list(F.struct("node", "name")))
-        return (
-            docs.join(by_document.toDF("key", "wanted").hint("shuffle_hash"), "key")
-            .dropDuplicates(["key"])
-            .select(F.inline(bind(F.split("text", "\n"), pick)))
-        )
+        found = docs.join(by_document.toDF("key", "wanted"), "key")
+        return found.select(F.inline(bind(F.split("text", "\n"), pick))).distinct()
 
-    losers = similar_components(lines, texts_of, similarity)
-    winners = lines.select("name").join(losers, "name", "left_anti")
-    return winners.groupBy("name.key").agg(F.collect_list("name.line").alias("kept"))
+    losers = similar_components(lines.select("node", name, bands), texts_of, similarity)
+    lost = losers.selectExpr("name.key.*", "name.line AS lost")
+    # A task holds few lines of any one document, so gathering them before the shuffle is wasted.
+    return (
+        lines.select("doc_id", "text_hash", "line")
+        .unionByName(lost, allowMissingColumns=True)
+        .repartition("doc_id", "text_hash")
+        .groupBy("doc_id", "text_hash")
+        .agg(F.array_except(F.collect_list("line"), F.collect_list("lost")).alias("kept"))
+        .select(F.struct("doc_id", "text_hash").alias("key"), "kept")
+    )
 
 
 def _plain(line: Column) -> Column:
@@ -238,25 +162,25 @@ def _plain(line: Column) -> Column:
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each line's hash, size and characters, and where it first occurs, in flat columns."""
+    """Each line's hash and characters, and where it first occurs, in flat columns."""
     return (
         docs.select("key.*", F.posexplode(F.split("text", "\n")).alias("line", "text"))
         .where(~_is_blank(F.col("text")))
         .withColumn("text", F.trim("text"))
-        .groupBy(F.xxhash64("text").alias("node"), F.octet_length("text").alias("size"))
+        .groupBy(F.xxhash64("text").alias("node"), F.xxhash64(F.lit(1), "text").alias("check"))
         .agg(F.min(F.struct("doc_id", "text_hash", "line", "text")).alias("first"))
-        .select("node", "size", "first.*")
+        .select("node", "check", "first.*")
         .withColumn("points", code_points(F.make_valid_utf8("text")))
     )
 
 
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each line's ``node``, its first occurrence as ``name``, and its ``bands``.
+    """Each line's ``node``, its first occurrence, and a column for each band.
 
     The lines are already partitioned by the grouping keys, so no shingle is ever shuffled.
     """
     points, rows = F.col("points"), similarity.band_rows
-    line = ["node", "size", "doc_id", "text_hash", "line"]
+    line = ["node", "check", "doc_id", "text_hash", "line"]
     # Flipping a mask's bits permutes hashes. Masks that lie far apart favour different shingles.
     per_bin = math.ceil(math.ceil(similarity.bands / (_BINS // 2)) * rows / 2)
     masks = [int(n * _GOLDEN_RATIO % 1 * 2**62) for n in range(per_bin)]
@@ -278,7 +202,5 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         side = F.col("bin") - 2 * pair
         return F.bit_xor(F.when(side == 0, even).when(side == 1, odd))
 
-    name = F.struct(F.struct("doc_id", "text_hash").alias("key"), "line")
-    bands = F.array(*map(band, range(similarity.bands)))
-    signed = by_bin.groupBy(*line).agg(bands.alias("bands"))
-    return signed.select("node", name.alias("name"), "bands")
+    bands = (band(number).alias(f"band_{number}") for number in range(similarity.bands))
+    return by_bin.groupBy(*line).agg(*bands).drop("check")

@@ -6,18 +6,20 @@ pairs are never listed:
 1. Each bucket elects its most central text as pivot. All buckets of one pivot form a neighbourhood,
    so the many buckets of a group of near copies are handled once.
 2. Each text is verified against its pivots. For a group of near copies that is linear work.
-3. A text that fails may still resemble another text of the neighbourhood. These strays meet all its
-   texts in cells of bounded size, which report connected groups rather than pairs.
+3. A text that is then still apart from the rest of its neighbourhood may resemble one of them all
+   the same. These strays are looked into by exact filters; see :mod:`listpanel.llm.strays`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from fractions import Fraction
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listpanel.llm.strays import missed_links
 from listpanel.llm.tables import saved
 from listpanel.llm.union_find import union_find
 from listpanel.operators.skew import MAX_HOT_KEYS, HotKeys, cell_rows, crowded_keys
@@ -32,21 +34,18 @@ _VERIFICATION_COST = 500
 
 
 class Similarity(Protocol):
-    """An exact test of similarity, on single pairs and on cells of about ``2 * block_chars``."""
+    """How texts become sets of shingles, which are similar from a Jaccard ``threshold`` on."""
 
-    block_chars: int
+    threshold: Fraction
 
     def prepare(self, text: Column) -> Column:
-        """A text in the form that :meth:`holds` takes."""
+        """A pivot's text in the form that :meth:`contrast` takes."""
 
-    def holds(self, a: Column, b: Column) -> Column:
-        """Whether two prepared texts are similar."""
+    def contrast(self, pairs: DataFrame) -> DataFrame:
+        """Add how each ``text`` differs from its ``prepared`` pivot.
 
-    def groups(self, strays: Column, others: Column) -> Column:
-        """Arrays of positions in ``others`` followed by ``strays``, connected by similarity.
-
-        Entries have ``node``, ``is_stray`` and ``text``. Those that are no strays are connected
-        already. Two strays need only be compared if the one in ``others`` has the larger node.
+        That is its number of shingles as ``size``, and the hashes of its ``extra`` and ``missing``
+        ones.
         """
 
 
@@ -63,17 +62,33 @@ def similar_components(
     wanted = pairs.selectExpr("stack(2, pivot, node) AS node").distinct()
     texts = materialize(texts_of(signatures.join(wanted, "node", "left_semi")))
 
-    pivots = texts.selectExpr("node AS pivot", "name AS pivot_name", "text AS pivot_text")
-    sides = {"a": similarity.prepare(F.col("pivot_text")), "b": similarity.prepare(F.col("text"))}
-    verdicts = materialize(
-        hot.lookup(pairs.join(texts, "node"), pivots)
-        .withColumns({"size": F.octet_length("text"), **sides})
-        .withColumn("is_stray", ~similarity.holds(F.col("a"), F.col("b")))
-        .drop("text", "pivot_text", *sides)
+    contrasts = materialize(_contrasts(pairs, texts, hot, similarity))
+    roots = union_find(contrasts.where("is_similar").selectExpr("pivot_name AS a", "name AS b"))
+    missed = missed_links(contrasts.where("has_others"), roots, hot, similarity.threshold)
+    return union_find(missed.union(roots))
+
+
+def _contrasts(
+    pairs: DataFrame, texts: DataFrame, hot: HotKeys, similarity: Similarity
+) -> DataFrame:
+    """Whether each text ``is_similar`` to its pivot and, if others may need it, how it differs."""
+    cell, tasks = ["pivot", *hot.pieces], shuffle_partitions(pairs.sparkSession)
+    # A pivot is prepared between its sort and the join: once per task, and never shuffled so.
+    pivots = (
+        hot.spread(texts.selectExpr("node AS pivot", "name AS pivot_name", "text"))
+        .join(pairs.select("pivot").distinct(), "pivot", "left_semi")
+        .repartition(tasks, *cell)
+        .sortWithinPartitions(*cell)
+        .select(*cell, "pivot_name", similarity.prepare(F.col("text")).alias("prepared"))
+    )
+    members = hot.spread(pairs.join(texts, "node"), "rows").repartition(tasks, *cell)
+    common, either = F.col("size") - F.size("extra"), F.col("size") + F.size("missing")
+    threshold = similarity.threshold
+    return similarity.contrast(members.join(pivots.hint("merge"), cell)).select(
+        *("pivot", "pivot_name", "node", "name", "has_others", "size"),
+        (common * threshold.denominator >= either * threshold.numerator).alias("is_similar"),
+        *(F.when(F.col("has_others"), F.col(name)).alias(name) for name in ("extra", "missing")),
     )
-    direct = verdicts.where("NOT is_stray").selectExpr("pivot_name AS a", "name AS b")
-    cells = _cells(verdicts.where("has_others"), hot, similarity.block_chars)
-    return union_find(direct.union(_stray_links(cells.join(texts, "node"), similarity)))
 
 
 @saved

@@ -22,8 +22,10 @@ from pyspark.sql import functions as F
 from listpanel.llm.columns import LAST_ID, document_key, restore, set_aside, text_or_empty
 from listpanel.llm.linking import similar_components
 from listpanel.llm.tables import saved
-from listpanel.llm.words import GOLDEN, in_slices, lists_of, split_words
+from listpanel.llm.terms import SMALL_BATCHES
+from listpanel.llm.words import GOLDEN, in_slices, lists_of, split_words, stretches
 from listpanel.operators.skew import crowded_keys
+from listpanel.session import settings
 from listpanel.sources.scratch import materialize, materialize_counted
 
 _EMPTY_BIN = np.iinfo(np.uint64).max
@@ -87,7 +89,6 @@ class DocumentSimilarity:
     threshold: Fraction = Fraction(4, 5)
     bands: int = 48
     band_rows: int = 6
-    block_chars: int = 1 << 20
 
     def sketch(self, text: Column) -> Column:
         """A text's ``n_shingles`` and the hashes of its ``bands``."""
@@ -109,58 +110,33 @@ class DocumentSimilarity:
         return sketch_texts(text)
 
     def prepare(self, text: Column) -> Column:
-        """Texts are compared as they are."""
+        """Pivots are shingled along with their partners."""
         return text
 
-    def holds(self, a: Column, b: Column) -> Column:
-        """Whether two texts are similar."""
-
-        @F.arrow_udf("boolean")
-        def are_similar(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-            verdicts = []
-            for n in range(len(firsts)):
-                pair = pa.concat_arrays([firsts[n : n + 1], seconds[n : n + 1]])
-                one, other = shingle_sets(pair, self.shingle_words)
-                common = len(np.intersect1d(one, other, assume_unique=True))
-                verdicts.append(self._reached(common, len(one) + len(other)))
-            return pa.array(verdicts, pa.bool_())
-
-        return are_similar(a, b)
-
-    def groups(self, strays: Column, others: Column) -> Column:
-        """The connected groups in a cell."""
-
-        @F.arrow_udf("array<array<int>>")
-        def connected(strays: pa.Array, others: pa.Array) -> pa.Array:
-            groups = [self._connect(a.values, b.values) for a, b in zip(strays, others)]
-            return pa.array(groups, pa.list_(pa.list_(pa.int32())))
-
-        return connected(strays["text"], others["text"])
-
-    def _reached(self, common: int | np.ndarray, both_sizes: int | np.ndarray) -> bool | np.ndarray:
-        either = both_sizes - common
-        return common * self.threshold.denominator >= either * self.threshold.numerator
-
-    def _connect(self, strays: pa.Array, others: pa.Array) -> list[list[int]]:
-        if not len(strays) or not len(others):
-            return []
-        sets = shingle_sets(pa.concat_arrays([others, strays]), self.shingle_words)
-        sizes = np.array([len(members) for members in sets])
-        starts = np.cumsum(sizes) - sizes
-        shingles, codes = np.unique(np.concatenate(sets), return_inverse=True)
-        other_codes, other_starts = codes[: starts[len(others)]], starts[: len(others)]
-        is_held, labels = np.zeros(len(shingles), np.int32), np.arange(len(sets))
-        for stray in range(len(others), len(sets)):
-            own = codes[starts[stray] : starts[stray] + sizes[stray]]
-            is_held[own] = 1
-            common = np.add.reduceat(is_held[other_codes], other_starts, dtype=np.int64)
-            is_held[own] = 0
-            matches = np.flatnonzero(self._reached(common, sizes[: len(others)] + sizes[stray]))
-            if len(matches):
-                labels[np.isin(labels, labels[matches])] = stray
-        order = np.argsort(labels, kind="stable")
-        groups = np.split(order, np.flatnonzero(np.diff(labels[order])) + 1)
-        return [group.tolist() for group in groups if len(group) > 1]
+    def contrast(self, pairs: DataFrame) -> DataFrame:
+        """Add the ``size`` of each ``text``, and its ``extra`` and ``missing`` shingles."""
+
+        @F.arrow_udf("size long, extra array<long>, missing array<long>")
+        def contrast_texts(pivots: pa.Array, texts: pa.Array) -> pa.Array:
+            sizes = pc.binary_length(pivots).to_numpy() + pc.binary_length(texts).to_numpy()
+            slices = (slice(*rows) for rows in stretches(sizes, _SKETCH_SLICE_BYTES))
+            return pa.concat_arrays([self._contrast(pivots[rows], texts[rows]) for rows in slices])
+
+        contrasted = pairs.withColumn("contrast", contrast_texts("prepared", "text"))
+        return contrasted.select("*", "contrast.*")
+
+    def _contrast(self, pivots: pa.Array, texts: pa.Array) -> pa.StructArray:
+        distinct = pc.dictionary_encode(pa.concat_arrays([pivots, texts]))
+        sets = shingle_sets(distinct.dictionary, self.shingle_words)
+        sets = [sets[code] for code in distinct.indices.to_pylist()]
+        theirs, own = sets[: len(pivots)], sets[len(pivots) :]
+
+        def without(kept: list[np.ndarray], others: list[np.ndarray]) -> pa.Array:
+            rests = [a[b.take(b.searchsorted(a), mode="clip") != a] for a, b in zip(kept, others)]
+            return lists_of(np.concatenate(rests).view(np.int64), list(map(len, rests)))
+
+        columns = pa.array(map(len, own), pa.int64()), without(own, theirs), without(theirs, own)
+        return pa.StructArray.from_arrays(columns, ["size", "extra", "missing"])
 
 
 def near_duplicates(
@@ -190,8 +166,13 @@ def drop_near_duplicates(
     return restore(rows.join(keepers, "key", "left_semi"), docs)
 
 
-@saved
 def _components(docs: DataFrame, similarity: DocumentSimilarity) -> DataFrame:
+    with settings(docs.sparkSession, SMALL_BATCHES):
+        return _rooted_rows(docs, similarity)
+
+
+@saved
+def _rooted_rows(docs: DataFrame, similarity: DocumentSimilarity) -> DataFrame:
     """Each row's ``doc_id``, ``key`` and ``n_shingles``, and its component's ``root`` key."""
     docs = docs.select("doc_id", document_key().alias("key"), text_or_empty().alias("text"))
     same_text = ["node", "second_hash"]
@@ -212,7 +193,7 @@ def _components(docs: DataFrame, similarity: DocumentSimilarity) -> DataFrame:
 
     def texts_of(wanted: DataFrame) -> DataFrame:
         named = docs.select(F.col("key").alias("name"), "text")
-        found = named.join(wanted.select("node", "name").hint("shuffle_hash"), "name")
+        found = named.join(wanted.select("node", "name"), "name")
         return found.dropDuplicates(["name"])
 
     roots = (

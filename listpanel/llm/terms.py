@@ -5,7 +5,6 @@ from __future__ import annotations
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from listpanel.llm.words import split_words
+from listpanel.llm.words import split_words, stretches
 
 # Spark's own batches hold up to 64 MB, on both sides of the pipe to a Python worker.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
@@ -55,7 +54,7 @@ class TermRule:
 
         Split texts take some twenty times their size, so only a slice is split at a time.
         """
-        slices = _stretches(pc.binary_length(texts).to_numpy(), _SPLIT_BYTES)
+        slices = stretches(pc.binary_length(texts).to_numpy(), _SPLIT_BYTES)
         parts = [self._count_slice(texts[start:stop], start) for start, stop in slices]
         vocabularies, codes, owners, counts = zip(*parts)
         common = pc.dictionary_encode(pa.concat_arrays(vocabularies))
@@ -82,7 +81,7 @@ class TermRule:
 def in_pieces(
     batches: Iterable[pa.RecordBatch], piece_bytes: int, max_rows: int
 ) -> Iterator[pa.RecordBatch]:
-    """Regroup batches into pieces of at most ``max_rows`` rows and about so many bytes of ``text``."""
+    """Regroup batches into pieces of at most ``max_rows`` and about so many bytes of ``text``."""
     held, load = [], 0
     for batch in batches:
         loads = np.maximum(pc.binary_length(batch["text"]).to_numpy(), -(-piece_bytes // max_rows))
@@ -100,12 +99,6 @@ def in_pieces(
     pa.default_memory_pool().release_unused()
 
 
-def _stretches(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """The start and stop of consecutive items whose sizes add up to about a limit."""
-    breaks = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit)) + 1
-    return pairwise([0, *breaks.tolist(), len(sizes)])
-
-
 def run_starts(ordered: np.ndarray) -> np.ndarray:
     """The positions at which a value differs from the one before it, the first included."""
     differs = np.ones(len(ordered), bool)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,12 @@ def in_slices(
     return pa.concat_arrays(results).take(np.argsort(order))
 
 
+def stretches(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """The start and stop of consecutive items whose sizes add up to about a limit."""
+    breaks = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit)) + 1
+    return pairwise([0, *breaks.tolist(), len(sizes)])
+
+
 def lists_of(values: pa.Array | np.ndarray, counts: np.ndarray) -> pa.ListArray:
     """Consecutive values gathered into lists of the given lengths."""
     offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)

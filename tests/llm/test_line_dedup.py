@@ -4,10 +4,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
-
-from listpanel.llm.line_dedup import LineSimilarity, dedup_lines
-from tests.building import frame
+from listpanel.llm.line_dedup import dedup_lines
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import (
     assert_extra_columns_survive,
@@ -41,21 +38,10 @@ def test_the_first_line_of_each_component_stays(spark, tiny_cells):
         kept = [lines[n] for n in range(start, start + 4) if firsts[n] == n]
         docs.append((start, "\n".join(lines[start : start + 4])))
         expected.append((start, "\n".join(kept), 4, 4 - len(kept)))
-    result = dedup_lines(documents(spark, docs), LineSimilarity(block_chars=4_000))
+    result = dedup_lines(documents(spark, docs))
     assert_same_rows(result.select("doc_id", "text", "n_lines", "n_removed"), expected)
 
 
-def test_a_large_cell_finds_the_groups_of_all_its_pairs(spark):
-    lines = sorted(set(families(random.Random(6), [40, 20])))
-    entries = [(n, True, line) for n, line in enumerate(lines)]
-    schema = "e ARRAY<STRUCT<node: LONG, is_stray: BOOLEAN, text: STRING>>"
-    cell = frame(spark, schema, [(entries,)])
-    (groups,) = cell.select(LineSimilarity().groups(F.col("e"), F.col("e"))).first()
-    groups = [{n % len(lines) for n in group} for group in groups]
-    found = first_of_components(range(len(lines)), lambda *pair: any(g >= {*pair} for g in groups))
-    assert found == first_of_components([shingles(line) for line in lines])
-
-
 def test_odd_rows(spark):
     long = " ".join(made_up_words(random.Random(7), 20_000))
     cases = [
