@@ -230,7 +230,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in the feed tables."""
     data = DataFolder(spark, args.data_dir, args.files_per_batch)
-    _STREAMS[args.job](data, Store(spark, args.state_dir), args.interval).awaitTermination()
+    with settings(spark, {} if args.keep is None else {KEEP_SETTING: str(args.keep)}):
+        _STREAMS[args.job](data, Store(spark, args.state_dir), args.interval).awaitTermination()
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:

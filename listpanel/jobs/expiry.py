@@ -15,7 +15,7 @@ from listpanel.sources.store import Release, Store
 
 @dataclass(frozen=True)
 class Expiry:
-    """The paths that an expiry ``removed``, and the expired ones that it ``left`` to their owner."""
+    """The paths that an expiry ``removed``, and those that it ``left`` to their owner."""
 
     removed: list[str]
     left: list[str]

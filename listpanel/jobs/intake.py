@@ -44,10 +44,10 @@ def intake(
 ) -> Release:
     """Handle, in date order, the deliveries of a landing folder that the state has not logged.
 
-    A refused delivery changes only the log, and later ones still run. It is tried again if its files
-    change, as when it was still landing. A merged or withdrawn one never is. With a ``publication``,
-    each merge becomes the public edition; with ``keep``, all but so many releases are expired along
-    the way. Raises ``MissingState`` if there is no history to merge into.
+    A refused delivery changes only the log, and later ones still run. It is tried again if its
+    files change, as when it was still landing. A merged or withdrawn one never is. With a
+    ``publication``, each merge becomes the public edition; with ``keep``, all but so many releases
+    are expired along the way. Raises ``MissingState`` if there is no history to merge into.
     """
     store = Store(spark, state_dir)
     release = _published(store.current(), publication)

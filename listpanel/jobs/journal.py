@@ -66,7 +66,7 @@ def recorded_runs(release: Release) -> Calendar:
 
 
 def journal_rows(release: Release) -> DataFrame:
-    """Every row of any state, ``known_from`` its first run and ``known_to`` the first without it."""
+    """Every row ever held, ``known_from`` its first run and ``known_to`` the first without it."""
     ended = [part for part in release.parts(COMPACTED) if part != _CURRENT]
     return _unsettled(release, release.parts(CHANGES)).unionByName(release.read(COMPACTED, ended))
 

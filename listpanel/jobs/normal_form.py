@@ -7,21 +7,19 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from listpanel.errors import ListPanelError
+from listpanel.jobs.state import HISTORY_LINKS, HISTORY_RECORDS
 from listpanel.operators.feeds import Feeds
 from listpanel.operators.normalisation import NormalHistory, normalise, row_differences
-from listpanel.schemas import FEEDS, Feed
 from listpanel.session import concurrently
 from listpanel.sources.scratch import scratch_scope
 from listpanel.sources.store import Release, Store
 
-LINKS = "history_links"
-
 
 def save_normal_form(store: Store, history: DataFrame) -> Release:
     """Publish the four record tables and their links, unless they differ from the history."""
     draft, normal = store.draft(), normalise(history)
-    tables = {LINKS: normal.links} | {_table(feed): rows for feed, rows in normal.records.items()}
-    concurrently(store.spark, *(partial(draft.write, *table) for table in tables.items()))
+    tables = [(HISTORY_LINKS, normal.links), *zip(HISTORY_RECORDS, normal.records)]
+    concurrently(store.spark, *(partial(draft.write, *table) for table in tables))
     with scratch_scope(store.spark):
         if wrong := row_differences(history, saved_normal_form(draft).flatten()).count():
             raise ListPanelError(f"{wrong} rows differ between the history and its normal form")
@@ -30,8 +28,5 @@ def save_normal_form(store: Store, history: DataFrame) -> Release:
 
 def saved_normal_form(release: Release) -> NormalHistory:
     """The five tables of a release."""
-    return NormalHistory(Feeds._make(release.read(_table(f)) for f in FEEDS), release.read(LINKS))
-
-
-def _table(feed: Feed) -> str:
-    return f"history_{feed.name}"
+    records = Feeds._make(map(release.read, HISTORY_RECORDS))
+    return NormalHistory(records, release.read(HISTORY_LINKS))

@@ -59,12 +59,10 @@ class Publication:
         return left
 
     def catch_up(self, release: Release) -> None:
-        """Publish a release unless its store has a receipt for this history at these paths."""
-        edition = repr([self.history_path, self.panel_path, release.folders(state.HISTORY)])
-        receipt = release.store.path(f"editions/{hashlib.sha256(edition.encode()).hexdigest()}")
-        if not receipt.exists():
+        """Publish a release, unless a receipt shows that the paths still hold its history."""
+        if not self._receipt(release).exists():
             self.publish(release)
-            receipt.write_text(edition)
+            self._receipt(release).write_text(f"release {release.number}\n")
 
     def records(self, spark: SparkSession) -> DataFrame:
         """What readers find: each ``dataset``'s header and records as ``record_text``.
@@ -84,6 +82,11 @@ class Publication:
         position = F.row_number().over(Window.orderBy("line")) - 1
         return history.union(panel.select(F.lit("panel"), position, "record_text"))
 
+    def _receipt(self, release: Release) -> SharedPath:
+        targets = (SharedPath(release.store.spark, p) for p in (self.history_path, self.panel_path))
+        edition = [release.folders(state.HISTORY), *((t.qualified(), t.stamp()) for t in targets)]
+        return release.store.path(f"editions/{hashlib.sha256(repr(edition).encode()).hexdigest()}")
+
 
 def _check_targets(history: SharedPath, panel: SharedPath) -> None:
     shorter, longer = sorted((f"{path.qualified()}/" for path in (history, panel)), key=len)

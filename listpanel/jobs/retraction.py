@@ -27,9 +27,10 @@ CORRECTIONS = "corrections"
 def retract_run(store: Store, feeds: Feeds, runs: Calendar, run_date: datetime.date) -> Release:
     """Publish history and panel as if a run had never come, and the corrections that this takes.
 
-    ``feeds`` holds the clean rows of the archived ``runs``. The run is recorded as ``withdrawn``, so
-    no later job merges it. Withdrawing it again, or a day that is no run, changes nothing. Raises
-    :class:`MissingState` if the releases before the run have expired or a later run is not archived.
+    ``feeds`` holds the clean rows of the archived ``runs``. The run is recorded as ``withdrawn``,
+    so no later job merges it. Withdrawing it again, or a day that is no run, changes nothing.
+    Raises :class:`MissingState` if the releases before the run have expired or a later run is not
+    archived.
     """
     current, label = store.current(), run_date.isoformat()
     merged, withdrawn = state.merged_runs(current), state.withdrawn_runs(current)

@@ -14,6 +14,7 @@ from listpanel.operators.feeds import Feeds
 from listpanel.operators.history import Merge, merge_runs, opening_history
 from listpanel.operators.panel import build_panel
 from listpanel.operators.snapshot import distinct_payloads
+from listpanel.schemas import FEEDS
 from listpanel.session import concurrently
 from listpanel.sources import csv_tables
 from listpanel.sources.paths import SharedPath
@@ -22,6 +23,11 @@ from listpanel.sources.store import Draft, Release, Store
 HISTORY = "history"
 HISTORY_CSV = "history_csv"
 PANEL_CSV = "panel_csv"
+HISTORY_LINKS = "history_links"
+HISTORY_RECORDS = tuple(f"history_{feed.name}" for feed in FEEDS)
+
+# The tables that follow from the history, and so must leave a release in which it changes.
+DERIVED = (HISTORY_CSV, PANEL_CSV, HISTORY_LINKS, *HISTORY_RECORDS)
 
 
 def saved_history(release: Release) -> DataFrame:
@@ -65,7 +71,7 @@ def write_data_sets(draft: Draft, *, panel: bool = True, history_csv: bool = Fal
     def write_history_csv() -> None:
         csv_tables.write_csv(history, draft.new_folder(HISTORY_CSV))
 
-    draft.leave_out(PANEL_CSV, HISTORY_CSV)
+    draft.leave_out(*DERIVED)
     writers = {write_panel: panel, write_history_csv: history_csv}
     concurrently(draft.store.spark, *(write for write, wanted in writers.items() if wanted))
 

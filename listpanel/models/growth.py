@@ -25,9 +25,9 @@ def growth_regression(
 ) -> DataFrame:
     """For each horizon, the slope of growth on listings, with its error clustered by country.
 
-    Listings are ln(1 + levels) on a year's last panel date, with negative levels as 0. Growth is the
-    change in ln(gdp) from the year before to ``horizon`` years after, and needs both values to be
-    finite and positive. A horizon without observations has counts of 0 and no estimate.
+    Listings are ln(1 + levels) on a year's last panel date, with negative levels as 0. Growth is
+    the change in ln(gdp) from the year before to ``horizon`` years after, and needs both values to
+    be finite and positive. A horizon without observations has counts of 0 and no estimate.
     """
     fits = two_way_fit(materialize(_observations(panel, indicators, horizons)))
     asked = panel.sparkSession.range(1).select(_each(horizons))

@@ -47,25 +47,25 @@ PRIOR_TRUST = {
 # The number of witnessed comparisons that weigh as much as the prior.
 _PRIOR_WEIGHT = 4
 
-# From this length on names are similar within two edits, and up to it within one.
-_TWO_EDIT_LENGTH = 12
-
 _BLOCK = ("rule", "key")
 
 
-def resolve_entities(feeds: Feeds, history: DataFrame, min_trust: float = 0.5) -> DataFrame:
+def resolve_entities(
+    feeds: Feeds, history: DataFrame, min_trust: float = 0.5, long_name: int = 12
+) -> DataFrame:
     """Every entity of the feeds and the history, with the numbers that denote the same one.
 
     ``resolved_id`` is the smallest of those numbers and ``resolved_size`` their count. A merged
     entity also has its most trusted rule in ``matched_by``, and that trust in ``confidence``.
     No group has conflicting identifiers or birth dates, and similar names alone form no chain.
+    Names are similar within two edits if both have ``long_name`` characters, and else within one.
     """
     evidence = [
         partial(materialize, extract(feeds, history)) for extract in (_names, _items, _places)
     ]
     names, items, places = concurrently(history.sparkSession, *evidence)
     births = items.where("kind = 'DOB'").selectExpr("ent_num", "item_value AS fact").distinct()
-    holders, holder_count = materialize_counted(_keys(names, items, births, places))
+    holders, holder_count = materialize_counted(_keys(names, items, births, places, long_name))
     crowded = crowded_keys(holders, _BLOCK, holder_count)
     identities = materialize(_identities(holders))
     blocks = _with_trust(materialize(_blocks(holders, identities)))
@@ -122,7 +122,9 @@ def _places(feeds: Feeds, history: DataFrame) -> DataFrame:
     return places.select("ent_num", F.concat_ws("|", *PLACE).alias("fact")).distinct()
 
 
-def _keys(names: DataFrame, items: DataFrame, births: DataFrame, places: DataFrame) -> DataFrame:
+def _keys(
+    names: DataFrame, items: DataFrame, births: DataFrame, places: DataFrame, long_name: int
+) -> DataFrame:
     """The distinct ``rule`` and ``key`` values of each entity."""
     words = F.array_join(F.sort_array(F.split("name", " ")), " ")
     names = names.where("name != ''").withColumn("words", words)
@@ -148,7 +150,7 @@ def _keys(names: DataFrame, items: DataFrame, births: DataFrame, places: DataFra
         materialize(_with_several(facts, "ent_num", per=["rule", "fact"])),
         ["ent_num"],
     ).selectExpr("ent_num", "rule", "words || '|' || fact AS key")
-    keys = [by_name.dropna(), by_identifier, by_name_and_fact, _similarity_keys(names)]
+    keys = [by_name.dropna(), by_identifier, by_name_and_fact, _similarity_keys(names, long_name)]
     return stack(keys).distinct()
 
 
@@ -159,7 +161,7 @@ def _with_several(rows: DataFrame, column: str, per: Sequence[str]) -> DataFrame
     return lookup_join(rows, varied.where("varies").drop("varies"), per, "left_semi").distinct()
 
 
-def _similarity_keys(names: DataFrame) -> DataFrame:
+def _similarity_keys(names: DataFrame, long_name: int) -> DataFrame:
     """Keys that the bearers of similar names share.
 
     Numbers are set apart from a name's ``letters`` and must agree. A numbered fleet is therefore
@@ -172,13 +174,13 @@ def _similarity_keys(names: DataFrame) -> DataFrame:
         "regexp_replace(name, '[0-9]+', '#') AS letters",
         "array_join(regexp_extract_all(name, '[0-9]+', 0), ' ') AS numbers",
     )
-    long_names = names.where(F.length("letters") >= _TWO_EDIT_LENGTH)
+    long_names = names.where(F.length("letters") >= long_name)
     couples = near_names(long_names.select("letters")).selectExpr(
         "explode(array(name, near_name)) AS letters", "name || '|' || near_name AS stem"
     )
     two_edits = balanced_join(long_names, materialize(couples), ["letters"])
     one_edit = (
-        names.where(F.length("letters") <= _TWO_EDIT_LENGTH)
+        names.where(F.length("letters") <= long_name)
         .selectExpr("*", "explode(sequence(1, length(letters) + 1)) AS gap")
         .selectExpr("*", "overlay(letters, '', gap, 1) AS stem")
     )

@@ -20,13 +20,13 @@ REMOVAL_CAUSES = ("delistings", "departures", "still_listed")
 
 
 def flow_causes(history: DataFrame) -> DataFrame:
-    """Each panel row's ``additions`` and ``removals``, each split into four parts that add up to it.
+    """The ``additions`` and ``removals`` of each panel row, both split into four parts.
 
     An added entity is one of the ``first_listings`` if it has no earlier add date, of the
     ``extensions`` if it was in force on the panel date before, and otherwise of the ``comebacks``.
     A removed one is one of the ``delistings`` if it is no longer in force at all, of the
-    ``departures`` if only elsewhere, and otherwise ``still_listed``. Labels that the panel leaves out
-    count for all this. Further lifetimes of one entity are ``double_additions`` and
+    ``departures`` if only elsewhere, and otherwise ``still_listed``. Labels that the panel leaves
+    out count for all this. Further lifetimes of one entity are ``double_additions`` and
     ``double_removals``.
     """
     dates = panel_dates(history)

@@ -29,8 +29,8 @@ class NormalHistory:
     A record has its feed's columns, ``program_cat``, its key, and over the rows that hold it: when
     it was ``first_seen``, when the last was ``removed_on`` if all were, and their number as
     ``history_rows``. A link stands for one history row. It has ``ent_num``, the three dates, any
-    columns of no feed, and each feed's key, which is null if all that feed's fields are. Only a link
-    without any record has to name its list, in ``unlinked_cat``.
+    columns of no feed, and each feed's key, which is null if all that feed's fields are. Only a
+    link without any record has to name its list, in ``unlinked_cat``.
     """
 
     records: Feeds

@@ -24,6 +24,8 @@ SELECT run_date, outcome, missing_files, bad_records, kept_records,
     if(outcome = 'merged', coalesce(later.pairs, 0) - coalesce(earlier.pairs, 0), 0) AS new_pairs,
     if(outcome = 'merged', coalesce(later.closed_pairs, 0), 0) AS removed_pairs,
     coalesce(later.history_rows, 0) AS history_rows
-FROM (SELECT *, count(*) FILTER (outcome = 'merged') OVER (ORDER BY run_date) AS merges FROM verdicts)
+FROM (
+    SELECT *, count(*) FILTER (outcome = 'merged') OVER (ORDER BY run_date) AS merges FROM verdicts
+)
 LEFT JOIN sizes later ON later.step = merges
 LEFT JOIN sizes earlier ON earlier.step = merges - 1

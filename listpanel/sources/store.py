@@ -94,7 +94,7 @@ class Store:
         return draft.publish()
 
     def expired_paths(self, keep: int = 1) -> list[str]:
-        """All that may go if only the newest ``keep`` releases stay: first their files, then data."""
+        """All that may go if only the newest ``keep`` releases stay: files first, then data."""
         # If a release is published in between, this order spares folders but never release files.
         folders = self.expired_folders(keep)
         return self._expired_files(keep) + folders
@@ -123,7 +123,7 @@ class Store:
         return [folder for folder in expired if folder not in needed]
 
     def _expired_files(self, keep: int) -> list[str]:
-        """The files of the releases before the newest ``keep``, and of progress that is overtaken."""
+        """The files of the releases before the newest ``keep``, and of overtaken progress."""
         kept = self._kept_numbers(keep)
         limits = {"releases": min(kept, default=0), "drafts": max(kept, default=0) + 1}
         return [
@@ -235,18 +235,9 @@ class Draft(Release):
         """
         if entities is None:
             self.write(name, layers.clustered(rows))
-            return
-        self._add_delta(name, layers.Delta(entities.table, rows))
-        entry = self.tables[name]
-        if "size" not in entry:
-            entry["size"] = self._base(name, None).count()
-        first = layers.first_to_merge([entry["size"], *(d["size"] for d in entry["deltas"])])
-        if first == 0:
-            self.replace_entities(name, self.read(name))
-        elif first is not None:
-            merged = layers.combined(self._deltas(name)[first - 1 :])
-            del entry["deltas"][first - 1 :]
-            self._add_delta(name, merged)
+        elif entities.listed != []:
+            self._add_delta(name, layers.Delta(entities.table, rows))
+            self._compact_if_due(name)
 
     def replace_parts(
         self, name: str, rows: DataFrame, by: Column | str, parts: Iterable[str] = ()
@@ -312,6 +303,18 @@ class Draft(Release):
         self._entry(name).setdefault("deltas", []).append(written)
         written["size"] = max(rows.count() for rows in self._deltas(name)[-1])
 
+    def _compact_if_due(self, name: str) -> None:
+        entry = self.tables[name]
+        if "size" not in entry:
+            entry["size"] = self._base(name, None).count()
+        first = layers.first_to_merge([entry["size"], *(d["size"] for d in entry["deltas"])])
+        if first == 0:
+            self.replace_entities(name, self.read(name))
+        elif first is not None:
+            merged = layers.combined(self._deltas(name)[first - 1 :])
+            del entry["deltas"][first - 1 :]
+            self._add_delta(name, merged)
+
     def _write_parts(self, name: str, rows: DataFrame, by: Column | str) -> dict[str, str]:
         """The dividing column stays in the files, so any choice of folders reads as one table."""
         folder = self._unused_folder(name)

@@ -24,8 +24,8 @@ def start_alerts(entities: DataFrame, store: Store, interval: str | None = None)
     """Keep ``delisting_alerts``: each run that lacks an entity of the run before.
 
     A new run concerns every entity, also those without a row in the batch, so alerts are derived
-    from a state of one narrow row per entity: the set of runs that list it. A batch without a new run
-    reads and writes that state and the alerts for its own entities only.
+    from a state of one narrow row per entity: the set of runs that list it. A batch without a new
+    run reads and writes that state and the alerts for its own entities only.
     """
     # A placeholder line lists nobody, but still shows that its run exists.
     listed = F.when(is_record(ENTITIES), F.col("ent_num")).alias("ent_num")

@@ -66,8 +66,8 @@ def _update(batch: DataFrame, draft: Draft) -> None:
         after = materialize(_merged(draft, settled, runs, entities))
         draft.replace_entities(state.HISTORY, after, entities)
         tally = revised_tally(draft.read(_TALLY), before, after)
+    draft.leave_out(*state.DERIVED)
     write_panel_csv(panel_of_tally(draft.write(_TALLY, tally)), draft.new_folder(state.PANEL_CSV))
-    draft.leave_out(state.HISTORY_CSV)
     draft.facts.update(runs=runs.labels, merged_through=runs.labels[-1])
 
 

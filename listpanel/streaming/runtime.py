@@ -26,8 +26,8 @@ def maintain(
 
     A batch runs every ``interval``; without one the stream handles what has arrived and then ends.
     Spark repeats a batch if it stopped before recording it. A release names its batch, so such a
-    repeat is skipped, and nothing is lost or doubled. If the session says how many releases to keep,
-    the stream expires its older ones as it goes.
+    repeat is skipped, and nothing is lost or doubled. If the session says how many releases to
+    keep, the stream expires its older ones as it goes.
     """
     keep = store.spark.conf.get(KEEP_SETTING, None)
 

@@ -89,8 +89,9 @@ def test_validating_a_delivery_sets_its_bad_records_aside(spark, tmp_path, capsy
 def test_streaming_a_backlog_one_file_at_a_time(spark, store, small_data, tmp_path):
     entities = spark.read.parquet(f"{small_data}/feed_entities.parquet")
     entities.repartition(3).write.parquet(str(tmp_path / "feed_entities.parquet"))
-    assert main(["stream", "alerts", str(tmp_path), store.root, "--files-per-batch", "1"]) == 0
-    release = store.current()
+    options = ["--files-per-batch", "1", "--keep", "1"]
+    assert main(["stream", "alerts", str(tmp_path), store.root, *options]) == 0
+    (release,) = store.releases()
     assert release.number == 3
     assert_matches_sql(release.read(ALERTS), small_data, sql_definition("stream_delisting_alerts"))
 

@@ -16,7 +16,7 @@ from tests.comparing import assert_same_rows
 
 @pytest.fixture
 def records_in(spark, tmp_path):
-    """A function that writes texts as part files and reads them in splits of a few hundred bytes."""
+    """A function that writes texts as part files and reads them in splits of 400 bytes."""
 
     def read(texts, **options):
         for n, text in enumerate(texts):

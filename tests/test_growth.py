@@ -37,10 +37,12 @@ def test_panels_of_any_shape(spark):
         "saturated": [(u, u + p) for u in range(5) for p in range(2)],
         "one period": [(u, 0) for u in range(5)],
     }
-    panels = [
-        [(u, p, x := u / 9 + chance.normal(), 0.3 * x + p * p - u + chance.normal()) for u, p in cells]
-        for cells in shapes.values()
-    ]
+
+    def observe(unit: int, period: int) -> tuple:
+        x = unit / 9 + chance.normal()
+        return unit, period, x, 0.3 * x + period**2 - unit + chance.normal()
+
+    panels = [[observe(*cell) for cell in cells] for cells in shapes.values()]
     panels.append([(u, p, u + 0.5 * p, y) for u, p, _, y in panels[0]])
     rows = [(model, *row) for model, panel in enumerate(panels) for row in panel]
     expected = [(model, *with_dummies(panel)) for model, panel in enumerate(panels)]

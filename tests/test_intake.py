@@ -75,6 +75,8 @@ def test_a_repaired_delivery_is_tried_again_and_survives_stops(
     assert_same_rows(intake_log(run(keep=1)), [(FEB, "merged", 0, 0, 6, 1, 1, 0, 4)])
     assert len(list(january.releases())) == len(january.path("history").names()) == 1
 
+    run(publication=publication)
+    panel.unlink()
     run(publication=publication)
     assert "Dovia,2024-02-29" in panel.read_text()
     monkeypatch.setattr(Publication, "publish", stop)

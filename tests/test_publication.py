@@ -62,7 +62,8 @@ def test_an_edition_replaces_every_file_of_the_one_before(
     assert (public / "panel.csv").read_text() == "\n".join([*panel, ""])
     records = publication.records(spark)
     assert_same_rows(records.where("dataset = 'panel'").drop("dataset"), enumerate(panel))
-    assert_same_rows(records.where("dataset = 'history'").select("record_no"), zip([0, *[None] * 3]))
+    history = records.where("dataset = 'history'")
+    assert_same_rows(history.select("record_no"), zip([0, None, None, None]))
 
 
 @pytest.mark.parametrize("failing", ["panel write", "last rename"])

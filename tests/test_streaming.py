@@ -140,8 +140,8 @@ def arrive(spark, tmp_path):
 
 def rows_written_last(store) -> int:
     """The rows in all Parquet files that the newest release wrote."""
-    folders = Path(store.root).glob(f"*/{store.current().number:08d}-*")
-    return sum(pq.read_metadata(f).num_rows for folder in folders for f in folder.rglob("*.parquet"))
+    files = Path(store.root).glob(f"*/{store.current().number:08d}-*/**/*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
 
 
 def test_late_entities_write_their_own_rows_and_repeated_ones_none(spark, store, arrive):
@@ -150,7 +150,8 @@ def test_late_entities_write_their_own_rows_and_repeated_ones_none(spark, store,
     for numbers in [(), range(1_000), range(49_990, 51_000)]:
         refresh.start_refresh(arrive(*numbers).streams(), store).awaitTermination()
         written.append(rows_written_last(store))
-    # Each late entity has two arrived rows, a history row and a key. The panel's tally has two rows.
+    # Each late entity has two arrived rows, a history row and a key. The panel's tally has two
+    # rows.
     assert written[1:] == [0, 4 * 1_000 + 2]
     history = saved_history(store.current()).select("ent_num", "add_date")
     assert_same_rows(history, [(n, RUN) for n in range(51_000)])
