@@ -20,6 +20,7 @@ from listpanel.jobs.expiry import expire
 from listpanel.jobs.publication import Publication
 from listpanel.operators.feeds import Feeds, stack
 from listpanel.schemas import PAIR
+from listpanel.session import settings
 from listpanel.sources.deliveries import Delivery, find_deliveries
 from listpanel.sources.scratch import scratch_scope
 from listpanel.sources.store import Draft, Release, Store
@@ -33,6 +34,9 @@ _LOG_SCHEMA = (
     " new_versions LONG, new_pairs LONG, removed_pairs LONG, history_rows LONG"
 )
 
+# With a file open for each of the history's four parts, Spark need not sort the rows by part.
+_WRITER_PER_PART = {"spark.sql.maxConcurrentOutputFileWriters": "5"}
+
 
 def intake(
     spark: SparkSession,
@@ -121,7 +125,8 @@ def _merge(draft: Draft, feeds: Feeds, delivery: Delivery) -> tuple[int, int, in
     """
     merge = state.merge_feeds(state.saved_history(draft), feeds, Calendar([delivery.run_date]))
     draft.leave_out(state.HISTORY)
-    draft.replace_parts(state.HISTORY, merge.labelled("part"), "part")
+    with settings(draft.store.spark, _WRITER_PER_PART):
+        draft.replace_parts(state.HISTORY, merge.labelled("part"), "part")
     changed = stack(
         draft.read(state.HISTORY, [effect]).select(*PAIR, F.lit(effect).alias("effect"))
         for effect in ("new_pair", "new_version", "closed")

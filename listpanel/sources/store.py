@@ -193,15 +193,17 @@ class Release:
         return reader.parquet(*self._base_folders(name, parts))
 
     def _deltas(self, name: str) -> list[layers.Delta]:
-        def read(schema: StructType, folder: str) -> DataFrame:
-            return self.store.spark.read.schema(schema).parquet(f"{self.store.root}/{folder}")
-
         schema = self._schema(name)
+        keys = StructType([column for column in schema if column.name == layers.KEY])
         return [
-            layers.Delta(read(StructType([schema[layers.KEY]]), d["keys"]), read(schema, d["rows"]))
-            for d in self._entry(name).get("deltas", [])
+            layers.Delta(self._scan(keys, delta["keys"]), self._scan(schema, delta["rows"]))
+            for delta in self._entry(name).get("deltas", [])
         ]
 
+    def _scan(self, schema: StructType, *folders: str) -> DataFrame:
+        paths = (f"{self.store.root}/{folder}" for folder in folders)
+        return self.store.spark.read.schema(schema).parquet(*paths)
+
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._entry(name)["schema"])
 
@@ -242,7 +244,7 @@ class Draft(Release):
     def replace_parts(
         self, name: str, rows: DataFrame, by: Column | str, parts: Iterable[str] = ()
     ) -> list[str]:
-        """Replace parts of a table that is divided by a date, month or bucket.
+        """Replace parts of a table that is divided by a date, month or label.
 
         The parts that the rows fall into are replaced and returned. Others named in ``parts`` are
         emptied. A column that is itself named ``part`` only divides the rows and is not stored.
@@ -253,10 +255,16 @@ class Draft(Release):
         return list(written)
 
     def append_parts(self, name: str, rows: DataFrame, by: Column | str) -> list[str]:
-        """Add rows to a table that is divided by a date, month or bucket; return their parts."""
+        """Add rows to a table that is divided by a date or month; return their parts.
+
+        Once a part has many folders, the smaller ones are compacted.
+        """
         written = self._write_parts(name, rows, by)
         for part, folder in written.items():
-            self.tables[name]["parts"].setdefault(part, []).append(folder)
+            folders = self.tables[name]["parts"].setdefault(part, [])
+            folders.append(folder)
+            if len(folders) > layers.MAX_DELTAS + 1:
+                self._compact_part(name, folders)
         return list(written)
 
     def clear(self, name: str) -> None:
@@ -315,6 +323,14 @@ class Draft(Release):
             del entry["deltas"][first - 1 :]
             self._add_delta(name, merged)
 
+    def _compact_part(self, name: str, folders: list[str]) -> None:
+        first = layers.first_to_merge([self.store.path(folder).size() for folder in folders])
+        if first is not None:
+            rows = self._scan(self._schema(name), *folders[first:])
+            folders[first:] = [self._unused_folder(name)]
+            rows = layers.clustered(rows) if layers.KEY in rows.columns else rows
+            rows.write.parquet(f"{self.store.root}/{folders[-1]}")
+
     def _write_parts(self, name: str, rows: DataFrame, by: Column | str) -> dict[str, str]:
         """The dividing column stays in the files, so any choice of folders reads as one table."""
         folder = self._unused_folder(name)

@@ -10,8 +10,7 @@ import pytest
 from listpanel import expire
 from listpanel.sources import layers
 from tests.building import frame
-from tests.comparing import assert_same_rows
-from tests.test_query_plans import plan_of
+from tests.comparing import assert_same_rows, plan_of
 
 ROWS = "version INT, ent_num LONG"
 
@@ -38,6 +37,15 @@ def test_updates_and_deletions_survive_both_kinds_of_compaction(spark, store, mo
     assert depths == [1, 2, 1, 0]
 
 
+def test_a_part_that_is_appended_to_keeps_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(layers, "MAX_DELTAS", 2)
+    draft = store.draft()
+    for number in range(7):
+        draft.append_parts("log", frame(spark, ROWS, [(0, number)]), "version")
+    assert len(draft.folders("log")) <= 3
+    assert_same_rows(draft.publish().read("log", ["0"]), [(0, number) for number in range(7)])
+
+
 def test_a_read_of_few_entities_filters_in_the_scan_and_shuffles_no_base_row(spark, store):
     draft, entities = store.draft(), layers.Entities.of(frame(spark, ROWS, [(1, 7), (1, 8)]))
     draft.replace_entities("rows", frame(spark, ROWS, [(0, n) for n in range(30)]))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -12,12 +10,7 @@ from listpanel import DataFolder, build_panel, build_snapshots
 from listpanel.operators.history import one_row_per_payload
 from listpanel.plans.catalog import QUERIES
 from listpanel.session import settings
-
-
-def plan_of(rows) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+from tests.comparing import plan_of
 
 
 def columns_read(plan: str) -> set[str]:
