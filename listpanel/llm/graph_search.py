@@ -5,8 +5,8 @@ it asks the shards for the distances of the nodes that the newcomers in its beam
 when a hop brings nothing into the leading part of the beam. Nothing large is broadcast.
 
 Larger collections need wider beams. So the recall of a few queries is measured against brute force,
-and the search is repeated with twice the beam while that falls short. If the widest beam still falls
-short, every query is compared with every vector instead.
+and the search is repeated with twice the beam while that falls short. If the widest beam still
+falls short, every query is compared with every vector instead.
 """
 
 from __future__ import annotations
@@ -26,13 +26,18 @@ from listpanel.llm.neighbour_graph import neighbour_links
 from listpanel.llm.tables import saved
 from listpanel.llm.vectors import as_matrices, best_per_query, usable_vectors
 from listpanel.llm.words import lists_of
+from listpanel.operators.skew import crowded_keys
 from listpanel.session import shuffle_partitions
-from listpanel.sources.scratch import materialize_counted, materialize_measured
+from listpanel.sources.scratch import materialize, materialize_counted, materialize_measured
 
 logger = logging.getLogger(__name__)
 
 _ENTRY_POINTS = 64
 _LEADING_SHARE = 1 / 4
+
+# A request carries its query, and so weighs as much as this many ordinary rows.
+_REQUEST_COST = 20
+
 _WALKS = (
     "query_id long, query array<double>, beam array<long>, gaps array<double>, "
     "requests array<array<long>>"
@@ -73,7 +78,12 @@ def nearest_neighbours(
     points, point_count = materialize_counted(_points(usable_vectors(vectors, is_nonzero), k))
     shards = max(math.ceil(point_count / search.shard_rows), 1)
     graph = neighbour_links(points, point_count, shards, search.degree, search.min_gain)
-    walks = _first_requests(usable_vectors(queries, is_nonzero), points)
+    askers, asker_count = materialize_counted(usable_vectors(queries, is_nonzero))
+    # Queries with the same vector share one walk, which is known by the first of them.
+    first_asker = F.min("vec_id").cast("long").alias("query_id")
+    shared = materialize(askers.groupBy("embedding").agg(first_asker))
+    walks = _first_requests(shared, points, point_count)
+    askers = crowded_keys(askers, ["embedding"], asker_count).lookup(askers, shared)
     width = max(search.beam, 4 * (k + 1))
     while True:
         reached = _walk(walks, graph, shards, width, search.block_rows)
@@ -82,17 +92,22 @@ def nearest_neighbours(
             break
         if width >= min(point_count, search.max_beam):
             logger.warning("recall of %.3f with a beam of %d; searching exactly", recall, width)
-            return _exact_neighbours(reached, points, k, shards, search.shard_rows)
+            asked = askers.selectExpr("bigint(vec_id) AS query_id", "embedding AS query")
+            return _exact_neighbours(asked, points, k, shards, search.shard_rows)
         width *= 2
     logger.info("recall of %.3f with a beam of %d", recall, width)
     found = (
         reached.select("query_id", "query", F.explode(F.slice("beam", 1, 2 * k + 2)).alias("node"))
         .join(points, "node")
         .withColumn("score", _distance(F.col("query"), F.col("embedding")))
-        .select("query_id", F.explode("ids").alias("vec_id"), "score")
-        .where("vec_id != query_id")
+        .select("query_id", "ids", "score")
+    )
+    answers = (
+        crowded_keys(askers, ["query_id"], asker_count, cost=_REQUEST_COST)
+        .lookup(askers.drop("embedding"), found)
+        .selectExpr("bigint(vec_id) AS query_id", "explode(ids) AS vec_id", "score")
     )
-    return best_per_query(found, F.col("score"), k)
+    return best_per_query(answers.where("vec_id != query_id"), F.col("score"), k)
 
 
 def _distance(a: Column, b: Column) -> Column:
@@ -113,12 +128,15 @@ def _points(vectors: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _first_requests(queries: DataFrame, points: DataFrame) -> DataFrame:
-    """Walks that start at fixed random nodes, and at the query's own vector if it is indexed."""
-    entries = points.select("node").orderBy("node").take(_ENTRY_POINTS)
-    starts = F.array_distinct(F.array_compact(F.array("node", *(F.lit(e.node) for e in entries))))
-    return queries.join(points, "embedding", "left").select(
-        F.col("vec_id").cast("long").alias("query_id"),
+def _first_requests(queries: DataFrame, points: DataFrame, point_count: int) -> DataFrame:
+    """Walks that each start at their own random nodes, and at their vector if it is indexed."""
+    draws = F.lit(max(point_count // _ENTRY_POINTS, 1))
+    entries = points.groupBy(F.pmod(F.xxhash64("node"), draws).alias("draw"))
+    entries = entries.agg(F.collect_list("node").alias("entries"))
+    drawn = queries.withColumn("draw", F.pmod(F.xxhash64("query_id"), draws)).join(entries, "draw")
+    starts = F.array_distinct(F.array_compact(F.array_append("entries", F.col("node"))))
+    return drawn.join(points, "embedding", "left").select(
+        "query_id",
         F.col("embedding").cast("array<double>").alias("query"),
         F.array().cast("array<long>").alias("beam"),
         F.array().cast("array<double>").alias("gaps"),
@@ -130,7 +148,10 @@ def _first_requests(queries: DataFrame, points: DataFrame) -> DataFrame:
 def _walk(
     walks: DataFrame, graph: DataFrame, shards: int, width: int, block_rows: int
 ) -> DataFrame:
-    """Each query's final beam. A request is an array of nodes that lie in the same shard."""
+    """Each query's final beam. A request is an array of nodes that lie in the same shard.
+
+    A shard that very many queries ask is copied, and each copy answers a share of them.
+    """
     is_walking = F.size("requests") > 0
     walks, walking = materialize_measured(walks, F.count_if(is_walking))
     ended = [walks.where(~is_walking)]
@@ -140,9 +161,13 @@ def _walk(
         active = walks.where(is_walking)
         bound = F.coalesce(F.get("gaps", width - 1), F.lit(math.inf)).alias("bound")
         requests = active.select("query_id", "query", bound, F.explode("requests").alias("nodes"))
+        requests = requests.withColumn("shard", F.pmod(F.col("nodes")[0], F.lit(shards)))
+        busy = crowded_keys(requests, ["shard"], walking, cost=_REQUEST_COST)
+        copies = busy.spread(graph.withColumn("shard", F.pmod("node", F.lit(shards))))
+        shares = busy.spread(requests, "rows", salt=F.hash("query_id"))
         answers = (
-            graph.groupBy(F.pmod("node", F.lit(shards)))
-            .cogroup(requests.groupBy(F.pmod(F.col("nodes")[0], F.lit(shards))))
+            copies.groupBy("shard", *busy.pieces)
+            .cogroup(shares.groupBy("shard", *busy.pieces))
             .applyInArrow(
                 lambda shard, asked: _answer(shard, asked, answers_per_shard),
                 "asker long, node long, gap double, links array<long>",

@@ -1,4 +1,8 @@
-"""What the two vector searches share. Vectors are rows of ``vec_id`` and ``embedding``."""
+"""What the two vector searches share. Vectors are rows of ``vec_id`` and ``embedding``.
+
+A task holds its shard as one matrix that is as wide as the longest vector in it. Choose the rows of
+a shard by the longest vectors that the table may have.
+"""
 
 from __future__ import annotations
 

@@ -13,6 +13,8 @@ from listpanel.llm import queries
 from listpanel.llm.definitions import TOP_INNER_PRODUCTS_SQL
 from listpanel.llm.graph_search import GraphSearch, nearest_neighbours
 from listpanel.llm.impact_search import ImpactIndex, quantize, top_inner_products
+from listpanel.operators.skew import CELL_ROWS_SETTING
+from listpanel.session import settings
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpora import sql_rows
@@ -108,6 +110,20 @@ def test_graph_search_recall_with_clusters_and_a_large_group_of_copies(spark):
     assert np.mean([n in best[own] for own, _, n, _ in rows]) >= 0.95
 
 
+def test_busy_shards_and_a_common_query_vector_are_shared_out(spark):
+    matrix = np.random.default_rng(5).normal(size=(300, 4))
+    matrix[::3] = matrix[0]
+    vectors = vectors_of(spark, enumerate(matrix.tolist()))
+    expected = []
+    for own in range(300):
+        gaps = np.linalg.norm(matrix - matrix[own], axis=1).tolist()
+        best = sorted(set(range(300)) - {own}, key=lambda n: (gaps[n], n))[:3]
+        expected += [(own, rank, n, gaps[n]) for rank, n in enumerate(best, start=1)]
+    with settings(spark, {CELL_ROWS_SETTING: "800", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = nearest_neighbours(vectors, vectors, 3, GraphSearch(min_recall=0, shard_rows=80))
+        assert_same_rows(found, expected)
+
+
 def test_the_beam_widens_until_the_measured_recall_is_enough(spark, caplog):
     matrix = np.random.default_rng(3).normal(size=(1_000, 48))
     vectors = vectors_of(spark, enumerate(matrix.tolist()))
