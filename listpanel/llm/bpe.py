@@ -172,7 +172,8 @@ class Tokenizer:
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text. A null or empty text has none.
 
-        There are no special tokens: their spelling inside a text is ordinary text.
+        There are no special tokens: their spelling inside a text is ordinary text. Each row is
+        encoded on its own, so repeated rows get equal ids and an empty table stays empty.
         """
         return self._apply(Vocabulary.encode, "array<int>", text_or_empty(text))
 

@@ -166,9 +166,9 @@ def fit_languages(
 ) -> LanguageModel:
     """Train on the ``text`` and ``lang`` of a sample with the given bounds, chosen by hash.
 
-    A language's lexicon holds the ``lexicon_words`` most frequent repeated words of its sample. Rows
-    with a null in either column, or without a letter, are ignored. If none is left, the model knows
-    only ``und``.
+    A language's lexicon holds the ``lexicon_words`` most frequent repeated words of its sample.
+    Rows with a null in either column, or without a letter, are ignored. If none is left, the model
+    knows only ``und``.
     """
     with scratch_scope(docs.sparkSession):
         phrases = _sample_phrases(docs, docs_per_language, phrases_per_language, seed)

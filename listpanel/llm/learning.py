@@ -47,7 +47,7 @@ class Adagrad:
 
 
 class RowAdagrad:
-    """Adagrad for a table of embeddings, with one accumulator for each row instead of each weight."""
+    """Adagrad for a table of embeddings, with a single accumulator for each row."""
 
     def __init__(self, table: np.ndarray, rate: float, damping: float) -> None:
         self._table = table

@@ -82,7 +82,8 @@ _CANDIDATE = (
     r"|(?=[A-Za-z.+/-]*+[0-9@_])(?=[\w@.+/-]{5})[\w@]++(?:[.+/-][\w@]++)*+)"
 )
 
-# Shapes of secret keys: the published prefixes of some services, or a long mix of letters and digits.
+# Shapes of secret keys: the published prefixes of some services, or a long mix of letters and
+# digits.
 _KEY_SHAPE = (
     r"\A(?:(?:AKIA|ASIA)[A-Z0-9]{16}|(?:gh[pousr]_|xox[abprs]-|[rs]k[_-]|AIza)[\w-]{20,}+"
     r"|(?=[0-9]*+[A-Za-z])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{32,}+)\z"
@@ -97,8 +98,8 @@ class Bootstrap:
     kind, divided by that of all its known identifiers plus ``unknown_weight`` for each unknown one
     plus ``prior``. It is trusted from ``min_confidence`` on. An identifier keeps the confidence of
     the best pattern that first vouched for it. Each pass leads one step further from the seeds, and
-    passes go on until one finds nothing new, unless ``iterations`` limits them. A pattern's words are
-    the nearest two on either side within ``context_chars`` characters.
+    passes go on until one finds nothing new, unless ``iterations`` limits them. A pattern's words
+    are the nearest two on either side within ``context_chars`` characters.
     """
 
     iterations: int | None = None
@@ -116,8 +117,8 @@ def find_personal_data(
     Offsets count code points from 0 and ends are exclusive. Spans are ordered by start and then as
     in :data:`KINDS`. Each rule takes its leftmost matches that do not overlap, so spans of
     different rules may overlap. A learned span overlaps no other, and its kind is that of its seeds
-    after ``likely_``; a key-shaped token is a ``likely_secret``. ``seeds`` may add known identifiers
-    as ``kind`` and ``value``, of any kinds.
+    after ``likely_``; a key-shaped token is a ``likely_secret``. ``seeds`` may add known
+    identifiers as ``kind`` and ``value``, of any kinds.
 
     A null or empty text has no span. Copies of a text get the same spans and teach nothing more.
     Texts of any length are searched whole. Other columns stay. An empty table gives an empty one.

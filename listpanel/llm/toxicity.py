@@ -47,8 +47,8 @@ class Training:
     fit takes less than 250 MB on the driver for any corpus.
 
     An n-gram's effect costs ``sparsity`` in every step, and ``noise_penalty`` times its root sum of
-    squares in the batch. A bag longer than ``full_weight_norm``, that of a short or repetitive text,
-    is noisy evidence, and its loss is weighted by the inverse square of its length.
+    squares in the batch. A bag longer than ``full_weight_norm``, that of a short or repetitive
+    text, is noisy evidence, and its loss is weighted by the inverse square of its length.
     """
 
     examples_per_class: int = 1_500
@@ -82,7 +82,7 @@ class Example(NamedTuple):
 
 
 class Batch(NamedTuple):
-    """Bags end to end. Each entry has its text among ``owners``, its embedding's row and a share."""
+    """Bags end to end. An entry has the number of its text, its embedding's row and a share."""
 
     labels: np.ndarray
     weights: np.ndarray
@@ -136,7 +136,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def train(examples: list[Example], class_sizes: np.ndarray, training: Training) -> ToxicityModel:
-    """Minimise the penalised cross-entropy. ``class_sizes`` undo the sample's change of the prior."""
+    """Minimise the penalised cross-entropy. ``class_sizes`` restore the classes' true shares."""
     is_seen = np.zeros(1 << BUCKET_BITS, bool)
     for example in examples:
         is_seen[example.buckets] = True

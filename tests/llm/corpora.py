@@ -11,6 +11,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listpanel.llm.words import GOLDEN
 from tests.building import frame
 
 # Names that the operators use for their own working columns.
@@ -44,6 +45,14 @@ def edited(chance: random.Random, words: list[str], edits: int) -> list[str]:
     return changed
 
 
+def ngram_bucket(ngram: str, bits: int) -> int:
+    """The hash bucket of a character n-gram, worked out one character at a time."""
+    state = golden = int(GOLDEN)
+    for character in ngram:
+        state = (state ^ ord(character)) * golden % 2**64
+    return state >> (64 - bits)
+
+
 def first_of_components(sets: Sequence[set], is_similar: Callable | None = None) -> list[int]:
     """For each set, the first one that a chain of Jaccard similarities of 0.8 or more reaches."""
     is_similar = is_similar or (lambda a, b: a and 5 * len(a & b) >= 4 * len(a | b))

@@ -84,6 +84,13 @@ def test_rows_by_turn_are_read_back_in_order(spark):
     assert result.first()[:5] == (7, 5, digest(listing), 200_006, digest("".join(said)))
 
 
+def test_a_conversation_of_very_many_turns_stays_whole(spark):
+    rows = [(1, n, ["user", "assistant"][n % 2], str(n)) for n in range(3_000)]
+    result = chat_read_back(frame(spark, "conv_id LONG, turn INT, role STRING, text STRING", rows))
+    listing = "".join(f"{role}\n{text}\n" for _, _, role, text in rows)
+    assert result.first()[:3] == (1, 3_000, digest(listing))
+
+
 def test_a_template_needs_bracketed_marks():
     with pytest.raises(ValueError, match="brackets"):
         ChatTemplate(turn_end="###")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from listpanel.llm import queries
 from listpanel.llm.language import fit_languages, forward_backward, identify_languages
 from listpanel.llm.tables import read_table
 from tests.comparing import rows_of
-from tests.llm.corpora import assert_extra_columns_survive, documents, made_up_words
+from tests.llm.corpora import assert_extra_columns_survive, documents, made_up_words, ngram_bucket
 
 LETTERS = {"aa": "abcdefg", "bb": "efghijkl", "cc": "жзийклм"}
 
@@ -52,6 +53,37 @@ def test_a_switch_of_language_is_found_and_shared_words_follow_their_neighbours(
     assert row.lang_pred == "aa" and row.score == pytest.approx(22 / 42, abs=0.03)
 
 
+def plain_votes(model, word: str) -> np.ndarray:
+    def weights(ngrams: list[str]) -> np.ndarray:
+        return sum(model.feature_weights[ngram_bucket(ngram, 18)] for ngram in ngrams)
+
+    padded, lexicon = f" {word} ", model.lexicon.to_pylist()
+    ngrams = [padded[at : at + n] for n in (1, 2, 3) for at in range(len(padded) - n + 1)]
+    affixes = [end for n in range(2, 6) if n <= len(padded) for end in (padded[:n], padded[-n:])]
+    marks = model.listed[lexicon.index(word) if word in lexicon else -1]
+    return weights(ngrams) / len(padded) ** 0.5 + weights(affixes) + marks @ model.lexicon_weights
+
+
+def test_predictions_equal_summing_plain_features_over_all_labellings(spark, model):
+    texts = ["efg", "e fg gfe", f"{model.lexicon[0]} ge жз kl", "abe hig ef"]
+    found = identify_languages(documents(spark, enumerate(texts)), model)
+    for text, language, score in rows_of(found, "text", "lang_pred", "score"):
+        votes = np.array([plain_votes(model, word) for word in text.split()])
+        paths = np.array(list(itertools.product(range(3), repeat=len(votes))))
+        steps = model.transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        odds = np.exp(votes[np.arange(len(votes)), paths].sum(axis=1) + steps)
+        shares = odds @ np.eye(3)[paths].mean(axis=1) / odds.sum()
+        assert language == model.languages[shares.argmax()]
+        assert score == pytest.approx(shares.max(), rel=1e-4)
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark, model):
+    names = ("feature_weights", "lexicon_weights", "transitions")
+    blank = replace(model, **{name: np.zeros_like(getattr(model, name)) for name in names})
+    row = identify_languages(documents(spark, [(1, "жз жз")]), blank).first()
+    assert (row.lang_pred, row.score) == ("aa", pytest.approx(1 / 3))
+
+
 def test_odd_texts(spark, model):
     long = prose("aa", 105, 5_000) + " " + prose("bb", 106, 25_000)
     texts = [None, "", "1 + 2 \u0301", "ж", "(ж)" * 5_000, long]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from listpanel.llm import queries
 from listpanel.llm.mixing import mix_sources, plan_mix
@@ -59,6 +61,19 @@ def test_a_source_cut_into_cells_is_still_one_line(spark, tiny_cells, monkeypatc
     assert Counter(copies for _, copies in plans[0][400:]) == {1: 50, 2: 50}
 
 
+def test_copies_are_the_whole_numbers_that_a_plain_prefix_sum_crosses(spark):
+    chance = random.Random(1)
+    rows = [(n, "w " * chance.randint(1, 300), chance.choice("aabc")) for n in range(600)]
+    hashes = {"draw": F.xxhash64(F.lit(7), "doc_id", "text"), "at": F.xxhash64(F.lit(7), "source")}
+    planned = plan_mix(corpus(spark, rows), (3, 1, 2), 1.1, 2, seed=7).withColumns(hashes).collect()
+    for source in "abc":
+        line = sorted((r for r in planned if r.source == source), key=lambda r: (r.size, r.draw))
+        reached = line[0].at % 2**16 / 2**16
+        for row in line:
+            before, reached = reached, reached + row.target / row.source_size
+            assert row.copies == math.floor(reached) - math.floor(before)
+
+
 def test_odd_rows(spark):
     rows = [(None, "a b", None), (None, "a b", None), (1, None, "empty"), (2, " \n", "empty")]
     rows += [(3, "w\x0b" * 50_000, "long"), (4, "not wanted", "other")]

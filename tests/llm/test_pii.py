@@ -117,7 +117,7 @@ def test_the_query_lists_and_digests_the_spans(spark, small_data):
         counts = [sum(span[0] == kind for span in spans) for kind in KINDS]
         expected.append((doc_id, *counts, hashlib.sha256(listing.encode()).hexdigest(), listing))
     found = [
-        (*facts, ",".join(span for span in spans.split(",") if not span.startswith("likely_secret")))
+        (*facts, ",".join(span for span in spans.split(",") if "likely_secret" not in span))
         for *facts, spans in rows_of(queries.personal_data_spans(spark, small_data))
     ]
     assert_same_rows(found, expected)

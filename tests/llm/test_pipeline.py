@@ -65,5 +65,18 @@ def test_each_stage_acts_on_what_the_one_before_kept(run):
     assert all(row.round_trips and row.n_tokens == len(row.token_ids) > 0 for row in encoded)
 
 
+def test_each_stage_takes_odd_rows_that_its_predecessors_would_have_removed(spark, tmp_path):
+    rows = [(1, None), (2, ""), (3, " \n"), (None, "no id"), (4, "a copy"), (4, "a copy")]
+    docs = documents(spark, [(*row, None, None, None) for row in rows], MORE_COLUMNS)
+    frame(spark, "doc_id LONG, toxic INT", [(1, 0), (4, None)]).write.parquet(
+        str(tmp_path / "labels.parquet")
+    )
+    found = {name: stage(spark, docs, str(tmp_path)) for name, stage in corpus_pipeline.STAGES}
+    assert [result.count() for result in found.values()][:3] == [6, 6, 5]
+    assert {row.doc_id for row in found["source_mix"].collect()} == {None, 4}
+    encoded = {row.doc_id: (row.n_tokens, row.round_trips) for row in found["byte_bpe"].collect()}
+    assert encoded[1] == encoded[2] == (0, True) and len(encoded) == 5
+
+
 def test_an_empty_corpus(run):
     assert run([], []) == ([],) * 5

@@ -15,10 +15,9 @@ from listpanel.llm import queries, toxicity
 from listpanel.llm.learning import sample_per_class, softmax
 from listpanel.llm.tables import read_table
 from listpanel.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from listpanel.llm.words import GOLDEN
 from tests.building import frame
 from tests.comparing import rows_of
-from tests.llm.corpora import assert_extra_columns_survive, documents, made_up_words
+from tests.llm.corpora import assert_extra_columns_survive, documents, made_up_words, ngram_bucket
 
 LABELS = "doc_id LONG, toxic INT"
 
@@ -56,17 +55,12 @@ def test_odd_texts_get_a_score_and_the_end_of_a_long_one_counts(spark, model):
 
 
 def plain_score(model, text: str) -> float:
-    def bucket(ngram: str) -> int:
-        state = golden = int(GOLDEN)
-        for character in ngram:
-            state = (state ^ ord(character)) * golden % 2**64
-        return state >> (64 - toxicity.BUCKET_BITS)
-
     embedding_of, total = dict(zip(model.buckets, model.embeddings)), np.zeros(len(model.output))
     words = [f" {word} " for written in text.lower().split() if (word := written.strip("!,."))]
     for word, size in itertools.product(words, toxicity.NGRAM_SIZES):
         for start in range(len(word) - size + 1):
-            total += embedding_of.get(bucket(word[start : start + size]), 0)
+            bucket = ngram_bucket(word[start : start + size], toxicity.BUCKET_BITS)
+            total += embedding_of.get(bucket, 0)
     raised = np.exp(total / max(len(words), 1) @ model.output + model.bias)
     return raised[1] / raised.sum()
 
