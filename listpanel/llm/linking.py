@@ -129,46 +129,3 @@ def _hot_buckets(members: DataFrame) -> DataFrame:
         .orderBy(F.desc("pieces"), "bucket")
         .limit(MAX_HOT_KEYS)
     )
-
-
-def _cells(verdicts: DataFrame, hot: HotKeys, block_chars: int) -> DataFrame:
-    """Deal the texts of neighbourhoods with strays to a grid: strays by ``row``, all by ``col``."""
-    load = (F.col("size") + 100) / block_chars
-    grids = (
-        verdicts.groupBy("pivot")
-        .agg(
-            F.least(F.ceil(F.sum(F.when(F.col("is_stray"), load))), F.count_if("is_stray")),
-            F.least(F.ceil(F.sum(load)), F.count("*")),
-            F.count("*"),
-        )
-        .toDF("pivot", "rows", "cols", "texts")
-        .where("rows > 0 AND texts > 1")
-    )
-
-    def place(row: Column, col: Column, is_probe: bool) -> Column:
-        return F.struct(row.alias("row"), col.alias("col"), F.lit(is_probe).alias("is_probe"))
-
-    own_row, own_col = (F.pmod("node", side) + 1 for side in ("rows", "cols"))
-    as_other = F.transform(F.sequence(F.lit(1), "rows"), lambda row: place(row, own_col, False))
-    as_probe = F.transform(F.sequence(F.lit(1), "cols"), lambda col: place(own_row, col, True))
-    places = F.when(F.col("is_stray"), F.concat(as_other, as_probe)).otherwise(as_other)
-    return hot.lookup(verdicts, grids).select("pivot", "node", "is_stray", F.inline(places))
-
-
-def _stray_links(cells: DataFrame, similarity: Similarity) -> DataFrame:
-    entry = F.struct("node", "is_stray", "text", "name")
-    # Cells cost far more than their bytes suggest, so Spark must not merge their partitions.
-    filled = (
-        cells.repartition(shuffle_partitions(cells.sparkSession), "pivot", "row", "col")
-        .groupBy("pivot", "row", "col")
-        .agg(
-            F.collect_list(F.when(F.col("is_probe"), entry)).alias("strays"),
-            F.collect_list(F.when(~F.col("is_probe"), entry)).alias("others"),
-        )
-    )
-    grouped = filled.select(
-        F.concat("others.name", "strays.name").alias("names"),
-        similarity.groups(F.col("strays"), F.col("others")).alias("groups"),
-    )
-    stars = "transform(groups, g -> transform(g, n -> struct(names[g[0]] AS a, names[n] AS b)))"
-    return grouped.selectExpr(f"inline(flatten({stars}))")
