@@ -102,21 +102,24 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     def rewrite(lines: Column) -> Column:
         blank = F.array_compact(F.transform(lines, lambda line, n: F.when(_is_blank(line), n)))
         staying = F.sort_array(F.concat(F.coalesce("kept", F.array()), blank))
-        return bind(
-            F.transform(staying, lambda n: lines[n]),
-            lambda left: F.struct(
-                F.array_join(left, "\n").alias("text"),
-                F.size(lines).alias("n_lines"),
-                (F.size(lines) - F.size(left)).alias("n_removed"),
-            ),
-        )
-
-    joined = rows.join(kept, "key", "left")
-    new = F.when(text != "", bind(F.split(text, "\n"), rewrite))
+        return F.transform(staying, lambda n: lines[n])
+
+    line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+    n_lines, left = F.col("n_lines"), F.col("left")
+    may_lose = F.coalesce(F.array_size("kept"), F.lit(0)) < n_lines
+    remaining = F.when(may_lose, bind(F.split(text, "\n"), rewrite))
     # As a generator the rewriting is not repeated inside a later filter.
-    rewritten = joined.withColumn("new", F.explode(F.array(new)))
-    counts = {name: F.coalesce(f"new.{name}", F.lit(0)) for name in ("n_lines", "n_removed")}
-    return restore(rewritten, docs, text=F.coalesce("new.text", text), **counts)
+    rewritten = (
+        rows.join(kept, "key", "left")
+        .withColumn("n_lines", F.when(text != "", line_feeds + 1).otherwise(0))
+        .withColumn("left", F.explode(F.array(remaining)))
+    )
+    results = {
+        "text": F.coalesce(F.array_join(left, "\n"), text),
+        "n_lines": n_lines,
+        "n_removed": F.coalesce(n_lines - F.array_size(left), F.lit(0)),
+    }
+    return restore(rewritten, docs, **results)
 
 
 def _is_blank(line: Column) -> Column:
@@ -170,7 +173,7 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
         .groupBy(F.xxhash64("text").alias("node"), F.xxhash64(F.lit(1), "text").alias("check"))
         .agg(F.min(F.struct("doc_id", "text_hash", "line", "text")).alias("first"))
         .select("node", "check", "first.*")
-        .withColumn("points", code_points(F.make_valid_utf8("text")))
+        .withColumn("points", code_points(F.col("text")))
     )
 
 

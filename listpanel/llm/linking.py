@@ -98,14 +98,17 @@ def _neighbourhoods(signatures: DataFrame) -> DataFrame:
     A node that shares those buckets with the pivot alone ``has_others`` false.
     """
     members = signatures.select(F.explode("bands").alias("bucket"), "node").dropna()
-    piece = F.coalesce(F.pmod("node", "pieces"), F.lit(0))
-    counted = F.count("*").over(Window.partitionBy(F.col("bucket").bitwiseXOR(piece)))
+    hot = F.broadcast(materialize(_hot_buckets(members)))
+    # Nearly all rows are alone in their bucket, so those that are counted carry nothing else.
+    counted = members.join(hot, "bucket", "left_anti").withColumn(
+        "mates", F.count("*").over(Window.partitionBy("bucket"))
+    )
     shared = materialize(
-        members.join(F.broadcast(_hot_buckets(members)), "bucket", "left")
-        .withColumn("mates", counted * F.coalesce("pieces", F.lit(1)))
-        .where("mates > 1")
+        counted.where("mates > 1")
+        .unionByName(members.join(hot, "bucket"), allowMissingColumns=True)
         .withColumn("mates", F.sum("mates").over(Window.partitionBy("node")))
     )
+    piece = F.coalesce(F.pmod("node", "pieces"), F.lit(0))
     pivots = (
         shared.groupBy("bucket", "pieces")
         .agg(F.max(F.struct("mates", "node"))["node"].alias("pivot"), F.count("*").alias("texts"))
@@ -118,13 +121,14 @@ def _neighbourhoods(signatures: DataFrame) -> DataFrame:
 
 
 def _hot_buckets(members: DataFrame) -> DataFrame:
-    """The ``pieces`` to cut the largest buckets into. The estimate affects balance, not results."""
+    """The ``mates`` in the largest buckets, and their ``pieces``. The estimate loses no link."""
     one_in = max(cell_rows(members.sparkSession) // _SAMPLED_PER_CELL, 1)
-    pieces = F.ceil(F.count("*") * one_in / cell_rows(members.sparkSession))
+    mates = F.count("*") * one_in
+    pieces = F.ceil(mates / cell_rows(members.sparkSession))
     return (
         members.where(F.pmod(F.xxhash64("node"), F.lit(one_in)) == 0)
         .groupBy("bucket")
-        .agg(pieces.alias("pieces"))
+        .agg(mates.alias("mates"), pieces.alias("pieces"))
         .where("pieces > 1")
         .orderBy(F.desc("pieces"), "bucket")
         .limit(MAX_HOT_KEYS)

@@ -61,5 +61,11 @@ def test_odd_rows(spark):
     assert_extra_columns_survive(result)
 
 
+def test_lines_that_are_not_valid_utf8_are_compared_too(spark):
+    damaged = "string(concat(binary('deliberately broken '), X'FFC3', binary(repeat('!', id))))"
+    docs = spark.range(2).selectExpr("id AS doc_id", f"{damaged} AS text")
+    assert_same_rows(dedup_lines(docs).select("doc_id", "n_removed"), [(0, 0), (1, 1)])
+
+
 def test_an_empty_corpus(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
