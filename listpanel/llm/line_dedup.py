@@ -7,6 +7,7 @@ Jaccard similarity, and union-find leaves the first line of each component.
 
 from __future__ import annotations
 
+import codecs
 import math
 from dataclasses import dataclass
 from fractions import Fraction
@@ -31,8 +32,11 @@ from listpanel.sources.scratch import materialize
 # Shingles are dealt to so many bins by hash, and each bin supplies its share of the MinHashes, as
 # in one-permutation hashing. Every shingle still counts, but takes part in few minima.
 _BINS = 8
+_BIN_PAIRS = _BINS // 2
 _GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 
+_UNIT_BYTES = 2
+
 # Minima take more room than the lines that they come from. With smaller tasks and a larger first
 # level, Spark's hash aggregation keeps all of them in its fast generated map. Hashes never repeat,
 # so Parquet need not try to list them.
@@ -57,14 +61,18 @@ class LineSimilarity:
     bands: int = 16
     band_rows: int = 5
 
-    def offsets(self, points: Column) -> Column:
+    def offsets(self, points: Column, width: Column) -> Column:
         """The byte at which each shingle of a line begins. A short line is its only shingle."""
-        last = F.length(points) - POINT_BYTES * self.shingle_chars + 1
-        return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(POINT_BYTES))
+        last = F.length(points) - width * self.shingle_chars + 1
+        return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), width)
 
-    def shingle_at(self, points: Column, offset: Column) -> Column:
-        """The hash of one shingle."""
-        return F.xxhash64(F.substring(points, offset, POINT_BYTES * self.shingle_chars))
+    def shingle_at(self, points: Column, width: int, offset: Column) -> Column:
+        """The hash of one shingle's UTF-16 form, whatever the ``width`` of its line."""
+        shingle = F.substring(points, offset, width * self.shingle_chars)
+        if width == POINT_BYTES:
+            marked = F.concat(F.lit(codecs.BOM_UTF32_BE), shingle)
+            shingle = _fixed_width(F.decode(marked, "UTF-32"), _UNIT_BYTES)
+        return F.xxhash64(shingle)
 
     def prepare(self, line: Column) -> Column:
         """The distinct hashes of a line's shingles."""
@@ -81,10 +89,25 @@ class LineSimilarity:
         return hashed.withColumns(differences).withColumn("size", size)
 
     def _hashes(self, line: Column) -> Column:
-        def hashes(points: Column) -> Column:
-            return F.transform(self.offsets(points), lambda offset: self.shingle_at(points, offset))
+        def at_width(width: int) -> Column:
+            def hashes(points: Column) -> Column:
+                offsets = self.offsets(points, F.lit(width))
+                return F.transform(offsets, lambda offset: self.shingle_at(points, width, offset))
+
+            return bind(_fixed_width(line, width), hashes)
+
+        is_narrow = _is_narrow(line, _fixed_width(line, _UNIT_BYTES))
+        return F.when(is_narrow, at_width(_UNIT_BYTES)).otherwise(at_width(POINT_BYTES))
+
+
+def _fixed_width(line: Column, width: int) -> Column:
+    """A line at ``width`` bytes a character, so that a shingle is cut out in constant time."""
+    return F.encode(line, "UTF-16BE") if width == _UNIT_BYTES else code_points(line)
 
-        return bind(code_points(line), hashes)
+
+def _is_narrow(line: Column, units: Column) -> Column:
+    """Whether each character is one UTF-16 unit, which halves the bytes to copy and to hash."""
+    return F.length(units) == _UNIT_BYTES * F.length(line)
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -99,19 +122,16 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     rows, text = set_aside(docs, key=document_key()), input_column(docs, "text")
     kept = _kept_lines(rows.select("key", text.alias("text")), similarity)
 
-    def rewrite(lines: Column) -> Column:
-        blank = F.array_compact(F.transform(lines, lambda line, n: F.when(_is_blank(line), n)))
-        staying = F.sort_array(F.concat(F.coalesce("kept", F.array()), blank))
-        return F.transform(staying, lambda n: lines[n])
-
-    line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
-    n_lines, left = F.col("n_lines"), F.col("left")
+    lines, n_lines, left = F.col("lines"), F.col("n_lines"), F.col("left")
+    blank = F.array_compact(F.transform(lines, lambda line, n: F.when(_is_blank(line), n)))
+    staying = F.sort_array(F.concat(F.coalesce("kept", F.array()), blank))
     may_lose = F.coalesce(F.array_size("kept"), F.lit(0)) < n_lines
-    remaining = F.when(may_lose, bind(F.split(text, "\n"), rewrite))
+    remaining = F.when(may_lose, F.transform(staying, lambda n: lines[n]))
     # As a generator the rewriting is not repeated inside a later filter.
     rewritten = (
         rows.join(kept, "key", "left")
-        .withColumn("n_lines", F.when(text != "", line_feeds + 1).otherwise(0))
+        .withColumn("lines", F.split(text, "\n"))
+        .withColumn("n_lines", F.when(text != "", F.size(lines)).otherwise(0))
         .withColumn("left", F.explode(F.array(remaining)))
     )
     results = {
@@ -173,7 +193,7 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
         .groupBy(F.xxhash64("text").alias("node"), F.xxhash64(F.lit(1), "text").alias("check"))
         .agg(F.min(F.struct("doc_id", "text_hash", "line", "text")).alias("first"))
         .select("node", "check", "first.*")
-        .withColumn("points", code_points(F.col("text")))
+        .withColumn("units", _fixed_width(F.col("text"), _UNIT_BYTES))
     )
 
 
@@ -182,28 +202,35 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     The lines are already partitioned by the grouping keys, so no shingle is ever shuffled.
     """
-    points, rows = F.col("points"), similarity.band_rows
+    text, points, is_narrow = F.col("text"), F.col("points"), F.col("is_narrow")
     line = ["node", "check", "doc_id", "text_hash", "line"]
+    rows, turns = similarity.band_rows, math.ceil(similarity.bands / _BIN_PAIRS)
+    narrow = similarity.shingle_at(points, _UNIT_BYTES, F.col("offset"))
+    wide = similarity.shingle_at(points, POINT_BYTES, F.col("offset"))
+    width = F.when(is_narrow, _UNIT_BYTES).otherwise(POINT_BYTES)
     # Flipping a mask's bits permutes hashes. Masks that lie far apart favour different shingles.
-    per_bin = math.ceil(math.ceil(similarity.bands / (_BINS // 2)) * rows / 2)
-    masks = [int(n * _GOLDEN_RATIO % 1 * 2**62) for n in range(per_bin)]
-    shingle = F.shiftrightunsigned(similarity.shingle_at(points, F.col("offset")), 2)
+    masks = [int(n * _GOLDEN_RATIO % 1 * 2**62) for n in range(math.ceil(turns * rows / 2))]
     minima = [F.min(F.col("shingle").bitwiseXOR(mask)) for mask in masks]
     by_bin = (
-        lines.withColumn("offset", F.explode(similarity.offsets(points)))
-        .withColumn("shingle", shingle)
+        lines.withColumn("is_narrow", _is_narrow(text, F.col("units")))
+        .withColumn("points", F.when(is_narrow, F.col("units")).otherwise(code_points(text)))
+        .withColumn("offset", F.explode(similarity.offsets(points, width)))
+        .withColumn("shingle", F.shiftrightunsigned(F.when(is_narrow, narrow).otherwise(wide), 2))
         .groupBy(*line, F.col("shingle").bitwiseAND(_BINS - 1).alias("bin"))
         .agg(*(least.alias(f"least_{n}") for n, least in enumerate(minima)))
     )
 
-    def band(number: int) -> Column:
+    def share(turn: int) -> Column:
         """Rows alternate between two bins, so that a short line's band rarely has one shingle."""
-        turn, pair = divmod(number, _BINS // 2)
         places = range(turn * rows, (turn + 1) * rows)
         halves = ([f"least_{n // 2}" for n in places if n % 2 == side] for side in (0, 1))
-        even, odd = (F.xxhash64(F.lit(number), *half) for half in halves)
-        side = F.col("bin") - 2 * pair
-        return F.bit_xor(F.when(side == 0, even).when(side == 1, odd))
+        even, odd = (F.xxhash64(F.lit(turn), *half) for half in halves)
+        return F.when(F.col("bin").bitwiseAND(1) == 0, even).otherwise(odd).alias(f"share_{turn}")
+
+    def band(number: int) -> Column:
+        turn, pair = divmod(number, _BIN_PAIRS)
+        own = F.when(F.shiftright("bin", 1) == pair, F.col(f"share_{turn}"))
+        return F.bit_xor(own).alias(f"band_{number}")
 
-    bands = (band(number).alias(f"band_{number}") for number in range(similarity.bands))
-    return by_bin.groupBy(*line).agg(*bands).drop("check")
+    shares = by_bin.select(*line, "bin", *map(share, range(turns)))
+    return shares.groupBy(*line).agg(*map(band, range(similarity.bands))).drop("check")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from listpanel.llm.line_dedup import dedup_lines
+from pyspark.sql import functions as F
+
+from listpanel.llm.line_dedup import LineSimilarity, dedup_lines
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import (
     assert_extra_columns_survive,
@@ -42,6 +44,18 @@ def test_the_first_line_of_each_component_stays(spark, tiny_cells):
     assert_same_rows(result.select("doc_id", "text", "n_lines", "n_removed"), expected)
 
 
+def test_a_shingle_has_one_hash_in_lines_of_either_character_width(spark):
+    narrow = "\ufeffmarks of \ufffe byte order, é and 漢字 are characters like any other"
+    lines = [narrow, f"{narrow}😀", f"𠮷{narrow}", "short", "short😀", "😀" * 9]
+    docs = documents(spark, list(enumerate(lines)))
+    hashed = dict(docs.select("doc_id", LineSimilarity().prepare(F.col("text"))).collect())
+    for n, line in enumerate(lines):
+        common = [len(set(hashed[n]) & set(hashed[m])) for m in range(len(lines))]
+        assert common == [len(shingles(line) & shingles(other)) for other in lines]
+    removed = dedup_lines(docs).where("n_removed > 0")
+    assert_same_rows(removed.select("doc_id"), [(1,), (2,)])
+
+
 def test_odd_rows(spark):
     long = " ".join(made_up_words(random.Random(7), 20_000))
     cases = [
