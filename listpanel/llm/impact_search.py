@@ -4,6 +4,9 @@ The vectors are dealt to shards of bounded size, and the queries meet each shard
 shard, the postings of each dimension are grouped into segments of equal quantised impact. A query
 adds up segments from the most to the least influential, stops when bounds prove that only a few
 rows can still belong to its top k, and scores those exactly.
+
+Shards are searched in sweeps of growing width. A query's k-th score so far is the bar for the next
+sweep, so later shards stop sooner and report only the rows that reach it.
 """
 
 from __future__ import annotations
@@ -15,12 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listpanel.llm.tables import saved
 from listpanel.llm.vectors import as_matrices, best_per_query, usable_vectors
 from listpanel.session import shuffle_partitions
+from listpanel.sources.scratch import materialize, materialize_counted
 
 _LEVELS = 31
 _WAVES = 8
 _RESCORED_SHARE = 1 / 16
+_SWEEP_GROWTH = 4
 
 # If the product of two vectors' norms is below this, their inner product fits a 64-bit integer.
 _SAFE_NORM_PRODUCT = 9.2e18
@@ -43,22 +49,28 @@ class ImpactIndex:
         self._dimensions, shifted = np.divmod(segments, 2 * _LEVELS + 1)
         self._impacts = (shifted - _LEVELS) * self._steps[self._dimensions]
 
-    def top(self, query: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and exact scores of the best ``k`` other rows, ties to the smaller id.
+    def top(
+        self, query: np.ndarray, k: int, own_id: int, bar: float = -math.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and exact scores of the best ``k`` other rows that reach the ``bar``.
 
-        If the norms allow an overflow, all rows are scored with Python's unbounded integers.
+        Ties go to the smaller id. If the norms allow an overflow, all rows are scored with Python's
+        unbounded integers.
         """
         if self._max_norm * np.linalg.norm(query) < _SAFE_NORM_PRODUCT:
-            rows = self.possible_members(query, k, self._ids != own_id)
+            rows = self.possible_members(query, k, self._ids != own_id, bar)
             scores = self._matrix[rows] @ query
         else:
             rows = np.flatnonzero(self._ids != own_id)
             scores = self._matrix[rows].astype(object) @ query.astype(object)
         best = np.lexsort((self._ids[rows], -scores))[:k]
+        best = best[scores[best] >= bar]
         return self._ids[rows[best]], scores[best]
 
-    def possible_members(self, query: np.ndarray, k: int, is_allowed: np.ndarray) -> np.ndarray:
-        """Rows among which the top ``k`` provably are.
+    def possible_members(
+        self, query: np.ndarray, k: int, is_allowed: np.ndarray, bar: float = -math.inf
+    ) -> np.ndarray:
+        """Rows among which those of the top ``k`` that reach the ``bar`` provably are.
 
         The true score exceeds a row's accumulator by at most the quantisation error plus the
         largest unread gain of each dimension. Any ``k`` exact scores give a bar that members reach.
@@ -77,7 +89,7 @@ class ImpactIndex:
             accumulators += np.bincount(postings, weights, len(accumulators))
             headroom = np.zeros(len(query))
             np.maximum.at(headroom, self._dimensions[unread], gains[unread])
-            bar = (self._matrix[np.argpartition(accumulators, -k)[-k:]] @ query).min()
+            bar = max(bar, (self._matrix[np.argpartition(accumulators, -k)[-k:]] @ query).min())
             rows = rows[accumulators[rows] + (headroom.sum() + error) >= bar]
         return rows
 
@@ -97,6 +109,7 @@ def quantize(embedding: Column, scale: int) -> Column:
     return F.when(is_finite, F.transform(embedding, step))
 
 
+@saved
 def top_inner_products(
     vectors: DataFrame,
     queries: DataFrame,
@@ -112,14 +125,36 @@ def top_inner_products(
     Other columns are ignored. If either table is empty, so is the result. A score that belongs in
     the result but does not fit a 64-bit integer is an error.
     """
-    shards = max(math.ceil(vectors.count() / shard_rows), 1)
-    blocks = max(math.ceil(queries.count() / block_rows), 1)
+    indexed, shards = _in_parts(vectors, "shard", shard_rows)
+    asked, blocks = _in_parts(queries, "block", block_rows)
+    order = F.desc_nulls_last("score")
+
+    # The first sweep is just wide enough to give every task a cell.
+    sweep = range(min(math.ceil(shuffle_partitions(vectors.sparkSession) / blocks), shards))
+    unbarred = asked.withColumn("bar", F.lit(None).cast("long"))
+    best = best_per_query(_search(indexed, sweep, unbarred, blocks, k), order, k)
+    while sweep := range(sweep.stop, min(sweep.stop * _SWEEP_GROWTH, shards)):
+        best = materialize(best)
+        bars = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS bar")
+        found = _search(indexed, sweep, asked.join(bars, "vec_id", "left"), blocks, k)
+        best = best_per_query(found.unionByName(best.drop("rank")), order, k)
+    overflow = F.raise_error(F.format_string(_OVERFLOW, "query_id"))
+    return best.withColumn("score", F.coalesce("score", overflow))
+
+
+def _in_parts(rows: DataFrame, part: str, part_rows: int) -> tuple[DataFrame, int]:
+    """The usable vectors, each with the number of its ``part``, and how many parts there are."""
+    usable, count = materialize_counted(usable_vectors(rows, F.lit(True)))
+    parts = max(math.ceil(count / part_rows), 1)
+    return usable.withColumn(part, F.pmod(F.hash("vec_id"), F.lit(parts))), parts
 
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int):
+
+def _search(indexed: DataFrame, sweep: range, asked: DataFrame, blocks: int, k: int) -> DataFrame:
+    """From each shard of a sweep, each query's best ``k`` rows that reach its ``bar``, if any."""
+
+    def dealt(rows: DataFrame, other: str, copies: range):
         return (
-            usable_vectors(rows, F.lit(True))
-            .withColumn(own, F.pmod(F.hash("vec_id"), F.lit(parts)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+            rows.withColumn(other, F.explode(F.sequence(F.lit(copies[0]), F.lit(copies[-1]))))
             .repartition(shuffle_partitions(rows.sparkSession), "shard", "block")
             .groupBy("shard", "block")
         )
@@ -127,9 +162,10 @@ def top_inner_products(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         matrix, wanted = as_matrices(shard["embedding"], block["embedding"], dtype=np.int64)
         index = ImpactIndex(shard["vec_id"].to_numpy(), matrix)
+        bars = (-math.inf if bar is None else bar for bar in block["bar"].to_pylist())
         found, too_low = [np.empty((3, 0), np.int64)], [np.empty(0, bool)]
-        for query_id, query in zip(block["vec_id"].to_pylist(), wanted):
-            ids, scores = index.top(query, k, query_id)
+        for query_id, query, bar in zip(block["vec_id"].to_pylist(), wanted, bars):
+            ids, scores = index.top(query, k, query_id, bar)
             if (scores >= 2**63).any():
                 raise OverflowError(_OVERFLOW % query_id)
             # Other shards may push a too low score out of the result, so it goes on as a null.
@@ -140,11 +176,9 @@ def top_inner_products(
         scores = pa.array(scores, mask=np.concatenate(too_low))
         return pa.table([query_ids, ids, scores], ["query_id", "vec_id", "score"])
 
-    found = (
-        dealt(vectors, "shard", shards, "block", blocks)
-        .cogroup(dealt(queries, "block", blocks, "shard", shards))
+    swept = indexed.where(F.col("shard").between(sweep[0], sweep[-1]))
+    return (
+        dealt(swept, "block", range(blocks))
+        .cogroup(dealt(asked, "shard", sweep))
         .applyInArrow(search, "query_id long, vec_id long, score long")
     )
-    best = best_per_query(found, F.desc_nulls_last("score"), k)
-    overflow = F.raise_error(F.format_string(_OVERFLOW, "query_id"))
-    return best.withColumn("score", F.coalesce("score", overflow))

@@ -46,6 +46,22 @@ def test_the_proof_leaves_few_rows_to_rescore():
     assert len(index.possible_members(matrix[0], 10, np.arange(4_000) != 0)) <= 250
 
 
+def test_a_bar_from_other_shards_keeps_exactly_the_rows_that_reach_it():
+    matrix = np.random.default_rng(2).integers(-4, 5, (2_000, 8))
+    index = ImpactIndex(np.arange(len(matrix)), matrix)
+    for own in range(20):
+        ids, scores = index.top(matrix[own], 10, own)
+        for bar in (scores[-1] - 1, scores[4], scores[0], scores[0] + 1):
+            assert index.top(matrix[own], 10, own, bar)[0].tolist() == ids[scores >= bar].tolist()
+
+
+def test_a_later_sweep_wins_ties_by_id(spark):
+    vectors = vectors_of(spark, [(n, [2, 1]) for n in range(100)], "LONG")
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        found = top_inner_products(vectors, vectors.where("vec_id = 99"), k=3, shard_rows=5)
+    assert_same_rows(found, [(99, 1, 0, 5), (99, 2, 1, 5), (99, 3, 2, 5)])
+
+
 def test_shards_and_blocks_do_not_change_the_top_products(spark):
     matrix = np.random.default_rng(1).integers(-3, 4, (200, 5))
     vectors = vectors_of(spark, enumerate(matrix.tolist()), "LONG")
