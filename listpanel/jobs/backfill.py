@@ -3,15 +3,78 @@
 from __future__ import annotations
 
 import datetime
+from contextlib import nullcontext
+from functools import partial
 
-from listpanel.errors import DeliveryRefused
+from pyspark.sql import DataFrame
+
+from listpanel.errors import DeliveryRefused, MissingState
 from listpanel.functions.calendar import Calendar
 from listpanel.jobs import state
 from listpanel.operators.feed_quality import cut_short_runs
 from listpanel.operators.feeds import Feeds
-from listpanel.sources.scratch import scratch_scope
+from listpanel.operators.history import changed_from, final_before, open_before
+from listpanel.session import concurrently
+from listpanel.sources.scratch import materialize, scratch_path, scratch_scope
 from listpanel.sources.store import Draft, Release, Store
 
+# The set of so many runs fits into one number.
+_RUNS_PER_PASS = 60
+
+_CLOSED_LATER = "closed_later"
+
+
+class Lookahead:
+    """Lets the releases of some ``expected`` runs of the same feeds share passes over the history.
+
+    A pass merges the runs that are asked for together with those expected next, and sets aside
+    what the latter change. Their releases then write only that, and share the files of all other
+    rows. If other runs are asked for, or the history has changed in between, a new pass begins.
+    Use it within one scratch scope.
+    """
+
+    def __init__(self, expected: Calendar) -> None:
+        self._expected = expected
+        self._runs, self._position = Calendar([]), 0
+        self._later: DataFrame | None = None
+        self._folders: set[str] = set()
+
+    def merge(self, draft: Draft, feeds: Feeds, runs: Calendar) -> None:
+        """Merge one or more runs into a draft's history."""
+        is_next = self._runs[self._position :][: len(runs)].dates == runs.dates
+        if is_next and set(draft.folders(state.HISTORY)) == self._folders:
+            self._write_step(draft, changed_from(self._later, self._position), runs)
+        else:
+            self._begin_pass(draft, feeds, runs)
+
+    def _begin_pass(self, draft: Draft, feeds: Feeds, runs: Calendar) -> None:
+        spark = draft.store.spark
+        following = (day for day in self._expected.dates if day > runs.dates[-1])
+        ahead = Calendar([*runs.dates, *following])[: max(_RUNS_PER_PASS, len(runs))]
+        aside = scratch_path(spark, "later")
+        with scratch_scope(spark):
+            merge = state.merge_feeds(state.saved_history(draft), feeds, ahead)
+            if len(ahead) == len(runs):
+                draft.write(state.HISTORY, merge.history)
+                return
+            traced = materialize(merge.traced)
+            later = changed_from(traced, len(runs))
+            later.write.parquet(aside)
+            self._later = spark.read.schema(later.schema).parquet(aside)
+            self._runs, self._position = ahead, 0
+            draft.clear(state.HISTORY)
+            self._write_step(draft, traced, runs)
+
+    def _write_step(self, draft: Draft, unwritten: DataFrame, runs: Calendar) -> None:
+        stop = self._position + len(runs)
+        final, still_open = final_before(unwritten, stop), open_before(self._later, stop)
+        concurrently(
+            draft.store.spark,
+            partial(draft.replace_part, state.HISTORY, runs.labels[-1], final),
+            partial(draft.replace_part, state.HISTORY, _CLOSED_LATER, still_open),
+        )
+        self._position, self._folders = stop, set(draft.folders(state.HISTORY))
+
 
 def merge_run(
     store: Store, feeds: Feeds, run_date: datetime.date, *, panel: bool = True
@@ -31,40 +94,47 @@ def backfill(
     min_share: float | None = None,
     runs_per_release: int = 60,
     panel: bool = True,
+    lookahead: Lookahead | None = None,
 ) -> Release:
     """Merge the runs after the last one that was saved as merged, as the monthly job would have.
 
     With ``min_share``, a run is held back if its entities or addresses on either list shrank to
     less than that share of the run before. Such runs are recorded in the fact ``held_back``.
-    Withdrawn runs are skipped as well. Progress is published after every ``runs_per_release`` runs,
-    each time with one pass over the history.
+    Withdrawn runs are skipped as well. Progress is published after every ``runs_per_release`` runs.
+    Releases of few runs share a pass over the history; give a ``lookahead`` to share it with later
+    calls too.
     """
     release = store.current()
     done = sum(label <= release.facts.get("merged_through", "") for label in runs.labels)
-    for start in range(done, len(runs), runs_per_release):
-        stop = start + runs_per_release
-        batch, held_back = runs[start:stop], Calendar([])
-        if min_share is not None:
-            held_back = cut_short_runs(feeds, runs[max(start - 1, 0) : stop], min_share)
-        barred = {*held_back.labels, *state.withdrawn_runs(release)}
-        trusted = Calendar.parse(set(batch.labels) - barred)
-        release = state.publish_history(
-            merged_draft(store, feeds, trusted),
-            panel=panel,
-            merged=trusted,
-            skipped=Calendar.parse(set(batch.labels) & barred),
-            held_back=release.facts.get("held_back", []) + held_back.labels,
-        )
+    held_back = Calendar([])
+    if min_share is not None and done < len(runs):
+        held_back = cut_short_runs(feeds, runs[max(done - 1, 0) :], min_share)
+    barred = {*held_back.labels, *state.withdrawn_runs(release)}
+    with nullcontext() if lookahead else scratch_scope(store.spark):
+        lookahead = lookahead or Lookahead(Calendar.parse(set(runs.labels) - barred))
+        for start in range(done, len(runs), runs_per_release):
+            batch = set(runs[start : start + runs_per_release].labels)
+            trusted = Calendar.parse(batch - barred)
+            newly_held = sorted(batch.intersection(held_back.labels))
+            release = state.publish_history(
+                merged_draft(store, feeds, trusted, lookahead),
+                panel=panel,
+                merged=trusted,
+                skipped=Calendar.parse(batch & barred),
+                held_back=release.facts.get("held_back", []) + newly_held,
+            )
     if panel and state.PANEL_CSV not in release.tables:
         release = state.publish_history(store.draft())
     return release
 
 
-def merged_draft(store: Store, feeds: Feeds, runs: Calendar) -> Draft:
+def merged_draft(
+    store: Store, feeds: Feeds, runs: Calendar, lookahead: Lookahead | None = None
+) -> Draft:
     """The next release with some runs merged into its history, but without its new panel."""
     draft = store.draft()
-    stored = state.saved_history(draft)
+    if state.HISTORY not in draft.tables:
+        raise MissingState(f"no {state.HISTORY} has been saved in {store.root}")
     if runs:
-        with scratch_scope(store.spark):
-            draft.write(state.HISTORY, state.merge_feeds(stored, feeds, runs).history)
+        (lookahead or Lookahead(runs)).merge(draft, feeds, runs)
     return draft

@@ -31,6 +31,7 @@ from listpanel.schemas import PAIR, TRACKING_DATES, in_history_order
 from listpanel.sources.scratch import materialize, materialize_measured
 
 _HAS_PAIR = "ent_num IS NOT NULL AND country IS NOT NULL"
+_LAST_CHANGE = "coalesce(closed_in, inserted_in, 0)"
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,11 @@ class Merge:
         """The new history."""
         return self.versions.selectExpr(*map(quote, self.columns))
 
+    @property
+    def traced(self) -> DataFrame:
+        """The new history with ``inserted_in`` and ``closed_in``, which tell its earlier states."""
+        return self.versions.selectExpr(*map(quote, self.columns), "inserted_in", "closed_in")
+
     @property
     def changes(self) -> DataFrame:
         """The new history's rows that the old one lacks, as an ``insert`` or an ``update``."""
@@ -127,6 +133,23 @@ def merge_runs(
     return Merge(dated, versions.select("rep_date", "inserted_in"), columns, runs)
 
 
+def changed_from(traced: DataFrame, position: int) -> DataFrame:
+    """The traced rows that reach their final form in the run at a position or in a later one."""
+    return traced.where(f"{_LAST_CHANGE} >= {position}")
+
+
+def final_before(traced: DataFrame, position: int) -> DataFrame:
+    """The history rows that have their final form before the run at a position, from 1 on."""
+    return traced.where(f"{_LAST_CHANGE} < {position}").drop("inserted_in", "closed_in")
+
+
+def open_before(traced: DataFrame, position: int) -> DataFrame:
+    """The rest of the history before that run: the rows that it or a later one closes."""
+    closing = traced.where(f"coalesce(inserted_in, 0) < {position} AND closed_in >= {position}")
+    still_open = closing.withColumn("removal_date", F.lit(None).cast("date"))
+    return still_open.drop("inserted_in", "closed_in")
+
+
 def removal_date(last_reported: Column, run_date: Column) -> Column:
     """The date given to a pair that a run found absent; null unless it was reported earlier."""
     return F.when(last_reported < run_date, F.least(run_date, next_month_end(last_reported)))

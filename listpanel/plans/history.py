@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listpanel.jobs import archive, expiry, journal, normal_form, replica, retraction, state
-from listpanel.jobs.backfill import backfill, merge_run, merged_draft
+from listpanel.jobs.backfill import Lookahead, backfill, merge_run, merged_draft
 from listpanel.operators import history_reports, panel, revisions
 from listpanel.operators.feed_quality import DEFAULT_MIN_SHARE
 from listpanel.operators.history import Merge
@@ -61,8 +61,9 @@ def release_expiry(spark: SparkSession, data_dir: str, keep: int = 1) -> DataFra
     """
     data = DataFolder(spark, data_dir)
     store, feeds, last_run = _prior_state(data), data.feeds(), data.runs[-1:]
-    backfill(store, feeds, data.runs[:-1], runs_per_release=1)
-    unfinished = merged_draft(store, feeds, last_run)
+    lookahead = Lookahead(data.runs)
+    backfill(store, feeds, data.runs[:-1], runs_per_release=1, lookahead=lookahead)
+    unfinished = merged_draft(store, feeds, last_run, lookahead)
     before = materialize(expiry.release_sizes(store))
     expiry.expire(spark, store.root, keep)
     state.publish_history(unfinished, merged=last_run)

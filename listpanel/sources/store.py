@@ -241,6 +241,13 @@ class Draft(Release):
             self._add_delta(name, layers.Delta(entities.table, rows))
             self._compact_if_due(name)
 
+    def replace_part(self, name: str, part: str, rows: DataFrame) -> None:
+        """Replace or add one named part of a table. The others stay in the files that they have."""
+        folder = self._unused_folder(name)
+        rows.write.parquet(f"{self.store.root}/{folder}")
+        entry = self.tables.setdefault(name, {"parts": {}})
+        entry["parts"][part], entry["schema"] = [folder], rows.schema.jsonValue()
+
     def replace_parts(
         self, name: str, rows: DataFrame, by: Column | str, parts: Iterable[str] = ()
     ) -> list[str]:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from listpanel import (
@@ -10,18 +13,21 @@ from listpanel import (
     Delivery,
     DeliveryRefused,
     MissingState,
+    Store,
     adopt_history,
     backfill,
+    expire,
     saved_history,
     saved_panel,
 )
 from listpanel.jobs import archive
 from listpanel.jobs.backfill import merge_run
 from listpanel.jobs.master import MASTER, upsert_master
+from listpanel.jobs.state import first_load
 from listpanel.plans.definitions import sql_definition
 from listpanel.schemas import ENTITIES
 from tests.building import RUN, day, feeds_of, land, land_listing
-from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 LATER = day("2024-02-29")
 
@@ -46,6 +52,34 @@ def test_held_back_runs_are_recorded_across_releases(spark, store, small_data):
     assert expected and release.facts["held_back"] == expected
 
 
+def test_a_release_per_run_has_the_monthly_history_and_shares_unchanged_rows(
+    spark, store, tmp_path
+):
+    # Made-up entities: 0 to 49 stay, 50 leaves, 51 comes and goes, and 52 comes last.
+    extra = {day("2023-12-31"): [50], RUN: [50], LATER: [51], day("2024-03-31"): [52]}
+    rows = [
+        {"ent_num": n, "sdn_name": "X", "add_num": n, "country": "A", "run_date": run}
+        for run, numbers in extra.items()
+        for n in [*range(50), *numbers]
+    ]
+    feeds, runs = feeds_of(spark, entities=rows, addresses=rows), Calendar(extra)
+    monthly = Store(spark, str(tmp_path / "monthly"))
+    adopt_history(store, first_load(monthly, feeds, runs.dates[0], panel=False).folder("history"))
+    backfill(store, feeds, runs[1:], runs_per_release=1)
+    for run in runs.dates[1:]:
+        expected = merge_run(monthly, feeds, run)
+        for saved in (saved_history, saved_panel):
+            assert_same_rows(saved(store.release(expected.number)), rows_of(saved(expected)))
+
+    def stored_rows() -> int:
+        files = Path(store.root, "history").rglob("*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    assert stored_rows() == 53 + 2
+    expire(spark, store.root, keep=1)
+    assert stored_rows() == saved_history(store.current()).count() == 53
+
+
 def test_merging_needs_a_saved_history(spark, store):
     with pytest.raises(MissingState):
         merge_run(store, feeds_of(spark), RUN)
