@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listpanel.functions.text import fold
@@ -26,6 +26,15 @@ _CROWDED = 64
 # Hot probe signatures are estimated from a share of the names, which affects only the balance.
 _MEASURED_ONE_IN = 64
 
+# Signatures do not compress, and those that agree by chance only cost a comparison.
+_SIGNATURE_BITS = 40
+
+# So many crowded signatures are broadcast. More are joined by a shuffle.
+_MAX_BROADCAST = 2_000_000
+
+# The upper bits of a name's id, which tell whether it has an odd number of certain characters.
+_PARITY_BITS = 32
+
 
 def shared_name_groups(history: DataFrame) -> DataFrame:
     """Each entity with the group that chains of common names put it in, ignoring weak aliases."""
@@ -80,59 +89,105 @@ def near_names(few: DataFrame, many: DataFrame | None = None) -> DataFrame:
     Cut a name into blocks: two edits touch at most two of them and change the length of each by at
     most one, taking a neighbour as the second if both fall in the same block. So near names agree
     on all that is left without some two blocks. Only names that share such a remainder are
-    compared. Where many do, the two blocks are cut again in the same way. No match is missed.
+    compared, unless their characters differ too much. Where many share one, the two blocks are cut
+    again in the same way. No match is missed.
     """
-    growths = list(product((-1, 0, 1), repeat=2))
-    wanted = F.col("distance") >= 0
-    if many is None:
-        many, growths = few, [growth for growth in growths if sum(growth) >= 0]
-        wanted &= F.expr("length(name) > length(near_name) OR name > near_name")
-    few, many = few.toDF("name").distinct(), many.toDF("name").distinct()
-    return (
-        _candidates(few, many, growths)
-        .join(few.selectExpr("xxhash64(name) AS id", "name"), "id")
-        .join(many.selectExpr("xxhash64(name) AS near_id", "name AS near_name"), "near_id")
+    growths, is_self_join = list(product((0, 1, -1), repeat=2)), many is None
+    few = _identified(few)
+    if is_self_join:
+        # The other growths are these with the two names exchanged.
+        many, growths = few, [(i, j) for i, j in growths if i >= 0 and i + j >= 0]
+    else:
+        many = _identified(many)
+    couples = _candidates(few, many, growths)
+    if is_self_join:
+        couples = couples.selectExpr("greatest(id, near_id) AS id", "least(id, near_id) AS near_id")
+    found = (
+        couples.union(few.select("id", "id"))
+        .distinct()
+        .join(few, "id")
+        .join(many.toDF("near_id", "near_name"), "near_id")
         .withColumn("distance", F.levenshtein("name", "near_name", MAX_EDITS))
-        .where(wanted)
-        .select("name", "near_name", "distance")
+        .where("distance >= 0")
+    )
+    if not is_self_join:
+        return found.select("name", "near_name", "distance")
+    in_order = "if(len(name) = len(near_name), name > near_name, len(name) > len(near_name))"
+    return found.where("id != near_id OR name > near_name").selectExpr(
+        f"if({in_order}, name, near_name) AS name",
+        f"if({in_order}, near_name, name) AS near_name",
+        "distance",
     )
 
 
+def _identified(names: DataFrame) -> DataFrame:
+    """Each distinct ``name`` with its ``id``."""
+    distinct = names.toDF("name").dropna().distinct()
+    return materialize(distinct.select(_name_id(F.col("name")).alias("id"), "name"))
+
+
+def _name_id(name: Column) -> Column:
+    """A hash below parity bits, of which an edit flips at most two. Names may share an id."""
+
+    def flip(bits: Column, character: Column) -> Column:
+        bit = F.ascii(character) % _PARITY_BITS + (64 - _PARITY_BITS)
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))
+
+    characters = F.array_remove(F.split(name, ""), "")
+    return F.aggregate(characters, F.shiftrightunsigned(F.xxhash64(name), _PARITY_BITS), flip)
+
+
 def _candidates(few: DataFrame, many: DataFrame, growths: Sequence[tuple[int, ...]]) -> DataFrame:
-    """The hashes ``id`` and ``near_id`` of the names that are worth comparing."""
-    probes, indexed = (
-        names.selectExpr("xxhash64(name) AS id", "0L AS signature", "name AS text")
+    """The different values ``id`` and ``near_id`` of names worth comparing, maybe repeated."""
+    probing, indexing = (
+        names.selectExpr("id", "0L AS signature", "name AS text", "int(NULL) AS grown")
         for names in (few, many)
     )
+    flipped = f"bit_count(shiftrightunsigned(id ^ near_id, {64 - _PARITY_BITS}))"
 
-    def sharing_a_signature(left: DataFrame, right: DataFrame) -> DataFrame:
-        # Spark would take the probes to be as small as their names, and might broadcast them.
-        left = left.select("signature", "id").hint("merge")
+    def sharing_a_signature(left: DataFrame, right: DataFrame, with_itself: bool) -> DataFrame:
+        # Spark would take signatures to be as small as their names, and might broadcast them.
+        left, right = (rows.select("signature", "id").hint("merge") for rows in (left, right))
         some = left.where(F.pmod("id", F.lit(_MEASURED_ONE_IN)) == 0)
         hot = crowded_keys(some, ["signature"], cost=_MEASURED_ONE_IN)
-        matched = hot.lookup(left, right.selectExpr("signature", "id AS near_id"))
-        return matched.select("id", "near_id")
+        index = right.repartition("signature")
+        near = index.withColumnRenamed("id", "near_id")
+        matched = hot.lookup(left, near)
+        if with_itself:
+            matched = matched.unionByName(index.join(near, "signature"))
+        possible = matched.where(f"id != near_id AND {flipped} <= {2 * MAX_EDITS}")
+        return possible.select("id", "near_id")
 
     found = []
     while True:
-        probes, indexed = _signatures(probes, growths), materialize(_signatures(indexed, [(0, 0)]))
+        # In a table's first cut, probes without growth are the index, which is shuffled only once.
+        with_itself = few is many and not found
+        tried = [growth for growth in growths if any(growth) or not with_itself]
+        probes, indexed = _signatures(probing, tried), _signatures(indexing, [(0, 0)])
         sizes = indexed.where(F.col("left_out") > MAX_EDITS).groupBy("signature").count()
-        crowded, crowded_count = materialize_counted(sizes.where(F.col("count") > _CROWDED))
-        if not crowded_count:
-            return stack([*found, sharing_a_signature(probes, indexed)]).distinct()
-        sparse = lookup_join(indexed, crowded, ["signature"], "left_anti")
-        found.append(sharing_a_signature(probes, sparse))
-        probes, indexed = (
-            materialize(lookup_join(rows, crowded, ["signature"], "left_semi").distinct())
-            for rows in (probes, indexed)
+        crowded, count = materialize_counted(sizes.where(F.col("count") > _CROWDED).drop("count"))
+        if not count:
+            return stack([*found, sharing_a_signature(probes, indexed, with_itself)])
+        join = lookup_join
+        if count <= _MAX_BROADCAST:
+            join, crowded = DataFrame.join, F.broadcast(crowded)
+        sparse = join(indexed, crowded, ["signature"], "left_anti")
+        found.append(sharing_a_signature(probes, sparse, with_itself))
+        probing, indexing = (
+            materialize(join(rows, crowded, ["signature"], "left_semi").distinct())
+            for rows in (probes.union(indexed) if with_itself else probes, indexed)
         )
 
 
 def _signatures(texts: DataFrame, growths: Sequence[tuple[int, ...]]) -> DataFrame:
     """Leave blocks i and j out of each text, for each way in which those may have grown.
 
-    What remains is hashed into ``signature``, and what was left out becomes the new ``text``.
+    What remains is hashed into ``signature``, and what was left out becomes the new ``text``. That
+    has ``grown`` by a known number of characters, so later cuts try no other total. For adjacent
+    blocks only the total counts, and one way of reaching it stands for all.
     """
+    ways = {sum(growth): growth for growth in [*growths, (0, 0)]}
+    marked = ", ".join(str((*growth, growth in ways.values())) for growth in growths)
 
     def start(block: str) -> str:
         return f"int(({block}) * size DIV {_BLOCKS})"
@@ -140,11 +195,13 @@ def _signatures(texts: DataFrame, growths: Sequence[tuple[int, ...]]) -> DataFra
     # Texts are small next to their signatures, so their size must not decide the number of tasks.
     return (
         texts.repartition(shuffle_partitions(texts.sparkSession), "id")
-        .selectExpr("id", "signature", "text", "length(text) AS chars")
-        .selectExpr("*", f"inline(array({', '.join(map(str, growths))})) AS (grown_i, grown_j)")
+        .selectExpr("id", "signature", "text", "grown", "length(text) AS chars")
+        .selectExpr("*", f"inline(array({marked})) AS (grown_i, grown_j, stands_for_total)")
+        .where("grown IS NULL OR grown = grown_i + grown_j")
         .selectExpr("*", "chars - grown_i - grown_j AS size")
         .selectExpr("*", f"explode(sequence(1, {_BLOCKS - 1})) AS j")
         .selectExpr("*", "explode(sequence(0, j - 1)) AS i")
+        .where("i < j - 1 OR stands_for_total")
         .selectExpr(
             "*",
             f"{start('i')} AS i_from",
@@ -154,11 +211,13 @@ def _signatures(texts: DataFrame, growths: Sequence[tuple[int, ...]]) -> DataFra
         )
         .selectExpr(
             "id",
-            """xxhash64(signature, size, i, j, left(text, i_from),
-                substr(text, i_to + 1, j_from - i_to), right(text, chars - j_to)) AS signature""",
+            f"""xxhash64(signature, size, i, j, left(text, i_from),
+                substr(text, i_to + 1, j_from - i_to), right(text, chars - j_to)
+            ) & {2**_SIGNATURE_BITS - 1} AS signature""",
             """if(i_to = j_from, substr(text, i_from + 1, j_to - i_from),
                 substr(text, i_from + 1, i_to - i_from) || substr(text, j_from + 1, j_to - j_from)
             ) AS text""",
             "i_to - i_from + j_to - j_from AS left_out",
+            "grown_i + grown_j AS grown",
         )
     )

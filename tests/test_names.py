@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
+import string
 
 import pytest
 
 from listpanel.functions.scripts import latin_form
 from listpanel.operators.names import near_names
 from tests.building import frame
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, plan_of, rows_of
 
 LETTERS = "ab é𠮷"
 
@@ -61,6 +63,28 @@ def test_one_table_gives_each_couple_once(spark, names):
     assert_same_rows(in_order, close(itertools.combinations(names, 2)))
 
 
+def test_names_that_share_only_their_ending_are_not_shuffled_in_couples(spark):
+    # Made-up firms, in groups of 60 that differ in nothing but their first two blocks.
+    chance = random.Random(3)
+
+    def word(length: int) -> str:
+        return "".join(chance.choices(string.ascii_lowercase, k=length))
+
+    firms = [f"{word(10)} {ending}" for ending in map(word, [29] * 10) for _ in range(60)]
+    near = near_names(frame(spark, "name STRING", zip([*firms, firms[0][1:]])))
+    assert list(map(tuple, near.collect())) == [(firms[0], firms[0][1:], 1)]
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan_of(near))
+    # The index is shuffled once but shown for each of its three uses.
+    assert 0 < sum(map(float, shuffled)) < 200 * len(firms)
+
+
+def test_refined_signatures_of_one_table_lose_no_couple(spark, names, monkeypatch):
+    monkeypatch.setattr("listpanel.operators.names._CROWDED", 1)
+    found = rows_of(near_names(frame(spark, "name STRING", zip(names))))
+    longer_first = sorted(names, key=lambda name: (len(name), name), reverse=True)
+    assert_same_rows(found, close(itertools.combinations(longer_first, 2)))
+
+
 def test_latin_form(spark):
     spellings = ["ЩУКА-Жир, Ltd.", "Shchüka Zhír LTD", "Shchüka  zhir ltd"]
     forms = frame(spark, "name STRING", zip(spellings)).select(latin_form("name"))
