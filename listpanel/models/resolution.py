@@ -25,7 +25,7 @@ from listpanel.operators.places import PLACE, with_places
 from listpanel.operators.remarks import rejoined, remark_items, with_full_remarks
 from listpanel.operators.skew import balanced_join, crowded_keys, lookup_join
 from listpanel.session import concurrently
-from listpanel.sources.scratch import materialize, materialize_counted
+from listpanel.sources.scratch import materialize, materialize_counted, materialize_measured
 
 IDENTIFIER_KINDS = ("Passport", "Tax ID", "Registration Number", "Hull Number", "Serial Number")
 
@@ -65,9 +65,10 @@ def resolve_entities(
     ]
     names, items, places = concurrently(history.sparkSession, *evidence)
     births = items.where("kind = 'DOB'").selectExpr("ent_num", "item_value AS fact").distinct()
-    holders, holder_count = materialize_counted(_keys(names, items, births, places, long_name))
+    keys = materialize(_keys(names, items, births, places, long_name))
+    identities = materialize(_identities(keys))
+    holders, holder_count = materialize_counted(_without_lone_keys(keys))
     crowded = crowded_keys(holders, _BLOCK, holder_count)
-    identities = materialize(_identities(holders))
     blocks = _with_trust(materialize(_blocks(holders, identities)))
     accepted = blocks.where((F.col("trust") >= min_trust) & (F.col("identities") <= 1))
     matches = crowded.lookup(holders, accepted).selectExpr(
@@ -154,6 +155,15 @@ def _keys(
     return stack(keys).distinct()
 
 
+def _without_lone_keys(keys: DataFrame) -> DataFrame:
+    """The rows whose key may have a second holder. Few have, so they are found by hashes alone."""
+    hashed = keys.withColumn("block", F.xxhash64(*_BLOCK))
+    sizes = hashed.groupBy("block").count().where("count > 1")
+    repeated, largest = materialize_measured(sizes, F.max("count"))
+    hot = crowded_keys(hashed, ["block"], largest or 0)
+    return hot.lookup(hashed, repeated.select("block"), "left_semi").drop("block")
+
+
 def _with_several(rows: DataFrame, column: str, per: Sequence[str]) -> DataFrame:
     """The distinct rows of the groups in which a column has more than one value."""
     hashed = F.xxhash64(column)

@@ -237,6 +237,23 @@ def test_resolution_uses_all_evidence_and_builds_no_contradictory_group(spark):
     assert_same_rows(result.select("ent_num", "resolved_id"), expected)
 
 
+def test_keys_of_a_single_entity_are_not_rated(spark, monkeypatch):
+    # Made-up names, of which only the last has two bearers.
+    names = ["ALDER", "BIRCHWOOD", "CYPRESS", "CYPRESS"]
+    entities = [{"ent_num": n, "sdn_name": name} for n, name in enumerate(names)]
+    blocks, rated = resolution._blocks, set()
+
+    def noting_holders(holders, identities):
+        rated.update(rows_of(holders, "ent_num"))
+        return blocks(holders, identities)
+
+    monkeypatch.setattr(resolution, "_blocks", noting_holders)
+    feeds = feeds_of(spark, entities=entities)
+    result = resolution.resolve_entities(feeds, table(spark, HISTORY_COLUMNS, []))
+    assert_same_rows(result.select("ent_num", "resolved_id"), [(0, 0), (1, 1), (2, 2), (3, 2)])
+    assert rated == {(2,), (3,)}
+
+
 def test_resolution_reunites_renumbered_entities_and_few_others(spark, small_data):
     rows = rows_of(estimates.entity_resolution(spark, small_data), "ent_num", "resolved_id")
     resolved = dict(rows)
