@@ -78,11 +78,14 @@ def applied(base: DataFrame, deltas: Sequence[Delta]) -> DataFrame:
     return merged.selectExpr(*map(quote, base.columns))
 
 
-def clustered(rows: DataFrame, *leading: str) -> DataFrame:
-    """The rows in order of entity across tasks. A huge entity spreads over several."""
-    order = [*leading, KEY]
-    spread = rows.repartitionByRange(*order, F.hash(*map(quote, rows.columns)))
-    return spread.sortWithinPartitions(*order)
+def clustered(rows: DataFrame, *, tasks: int | None = None) -> DataFrame:
+    """The rows in order of entity across tasks. A huge entity spreads over several.
+
+    Fix the number of ``tasks`` for rows that will multiply, or Spark goes by their present size.
+    """
+    order = [KEY, F.hash(*map(quote, rows.columns))]
+    spread = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    return spread.sortWithinPartitions(KEY)
 
 
 def first_to_merge(sizes: Sequence[int]) -> int | None:

@@ -21,13 +21,15 @@ from pyspark.sql.streaming import StreamingQuery
 from listpanel.errors import MissingState
 from listpanel.functions.calendar import Calendar
 from listpanel.jobs import state
-from listpanel.operators.feeds import Feeds, clean, numbered
+from listpanel.operators.feeds import Feeds, clean, with_run_set
 from listpanel.operators.panel import panel_of_tally, panel_tally, revised_tally
+from listpanel.schemas import ENTITIES
+from listpanel.session import shuffle_partitions
 from listpanel.sources.csv_tables import write_panel_csv
-from listpanel.sources.layers import Entities, clustered
+from listpanel.sources.layers import KEY, Entities, clustered
 from listpanel.sources.scratch import materialize
 from listpanel.sources.store import Draft, Store
-from listpanel.streaming.runtime import maintain, unseen_rows, with_parts
+from listpanel.streaming.runtime import maintain
 
 _ARRIVED = "arrived_rows"
 _TALLY = "panel_tally"
@@ -46,9 +48,11 @@ def start_refresh(feeds: Feeds, store: Store, interval: str | None = None) -> St
 def _update(batch: DataFrame, draft: Draft) -> None:
     known = Calendar.parse(draft.facts.get("runs", []))
     withdrawn = Calendar.parse(state.withdrawn_runs(draft))
-    batch, days = with_parts(batch.where(~withdrawn.contains("run_date")), F.col("run_date"))
-    runs = Calendar([*known.dates, *Calendar.of(Feeds.unstack(batch).entities, "run_date").dates])
-    fresh, fresh_days = _store_arrivals(draft, numbered(batch).distinct(), days)
+    batch = batch.where(~withdrawn.contains("run_date"))
+    has_entities = F.bool_or(F.col("feed") == ENTITIES.name)
+    is_run = dict(batch.groupBy("run_date").agg(has_entities).dropna().collect())
+    runs = Calendar([*known.dates, *filter(is_run.get, is_run)])
+    fresh, fresh_days = _store_arrivals(draft, batch, Calendar(is_run))
     touched = Calendar(day for day in runs.dates if day in fresh_days or day not in known.dates)
     if not touched:
         if state.PANEL_CSV not in draft.tables:
@@ -57,13 +61,13 @@ def _update(batch: DataFrame, draft: Draft) -> None:
 
     settled = _newest_settled(draft, before=touched.dates[0])
     if len(runs) > len(known):
-        settled = _settle(draft, settled, runs[: runs.dates.index(touched.dates[0])])
-        draft.replace_entities(state.HISTORY, _merged(draft, settled, runs))
+        settled = _settle(draft, fresh, settled, runs[: runs.dates.index(touched.dates[0])])
+        draft.replace_entities(state.HISTORY, _merged(draft, fresh, settled, runs))
         tally = panel_tally(state.saved_history(draft))
     else:
         entities = Entities.of(fresh.where(runs.contains("run_date")))
         before = draft.read_entities(state.HISTORY, entities)
-        after = materialize(_merged(draft, settled, runs, entities))
+        after = materialize(_merged(draft, fresh, settled, runs, entities))
         draft.replace_entities(state.HISTORY, after, entities)
         tally = revised_tally(draft.read(_TALLY), before, after)
     draft.leave_out(*state.DERIVED)
@@ -72,14 +76,38 @@ def _update(batch: DataFrame, draft: Draft) -> None:
 
 
 def _store_arrivals(
-    draft: Draft, rows: DataFrame, days: list[str]
+    draft: Draft, rows: DataFrame, days: Calendar
 ) -> tuple[DataFrame, tuple[datetime.date, ...]]:
-    """Keep the rows of some days that have not come before. Returns them, and their days."""
+    """Keep the rows of some days that have not come before. Returns them, and their days.
+
+    Runs repeat most records, so a record travels once with the set of its days, and becomes a row
+    per day only after the last shuffle.
+    """
+
+    def per_day(records: DataFrame) -> DataFrame:
+        dated = records.select("*", days.each("run_date"))
+        return dated.where(days.unpack("seen").has(F.col("position"))).select(*rows.columns)
+
+    records = materialize(_unseen_records(draft, rows, days))
+    ordered = (
+        per_day(clustered(records, tasks=shuffle_partitions(rows.sparkSession)))
+        .withColumn("part", F.col("run_date").cast("string"))
+        .sortWithinPartitions("part", KEY)
+    )
+    return per_day(records), Calendar.parse(draft.append_parts(_ARRIVED, ordered, "part")).dates
+
+
+def _unseen_records(draft: Draft, rows: DataFrame, days: Calendar) -> DataFrame:
+    """The distinct numbered records, each with the days that it is not stored for as ``seen``."""
+    both = rows.withColumn("is_stored", F.lit(False))
     if _ARRIVED in draft.tables:
-        stored = draft.read_entities(_ARRIVED, Entities.of(rows), days)
-        rows = materialize(unseen_rows(rows, stored))
-    written = draft.append_parts(_ARRIVED, clustered(rows, "run_date"), "run_date")
-    return rows, Calendar.parse(written).dates
+        stored = draft.read_entities(_ARRIVED, Entities.of(rows), days.labels)
+        both = both.unionByName(stored.withColumn("is_stored", F.lit(True)))
+    record, seen = rows.drop("run_date").columns, days.unpack("seen")
+    sets = seen.union_agg().alias("seen"), seen.union_agg(F.col("is_stored")).alias("stored")
+    grouped = with_run_set(both, days).groupBy(*record).agg(*sets)
+    unseen = seen - days.unpack("stored")
+    return grouped.where(unseen.any()).select(*record, unseen.pack().alias("seen"))
 
 
 def _newest_settled(draft: Draft, before: datetime.date) -> datetime.date:
@@ -93,11 +121,13 @@ def _newest_settled(draft: Draft, before: datetime.date) -> datetime.date:
     return valid[-1]
 
 
-def _settle(draft: Draft, settled: datetime.date, quiet_runs: Calendar) -> datetime.date:
+def _settle(
+    draft: Draft, fresh: DataFrame, settled: datetime.date, quiet_runs: Calendar
+) -> datetime.date:
     """Advance the settled history through the runs that the batch leaves alone."""
     if not quiet_runs or quiet_runs.dates[-1] == settled:
         return settled
-    history, last_run = _merged(draft, settled, quiet_runs), quiet_runs.dates[-1]
+    history, last_run = _merged(draft, fresh, settled, quiet_runs), quiet_runs.dates[-1]
     draft.replace_entities(_settled_name(last_run), history)
     first, *later = Calendar.parse(draft.facts["settled"]).dates
     _keep_settled(draft, [first, *[*later, last_run][-_RECENT_SETTLED:]])
@@ -111,11 +141,21 @@ def _keep_settled(draft: Draft, kept: list[datetime.date]) -> None:
 
 
 def _merged(
-    draft: Draft, settled: datetime.date, runs: Calendar, entities: Entities | None = None
+    draft: Draft,
+    fresh: DataFrame,
+    settled: datetime.date,
+    runs: Calendar,
+    entities: Entities | None = None,
 ) -> DataFrame:
-    """Some or all entities of a settled history, after those of the runs that it does not cover."""
+    """Some or all entities of a settled history, after those of the runs that it does not cover.
+
+    A run consists of the batch's ``fresh`` rows and those that earlier batches published.
+    """
     ahead = Calendar(day for day in runs.dates if day > settled)
-    feeds = Feeds.unstack(draft.read_entities(_ARRIVED, entities, ahead.labels)).map(clean)
+    arrived, earlier = fresh.where(ahead.contains("run_date")), draft.store.current()
+    if _ARRIVED in earlier.tables:
+        arrived = arrived.unionByName(earlier.read(_ARRIVED, ahead.labels))
+    feeds = Feeds.unstack(arrived if entities is None else entities.select(arrived)).map(clean)
     history = draft.read_entities(_settled_name(settled), entities)
     return state.merge_feeds(history, feeds, ahead).history
 

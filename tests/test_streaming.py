@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from listpanel import DataFolder, adopt_history, saved_history, saved_panel
 from listpanel.plans.definitions import sql_definition
@@ -158,6 +159,34 @@ def test_late_entities_write_their_own_rows_and_repeated_ones_none(spark, store,
     assert_same_rows(saved_panel(store.current()).select("levels"), [(51_000,)])
 
 
+def test_only_one_table_has_a_row_per_record_and_run(spark, store, tmp_path, monkeypatch):
+    # Made-up entities, which each of ten runs lists twice.
+    rows = [
+        {"ent_num": n, "sdn_name": "X", "add_num": n, "country": "A", "run_date": run}
+        for run in (RUN.replace(day=day) for day in range(1, 11))
+        for n in range(100)
+    ]
+    pq.write_table(arrow_table(HISTORY_COLUMNS, []), tmp_path / "prior_history.parquet")
+    for feed in FEEDS:
+        content = arrivals(rows * 2 if feed in (ENTITIES, ADDRESSES) else [])
+        file = tmp_path / f"feed_{feed.name}.parquet"
+        pq.write_table(arrow_table((*feed.columns, *ARRIVAL_COLUMNS), content), file)
+    write, written = DataFrameWriter.parquet, []
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        files = Path(path.removeprefix("file:")).rglob("*.parquet")
+        written.append(sum(pq.read_metadata(file).num_rows for file in files))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    data = DataFolder(spark, str(tmp_path))
+    adopt_history(store, data.history_path, panel=False)
+    refresh.start_refresh(data.streams(), store).awaitTermination()
+    assert [count for count in written if count > 2 * 100] == [2 * len(rows)]
+    history = saved_history(store.current()).select("ent_num", "add_date", "removal_date")
+    assert_same_rows(history, [(n, RUN.replace(day=1), None) for n in range(100)])
+
+
 def test_deltas_for_scattered_late_rows_end_in_the_monthly_result(
     spark, store, unruly_data, tmp_path
 ):
