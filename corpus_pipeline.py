@@ -19,7 +19,10 @@ from listpanel.llm.mixing import mix_sources
 from listpanel.llm.near_dedup import drop_near_duplicates
 from listpanel.llm.queries import PRODUCTION_MIX, production_tokenizer
 from listpanel.llm.tables import read_table, saved
+from listpanel.llm.terms import SMALL_BATCHES
 from listpanel.llm.toxicity import drop_toxic, fit_toxicity
+from listpanel.session import settings
+from listpanel.sources.scratch import materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,16 +56,19 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids`` and ``n_tokens``, and whether they decode to its text.
 
-    A null text counts as empty.
+    A null text counts as empty. The stage runs at once, as the size of the batches that go to the
+    Python workers can only be set for a running job.
     """
     round_trip = production_tokenizer(spark).round_trip("text").alias("round_trip")
-    return docs.select("doc_id", "source", "text", round_trip).select(
+    encoded = docs.select("doc_id", "source", "text", round_trip).select(
         "doc_id",
         "source",
         "round_trip.token_ids",
         F.size("round_trip.token_ids").cast("long").alias("n_tokens"),
         (F.col("round_trip.decoded") == text_or_empty().cast("binary")).alias("round_trips"),
     )
+    with settings(spark, SMALL_BATCHES):
+        return materialize(encoded)
 
 
 STAGES = [

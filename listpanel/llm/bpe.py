@@ -22,14 +22,21 @@ from pyspark.sql import functions as F
 
 from listpanel.llm.columns import text_or_empty
 from listpanel.llm.shipping import ship
-from listpanel.llm.words import lists_of
+from listpanel.llm.words import lists_of, stretches
 
 # The customary pre-tokens: contractions, letters, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_ROWS_AT_ONCE = 500
-_REMEMBERED_PIECES = 1_000_000
+_SLICE_BYTES = 1 << 18
+_ID_BYTES = 4
+
 _LONGEST_REMEMBERED_PIECE = 32
+_DICT_PIECES = 1 << 16
+_RECORD_BYTES = 24 << 20
+_RECORD_SLOTS = 1 << 20
+
+# UTF-8 never holds this byte, so no pre-token is taken for the beginning of a longer one.
+_END_OF_PIECE = b"\xff"
 
 
 class RankQueue:
@@ -111,20 +118,46 @@ def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 
 class _PackedPieces(dict):
-    """The ids of recent pre-tokens as packed integers. A missing one is encoded when asked for."""
+    """The ids of pre-tokens as packed integers. A missing one is encoded when asked for.
+
+    Python objects take some 200 bytes for a pre-token, so only the first ones met, which include
+    the frequent ones, are in the dict. Later ones are records in one buffer of bounded size: the
+    bytes, an end mark, the number of ids and the ids. They are found by linear probing.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         super().__init__()
         self._ranks = ranks
+        # No record starts at 0, which marks a free slot.
+        self._records = bytearray(1)
+        self._starts = memoryview(np.zeros(_RECORD_SLOTS, np.uint32))
+        self._spare_slots = _RECORD_SLOTS * 3 // 4
+
+    def __reduce__(self) -> tuple:
+        return type(self), (self._ranks,)
 
     def __missing__(self, piece: str) -> bytes:
-        packed = array("i", merge_piece(piece.encode(), self._ranks)).tobytes()
-        if len(piece) <= _LONGEST_REMEMBERED_PIECE:
-            if len(self) >= _REMEMBERED_PIECES:
-                self.popitem()
-            self[piece] = packed
+        if len(piece) > _LONGEST_REMEMBERED_PIECE:
+            return self._pack(piece)
+        if len(self) < _DICT_PIECES:
+            return self.setdefault(piece, self._pack(piece))
+        records, starts = self._records, self._starts
+        key, slot = piece.encode() + _END_OF_PIECE, hash(piece) % _RECORD_SLOTS
+        while start := starts[slot]:
+            if records.startswith(key, start):
+                first = start + len(key) + 1
+                return records[first : first + _ID_BYTES * records[first - 1]]
+            slot = (slot + 1) % _RECORD_SLOTS
+        packed = self._pack(piece)
+        if self._spare_slots and len(records) < _RECORD_BYTES:
+            self._spare_slots -= 1
+            starts[slot] = len(records)
+            records += b"%b%c%b" % (key, len(packed) // _ID_BYTES, packed)
         return packed
 
+    def _pack(self, piece: str) -> bytes:
+        return array("i", merge_piece(piece.encode(), self._ranks)).tobytes()
+
 
 class Vocabulary:
     """Tokens by rank, with the pattern that cuts a text into separately encoded pre-tokens."""
@@ -195,7 +228,14 @@ class Tokenizer:
         @F.arrow_udf(result_type)
         def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
-                for first in range(0, len(batch), _ROWS_AT_ONCE):
-                    yield method(shared.value, batch[first : first + _ROWS_AT_ONCE])
+                for start, stop in stretches(_row_bytes(batch), _SLICE_BYTES):
+                    yield method(shared.value, batch[start:stop])
 
         return tokenize(values)
+
+
+def _row_bytes(batch: pa.Array) -> np.ndarray:
+    """The size of each text, or of each list of ids."""
+    if pa.types.is_nested(batch.type):
+        return batch.value_lengths().fill_null(0).to_numpy() * _ID_BYTES
+    return pc.binary_length(batch).to_numpy()

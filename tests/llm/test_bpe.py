@@ -5,7 +5,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import random
 import struct
+import sys
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,12 +16,12 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from listpanel.llm import queries
-from listpanel.llm.bpe import SPLIT_PATTERN, RankQueue, Vocabulary, merge_piece
+from listpanel.llm import bpe, queries
+from listpanel.llm.bpe import SPLIT_PATTERN, RankQueue, Tokenizer, Vocabulary, merge_piece
 from listpanel.llm.tables import read_table
 from tests.building import frame
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpora import documents
+from tests.llm.corpora import documents, made_up_words
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 ODD_TEXTS = [
@@ -65,6 +67,36 @@ def test_characters_of_many_scripts_split_as_in_the_library(ranks):
     assert Vocabulary(ranks).encode(pa.array(texts)).to_pylist() == expected
 
 
+def test_rare_words_do_not_pile_up_as_python_objects():
+    vocabulary = Vocabulary(BYTES)
+    first, second = (" ".join(map(str, range(n, n + 70_000))) for n in (0, 70_000))
+    vocabulary.encode(pa.array([first]))
+    before = sys.getallocatedblocks()
+    vocabulary.encode(pa.array([second]))
+    assert sys.getallocatedblocks() - before < 5_000
+
+
+@pytest.mark.parametrize(("slots", "room"), [(4096, 1 << 20), (64, 1 << 20), (4096, 500)])
+def test_ids_do_not_depend_on_where_a_word_is_remembered(ranks, monkeypatch, slots, room):
+    monkeypatch.setattr(bpe, "_DICT_PIECES", 5)
+    monkeypatch.setattr(bpe, "_RECORD_SLOTS", slots)
+    monkeypatch.setattr(bpe, "_RECORD_BYTES", room)
+    words = made_up_words(random.Random(3), 2_000, "abé𠮷")
+    texts = [*ODD_TEXTS[:3], "𠮷" * 32, " ".join(words)] * 2
+    expected = library(ranks).encode_ordinary_batch(texts, num_threads=1)
+    assert Vocabulary(ranks).encode(pa.array(texts)).to_pylist() == expected
+
+
+def test_long_texts_are_worked_on_one_at_a_time(spark):
+    class RowCounting(Vocabulary):
+        def encode(self, texts):
+            return pa.array([[len(texts)]] * len(texts), pa.list_(pa.int32()))
+
+    docs = spark.range(0, 6, 1, 1).selectExpr("repeat(string(id), 500000) AS text")
+    found = docs.select(Tokenizer(spark, RowCounting(BYTES)).round_trip("text")["token_ids"])
+    assert [ids for (ids,) in found.collect()] == [[1]] * 6
+
+
 def test_odd_texts_round_trip(spark, ranks):
     tokenizer, encoding = queries.production_tokenizer(spark), library(ranks)
     docs = documents(spark, [(None, text) for text in [None, *ODD_TEXTS, *ODD_TEXTS[:2]]])

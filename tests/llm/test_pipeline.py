@@ -5,9 +5,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from listpanel.llm.bpe import Tokenizer
 from tests.building import frame
 from tests.llm.corpora import documents, made_up_words
 
@@ -78,5 +81,20 @@ def test_each_stage_takes_odd_rows_that_its_predecessors_would_have_removed(spar
     assert encoded[1] == encoded[2] == (0, True) and len(encoded) == 5
 
 
+def test_texts_reach_the_tokenizer_in_small_batches(spark, tmp_path, monkeypatch):
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        fields = pa.struct({"token_ids": pa.list_(pa.int32()), "decoded": pa.binary()})
+        return pa.array([([texts.nbytes], b"")] * len(texts), fields)
+
+    monkeypatch.setattr(Tokenizer, "round_trip", lambda _, text: batch_bytes(text))
+    docs = spark.range(0, 200, 1, 1).selectExpr(
+        "id AS doc_id", "'a' AS source", "repeat(string(id % 10), 100000) AS text"
+    )
+    encoded = corpus_pipeline.encode(spark, docs, str(tmp_path)).collect()
+    assert len(encoded) == 200
+    assert max(row.token_ids[0] for row in encoded) < 3 << 20
+
+
 def test_an_empty_corpus(run):
     assert run([], []) == ([],) * 5
