@@ -38,12 +38,19 @@ _GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 _UNIT_BYTES = 2
 
 # Minima take more room than the lines that they come from. With smaller tasks and a larger first
-# level, Spark's hash aggregation keeps all of them in its fast generated map. Hashes never repeat,
-# so Parquet need not try to list them.
+# level, Spark's hash aggregation keeps all of them in its fast generated map.
 _SIGNATURE_TASKS_PER_PARTITION = 4
 _SIGNATURE_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
+}
+
+_LINKING_SETTINGS = {
+    # Lines are named by structs, which sort slowly. A join hashes one side instead, provided that
+    # all partitions of that side have turned out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "8m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    # The saved tables are mostly hashes, which Parquet need not try to list.
     "parquet.enable.dictionary": "false",
 }
 
@@ -120,7 +127,8 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity())
     any length are compared whole. Other columns stay, and an empty table gives an empty one.
     """
     rows, text = set_aside(docs, key=document_key()), input_column(docs, "text")
-    kept = _kept_lines(rows.select("key", text.alias("text")), similarity)
+    with settings(docs.sparkSession, _LINKING_SETTINGS):
+        kept = _kept_lines(rows.select("key", text.alias("text")), similarity)
 
     lines, n_lines, left = F.col("lines"), F.col("n_lines"), F.col("left")
     blank = F.array_compact(F.transform(lines, lambda line, n: F.when(_is_blank(line), n)))
@@ -200,10 +208,12 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line's ``node``, its first occurrence, and a column for each band.
 
-    The lines are already partitioned by the grouping keys, so no shingle is ever shuffled.
+    The lines are already partitioned by the grouping keys, so no shingle is ever shuffled. Those
+    keys are hashed and compared for every shingle, so a line's place is not among them: its first
+    shingle alone carries it.
     """
     text, points, is_narrow = F.col("text"), F.col("points"), F.col("is_narrow")
-    line = ["node", "check", "doc_id", "text_hash", "line"]
+    line, place = ["node", "check"], ["doc_id", "text_hash", "line"]
     rows, turns = similarity.band_rows, math.ceil(similarity.bands / _BIN_PAIRS)
     narrow = similarity.shingle_at(points, _UNIT_BYTES, F.col("offset"))
     wide = similarity.shingle_at(points, POINT_BYTES, F.col("offset"))
@@ -211,13 +221,14 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     # Flipping a mask's bits permutes hashes. Masks that lie far apart favour different shingles.
     masks = [int(n * _GOLDEN_RATIO % 1 * 2**62) for n in range(math.ceil(turns * rows / 2))]
     minima = [F.min(F.col("shingle").bitwiseXOR(mask)) for mask in masks]
+    carried = [F.expr(f"min({name}) FILTER (WHERE offset = 1) AS {name}") for name in place]
     by_bin = (
         lines.withColumn("is_narrow", _is_narrow(text, F.col("units")))
         .withColumn("points", F.when(is_narrow, F.col("units")).otherwise(code_points(text)))
         .withColumn("offset", F.explode(similarity.offsets(points, width)))
         .withColumn("shingle", F.shiftrightunsigned(F.when(is_narrow, narrow).otherwise(wide), 2))
         .groupBy(*line, F.col("shingle").bitwiseAND(_BINS - 1).alias("bin"))
-        .agg(*(least.alias(f"least_{n}") for n, least in enumerate(minima)))
+        .agg(*carried, *(least.alias(f"least_{n}") for n, least in enumerate(minima)))
     )
 
     def share(turn: int) -> Column:
@@ -229,8 +240,8 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     def band(number: int) -> Column:
         turn, pair = divmod(number, _BIN_PAIRS)
-        own = F.when(F.shiftright("bin", 1) == pair, F.col(f"share_{turn}"))
-        return F.bit_xor(own).alias(f"band_{number}")
+        return F.expr(f"bit_xor(share_{turn}) FILTER (WHERE bin >> 1 = {pair}) AS band_{number}")
 
-    shares = by_bin.select(*line, "bin", *map(share, range(turns)))
-    return shares.groupBy(*line).agg(*map(band, range(similarity.bands))).drop("check")
+    shares = by_bin.select(*line, *place, "bin", *map(share, range(turns)))
+    placed = (F.min(name).alias(name) for name in place)
+    return shares.groupBy(*line).agg(*placed, *map(band, range(similarity.bands))).drop("check")

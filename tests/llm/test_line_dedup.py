@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
+from listpanel.llm import line_dedup
+from listpanel.llm.columns import document_key
 from listpanel.llm.line_dedup import LineSimilarity, dedup_lines
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import (
@@ -56,6 +59,19 @@ def test_a_shingle_has_one_hash_in_lines_of_either_character_width(spark):
     assert_same_rows(removed.select("doc_id"), [(1,), (2,)])
 
 
+def test_shingles_are_grouped_by_few_keys_and_lines_keep_their_places(spark, capsys):
+    lines = [" ".join(made_up_words(random.Random(size), size)) for size in (1, 200)]
+    docs = documents(spark, [(7, "\n\n".join(lines)), (9, lines[1])])
+    distinct = line_dedup._distinct_lines(docs.select(document_key().alias("key"), "text"))
+    signatures = line_dedup._signatures(distinct, LineSimilarity())
+    signatures.explain()
+    plan = capsys.readouterr().out
+    keys = re.findall(r"HashAggregate\(keys=\[(.*?)\], functions", plan)
+    assert max(listed.count("#") for listed in keys) == 3
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert_same_rows(signatures.select("doc_id", "line"), [(7, 0), (7, 2)])
+
+
 def test_odd_rows(spark):
     long = " ".join(made_up_words(random.Random(7), 20_000))
     cases = [
