@@ -24,7 +24,7 @@ from listpanel.llm.columns import (
     restore,
     set_aside,
 )
-from listpanel.llm.linking import similar_components
+from listpanel.llm.linking import SMALL_ROW_GROUPS, similar_components
 from listpanel.llm.tables import saved
 from listpanel.session import settings, shuffle_partitions
 from listpanel.sources.scratch import materialize
@@ -37,12 +37,16 @@ _GOLDEN_RATIO = (1 + math.sqrt(5)) / 2
 
 _UNIT_BYTES = 2
 
+# So many shingles are hashed in a row, which lets the processor work on several of them at once.
+_BATCH_SHINGLES = 8
+
 # Minima take more room than the lines that they come from. With smaller tasks and a larger first
 # level, Spark's hash aggregation keeps all of them in its fast generated map.
 _SIGNATURE_TASKS_PER_PARTITION = 4
 _SIGNATURE_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18",
+    **SMALL_ROW_GROUPS,
 }
 
 _LINKING_SETTINGS = {
@@ -70,8 +74,11 @@ class LineSimilarity:
 
     def offsets(self, points: Column, width: Column) -> Column:
         """The byte at which each shingle of a line begins. A short line is its only shingle."""
-        last = F.length(points) - width * self.shingle_chars + 1
-        return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), width)
+        return F.sequence(F.lit(1), self.last_offset(points, width), width)
+
+    def last_offset(self, points: Column, width: Column) -> Column:
+        """The byte at which a line's last shingle begins."""
+        return F.greatest(F.length(points) - width * self.shingle_chars + 1, F.lit(1))
 
     def shingle_at(self, points: Column, width: int, offset: Column) -> Column:
         """The hash of one shingle's UTF-16 form, whatever the ``width`` of its line."""
@@ -96,15 +103,15 @@ class LineSimilarity:
         return hashed.withColumns(differences).withColumn("size", size)
 
     def _hashes(self, line: Column) -> Column:
-        def at_width(width: int) -> Column:
-            def hashes(points: Column) -> Column:
-                offsets = self.offsets(points, F.lit(width))
-                return F.transform(offsets, lambda offset: self.shingle_at(points, width, offset))
+        def at_width(points: Column, width: int) -> Column:
+            offsets = self.offsets(points, F.lit(width))
+            return F.transform(offsets, lambda offset: self.shingle_at(points, width, offset))
 
-            return bind(_fixed_width(line, width), hashes)
+        def hashes(units: Column) -> Column:
+            wide = bind(code_points(line), lambda points: at_width(points, POINT_BYTES))
+            return F.when(_is_narrow(line, units), at_width(units, _UNIT_BYTES)).otherwise(wide)
 
-        is_narrow = _is_narrow(line, _fixed_width(line, _UNIT_BYTES))
-        return F.when(is_narrow, at_width(_UNIT_BYTES)).otherwise(at_width(POINT_BYTES))
+        return bind(_fixed_width(line, _UNIT_BYTES), hashes)
 
 
 def _fixed_width(line: Column, width: int) -> Column:
@@ -205,28 +212,43 @@ def _distinct_lines(docs: DataFrame) -> DataFrame:
     )
 
 
+def _shingles(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """A row for the hash of each ``shingle`` of a line, with the ``offset`` of its batch.
+
+    The last batch is filled up with the last shingle. Lines of wide characters have batches of one.
+    """
+    text, points, is_narrow = F.col("text"), F.col("points"), F.col("is_narrow")
+    offset, last = F.col("offset"), F.col("last")
+    width = F.when(is_narrow, _UNIT_BYTES).otherwise(POINT_BYTES)
+    stride = F.when(is_narrow, _UNIT_BYTES * _BATCH_SHINGLES).otherwise(POINT_BYTES)
+    starts = (F.least(offset + n * _UNIT_BYTES, last) for n in range(_BATCH_SHINGLES))
+    narrow = F.array(*(similarity.shingle_at(points, _UNIT_BYTES, start) for start in starts))
+    wide = F.array(similarity.shingle_at(points, POINT_BYTES, offset))
+    return (
+        lines.withColumn("is_narrow", _is_narrow(text, F.col("units")))
+        .withColumn("points", F.when(is_narrow, F.col("units")).otherwise(code_points(text)))
+        .withColumn("last", similarity.last_offset(points, width))
+        .withColumn("offset", F.explode(F.sequence(F.lit(1), last, stride)))
+        .withColumn("shingle", F.explode(F.when(is_narrow, narrow).otherwise(wide)))
+    )
+
+
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Each line's ``node``, its first occurrence, and a column for each band.
 
     The lines are already partitioned by the grouping keys, so no shingle is ever shuffled. Those
     keys are hashed and compared for every shingle, so a line's place is not among them: its first
-    shingle alone carries it.
+    batch of shingles alone carries it.
     """
-    text, points, is_narrow = F.col("text"), F.col("points"), F.col("is_narrow")
     line, place = ["node", "check"], ["doc_id", "text_hash", "line"]
     rows, turns = similarity.band_rows, math.ceil(similarity.bands / _BIN_PAIRS)
-    narrow = similarity.shingle_at(points, _UNIT_BYTES, F.col("offset"))
-    wide = similarity.shingle_at(points, POINT_BYTES, F.col("offset"))
-    width = F.when(is_narrow, _UNIT_BYTES).otherwise(POINT_BYTES)
     # Flipping a mask's bits permutes hashes. Masks that lie far apart favour different shingles.
     masks = [int(n * _GOLDEN_RATIO % 1 * 2**62) for n in range(math.ceil(turns * rows / 2))]
     minima = [F.min(F.col("shingle").bitwiseXOR(mask)) for mask in masks]
     carried = [F.expr(f"min({name}) FILTER (WHERE offset = 1) AS {name}") for name in place]
     by_bin = (
-        lines.withColumn("is_narrow", _is_narrow(text, F.col("units")))
-        .withColumn("points", F.when(is_narrow, F.col("units")).otherwise(code_points(text)))
-        .withColumn("offset", F.explode(similarity.offsets(points, width)))
-        .withColumn("shingle", F.shiftrightunsigned(F.when(is_narrow, narrow).otherwise(wide), 2))
+        _shingles(lines, similarity)
+        .withColumn("shingle", F.shiftrightunsigned("shingle", 2))
         .groupBy(*line, F.col("shingle").bitwiseAND(_BINS - 1).alias("bin"))
         .agg(*carried, *(least.alias(f"least_{n}") for n, least in enumerate(minima)))
     )

@@ -23,7 +23,7 @@ from listpanel.llm.strays import missed_links
 from listpanel.llm.tables import saved
 from listpanel.llm.union_find import union_find
 from listpanel.operators.skew import MAX_HOT_KEYS, HotKeys, cell_rows, crowded_keys
-from listpanel.session import shuffle_partitions
+from listpanel.session import settings, shuffle_partitions
 from listpanel.sources.scratch import materialize
 
 # A bucket that would fill a task is expected to show so many texts in the sample that looks for it.
@@ -32,11 +32,28 @@ _SAMPLED_PER_CELL = 20
 # Verifying a pair of texts takes about as long as joining so many ordinary rows.
 _VERIFICATION_COST = 500
 
+# Buckets are searched for mates in blocks of about so many members, and a task takes a few blocks.
+_BLOCK_MEMBERS = 50_000
+_BLOCKS_PER_TASK = 6
+_POSITION_BITS = 2**31 - 1
+
+# A task reads so few signatures that it can gather their members in memory, without sorting them.
+_GATHERED_BYTES = str(4 * 2**20)
+_GATHERING_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": _GATHERED_BYTES,
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": _GATHERED_BYTES,
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "100000",
+}
+# Signatures are saved with these settings, because a task reads no less than a row group.
+SMALL_ROW_GROUPS = {"parquet.block.size": _GATHERED_BYTES}
+
 
 class Similarity(Protocol):
     """How texts become sets of shingles, which are similar from a Jaccard ``threshold`` on."""
 
     threshold: Fraction
+    bands: int
 
     def prepare(self, text: Column) -> Column:
         """A pivot's text in the form that :meth:`contrast` takes."""
@@ -56,8 +73,9 @@ def similar_components(
 
     ``signatures`` is a saved table of distinct texts, each with a 64-bit hash ``node`` and its
     ``bands``. ``texts_of`` gives ``node``, a unique ``name`` and ``text`` for some of its rows.
+    Save the table with ``SMALL_ROW_GROUPS``.
     """
-    pairs = _neighbourhoods(signatures)
+    pairs = _neighbourhoods(signatures, similarity.bands)
     hot = crowded_keys(pairs, ["pivot"], cost=_VERIFICATION_COST)
     wanted = pairs.selectExpr("stack(2, pivot, node) AS node").distinct()
     texts = materialize(texts_of(signatures.join(wanted, "node", "left_semi")))
@@ -92,17 +110,15 @@ def _contrasts(
 
 
 @saved
-def _neighbourhoods(signatures: DataFrame) -> DataFrame:
+def _neighbourhoods(signatures: DataFrame, bands: int) -> DataFrame:
     """Each ``node`` with the ``pivot`` of each of its buckets, the one with most bucket mates.
 
     A node that shares those buckets with the pivot alone ``has_others`` false.
     """
     members = signatures.select(F.explode("bands").alias("bucket"), "node").dropna()
     hot = F.broadcast(materialize(_hot_buckets(members)))
-    # Nearly all rows are alone in their bucket, so those that are counted carry nothing else.
-    counted = members.join(hot, "bucket", "left_anti").withColumn(
-        "mates", F.count("*").over(Window.partitionBy("bucket"))
-    )
+    likely = _likely_mates(members.join(hot, "bucket", "left_anti"), signatures.count() * bands)
+    counted = likely.withColumn("mates", F.count("*").over(Window.partitionBy("bucket")))
     shared = materialize(
         counted.where("mates > 1")
         .unionByName(members.join(hot, "bucket"), allowMissingColumns=True)
@@ -120,6 +136,35 @@ def _neighbourhoods(signatures: DataFrame) -> DataFrame:
     return elected.where("node != pivot").groupBy("pivot", "node").agg(has_others)
 
 
+def _likely_mates(members: DataFrame, at_most: int) -> DataFrame:
+    """All members that share their ``bucket``, and hardly any of the many that are alone in it.
+
+    A shuffle costs far more by the row than by the byte, so members travel in arrays, by blocks of
+    buckets. None of those may be hot. Within a block, each bucket's low bits give way to its
+    position, so that sorting plain numbers brings mates next to each other.
+    """
+    blocks = at_most // _BLOCK_MEMBERS + 1
+    buckets, nodes, order, rank = map(F.col, ("buckets", "nodes", "order", "rank"))
+    marked = F.transform(buckets, lambda bucket, n: bucket.bitwiseAND(~_POSITION_BITS).bitwiseOR(n))
+    position = order[rank].bitwiseAND(_POSITION_BITS).cast("int")
+
+    def agrees_with(other: Column) -> Column:
+        return order[rank].bitwiseXOR(F.get(order, other)).bitwiseAND(~_POSITION_BITS) == 0
+
+    # One aggregation fills both lists from the same rows, none null, so their positions match.
+    mates = (
+        members.groupBy(F.pmod("bucket", F.lit(blocks)))
+        .agg(F.collect_list("bucket").alias("buckets"), F.collect_list("node").alias("nodes"))
+        .withColumn("order", F.sort_array(marked))
+        .withColumn("rank", F.explode(F.sequence(F.lit(0), F.size(order) - 1)))
+        .where(agrees_with(rank - 1) | agrees_with(rank + 1))
+        .select(buckets[position].alias("bucket"), nodes[position].alias("node"))
+    )
+    tasks = {"spark.sql.shuffle.partitions": str(blocks // _BLOCKS_PER_TASK + 1)}
+    with settings(members.sparkSession, _GATHERING_SETTINGS | tasks):
+        return materialize(mates)
+
+
 def _hot_buckets(members: DataFrame) -> DataFrame:
     """The ``mates`` in the largest buckets, and their ``pieces``. The estimate loses no link."""
     one_in = max(cell_rows(members.sparkSession) // _SAMPLED_PER_CELL, 1)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listpanel.llm.columns import LAST_ID, document_key, restore, set_aside, text_or_empty
-from listpanel.llm.linking import similar_components
+from listpanel.llm.linking import SMALL_ROW_GROUPS, similar_components
 from listpanel.llm.tables import saved
 from listpanel.llm.terms import SMALL_BATCHES
 from listpanel.llm.words import GOLDEN, in_slices, lists_of, split_words, stretches
@@ -185,11 +185,12 @@ def _rooted_rows(docs: DataFrame, similarity: DocumentSimilarity) -> DataFrame:
             "sketch.*",
         )
     )
-    texts = materialize(
-        sketched.where("n_shingles > 0")
-        .groupBy(*same_text)
-        .agg(F.min("key").alias("name"), F.first("bands").alias("bands"))
-    )
+    with settings(docs.sparkSession, SMALL_ROW_GROUPS):
+        texts = materialize(
+            sketched.where("n_shingles > 0")
+            .groupBy(*same_text)
+            .agg(F.min("key").alias("name"), F.first("bands").alias("bands"))
+        )
 
     def texts_of(wanted: DataFrame) -> DataFrame:
         named = docs.select(F.col("key").alias("name"), "text")

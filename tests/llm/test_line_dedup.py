@@ -72,6 +72,18 @@ def test_shingles_are_grouped_by_few_keys_and_lines_keep_their_places(spark, cap
     assert_same_rows(signatures.select("doc_id", "line"), [(7, 0), (7, 2)])
 
 
+def test_batches_hold_every_shingle_of_a_line_and_no_other(spark):
+    letters = "abcdéfghijklmnopqrstuvwxyz漢字0123456789"
+    lines = [lead + letters[:size] for lead in ("", "😀") for size in range(1, len(letters) + 1)]
+    docs = documents(spark, list(enumerate(lines)))
+    distinct = line_dedup._distinct_lines(docs.select(document_key().alias("key"), "text"))
+    batched = line_dedup._shingles(distinct, LineSimilarity())
+    one_by_one = docs.select("doc_id", F.explode(LineSimilarity().prepare(F.col("text")))).collect()
+    assert len(one_by_one) == sum(len(shingles(line)) for line in lines)
+    assert set(batched.select("doc_id", "shingle").collect()) == set(one_by_one)
+    assert batched.where(F.col("text") == letters).select("offset").distinct().count() == 4
+
+
 def test_odd_rows(spark):
     long = " ".join(made_up_words(random.Random(7), 20_000))
     cases = [
