@@ -19,10 +19,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from listpanel.errors import ListPanelError
+from listpanel.session import settings
 from listpanel.sources.paths import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A task writes fewer parts than this side by side. For more, it has to sort its rows first.
+_MAX_OPEN_PARTS = 8
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -68,6 +72,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_parts(rows: DataFrame, by: str) -> DataFrame:
+    """Like :func:`materialize`, divided by a few labels. A filter on them skips the other parts."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
+    with settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_MAX_OPEN_PARTS)}):
+        rows.write.partitionBy(by).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def materialize_measured(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     """Like :func:`materialize`, also returning an aggregate that is taken in the same pass."""
     observation = Observation()

@@ -17,6 +17,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from copy import deepcopy
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -295,6 +296,10 @@ class Draft(Release):
         }
         return self.read(name)
 
+    def share(self, name: str, source: str) -> None:
+        """Keep a table's present rows under a further name, in the files that they have."""
+        self.tables[name] = deepcopy(self._entry(source))
+
     def new_folder(self, name: str) -> str:
         """The path at which to write a replacement for a whole table or CSV data set."""
         self.tables[name] = {"parts": {_WHOLE: [self._unused_folder(name)]}}

@@ -27,7 +27,7 @@ from listpanel.schemas import ENTITIES
 from listpanel.session import shuffle_partitions
 from listpanel.sources.csv_tables import write_panel_csv
 from listpanel.sources.layers import KEY, Entities, clustered
-from listpanel.sources.scratch import materialize
+from listpanel.sources.scratch import materialize, materialize_parts
 from listpanel.sources.store import Draft, Store
 from listpanel.streaming.runtime import maintain
 
@@ -65,6 +65,7 @@ def _update(batch: DataFrame, draft: Draft) -> None:
         draft.replace_entities(state.HISTORY, _merged(draft, fresh, settled, runs))
         tally = panel_tally(state.saved_history(draft))
     else:
+        _sort_if_shared(draft, settled)
         entities = Entities.of(fresh.where(runs.contains("run_date")))
         before = draft.read_entities(state.HISTORY, entities)
         after = materialize(_merged(draft, fresh, settled, runs, entities))
@@ -81,14 +82,14 @@ def _store_arrivals(
     """Keep the rows of some days that have not come before. Returns them, and their days.
 
     Runs repeat most records, so a record travels once with the set of its days, and becomes a row
-    per day only after the last shuffle.
+    per day only after the last shuffle. The records are saved by feed, as the merge reads them.
     """
 
     def per_day(records: DataFrame) -> DataFrame:
         dated = records.select("*", days.each("run_date"))
         return dated.where(days.unpack("seen").has(F.col("position"))).select(*rows.columns)
 
-    records = materialize(_unseen_records(draft, rows, days))
+    records = materialize_parts(_unseen_records(draft, rows, days), "feed")
     ordered = (
         per_day(clustered(records, tasks=shuffle_partitions(rows.sparkSession)))
         .withColumn("part", F.col("run_date").cast("string"))
@@ -113,14 +114,20 @@ def _unseen_records(draft: Draft, rows: DataFrame, days: Calendar) -> DataFrame:
 def _newest_settled(draft: Draft, before: datetime.date) -> datetime.date:
     """The last run of the newest settled history before a day. Later ones are now wrong."""
     if "settled" not in draft.facts:
-        start = state.saved_history(draft)
-        draft.replace_entities(_settled_name(datetime.date.min), start)
-        draft.facts["settled"] = [datetime.date.min.isoformat()]
+        draft.share(_settled_name(datetime.date.min), state.HISTORY)
+        draft.facts.update(settled=[datetime.date.min.isoformat()], start_is_shared=True)
     valid = [day for day in Calendar.parse(draft.facts["settled"]).dates if day < before]
     _keep_settled(draft, valid)
     return valid[-1]
 
 
+def _sort_if_shared(draft: Draft, settled: datetime.date) -> None:
+    """Give the starting history files in order of entity, once single entities are read from it."""
+    if settled == datetime.date.min and draft.facts.pop("start_is_shared", False):
+        name = _settled_name(settled)
+        draft.replace_entities(name, draft.read(name))
+
+
 def _settle(
     draft: Draft, fresh: DataFrame, settled: datetime.date, quiet_runs: Calendar
 ) -> datetime.date:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import re
 import shutil
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
 from listpanel import DataFolder, adopt_history, saved_history, saved_panel
+from listpanel.jobs import state
 from listpanel.plans.definitions import sql_definition
 from listpanel.schemas import ADDRESSES, ARRIVAL_COLUMNS, ENTITIES, FEEDS, HISTORY_COLUMNS
 from listpanel.session import settings
@@ -20,7 +22,7 @@ from listpanel.sources.store import Draft
 from listpanel.streaming import addresses, alerts, entity_addresses, readiness, refresh
 from listpanel.streaming.runtime import KEEP_SETTING
 from tests.building import RUN, arrivals, arrow_table
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, plan_of
 
 # Both moments fall between rows of one run that land a day apart, and before late rows of others.
 CUTS = (datetime.datetime(2023, 10, 13, 20), datetime.datetime(2024, 1, 31, 5))
@@ -187,6 +189,41 @@ def test_only_one_table_has_a_row_per_record_and_run(spark, store, tmp_path, mon
     assert_same_rows(history, [(n, RUN.replace(day=1), None) for n in range(100)])
 
 
+def test_the_merge_reads_only_its_own_records_for_each_feed(spark, store, unruly_data, monkeypatch):
+    merge_feeds, chosen = state.merge_feeds, []
+
+    def note_parts_and_merge(history, feeds, runs):
+        for plan in map(plan_of, feeds):
+            chosen.extend(re.findall(r"PartitionFilters: .*feed#\d+ = (\w+)", plan))
+        return merge_feeds(history, feeds, runs)
+
+    monkeypatch.setattr(state, "merge_feeds", note_parts_and_merge)
+    data = DataFolder(spark, unruly_data)
+    adopt_history(store, data.history_path, panel=False)
+    refresh.start_refresh(data.streams(), store).awaitTermination()
+    assert chosen == [feed.name for feed in FEEDS]
+    history = saved_history(store.current())
+    assert_matches_sql(history, unruly_data, sql_definition("history_backfill"))
+
+
+def test_the_starting_history_is_copied_only_once_late_rows_need_it(spark, store, arrive):
+    earlier, start = RUN.replace(day=1), "history_through_0001-01-01"
+    row = {"sdn_name": "X", "country": "A", "program_cat": "SDN"}
+    dates = {"rep_date": earlier, "add_date": earlier}
+    stored = [{"ent_num": n, "add_num": n, **row, **dates} for n in (1, 2, 2, 4, None)]
+    store.save(state.HISTORY, spark.createDataFrame(arrow_table(HISTORY_COLUMNS, stored)))
+    original, folders = store.current().folders(state.HISTORY), []
+    for numbers in [(1, 1, None), (None,), (2,), (3,)]:
+        with settings(spark, {KEEP_SETTING: "1"}):
+            refresh.start_refresh(arrive(*numbers).streams(), store).awaitTermination()
+        folders.append(store.current().folders(start))
+    assert folders[:2] == [original, original]
+    assert original != folders[2] == folders[3]
+    history = saved_history(store.current()).select("ent_num", "add_date", "removal_date")
+    expected = [(1, earlier, None), (2, earlier, None), (3, RUN, None), (4, earlier, RUN)]
+    assert_same_rows(history, expected)
+
+
 def test_deltas_for_scattered_late_rows_end_in_the_monthly_result(
     spark, store, unruly_data, tmp_path
 ):
