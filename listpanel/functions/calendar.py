run_retraction: reuse what the merge has already computed

Symptom: Withdrawing a run right after a backfill read, joined and grouped all four feeds a second time.
Evidence: At ten times sf0.1 that repeat read 3.5 million rows. Each merge also scanned its versions again to count pairs, and each panel scanned the history again for its dates, 1.9 million rows together.
Fix: A retractable Lookahead keeps the backfill's versions, and the withdrawal dates them anew without that run; without one it merges from the feeds as before. Pair sizes and report dates are observed in passes that run anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1452 -> 1218 s, shuffle 8.32 -> 5.43 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 3.33 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 240 -> 240 MB; at 6 GB of input CPU 6085 -> 4617 s, shuffle 65.71 -> 47.64 GB, spill 0.00 -> 0.00 GB, read 24.02 -> 17.62 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 2424 -> 1750 s, shuffle 14.24 -> 9.76 GB, spill 0.00 -> 0.00 GB, read 7.26 -> 6.05 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 278 -> 278 MB.

@@ -134,6 +134,13 @@ class Calendar:
             words[word] = words[word].bitwiseOR(member)
         return DateSet(words)
 
+    def close_gap(self, packed: Column | str, more: Calendar) -> DateSet:
+        """The set that a calendar with one further date stored in a column, without that date."""
+        (gap,) = (position for position, day in enumerate(more.dates) if day not in self.dates)
+        stored, later = more.unpack(packed), more.since(F.lit(gap))
+        closed = (stored - later) | (stored.shifted_back() & later)
+        return DateSet(closed.words[: len(self._word_starts)])
+
 
 @dataclass(frozen=True)
 class DateSet:
@@ -168,6 +175,13 @@ class DateSet:
             words[n] = words[n].bitwiseOR(F.shiftright(earlier, _WORD_BITS - 1))
         return DateSet(words)
 
+    def shifted_back(self) -> DateSet:
+        """The positions that directly precede a member."""
+        words = [F.shiftright(word, 1) for word in self.words]
+        for n, later in enumerate(self.words[1:]):
+            words[n] = words[n].bitwiseOR(F.shiftleft(later.bitwiseAND(1), _WORD_BITS - 1))
+        return DateSet(words)
+
     def has(self, position: Column) -> Column:
         """Whether the date at a position is a member. False outside the calendar."""
         member = F.lit(False)

@@ -13,7 +13,7 @@ from listpanel.functions.calendar import Calendar
 from listpanel.jobs import state
 from listpanel.operators.feed_quality import cut_short_runs
 from listpanel.operators.feeds import Feeds
-from listpanel.operators.history import changed_from, final_before, open_before
+from listpanel.operators.history import Merge, changed_from, final_before, open_before
 from listpanel.session import concurrently
 from listpanel.sources.scratch import materialize, scratch_path, scratch_scope
 from listpanel.sources.store import Draft, Release, Store
@@ -31,13 +31,18 @@ class Lookahead:
     what the latter change. Their releases then write only that, and share the files of all other
     rows. If other runs are asked for, or the history has changed in between, a new pass begins.
     Use it within one scratch scope.
+
+    If it is ``retractable``, its tables last as long as that scope, so that a run of the latest
+    pass can be withdrawn without reading the feeds again.
     """
 
-    def __init__(self, expected: Calendar) -> None:
-        self._expected = expected
+    def __init__(self, expected: Calendar, *, retractable: bool = False) -> None:
+        self._expected, self._retractable = expected, retractable
         self._runs, self._position = Calendar([]), 0
         self._later: DataFrame | None = None
         self._folders: set[str] = set()
+        self._latest: Merge | None = None
+        self._start_folders: list[str] = []
 
     def merge(self, draft: Draft, feeds: Feeds, runs: Calendar) -> None:
         """Merge one or more runs into a draft's history."""
@@ -47,15 +52,30 @@ class Lookahead:
         else:
             self._begin_pass(draft, feeds, runs)
 
+    def without(self, run_date: datetime.date, start: Release, runs: Calendar) -> Merge | None:
+        """The merge of several runs into a release, if the latest pass had just one run more."""
+        fits = (
+            self._start_folders == start.folders(state.HISTORY)
+            and self._latest is not None
+            and self._latest.runs.dates == Calendar([*runs.dates, run_date]).dates
+            and len(runs) > 1
+        )
+        # Parquet's null counts answer this without reading a row.
+        if not fits or state.saved_history(start).where("rep_date IS NULL").count():
+            return None
+        return self._latest.without(run_date)
+
     def _begin_pass(self, draft: Draft, feeds: Feeds, runs: Calendar) -> None:
         spark = draft.store.spark
         following = (day for day in self._expected.dates if day > runs.dates[-1])
         ahead = Calendar([*runs.dates, *following])[: max(_RUNS_PER_PASS, len(runs))]
         aside = scratch_path(spark, "later")
-        with scratch_scope(spark):
+        with nullcontext() if self._retractable else scratch_scope(spark):
             merge = state.merge_feeds(state.saved_history(draft), feeds, ahead)
+            if self._retractable:
+                self._latest, self._start_folders = merge, draft.folders(state.HISTORY)
             if len(ahead) == len(runs):
-                draft.write(state.HISTORY, merge.history)
+                state.replace_history(draft, merge.history)
                 return
             traced = materialize(merge.traced)
             later = changed_from(traced, len(runs))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from listpanel.errors import MissingState, StateConflict
 from listpanel.functions.calendar import Calendar
 from listpanel.jobs import state
+from listpanel.jobs.backfill import Lookahead
 from listpanel.operators.feeds import Feeds
 from listpanel.operators.revisions import corrections
 from listpanel.session import concurrently
@@ -24,13 +25,20 @@ from listpanel.sources.store import Release, Store
 CORRECTIONS = "corrections"
 
 
-def retract_run(store: Store, feeds: Feeds, runs: Calendar, run_date: datetime.date) -> Release:
+def retract_run(
+    store: Store,
+    feeds: Feeds,
+    runs: Calendar,
+    run_date: datetime.date,
+    *,
+    lookahead: Lookahead | None = None,
+) -> Release:
     """Publish history and panel as if a run had never come, and the corrections that this takes.
 
     ``feeds`` holds the clean rows of the archived ``runs``. The run is recorded as ``withdrawn``,
     so no later job merges it. Withdrawing it again, or a day that is no run, changes nothing.
     Raises :class:`MissingState` if the releases before the run have expired or a later run is not
-    archived.
+    archived. If a retractable ``lookahead`` merged these feeds, give it to reuse its pass.
     """
     current, label = store.current(), run_date.isoformat()
     merged, withdrawn = state.merged_runs(current), state.withdrawn_runs(current)
@@ -49,8 +57,10 @@ def retract_run(store: Store, feeds: Feeds, runs: Calendar, run_date: datetime.d
         raise MissingState(f"the feeds lack the merged runs of {', '.join(lost)}")
     with scratch_scope(store.spark):
         history = state.saved_history(start)
-        history = state.merge_feeds(history, feeds, again).history if again else history
-        corrected = draft.write(state.HISTORY, history)
+        if again:
+            reused = lookahead.without(run_date, start, again) if lookahead else None
+            history = (reused or state.merge_feeds(history, feeds, again)).history
+        corrected = state.replace_history(draft, history)
     changes = corrections(state.saved_history(current), corrected).withColumn("part", F.lit(label))
     concurrently(
         store.spark,

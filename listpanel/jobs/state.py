@@ -5,14 +5,14 @@ from __future__ import annotations
 import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from listpanel.errors import StateConflict
 from listpanel.functions.calendar import Calendar
 from listpanel.operators.feeds import Feeds
 from listpanel.operators.history import Merge, merge_runs, opening_history
-from listpanel.operators.panel import build_panel
+from listpanel.operators.panel import build_panel, panel_dates
 from listpanel.operators.snapshot import distinct_payloads
 from listpanel.schemas import FEEDS
 from listpanel.session import concurrently
@@ -35,6 +35,24 @@ def saved_history(release: Release) -> DataFrame:
     return release.read(HISTORY)
 
 
+def replace_history(draft: Draft, history: DataFrame) -> DataFrame:
+    """Write a draft's history, noting its report dates in the same pass. Returns it as saved."""
+    written, dates = Observation(), F.collect_set("rep_date").cast("array<string>").alias("dates")
+    saved = draft.write(HISTORY, history.observe(written, dates))
+    draft.tables[HISTORY]["reports"] = {"folders": draft.folders(HISTORY), **written.get}
+    return saved
+
+
+def saved_reports(release: Release) -> DataFrame:
+    """The values of ``rep_date`` in a release's history, which is read only if they are unknown."""
+    folders = release.folders(HISTORY)
+    noted = release.tables[HISTORY].get("reports", {})
+    if noted.get("folders") != folders:
+        return saved_history(release).select("rep_date")
+    dates = F.explode(Calendar.parse(noted["dates"]).array)
+    return release.store.spark.range(1, numPartitions=1).select(dates.alias("rep_date"))
+
+
 def saved_panel(release: Release) -> DataFrame:
     """The panel of a release, read back from its published CSV."""
     return csv_tables.read_panel_csv(release.store.spark, release.folder(PANEL_CSV))
@@ -66,7 +84,8 @@ def write_data_sets(draft: Draft, *, panel: bool = True, history_csv: bool = Fal
     history = saved_history(draft)
 
     def write_panel() -> None:
-        csv_tables.write_panel_csv(build_panel(history), draft.new_folder(PANEL_CSV))
+        dates = panel_dates(saved_reports(draft))
+        csv_tables.write_panel_csv(build_panel(history, dates=dates), draft.new_folder(PANEL_CSV))
 
     def write_history_csv() -> None:
         csv_tables.write_csv(history, draft.new_folder(HISTORY_CSV))

@@ -20,7 +20,7 @@ import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from listpanel.functions.calendar import Calendar
@@ -41,13 +41,15 @@ class Merge:
     ``versions`` holds the history's ``columns`` and tells what happened to each row: the set of
     runs in which it was ``seen``, the positions of the runs that it was ``inserted_in`` and
     ``closed_in``, if any, and whether it was ``realigned`` to its pair's add date. ``reports`` has
-    just ``rep_date`` and ``inserted_in``, and is cheaper to read.
+    just ``rep_date`` and ``inserted_in``, and is cheaper to read. A merge of several runs also has
+    its versions as they were saved before dating, in ``undated``.
     """
 
     versions: DataFrame
     reports: DataFrame
     columns: list[str]
     runs: Calendar
+    undated: DataFrame | None = None
 
     @property
     def history(self) -> DataFrame:
@@ -83,6 +85,16 @@ class Merge:
         first_run = F.min(F.coalesce("inserted_in", F.lit(0)))
         return dict(self.reports.groupBy("rep_date").agg(first_run).collect())
 
+    def without(self, run_date: datetime.date) -> Merge:
+        """The merge of all the runs but one, which needs only the ``undated`` versions.
+
+        Every row of the stored history must have had a ``rep_date``, since that marks it as stored.
+        """
+        runs = Calendar(day for day in self.runs.dates if day != run_date)
+        versions = self.undated.withColumn("seen", runs.close_gap("seen", self.runs).pack())
+        remains = F.isnotnull("stored.rep_date") | runs.unpack("seen").any()
+        return _dated_merge(versions.where(remains), self.columns, runs)
+
 
 def merge_snapshot(
     history: DataFrame | None, snapshot: DataFrame, run_date: datetime.date
@@ -127,10 +139,7 @@ def merge_runs(
     versions = _by_payload(rows, columns, *(fact.alias(name) for name, fact in facts.items()))
     if dates_only:
         versions, columns = versions.select(*PAIR, "stored", *facts), [*PAIR, *TRACKING_DATES]
-    versions = _with_report_dates(materialize(versions), runs)
-    timelines = materialize(_affected_pairs(versions, runs))
-    dated = _with_dates(lookup_join(versions, timelines, PAIR, "left"), runs)
-    return Merge(dated, versions.select("rep_date", "inserted_in"), columns, runs)
+    return _dated_merge(materialize(versions), columns, runs)
 
 
 def changed_from(traced: DataFrame, position: int) -> DataFrame:
@@ -213,18 +222,28 @@ def _merge_one_run(rows: DataFrame, columns: list[str], runs: Calendar) -> Merge
     return Merge(_with_dates(versions, runs), reports, columns, runs)
 
 
+def _dated_merge(undated: DataFrame, columns: list[str], runs: Calendar) -> Merge:
+    """Date saved versions. Summarising their pairs also tells whether any is too large to join."""
+    versions, sizes = _with_report_dates(undated, runs), Observation()
+    timelines = materialize(_affected_pairs(versions, runs, sizes))
+    joined = lookup_join(versions, timelines, PAIR, "left", at_most=sizes.get["largest_pair"] or 0)
+    reports = versions.select("rep_date", "inserted_in")
+    return Merge(_with_dates(joined, runs), reports, columns, runs, undated)
+
+
 def _with_report_dates(versions: DataFrame, runs: Calendar) -> DataFrame:
     inserted_in = F.when(F.isnull("stored.rep_date"), runs.unpack("seen").first())
     rep_date = F.coalesce("stored.rep_date", runs.date_at(inserted_in))
     return versions.withColumns({"inserted_in": inserted_in, "rep_date": rep_date})
 
 
-def _affected_pairs(versions: DataFrame, runs: Calendar) -> DataFrame:
+def _affected_pairs(versions: DataFrame, runs: Calendar, sizes: Observation) -> DataFrame:
     """The timelines of the pairs with a row to insert, close or realign, which are usually few.
 
     A timeline has the pair's stored dates, the runs in which it ``gained`` a version, and the runs
     that would be ``closing`` its open rows. The first run still sees the report dates of repeated
-    rows; later runs see only those of the kept ones.
+    rows; later runs see only those of the kept ones. ``sizes`` gets the number of versions of the
+    ``largest_pair``, affected or not.
     """
     pairs = versions.groupBy(*PAIR).agg(
         F.min("earliest_add_date").alias("pair_added"),
@@ -234,7 +253,9 @@ def _affected_pairs(versions: DataFrame, runs: Calendar) -> DataFrame:
         F.expr("bool_or(stored.removal_date IS NULL) AS has_open_rows"),
         runs.unpack("seen").union_agg().alias("present"),
         runs.only(F.col("inserted_in")).union_agg().alias("gained"),
+        F.count("*").alias("pair_rows"),
     )
+    pairs = pairs.observe(sizes, F.max("pair_rows").alias("largest_pair"))
 
     def first_run_after(name: str) -> Column:
         return F.when(F.isnull(name), 0).otherwise(runs.position(f"date_add({name}, 1)"))

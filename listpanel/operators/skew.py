@@ -187,13 +187,18 @@ def crowded_keys(
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    at_most: int | None = None,
 ) -> DataFrame:
     """Join skewed rows to a table with few rows per key.
 
-    The rows' keys are read twice, unless the table is so small that the rows need no shuffle.
+    The rows' keys are read twice, unless the table is so small that the rows need no shuffle, or
+    each key is known to have ``at_most`` a few rows.
     """
-    hot = HotKeys(keys) if _will_be_broadcast(table) else crowded_keys(rows, keys)
+    hot = HotKeys(keys) if _will_be_broadcast(table) else crowded_keys(rows, keys, at_most)
     return hot.lookup(rows, table, how)
 
 

@@ -14,7 +14,7 @@ from listpanel.operators.feed_quality import DEFAULT_MIN_SHARE
 from listpanel.operators.history import Merge
 from listpanel.session import concurrently
 from listpanel.sources import csv_tables
-from listpanel.sources.scratch import materialize
+from listpanel.sources.scratch import materialize, scratch_scope
 from listpanel.sources.store import Store
 from listpanel.sources.tables import DataFolder
 
@@ -78,8 +78,10 @@ def run_retraction(
 ) -> DataFrame:
     """The saved corrections after one download is withdrawn from the fully merged history."""
     data = DataFolder(spark, data_dir)
-    store = backfill(_prior_state(data), data.feeds(), data.runs).store
-    release = retraction.retract_run(store, data.feeds(), data.runs, run_date)
+    store, shared = _prior_state(data), Lookahead(data.runs, retractable=True)
+    with scratch_scope(spark):
+        backfill(store, data.feeds(), data.runs, lookahead=shared)
+        release = retraction.retract_run(store, data.feeds(), data.runs, run_date, lookahead=shared)
     return retraction.saved_corrections(release, run_date)
 
 

@@ -86,3 +86,14 @@ def test_earliest_row_puts_nulls_last_and_keeps_extreme_dates(spark):
     grouped = frame(spark, "id INT, a DATE, b DATE, c DATE", rows).groupBy("id")
     result = grouped.agg(earliest_row("a", "b", "c").alias("row")).select("id", "row.*")
     assert_same_rows(result, [(1, last, last, None), (2, None, None, None), (3, first, None, last)])
+
+
+@pytest.mark.parametrize(("size", "gap"), [(3, 0), (3, 2), (63, 5), (63, 62), (130, 61), (130, 62)])
+def test_a_set_keeps_its_other_dates_in_a_calendar_that_lacks_one(spark, size, gap):
+    more = Calendar(datetime.date(2024, 1, 1) + datetime.timedelta(n) for n in range(size))
+    fewer = Calendar(set(more.dates) - {more.dates[gap]})
+    closed = fewer.close_gap(more.only(F.col("position")).pack(), more)
+    rows = spark.range(1).select(more.each()).withColumn("closed", closed.pack())
+    members = fewer.unpack("closed")
+    found = rows.select("date", fewer.date_at(members.first()), members.size()).collect()
+    assert found == [(day, day, 1) if day in fewer.dates else (day, None, 0) for day in more.dates]

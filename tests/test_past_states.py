@@ -6,11 +6,14 @@ import pytest
 
 from listpanel import Calendar, DeliveryRefused, MissingState, backfill, expire, retract_run
 from listpanel.jobs import journal, state
-from listpanel.jobs.backfill import merge_run
+from listpanel.jobs.backfill import Lookahead, merge_run
 from listpanel.jobs.retraction import saved_corrections
+from listpanel.operators import skew
 from listpanel.schemas import HISTORY_COLUMNS
+from listpanel.sources.store import Store
+from listpanel.sources.tables import DataFolder
 from tests.building import day, feeds_of, table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 
 RUNS = Calendar.parse(["2024-01-31", "2024-02-29", "2024-03-31", "2024-04-30"])
 JAN, FEB, MAR, APR = RUNS.dates
@@ -72,6 +75,70 @@ def test_a_withdrawn_run_leaves_no_trace_and_is_never_merged_again(store, feeds,
         retract_run(store, feeds, RUNS, MAR)
 
 
+@pytest.mark.parametrize(("rep_date", "merges"), [(day("2023-12-31"), 1), (None, 2)])
+def test_a_withdrawal_reuses_the_pass_that_merged_the_run(
+    spark, tmp_path, feeds, monkeypatch, rep_date, merges
+):
+    row = {"sdn_name": "X", "country": "Arcadia", "program_cat": "SDN", "rep_date": rep_date}
+    stored = [{"ent_num": n, "add_num": n, **row} for n in (7, 9, 9, None)]
+    merge_feeds, calls = state.merge_feeds, []
+
+    def count_and_merge(*arguments):
+        calls.append(arguments)
+        return merge_feeds(*arguments)
+
+    def outcome(name, lookahead):
+        store = Store(spark, str(tmp_path / name))
+        store.save(state.HISTORY, table(spark, HISTORY_COLUMNS, stored))
+        backfill(store, feeds, RUNS, panel=False, lookahead=lookahead)
+        after = retract_run(store, feeds, RUNS, FEB, lookahead=lookahead)
+        return state.saved_history(after), state.saved_panel(after), saved_corrections(after, FEB)
+
+    monkeypatch.setattr(state, "merge_feeds", count_and_merge)
+    shared = outcome("shared", Lookahead(RUNS, retractable=True))
+    assert len(calls) == merges
+    for actual, expected in zip(shared, outcome("apart", None)):
+        assert_same_rows(actual, expected.collect())
+
+
+def test_leaving_a_run_out_of_a_merge_equals_merging_the_others(spark, unruly_data, tiny_cells):
+    data = DataFolder(spark, unruly_data)
+    merge = state.merge_feeds(data.history(), data.feeds(), data.runs)
+    for run in (data.runs.dates[0], data.runs.dates[-1]):
+        others = Calendar(set(data.runs.dates) - {run})
+        expected = state.merge_feeds(data.history(), data.feeds(), others).history.collect()
+        assert_same_rows(merge.without(run).history, expected)
+
+
+@pytest.mark.parametrize(("versions", "is_crowded"), [(3, False), (4, True)])
+def test_pairs_are_counted_again_only_if_one_is_crowded(
+    spark, feeds, tiny_cells, monkeypatch, versions, is_crowded
+):
+    closed = {"ent_num": 7, "country": "A", "rep_date": JAN, "add_date": JAN, "removal_date": FEB}
+    history = table(spark, HISTORY_COLUMNS, [{"add_num": n, **closed} for n in range(versions)])
+    materialize_counted, counts = skew.materialize_counted, []
+
+    def note_and_count(rows):
+        counts.append(rows)
+        return materialize_counted(rows)
+
+    monkeypatch.setattr(skew, "materialize_counted", note_and_count)
+    plan = plan_of(state.merge_feeds(history, feeds, RUNS).history)
+    assert bool(counts) == ("_piece_rows" in plan) == is_crowded
+
+
+def test_report_dates_are_read_only_if_the_history_changed_since_they_were_noted(spark, store):
+    draft = store.draft()
+    for dates, expected in [([], []), ([FEB, None, JAN, FEB], [JAN, FEB])]:
+        state.replace_history(draft, table(spark, ["rep_date"], [{"rep_date": d} for d in dates]))
+        assert state.saved_reports(draft).inputFiles() == []
+        assert_same_rows(state.saved_reports(draft), zip(expected))
+    draft.publish()
+    assert state.saved_reports(draft := store.draft()).inputFiles() == []
+    draft.replace_part(state.HISTORY, "more", table(spark, ["rep_date"], [{"rep_date": MAR}]))
+    assert state.newest_report(state.saved_reports(draft)) == MAR
+
+
 def assert_all_states_are_readable(release):
     for run in journal.recorded_runs(release).dates:
         history = journal.history_after(release, run)
