@@ -72,10 +72,9 @@ class Publication:
         """
         history, panel = concurrently(
             spark,
-            lambda: read_csv_records(spark, self.history_path),
+            lambda: read_csv_records(spark, self.history_path, distinct_headers=True),
             lambda: read_csv_records(spark, self.panel_path),
         )
-        history = history.where("line > 0").union(history.where("line = 0").distinct())
         history = history.selectExpr(
             "'history' AS dataset", "if(line = 0, 0L, NULL) AS record_no", "record_text"
         )

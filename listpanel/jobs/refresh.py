@@ -48,10 +48,10 @@ def write_history(store: Store, delivery: Delivery, *, first_load: bool = False)
             merged = state.history_of_first_run(delivery.read(), delivery.run_date)
         else:
             stored = state.saved_history(draft)
-            if delivery.run_date < (newest := state.newest_report(stored)):
+            if delivery.run_date < (newest := state.newest_report(state.saved_reports(draft))):
                 raise delivery.refusal(f"the history already reaches {newest}")
             runs = Calendar([delivery.run_date])
             merged = state.merge_feeds(stored, delivery.read(), runs).history
-        draft.write(state.HISTORY, merged)
+        state.replace_history(draft, merged)
     draft.save_progress(delivery.identity, delivery=delivery.identity)
     return draft

@@ -36,6 +36,8 @@ _OPENS = rf"\A{_LEFT_OPEN}"
 _STAYS_OPEN = rf'\A{_QUOTED_TEXT}(?:\z|",{_LEFT_OPEN})'
 _CANNOT_CONTINUE = rf'\A{_QUOTED_TEXT}"(?!,|\r?\z)'
 
+_RECORD_TEXT = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS record_text"
+
 _SPLIT = ["file", "split"]
 _OUTSIDE, _INSIDE = 0, 1
 
@@ -51,21 +53,29 @@ def sniff_line_end(spark: SparkSession, path: str) -> str:
 
 
 def read_csv_records(
-    spark: SparkSession, path: str, max_record_lines: int = MAX_RECORD_LINES
+    spark: SparkSession,
+    path: str,
+    max_record_lines: int = MAX_RECORD_LINES,
+    *,
+    distinct_headers: bool = False,
 ) -> DataFrame:
     """Each ``record_text``, ended by LF or CR LF, with the ``line`` of its file where it begins.
 
     Lines count from 0. They are saved once, because another scan might split the files at other
     places. Only those of broken records are then shuffled, as long as their list can be broadcast.
+    With ``distinct_headers``, a first record that several files share is given once.
     """
     lines = materialize(_lines(spark, path))
-    steps = _steps(lines)
+    steps = materialize(_steps(lines))
     splits, split_count = materialize_counted(_splits(lines, steps))
+    first_lines = splits.where("split = 0").selectExpr("file", "0L AS number", "0L AS first")
     if split_count <= _MAX_BROADCAST_SPLITS:
         splits = F.broadcast(splits)
-    broken = materialize(_broken_lines(steps.join(splits, _SPLIT), max_record_lines))
-    text = r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS record_text"
-    return _rejoined(lines, splits, broken).selectExpr(text, "number AS line")
+    broken = _broken_lines(steps.join(splits, _SPLIT), max_record_lines)
+    if distinct_headers:
+        # Gathered along with the broken records, the headers need no scan of their own.
+        broken = broken.where("number > 0").unionByName(first_lines)
+    return _rejoined(lines, splits, materialize(broken), distinct_headers)
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:
@@ -112,6 +122,7 @@ def _steps(lines: DataFrame) -> DataFrame:
     """The lines that can change the state, without their text, composed along each split.
 
     ``opened_at`` is the last line so far that began a record and left it open, for either start.
+    Only the lines that may end a broken record are returned, and the last of each split.
     """
     in_split = Window.partitionBy(*_SPLIT).orderBy("line")
 
@@ -121,7 +132,13 @@ def _steps(lines: DataFrame) -> DataFrame:
 
     steps = _composed(lines.where("from_outside >= from_inside").drop("value"), in_split)
     by_start = (opened_at(start).over(in_split) for start in (_OUTSIDE, _INSIDE))
-    return steps.withColumn("opened_at", F.array(*by_start))
+    is_last = F.isnull(F.lead("line").over(in_split))
+    closes = [F.col("before")[start] > F.col("after")[start] for start in (_OUTSIDE, _INSIDE)]
+    return (
+        steps.withColumns({"opened_at": F.array(*by_start), "is_last": is_last})
+        .where(F.col("is_last") | (closes[_OUTSIDE] | closes[_INSIDE]) & ~F.col("starts_anew"))
+        .drop("is_last")
+    )
 
 
 def _splits(lines: DataFrame, steps: DataFrame) -> DataFrame:
@@ -161,13 +178,21 @@ def _broken_lines(steps: DataFrame, max_record_lines: int) -> DataFrame:
     )
 
 
-def _rejoined(lines: DataFrame, splits: DataFrame, broken: DataFrame) -> DataFrame:
+def _rejoined(
+    lines: DataFrame, splits: DataFrame, broken: DataFrame, distinct_headers: bool
+) -> DataFrame:
     """All records. A line that ends outside and cannot continue a field is one in any case."""
     lines = lines.join(splits, _SPLIT).withColumn("number", F.col("line") + F.col("offset"))
     is_certain = F.col("starts_anew") & (F.col("from_outside") == _OUTSIDE)
+    if distinct_headers:
+        is_certain &= F.col("number") > 0
     doubtful, position = lines.where(~is_certain), ["file", "number"]
     whole = lines.where(is_certain).unionByName(doubtful.join(broken, position, "left_anti"))
     pieces = F.sort_array(F.collect_list(F.struct("number", "value")))["value"]
     joined = doubtful.join(broken, position).groupBy("file", "first")
     joined = joined.agg(F.array_join(pieces, LF).alias("value"))
-    return whole.select("value", "number").union(joined.select("value", "first"))
+    joined = joined.selectExpr(_RECORD_TEXT, "first AS line")
+    if distinct_headers:
+        joined = materialize(joined)
+        joined = joined.where("line > 0").union(joined.where("line = 0").distinct())
+    return whole.selectExpr(_RECORD_TEXT, "number AS line").union(joined)

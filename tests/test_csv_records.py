@@ -5,13 +5,15 @@ from __future__ import annotations
 import csv
 import io
 import random
+import re
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from listpanel.session import settings
 from listpanel.sources.csv_records import CR_LF, LF, read_csv_records, sniff_line_end
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 
 
 @pytest.fixture
@@ -98,6 +100,28 @@ def test_a_stray_quote_harms_only_its_own_record(records_in):
     assert_same_rows(found, [row for file in files for row in numbered(file)])
 
 
+def test_shared_headers_come_once_and_repeated_records_stay(records_in):
+    headers = ["a,b", 'a,"b, c"', '"a\nb",c', '"unclosed', ""]
+    files = [[header, *["a,b", "", '1,"two\nlines"'] * 40] for header in headers] * 2
+    texts = [end.join([*file, ""]) for file, end in zip(files, [LF, CR_LF] * len(headers))]
+    records = [row for file in files for row in numbered(file)[1:]]
+    found = records_in([*texts, ""], distinct_headers=True)
+    assert_same_rows(found, [*((header, 0) for header in headers), *records])
+
+
+def test_quoting_states_are_composed_once(records_in, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def note_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    records_in(['1,"two\nlines"\n'])
+    along_split = re.compile(r"windowspecdefinition\(file#\w+, split#\w+, line")
+    assert len([plan for plan in plans if along_split.search(plan)]) == 1
+
+
 @pytest.mark.parametrize(
     ("parts", "line_end"),
     [

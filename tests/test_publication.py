@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pandas as pd
 import pytest
 
-from listpanel import Publication, StateConflict
+from listpanel import DeliveryRefused, Publication, StateConflict, refresh
 from listpanel.jobs import state
 from listpanel.schemas import HISTORY_COLUMNS
 from listpanel.sources import csv_tables
 from listpanel.sources.paths import SharedPath
-from tests.building import RUN, table
-from tests.comparing import assert_same_rows
+from tests.building import RUN, land_listing, table
+from tests.comparing import assert_same_rows, plan_of
 
 PANEL_HEADER = "Country,Date,yrqtr,yrmon,levels,additions,removals,change"
 
@@ -66,6 +67,22 @@ def test_an_edition_replaces_every_file_of_the_one_before(
     assert_same_rows(history.select("record_no"), zip([0, None, None, None]))
 
 
+def test_the_header_needs_no_scan_of_its_own_even_in_an_empty_edition(spark, listing, publication):
+    publication.publish(listing())
+    records = publication.records(spark)
+    # The history's lines are read in two disjoint sets, and the panel's in three.
+    assert len(re.findall(r"ReadSchema: .*value:string", plan_of(records))) == 2 + 3
+    assert_same_rows(records.select("dataset", "record_no"), [("history", 0), ("panel", 0)])
+
+
+def test_a_refresh_knows_its_report_dates_without_reading_the_history(spark, store, tmp_path):
+    landed = land_listing(tmp_path / "landed", {1: "Arcadia"})
+    release = refresh(spark, landed, store.root, RUN, first_load=True)
+    assert state.saved_reports(release).inputFiles() == []
+    with pytest.raises(DeliveryRefused, match=f"already reaches {RUN}"):
+        refresh(spark, landed, store.root, RUN.replace(day=1))
+
+
 @pytest.mark.parametrize("failing", ["panel write", "last rename"])
 def test_a_failure_leaves_the_previous_edition_as_it_was(
     listing, publication, public, monkeypatch, failing
